@@ -5,7 +5,6 @@ readings that were sent twice play a role.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from reelyard.defaults import MIN_VOTES, RATING_ABOVE
 from reelyard.functions.scores import best_first, is_acclaimed
 from reelyard.operators.aggregates import greatest_row
 from reelyard.operators.ranking import top_k_per_group
-from reelyard.operators.sequences import equal_runs, session_pieces
+from reelyard.operators.sequences import equal_runs
 from reelyard.plans.leaderboards import director_ratings
 from reelyard.plans.ratings import rating_totals
 
@@ -28,6 +27,13 @@ def month_of(time: str) -> Column:
     return F.trunc(F.col(time).cast("date"), "month")
 
 
+def untimed(ratings: DataFrame) -> DataFrame:
+    """Ratings as readings without a time or id, which makes them older than any real reading."""
+    return ratings.withColumns(
+        {"updated_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("bigint")}
+    )
+
+
 def latest_readings(readings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Each title's latest reading, or its latest for each value of the `per` columns."""
     columns = dict.fromkeys([*READING_COLUMNS, *per])
@@ -69,11 +75,6 @@ def acclaim_alerts(
     )
 
 
-def voting_pieces(distinct_readings: DataFrame, gap: timedelta) -> DataFrame:
-    """Readings reduced to pieces that `merge_sessions` joins into runs of voting."""
-    return session_pieces(distinct_readings, "tconst", "updated_at", READING_DETAILS, gap)
-
-
 def top_directors_by_month(
     people: DataFrame,
     ratings: DataFrame,

@@ -17,9 +17,10 @@ from reelyard.session import run_together
 from reelyard.sources.catalog import Catalog
 from reelyard.sources.lines import find_inputs, mark_headers, read_lines
 from reelyard.sources.parsing import invalid_lines, parse_lines, strict_records, valid_records
-from reelyard.sources.schemas import Layout
+from reelyard.sources.schemas import LINE_SCHEMA, Layout
 from reelyard.storage.folders import write_table
 from reelyard.storage.scratch import materialize
+from reelyard.storage.tables import BatchTable
 
 
 class InvalidLineError(ValueError):
@@ -31,9 +32,10 @@ def read_records(spark: SparkSession, layout: Layout, path: str, header: bool =
     return strict_records(read_lines(spark, path, header), layout)
 
 
-def quarantine_lines(lines: DataFrame, layout: Layout, output_dir: str) -> DataFrame:
-    """Write the invalid lines with their reasons to the layout's quarantine table."""
-    return write_table(invalid_lines(lines, layout), f"{output_dir}/quarantine/{layout.line_table}")
+def quarantine_log(spark: SparkSession, folder: str) -> BatchTable:
+    """Where a job that takes numbered lines batch by batch keeps its `invalid_lines`."""
+    schema = f"source string, {LINE_SCHEMA}, reason string, field string"
+    return BatchTable(spark, f"{folder}/quarantine", schema)
 
 
 def load_table(
@@ -52,7 +54,7 @@ def load_table(
     lines = read_lines(spark, path, header)
     target = Catalog(spark, output_dir).path(layout.name)
     if not strict:
-        quarantine_lines(lines, layout, output_dir)
+        write_table(invalid_lines(lines, layout), f"{output_dir}/quarantine/{layout.line_table}")
         return write_table(valid_records(lines, layout), target)
     try:
         return write_table(strict_records(lines, layout), target)

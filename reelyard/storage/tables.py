@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from reelyard.operators.aggregates import greatest_row
 from reelyard.storage.folders import matching, write_table
 
+_BOOKKEEPING = ("written_in", "present")
+
 
 class BatchTable:
     """Folders `batch=N`, read as a growing log (`read_all`) or as versions (`read_latest`)."""
@@ -34,10 +36,12 @@ class BatchTable:
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store `rows` as this batch, in place of any earlier attempt, and return them."""
-        write_table(rows.select(*self.schema.names), self._folder(batch))
-        return self.read([batch])
+        return write_table(rows.select(*self.schema.names).to(self.schema), self._folder(batch))
 
     def read(self, batches: Sequence[int]) -> DataFrame:
+        if not batches:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(0).limit(0).select(*nulls)
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
 
     def read_all(self, before: int | None = None) -> DataFrame:
@@ -51,7 +55,7 @@ class BatchTable:
 
 
 class KeyedTable:
-    """One row per key, where a batch writes only the rows that it changes.
+    """One row per key, where a batch writes only the rows that it touches.
 
     Of the rows offered for a key, the greatest by the `precedence` columns wins, then the one
     from the latest batch. Every `fold_every` batches the changes are folded into a snapshot, so
@@ -67,27 +71,27 @@ class KeyedTable:
         precedence: Sequence[str] = (),
         fold_every: int = 16,
     ):
-        stored = f"{schema}, removed boolean, written_in bigint"
+        stored = f"{schema}, written_in bigint, present boolean"
         self._snapshots = BatchTable(spark, f"{path}/snapshots", stored)
         self._changes = BatchTable(spark, f"{path}/changes", stored)
         self._keys = keys
-        self._order = [*precedence, "written_in"]
+        self._order = [*precedence, *_BOOKKEEPING]
         self._fold_every = fold_every
 
     def next_batch(self) -> int:
         return max(self._snapshots.next_batch(), self._changes.next_batch())
 
-    def upsert(self, batch: int, rows: DataFrame) -> None:
-        """Offer at most one row per key. Rows that are true in a `removed` column delete theirs."""
-        removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
-        rows = rows.withColumns({"removed": removed, "written_in": F.lit(batch).cast("bigint")})
-        snapshot, changes = self._live_batches(before=batch)
-        if len(changes) + 1 < self._fold_every:
-            self._changes.write(batch, rows)
-        else:
-            stored = self._versions(snapshot, changes)
-            offered = stored.unionByName(rows.select(*stored.columns))
-            self._snapshots.write(batch, self._winners(offered))
+    def upsert(self, batch: int, rows: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
+        """Offer `rows` and return them as stored. `withdrawn` rows go unless offered again."""
+        changes = rows.withColumn("present", F.lit(True))
+        if withdrawn is not None:
+            changes = changes.unionByName(withdrawn.withColumn("present", F.lit(False)))
+        stored = self._changes.write(batch, changes.withColumn("written_in", F.lit(batch)))
+        snapshot, unfolded = self._live_batches(before=batch)
+        if len(unfolded) + 1 >= self._fold_every:
+            versions = self._versions(snapshot, [*unfolded, batch])
+            self._snapshots.write(batch, self._winners(versions))
+        return stored.where("present").drop(*_BOOKKEEPING)
 
     def read(
         self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
@@ -98,15 +102,15 @@ class KeyedTable:
         are shuffled. Whenever it keeps a version of a row, it must keep the later ones too.
         """
         versions = self._versions(*self._live_batches(before))
-        return self._winners(narrow(versions) if narrow else versions).drop("removed", "written_in")
+        return self._winners(narrow(versions) if narrow else versions).drop(*_BOOKKEEPING)
 
     def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
         snapshot = self._snapshots.batches(before)[-1:]
         folded = max(snapshot, default=-1)
         return snapshot, [batch for batch in self._changes.batches(before) if batch > folded]
 
-    def _versions(self, snapshot: list[int], changes: list[int]) -> DataFrame:
-        return self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
+    def _versions(self, snapshot: list[int], unfolded: list[int]) -> DataFrame:
+        return self._snapshots.read(snapshot).unionByName(self._changes.read(unfolded))
 
     def _winners(self, versions: DataFrame) -> DataFrame:
-        return greatest_row(versions, self._keys, self._order).where(~F.col("removed"))
+        return greatest_row(versions, self._keys, self._order).where("present")

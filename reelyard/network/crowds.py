@@ -1,0 +1,14 @@
+"""How crowded the title of each credit is, which decides whether its people may be paired."""
+
+from pyspark.sql import DataFrame
+
+from reelyard.operators.aggregates import count_by
+from reelyard.operators.joins import lookup
+
+# Pairing the people of a title of at most this size yields a bounded number of rows per credit.
+SMALL_TEAM = 32
+
+
+def with_crowd(credits: DataFrame) -> DataFrame:
+    """Add `crowd`, the number of the given credits that belong to the same title."""
+    return lookup(credits, count_by(credits, ["tconst"], "crowd"), "tconst")

@@ -27,6 +27,14 @@ def mentions(crew: DataFrame) -> DataFrame:
     return items.select(*others, role.alias("role"), "nconst")
 
 
+def by_role(credits: DataFrame) -> list[DataFrame]:
+    """Split rows like those of `mentions` into (director_id, tconst) and (writer_id, tconst)."""
+    return [
+        credits.where(F.col("role") == role).select(F.col("nconst").alias(f"{role}_id"), "tconst")
+        for role in (DIRECTOR, WRITER)
+    ]
+
+
 def person_titles(crew: DataFrame, lists: Sequence[str] = ROLE_LISTS) -> DataFrame:
     """The distinct `nconst` and `tconst` where one of the title's `lists` names the person."""
     return crew.select(F.explode(pooled(*lists)).alias("nconst"), "tconst").distinct()

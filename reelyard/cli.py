@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelyard.extracts import jobs as extract_jobs
 from reelyard.maintenance import jobs as maintenance_jobs
 from reelyard.models import jobs as model_jobs
 from reelyard.network import jobs as network_jobs
@@ -24,6 +25,7 @@ from reelyard.streaming import jobs as streaming_jobs
 JOB_GROUPS = {
     "Loading": loading_jobs,
     "Analyses": analysis_jobs,
+    "Extracts": extract_jobs,
     "Maintenance": maintenance_jobs,
     "Streams": streaming_jobs,
     "Network": network_jobs,

@@ -50,14 +50,16 @@ class CurrentRatings:
             month: f"{self._folder}/applied_months/{month:%Y-%m}-{size}"
             for month, size in sorted(count_by(readings, ["month"], "size").collect())
         }
-        due = [month for month, tick in ticks.items() if not exists(self._spark, tick)][:max_batches]
+        missing = [month for month, tick in ticks.items() if not exists(self._spark, tick)]
+        due = missing[:max_batches]
         if not due:
             return 0
         # One pass reduces all due months, and sorting lets each batch skip the others' rows.
         newest = latest_readings(readings.where(F.col("month").isin(due)), per=["month"])
         batches = store(newest.sortWithinPartitions("month"))
         for month in due:
-            self._table.upsert(self._table.next_batch(), batches.rows.where(F.col("month") == month))
+            batch = batches.rows.where(F.col("month") == month)
+            self._table.upsert(self._table.next_batch(), batch)
             make_folder(self._spark, ticks[month])
         batches.discard()
         return len(due)

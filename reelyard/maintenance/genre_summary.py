@@ -13,6 +13,7 @@ from reelyard.plans.titles import by_decade, per_genre
 from reelyard.sources.loading import quarantine_log
 from reelyard.sources.parsing import invalid_lines
 from reelyard.sources.schemas import RATINGS
+from reelyard.storage.scratch import store
 from reelyard.storage.tables import BatchTable, KeyedTable
 
 GROUP = ("decade", "genre")
@@ -65,19 +66,23 @@ class GenreRatingSummary:
         time = F.struct(*READING_ORDER)
         held = held.select("tconst", time.alias("held_time"), F.struct(*AMOUNTS).alias("held"))
         differences = {name: F.col(name) - F.coalesce(f"held.{name}", F.lit(0)) for name in AMOUNTS}
-        changes = (
+        # Once stored, a few changes are known to be few, and the titles are scanned unshuffled.
+        changes = store(
             offered.join(held, "tconst", "left")
             .where(F.col("held").isNull() | (time >= F.col("held_time")))
             .withColumns(differences)
+            .select("tconst", *AMOUNTS)
         )
-        self._add(version, changes)
+        self._add(version, changes.rows)
+        changes.discard()
 
     def apply_delivery(self, rating_lines: DataFrame) -> DataFrame:
         """Replace the delivered titles' ratings; return the summary with its `previous_rating`."""
         version = self._versions.next_batch()
         self.quarantine.write(version, invalid_lines(rating_lines, RATINGS))
         self.replace_ratings(version, untimed(delivered_records(rating_lines, RATINGS)))
-        previous = self.read(before=version).select(*GROUP, F.col("rating").alias("previous_rating"))
+        previous_rating = F.col("rating").alias("previous_rating")
+        previous = self.read(before=version).select(*GROUP, previous_rating)
         return self.read().join(previous, list(GROUP), "left")
 
     def read(self, before: int | None = None) -> DataFrame:

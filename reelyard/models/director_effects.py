@@ -11,7 +11,7 @@ from reelyard.plans.credits import person_titles
 from reelyard.plans.ratings import best_ratings
 from reelyard.storage.scratch import materialize, store
 
-RESIDUAL_TOLERANCE = 1e-10
+RESIDUAL_TOLERANCE = 1e-12
 
 
 def adjusted_director_ratings(
@@ -33,31 +33,28 @@ def adjusted_director_ratings(
         (F.col("titles") + penalty).alias("divisor"),
         (F.col("rating_sum") - F.col("titles") * mean).alias("career_excess"),
     )
-    members = materialize(lookup(cells.rows, careers, "nconst")).withColumns(
-        {
-            "unknown": F.col("cohort"),
-            "group": F.col("nconst"),
-            "weight": F.col("titles"),
-            "share": F.col("titles") / F.col("divisor"),
-        }
-    )
+    members = materialize(lookup(cells.rows, careers, "nconst"))
+    members = members.withColumn("share", F.col("titles") / F.col("divisor"))
     excess = F.col("rating_sum") - F.col("titles") * mean
     cohorts = store(
-        members.groupBy("unknown").agg(
+        members.groupBy("cohort").agg(
             (F.sum("titles") + penalty).alias("diagonal"),
             F.sum(excess - F.col("share") * F.col("career_excess")).alias("target"),
         ),
         size=F.count("*"),
     )
     if cohorts.figures["size"] <= MAX_DIRECT_UNKNOWNS:
-        effects = solve_directly(cohorts.rows, members)
+        effects = solve_directly(cohorts.rows, "cohort", _couplings(members))
     else:
         effects = solve_iteratively(
-            cohorts.rows, members, lambda progress: progress.largest_residual <= RESIDUAL_TOLERANCE
+            cohorts.rows,
+            "cohort",
+            lambda values: _pull(members, values),
+            lambda progress: progress.largest_residual_per_diagonal <= RESIDUAL_TOLERANCE,
         )
     own_effect = F.sum((excess - F.col("titles") * F.col("value")) / F.col("divisor"))
     return (
-        lookup(members, effects, "unknown")
+        lookup(members, effects, "cohort")
         .groupBy("nconst")
         .agg(
             F.sum("titles").alias("title_count"),
@@ -67,6 +64,26 @@ def adjusted_director_ratings(
     )
 
 
+def _couplings(members: DataFrame) -> DataFrame:
+    """How strongly each two of the few cohorts are coupled through the directors they share."""
+    return (
+        members.groupBy("nconst")
+        .agg(F.collect_list(F.struct("cohort", "titles", "share")).alias("cohorts"))
+        .withColumn("one", F.explode("cohorts"))
+        .withColumn("other", F.explode("cohorts"))
+        .groupBy("one.cohort", "other.cohort")
+        .agg(F.sum(F.col("one.titles") * F.col("other.share")))
+    )
+
+
+def _pull(members: DataFrame, values: DataFrame) -> DataFrame:
+    """The couplings times the cohorts' `values`, by way of the directors and without any pairs."""
+    pooled = F.sum(F.col("share") * F.col("value")).alias("pooled")
+    directors = lookup(members, values, "cohort").groupBy("nconst").agg(pooled)
+    pull = F.sum(F.col("titles") * F.col("pooled")).alias("pull")
+    return lookup(members, directors, "nconst").groupBy("cohort").agg(pull)
+
+
 def _cells(titles: DataFrame, ratings: DataFrame, crew: DataFrame) -> DataFrame:
     """The number and rating sum of each director's rated titles in each cohort."""
     decade = year_bucket(F.min("start_year")).cast("string")

@@ -4,6 +4,8 @@ Each director and writer votes for genres in proportion to their training titles
 type adds a weak vote for its commonest genre, which decides when the crew is unknown.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,9 +36,9 @@ class GenreModel:
     @classmethod
     def train(cls, works: DataFrame, crew: DataFrame, folder: str) -> "GenreModel":
         """Fit and save a model from rows of `describe_titles` that have a genre."""
-        tagged = lookup(_traits(works, crew), works.select("tconst", "genres"), "tconst")
         counts = (
-            tagged.select(*TRAIT, F.posexplode("genres").alias("place", "genre"))
+            _traits(works, crew, keep=["genres"])
+            .select(*TRAIT, F.posexplode("genres").alias("place", "genre"))
             .groupBy(*TRAIT, "genre")
             .agg(F.count("*").alias("titles"), F.count_if(F.col("place") == 0).alias("led"))
         )
@@ -54,9 +56,9 @@ class GenreModel:
 
     def predict(self, works: DataFrame, crew: DataFrame) -> DataFrame:
         """Add a `predicted_genre` to rows of `describe_titles`, without looking at their genres."""
-        traits = lookup(_traits(works, crew), works, "tconst", "left_semi")
+        votes = lookup(_traits(works, crew), self._votes, TRAIT)
         winners = (
-            sum_by(lookup(traits, self._votes, TRAIT), ["tconst", "genre"], ["votes"])
+            sum_by(votes, ["tconst", "genre"], ["votes"])
             .groupBy("tconst")
             .agg(F.min(F.struct(-F.col("votes"), "genre"))["genre"].alias("winner"))
         )
@@ -98,5 +100,5 @@ def genre_hit_rates(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _traits(works: DataFrame, crew: DataFrame) -> DataFrame:
-    return crew_traits(crew).unionByName(type_traits(works))
+def _traits(works: DataFrame, crew: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    return crew_traits(works, crew, keep).unionByName(type_traits(works, keep))

@@ -32,8 +32,8 @@ def predict_title_rating(
         data.titles, data.ratings, data.crew, f"{output_dir}/model", **options
     )
     stored = write_table(predicted, f"{output_dir}/predictions")
-    _report(reception.rating_errors(stored, data.titles, data.ratings, **options), output_dir)
-    return stored
+    _report(reception.rating_errors(stored), output_dir)
+    return stored.drop("baseline_rating")
 
 
 def predict_acclaim(

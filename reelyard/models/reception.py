@@ -5,7 +5,9 @@ the average in rating, in votes and in acclaim. A title's features sum up the re
 traits, and a generalized linear model weighs them.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -28,13 +30,13 @@ from reelyard.operators.aggregates import sum_by
 from reelyard.operators.joins import lookup
 from reelyard.operators.unions import union_all
 from reelyard.plans.credits import DIRECTOR, WRITER
-from reelyard.plans.titles import title_years
 from reelyard.storage.folders import publishing, write_table
 from reelyard.storage.scratch import materialize, store
 
 PEOPLE = (DIRECTOR, WRITER)
 KINDS = (*PEOPLE, GENRE, TYPE)
 RECORDED = ("rating", "popularity", "acclaim")
+AMOUNTS = ("titles", *RECORDED)
 
 # A record is shrunk towards the average as if the trait had this many more average titles.
 PRIOR_TITLES_OF_PERSON = 1.0
@@ -62,7 +64,7 @@ ACCLAIM = Outcome("acclaim", "binomial", 1.0)
 
 
 def receptions(ratings: DataFrame) -> DataFrame:
-    """Each rated title's `rating` and log-votes `popularity`, and `acclaim`: 1 if any row has it."""
+    """Each rated title's `rating`, log-votes `popularity` and `acclaim`: 1 if any row has it."""
     best = F.max(F.struct("num_votes", "average_rating"))
     return ratings.groupBy("tconst").agg(
         best["average_rating"].alias("rating"),
@@ -89,40 +91,40 @@ class ReceptionModel:
             **{name: F.round(F.avg(name), DECIMALS) for name in RECORDED},
         )
         means = works.figures
-        own = works.rows.select(
-            "tconst", F.lit(1).alias("titles"), *((F.col(n) - means[n]).alias(n) for n in RECORDED)
-        )
-        traits = materialize(lookup(_traits(works.rows, crew), own, "tconst"))
+        excess = {name: F.col(name) - means[name] for name in RECORDED}
+        own = works.rows.withColumns({"titles": F.lit(1), **excess})
+        traits = materialize(_traits(own, crew, keep=AMOUNTS))
+        baseline = outcome.highest / 2 if means[outcome.name] is None else means[outcome.name]
         spark = rated_works.sparkSession
         with publishing(spark, folder) as target:
-            records = write_table(
-                sum_by(traits, TRAIT, ["titles", *RECORDED]), f"{target}/track_records"
-            )
+            records = write_table(sum_by(traits, TRAIT, AMOUNTS), f"{target}/track_records")
             if works.figures["varies"]:
                 examples = _with_features(works.rows, _without_own_title(traits, records))
                 family, (intercept, weights) = outcome.family, _fit(examples, outcome)
             else:
-                constant = means[outcome.name]
-                family, weights = "gaussian", {}
-                intercept = outcome.highest / 2 if constant is None else constant
+                family, intercept, weights = "gaussian", baseline, {}
             spark.range(0, 1, numPartitions=1).select(
                 F.lit(family).alias("family"),
                 F.lit(outcome.highest).alias("highest"),
+                F.lit(baseline).alias("baseline"),
                 F.lit(intercept).alias("intercept"),
                 *(F.lit(weights.get(name, 0.0)).alias(name) for name in _features()),
             ).write.parquet(f"{target}/weights")
         return cls(spark, folder)
 
     def predict(self, works: DataFrame, crew: DataFrame) -> DataFrame:
-        """Add a `prediction`, never null, to rows of `describe_titles`."""
-        traits = lookup(_traits(works, crew), works, "tconst", "left_semi")
-        described = _with_features(works, lookup(traits, self._records, TRAIT))
+        """Add a `prediction` to rows of `describe_titles`, and the training mean as `baseline`."""
+        described = _with_features(works, lookup(_traits(works, crew), self._records, TRAIT))
         terms = (self._fit[name] * feature for name, feature in _features().items())
         score = sum(terms, F.lit(self._fit.intercept))
         if self._fit.family == "binomial":
             score = 1 / (1 + F.exp(-score))
         bounded = F.least(F.greatest(score, F.lit(0.0)), F.lit(self._fit.highest))
-        return described.select(*works.columns, F.round(bounded, DECIMALS).alias("prediction"))
+        return described.select(
+            *works.columns,
+            F.round(bounded, DECIMALS).alias("prediction"),
+            F.lit(self._fit.baseline).alias("baseline"),
+        )
 
 
 def predict_title_rating(
@@ -135,7 +137,10 @@ def predict_title_rating(
     """Train on the titles before `cutoff_year`, save the model, and rate all later titles."""
     later = _train_and_predict(titles, ratings, crew, RATING, model_dir, cutoff_year)
     return later.select(
-        "tconst", F.col("rating").alias("actual_rating"), F.col("prediction").alias("predicted_rating")
+        "tconst",
+        F.col("rating").alias("actual_rating"),
+        F.col("prediction").alias("predicted_rating"),
+        F.col("baseline").alias("baseline_rating"),
     )
 
 
@@ -148,25 +153,20 @@ def predict_acclaim(
 ) -> DataFrame:
     """Train on the titles before `cutoff_year`, save the model, and give later titles' chances."""
     later = _train_and_predict(titles, ratings, crew, ACCLAIM, model_dir, cutoff_year)
-    return later.select(
-        "tconst", (F.col("acclaim") == 1).alias("acclaimed"), F.col("prediction").alias("probability")
-    )
+    acclaimed = (F.col("acclaim") == 1).alias("acclaimed")
+    return later.select("tconst", acclaimed, F.col("prediction").alias("probability"))
 
 
-def rating_errors(
-    predictions: DataFrame, titles: DataFrame, ratings: DataFrame, cutoff_year: int = CUTOFF_YEAR
-) -> DataFrame:
+def rating_errors(predictions: DataFrame) -> DataFrame:
     """The root mean squared error, beside that of always predicting the training mean."""
-    earlier = title_years(titles).where(F.col("start_year") < cutoff_year)
-    constant = receptions(ratings).join(earlier, "tconst").agg(F.avg("rating")).first()[0]
 
-    def error(predicted: Column) -> Column:
-        return F.sqrt(F.avg(F.pow(F.col("actual_rating") - predicted, 2)))
+    def error(predicted: str) -> Column:
+        return F.sqrt(F.avg(F.pow(F.col("actual_rating") - F.col(predicted), 2)))
 
     return predictions.agg(
         F.count("actual_rating").alias("rated_titles"),
-        error(F.col("predicted_rating")).alias("model_error"),
-        error(F.lit(constant)).alias("constant_error"),
+        error("predicted_rating").alias("model_error"),
+        error("baseline_rating").alias("constant_error"),
     )
 
 
@@ -174,12 +174,12 @@ def acclaim_ranking_quality(predictions: DataFrame) -> DataFrame:
     """The area under the ROC curve: how often an acclaimed title outranks an unacclaimed one."""
     rated = predictions.where(F.col("acclaimed").isNotNull())
     labelled = rated.withColumn("label", F.col("acclaimed").cast("double"))
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(labelled)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
     has_both = F.bool_or("acclaimed") & ~F.bool_and("acclaimed")
     return rated.agg(
         F.count("*").alias("rated_titles"),
         F.count_if("acclaimed").alias("acclaimed_titles"),
-        F.when(has_both, area).alias("area_under_roc"),
+        F.when(has_both, evaluator.evaluate(labelled)).alias("area_under_roc"),
     )
 
 
@@ -197,8 +197,9 @@ def _train_and_predict(
     return model.predict(works.where(F.col("start_year") >= cutoff_year), crew)
 
 
-def _traits(works: DataFrame, crew: DataFrame) -> DataFrame:
-    return union_all([crew_traits(crew), genre_traits(works), type_traits(works)])
+def _traits(works: DataFrame, crew: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    kinds = crew_traits(works, crew, keep), genre_traits(works, keep), type_traits(works, keep)
+    return union_all(kinds)
 
 
 def _without_own_title(traits: DataFrame, records: DataFrame) -> DataFrame:
@@ -206,10 +207,9 @@ def _without_own_title(traits: DataFrame, records: DataFrame) -> DataFrame:
 
     That is how a new title meets them. A genre or type is too large for one title to matter.
     """
-    amounts = ["titles", *RECORDED]
-    whole = records.select(*TRAIT, F.struct(*amounts).alias("whole"))
+    whole = records.select(*TRAIT, F.struct(*AMOUNTS).alias("whole"))
     is_personal = F.col("kind").isin(*PEOPLE).cast("int")
-    others = {name: F.col(f"whole.{name}") - is_personal * F.col(name) for name in amounts}
+    others = {name: F.col(f"whole.{name}") - is_personal * F.col(name) for name in AMOUNTS}
     return lookup(traits, whole, TRAIT).withColumns(others)
 
 
@@ -222,11 +222,12 @@ def _with_features(works: DataFrame, records: DataFrame) -> DataFrame:
             f"{kind}_{name}"
         )
         for kind in KINDS
-        for name in ("titles", *RECORDED)
+        for name in AMOUNTS
     )
     return works.join(records.groupBy("tconst").agg(*sums), "tconst", "left")
 
 
+@cache
 def _features() -> dict[str, Column]:
     runtime = F.col("runtime_minutes")
     features = {
@@ -240,7 +241,7 @@ def _features() -> dict[str, Column]:
             return sum(F.coalesce(f"{kind}_{name}", F.lit(0.0)) for kind in kinds)
 
         # A mean of the records, weighted by how reliable each is and shrunk once more as a whole.
-        for name in ("titles", *RECORDED):
+        for name in AMOUNTS:
             features["_".join([*kinds, name])] = total(name) / (total("titles") + PRIOR_RECORDS)
     return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in features.items()}
 

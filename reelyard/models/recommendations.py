@@ -10,23 +10,24 @@ from pyspark.sql import functions as F
 from reelyard.defaults import CUTOFF_YEAR
 from reelyard.functions.scores import best_first
 from reelyard.network.communities import merge_communities, with_community
-from reelyard.operators.joins import anti_join, lookup, semi_join
-from reelyard.operators.memberships import shared_items
-from reelyard.operators.ranking import top_k_per_group
+from reelyard.operators.joins import lookup
+from reelyard.operators.ranking import nest_ranked, top_k_per_group
 from reelyard.operators.unions import union_all
 from reelyard.plans.credits import WRITER, by_role, mentions
 from reelyard.plans.titles import title_years
 from reelyard.storage.scratch import materialize, store
 
-PAIR = ["director_id", "writer_id"]
-
 # Three passes of merging give communities of about the size of a working circle.
 CIRCLE_PASSES = 3
 
 # A title counts half as much towards a writer's recent output after this many years.
 HALF_LIFE_YEARS = 10
 
-EVERYONE = ""
+# The pool of all writers. Any other pool is named after its circle.
+EVERYONE = "everyone"
+
+# A pool's ranking is read in pages, so that one bigint can mark the known writers of a page.
+PAGE_LENGTH = 64
 
 
 class WriterRecommender:
@@ -38,24 +39,24 @@ class WriterRecommender:
 
     def __init__(self, titles: DataFrame, crew: DataFrame, cutoff_year: int = CUTOFF_YEAR):
         age = cutoff_year - F.col("start_year").cast("bigint")
-        dated = lookup(mentions(crew).distinct(), title_years(titles), "tconst")
-        credits = materialize(dated.withColumn("age", age))
-        self._past = credits.where(F.col("age") > 0)
-        self._later = credits.where(F.col("age") <= 0)
+        credits = materialize(mentions(lookup(crew, title_years(titles), "tconst")).distinct())
+        self._past = credits.where(age > 0)
+        self._later = credits.where(age <= 0)
         wrote = F.col("role") == WRITER
         self._people = materialize(
             self._past.groupBy("nconst").agg(
                 F.bool_or(~wrote).alias("directs"),
                 F.count_if(wrote).alias("written"),
-                F.sum(F.when(wrote, F.pow(0.5, F.col("age") / HALF_LIFE_YEARS))).alias("recent"),
+                F.sum(F.when(wrote, F.pow(0.5, age / HALF_LIFE_YEARS))).alias("recent"),
             )
         )
 
     def recommend(self, k: int = 10) -> DataFrame:
         """Each past director's `k` best candidates, or all if there are fewer, by `rank`."""
-        circles = merge_communities(self._past.select("nconst", "tconst").distinct(), CIRCLE_PASSES)
+        circles = merge_communities(self._past, CIRCLE_PASSES)
         people = materialize(with_community(self._people, circles.passes))
-        return self._first_candidates(people, F.array("leader", F.lit(EVERYONE)), "recent", k)
+        pools = F.array(F.col("leader").cast("string"), F.lit(EVERYONE))
+        return self._first_candidates(people, pools, "recent", k)
 
     def most_prolific(self, k: int = 10) -> DataFrame:
         """The baseline: each director's `k` candidates who wrote the most past titles."""
@@ -64,38 +65,70 @@ class WriterRecommender:
     def count_hits(self, **suggestions: DataFrame) -> DataFrame:
         """For each named set of suggestions, the directors who later worked with one of theirs."""
         offered = union_all(
-            rows.select(*PAIR, F.lit(name).alias("method")) for name, rows in suggestions.items()
-        )
-        hits = shared_items(offered, *by_role(self._later), "tconst").select("method", "director_id")
-        return hits.distinct().agg(
-            *(F.count_if(F.col("method") == name).alias(f"{name}_hits") for name in suggestions)
+            rows.withColumn("method", F.lit(name)) for name, rows in suggestions.items()
         )
+        directed, wrote = by_role(self._later)
+        chances = lookup(directed, offered, "director_id")
+        hits = lookup(chances, wrote, ["writer_id", "tconst"], "left_semi")
+        counts = (F.count_if(F.col("method") == name).alias(f"{name}_hits") for name in suggestions)
+        return hits.select("method", "director_id").distinct().agg(*counts)
 
     def _first_candidates(self, people: DataFrame, pools: Column, merit: str, k: int) -> DataFrame:
         """Each director's first `k` candidates, going through their `pools` by falling `merit`.
 
-        Only the top of each pool is looked at. For the few directors who already know too many
-        of those writers the search is repeated further down, until the answer is exact.
+        Only the first page of each pool is looked at. For the few directors who already know too
+        many of those writers the search is repeated further down, until the answer is exact.
         """
         pooled = people.select("*", F.posexplode(pools).alias("preference", "pool"))
         writers = pooled.where(F.col("written") > 0).withColumnRenamed("nconst", "writer_id")
-        seekers = pooled.where("directs").select(F.col("nconst").alias("director_id"), "preference", "pool")
-        finished, depth = [], 2 * k
+        seekers = pooled.where("directs").withColumnRenamed("nconst", "director_id")
+        is_unsure = F.exists("chosen", F.isnull)
+        finished, depth = [], PAGE_LENGTH
         while True:
-            tops = top_k_per_group(writers, ["pool"], [best_first(merit), "writer_id"], depth + 1)
-            offers = lookup(seekers, materialize(tops.select("pool", "writer_id", "rank")), "pool")
-            # The one writer beyond the depth stands for the rest of the pool, under a null id.
-            offers = offers.withColumn("writer_id", F.when(F.col("rank") <= depth, F.col("writer_id")))
-            place = F.col("preference").cast("bigint") * (depth + 1) + F.col("rank")
-            offers = offers.where(~F.col("director_id").eqNullSafe(F.col("writer_id")))
-            known = shared_items(offers.select(*PAIR), *by_role(self._past), "tconst")
-            fresh = anti_join(offers, known, PAIR).groupBy(*PAIR).agg(F.min(place).alias("place"))
-            is_rest = F.col("writer_id").isNull()
-            chosen = store(
-                top_k_per_group(fresh, ["director_id"], ["place"], k), unsure=F.count_if(is_rest)
-            )
-            unsure = chosen.rows.where(is_rest)
-            finished.append(anti_join(chosen.rows, unsure, "director_id"))
-            if not chosen.figures["unsure"]:
-                return union_all(finished).select("director_id", "rank", "writer_id")
-            seekers, depth = semi_join(seekers, unsure, "director_id"), 16 * depth
+            # The last writer within the depth stands for the rest of the pool, under a null id.
+            listed = F.when(F.col("rank") < depth, F.col("writer_id")).alias("writer_id")
+            tops = top_k_per_group(writers, ["pool"], [best_first(merit), "writer_id"], depth)
+            tops = materialize(tops.select("pool", "rank", listed))
+            choices = store(self._choose(seekers, tops, k), unsure=F.count_if(is_unsure))
+            finished.append(choices.rows.where(~is_unsure))
+            if not choices.figures["unsure"]:
+                break
+            unsure = choices.rows.where(is_unsure)
+            seekers = materialize(lookup(seekers, unsure, "director_id", "left_semi"))
+            depth *= 15
+        suggestions = union_all(finished).select("director_id", F.posexplode("chosen"))
+        return suggestions.select("director_id", F.col("pos") + 1, "col").toDF(
+            "director_id", "rank", "writer_id"
+        )
+
+    def _choose(self, seekers: DataFrame, tops: DataFrame, k: int) -> DataFrame:
+        """Each seeker's first `k` unknown writers in the `tops` of their pools, as `chosen`.
+
+        Known writers travel as one bit mask per title and page, never as director-writer pairs.
+        """
+        place = F.col("rank") - 1
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % PAGE_LENGTH)
+        tops = tops.withColumns({"page": F.floor(place / PAGE_LENGTH), "known": bit})
+        any_known = F.bit_or("known").alias("known")
+        seekers = seekers.select("director_id", "preference", "pool")
+
+        directed, wrote = by_role(self._past)
+        on_title = lookup(wrote, tops, "writer_id").groupBy("tconst", "pool", "page").agg(any_known)
+        met = lookup(lookup(directed, on_title, "tconst"), seekers, ["director_id", "pool"])
+        unmet = lookup(seekers, tops.select("pool", "page").distinct(), "pool")
+        masks = (
+            met.drop("tconst")
+            .unionByName(unmet.withColumn("known", F.lit(0)))
+            .groupBy(*seekers.columns, "page")
+            .agg(any_known)
+        )
+
+        def is_candidate(writer: Column, index: Column) -> Column:
+            return (F.bit_get("known", index) == 0) & ~writer.eqNullSafe(F.col("director_id"))
+
+        pages = nest_ranked(tops, ["pool", "page"], ["writer_id"], "listed")
+        candidates = F.slice(F.filter("listed.writer_id", is_candidate), 1, k)
+        offers = F.collect_list(F.struct("preference", "page", candidates.alias("writers")))
+        chosen = F.slice(F.array_distinct(F.flatten(F.sort_array(offers)["writers"])), 1, k)
+        offered = lookup(masks, pages, ["pool", "page"])
+        return offered.groupBy("director_id").agg(chosen.alias("chosen"))

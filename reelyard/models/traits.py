@@ -1,8 +1,11 @@
 """Titles as the models see them: a few attributes, and traits that they share with others."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.operators.joins import lookup
 from reelyard.plans.credits import mentions
 
 TRAIT = ["kind", "trait"]
@@ -25,19 +28,24 @@ def describe_titles(titles: DataFrame) -> DataFrame:
     )
 
 
-def crew_traits(crew: DataFrame) -> DataFrame:
-    """A trait for each distinct director and writer of a title; its kind is the role."""
-    return mentions(crew).toDF("tconst", *TRAIT).distinct()
+def crew_traits(works: DataFrame, crew: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """A trait for each distinct director and writer of the works; its kind is the role.
+
+    Like the other traits it comes with `tconst` and the columns of `works` named in `keep`.
+    """
+    made = mentions(lookup(crew, works.select("tconst", *keep), "tconst"))
+    return made.select("tconst", *keep, "role", "nconst").toDF("tconst", *keep, *TRAIT).distinct()
 
 
-def type_traits(works: DataFrame) -> DataFrame:
+def type_traits(works: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Exactly one trait for every title; titles without a type share one."""
-    return _traits(works, TYPE, F.coalesce("title_type", F.lit("")))
+    return _traits(works, keep, TYPE, F.coalesce("title_type", F.lit("")))
 
 
-def genre_traits(works: DataFrame) -> DataFrame:
-    return _traits(works, GENRE, F.explode("genres"))
+def genre_traits(works: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """A trait for each genre of a title."""
+    return _traits(works, keep, GENRE, F.explode("genres"))
 
 
-def _traits(works: DataFrame, kind: str, trait: Column) -> DataFrame:
-    return works.select("tconst", F.lit(kind).alias("kind"), trait.alias("trait"))
+def _traits(works: DataFrame, keep: Sequence[str], kind: str, trait: Column) -> DataFrame:
+    return works.select("tconst", *keep, F.lit(kind).alias("kind"), trait.alias("trait"))

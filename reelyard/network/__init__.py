@@ -1,5 +1,5 @@
 """The network of directors and writers, in which two people are linked if they share a title.
 
-A person is any id in a crew list, and repeated rows and items change nothing. The jobs work on
-person-title credits rather than on the links themselves, of which one long list makes millions.
+A person is any id in a crew list, and repeated rows and items change nothing. One long list makes
+millions of links, so the jobs work on person-title credits and pair people only in small teams.
 """

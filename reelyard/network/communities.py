@@ -1,8 +1,8 @@
 """Communities of people who mostly work among themselves.
 
-People and shared titles are the nodes of one graph, with a link per credit. In each pass every
-community joins the neighbour to which it is tied most strongly beyond chance, if there is one.
-Ties are taken relative to the sizes of both, so that a very busy person does not swallow the rest.
+People and titles are the nodes of one graph, with a link per credit. In each pass every community
+joins the neighbour to which it is tied most strongly beyond chance, if there is one. Ties are
+taken relative to the sizes of both, so that a very busy person does not swallow the rest.
 """
 
 from collections.abc import Sequence
@@ -11,15 +11,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.network.crowds import with_crowd
 from reelyard.network.groups import name_groups
 from reelyard.operators.aggregates import sum_by
 from reelyard.operators.contraction import both_ways, find_leaders, relabel, trace_leaders
 from reelyard.operators.joins import lookup
-from reelyard.plans.credits import mentions, person_titles
+from reelyard.plans.credits import mentions
 from reelyard.storage.scratch import Scratch, store
 
-MIN_GAIN = 0.002
+MIN_GAIN = 0.005
+
+# Each tie is changed by a repeatable share of at most this much, so that no two are equal.
+JITTER = 0.001
 
 
 class Partition(NamedTuple):
@@ -35,32 +37,26 @@ def crew_communities(crew: DataFrame, max_passes: int | None = None) -> DataFram
     Cohesion is the share of the links of the community's people and titles that stay inside it.
     Someone who always works alone is a community of one. The same input gives the same result.
     """
-    partition = merge_communities(person_titles(crew), max_passes)
+    partition = merge_communities(mentions(crew), max_passes)
     people = with_community(mentions(crew).select("nconst").distinct(), partition.passes)
-    cohesion = partition.nodes.select(
-        F.col("a").alias("leader"), (F.col("inside") / F.col("volume")).alias("cohesion")
-    )
-    return lookup(name_groups(people), cohesion, "leader", "left").select(
+    cohesion = partition.nodes.select("a", F.col("inside") / F.col("volume"))
+    return lookup(name_groups(people), cohesion.toDF("leader", "cohesion"), "leader").select(
         "nconst",
         F.col("group_id").alias("community_id"),
         F.col("group_size").alias("community_size"),
-        F.coalesce("cohesion", F.lit(1.0)).alias("cohesion"),
+        "cohesion",
     )
 
 
 def merge_communities(credits: DataFrame, max_passes: int | None = None) -> Partition:
     """Merge until a pass raises the modularity by less than `MIN_GAIN`, or for `max_passes`."""
-    shared = with_crowd(credits).where(F.col("crowd") > 1)
-    title_node = F.concat(F.lit("t"), "tconst")
-    links = store(
-        both_ways(shared.select(_person_node().alias("a"), title_node.alias("b")))
-        .withColumn("weight", F.lit(1))
-    )
+    ends = credits.select(_node("nconst").alias("a"), _node("tconst").alias("b"))
+    links = store(ends.distinct().withColumn("weight", F.lit(1).cast("bigint")))
     passes, nodes = [], _measure(links.rows)
     while nodes.figures["total"] and len(passes) != max_passes:
         leaders = find_leaders(_closest_neighbours(links.rows, nodes))
-        earlier_links, links = links, store(sum_by(relabel(links.rows, leaders), ["a", "b"], ["weight"]))
-        earlier_links.discard()
+        earlier, links = links, store(sum_by(relabel(links.rows, leaders), ["a", "b"], ["weight"]))
+        earlier.discard()
         merged = _measure(links.rows)
         gain = merged.figures["modularity"] - nodes.figures["modularity"]
         if gain > 0:
@@ -74,26 +70,33 @@ def merge_communities(credits: DataFrame, max_passes: int | None = None) -> Part
 
 def with_community(people: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
     """Add the `leader` that stands for the community of `nconst` after the given passes."""
-    return trace_leaders(people.withColumn("node", _person_node()), passes).drop("node")
+    return trace_leaders(people.withColumn("node", _node("nconst")), passes).drop("node")
 
 
-def _person_node() -> Column:
-    return F.concat(F.lit("p"), "nconst")
+def _node(id_column: str) -> Column:
+    # Numbers shuffle much faster than text. Two ids with one hash would only share a community.
+    return F.xxhash64(F.lit(id_column), id_column)
 
 
 def _measure(links: DataFrame) -> Scratch:
-    inside = F.sum(F.when(F.col("a") == F.col("b"), F.col("weight")).otherwise(0))
-    nodes = links.groupBy("a").agg(F.sum("weight").alias("volume"), inside.alias("inside"))
+    volume = F.sum("weight").alias("volume")
+    inside = F.sum(F.when(F.col("a") == F.col("b"), F.col("weight")).otherwise(0)).alias("inside")
     total = F.sum("volume")
     by_chance = F.sum(F.pow("volume", 2)) / total
-    return store(nodes, total=total, modularity=(F.sum("inside") - by_chance) / total)
+    return store(
+        both_ways(links).groupBy("a").agg(volume, inside),
+        total=total,
+        modularity=(F.sum("inside") - by_chance) / total,
+    )
 
 
 def _closest_neighbours(links: DataFrame, nodes: Scratch) -> DataFrame:
+    between = links.where(F.col("a") != F.col("b"))
     for end in ("a", "b"):
-        links = lookup(links, nodes.rows.select("a", "volume").toDF(end, f"volume_{end}"), end)
+        between = lookup(between, nodes.rows.select("a", "volume").toDF(end, f"volume_{end}"), end)
     product = F.col("volume_a").cast("double") * F.col("volume_b")
     tie = (F.col("weight") - product / nodes.figures["total"]) / F.sqrt(product)
-    candidate = F.struct(tie, F.xxhash64("b"), "b")
-    closest = F.max(F.when((F.col("a") != F.col("b")) & (tie > 0), candidate))["b"]
-    return links.groupBy("a").agg(F.coalesce(closest, "a")).toDF("node", "choice")
+    jitter = 1 + F.xxhash64("a", "b") * (JITTER / 2**63)
+    ties = both_ways(between.select("a", "b", (tie * jitter).alias("tie")))
+    staying = nodes.rows.select("a", F.col("a").alias("b"), F.lit(0.0).alias("tie"))
+    return ties.union(staying).groupBy("a").agg(F.max_by("b", "tie")).toDF("node", "choice")

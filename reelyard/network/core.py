@@ -3,107 +3,92 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.network.crowds import SMALL_TEAM, with_crowd
-from reelyard.operators.aggregates import count_by, sum_by
-from reelyard.operators.joins import anti_join, lookup
+from reelyard.network.teams import SMALL_TEAM, split_teams, teammates
+from reelyard.operators.aggregates import count_by, greatest_row, sum_by
+from reelyard.operators.contraction import both_ways
+from reelyard.operators.joins import lookup, semi_join
 from reelyard.operators.memberships import set_fingerprint, shared_items
 from reelyard.operators.unions import union_all
-from reelyard.plans.credits import person_titles
 from reelyard.storage.scratch import materialize, store
 
-LINKS = ("core_links", "all_links")
-
 
 def collaboration_core(
     crew: DataFrame, min_links: int = 5, small_team: int = SMALL_TEAM
 ) -> DataFrame:
     """The largest set of people in which everyone is linked to at least `min_links` others.
 
-    Gives each member's exact number of distinct collaborators in the core and in all.
-    `small_team` only tunes how these are counted.
-    """
-    credits = materialize(with_crowd(person_titles(crew)))
-    outsiders = _outsiders(credits, min_links).withColumn("in_core", F.lit(False))
-    flagged = lookup(credits, outsiders, "nconst", "left").fillna({"in_core": True})
-    return _count_links(flagged, small_team)
-
-
-def _outsiders(credits: DataFrame, min_links: int) -> DataFrame:
-    """Peel off people with too few links until none is left, and return those who went.
-
-    A title of more than `min_links` people keeps them all in the core. So only people without
-    such a title are at risk, and only titles up to that size have to be turned into links.
+    Gives each member's exact number of distinct collaborators in the core and in all. People
+    with too few links are peeled off until none is left. A large team keeps all its people in the
+    core, so only the links of small teams can be lost. `small_team` only tunes the work.
     """
-    is_small = F.col("crowd") <= min_links
-    small = credits.where(is_small).select("tconst", "nconst")
-    exposed = anti_join(small, credits.where(~is_small), "nconst")
-    # Everyone is also their own partner, so that people who work alone have a row.
-    partners = small.withColumnRenamed("nconst", "partner")
-    links = materialize(exposed.join(partners, "tconst").select("nconst", "partner").distinct())
-    is_weak = F.col("partners") <= min_links
-
-    at_risk = standing = store(count_by(links, ["nconst"], "partners"), weak=F.count_if(is_weak))
+    if min_links < 1:
+        raise ValueError(f"min_links must be at least 1, not {min_links}")
+    teams = split_teams(crew, max(small_team, min_links))
+    links = store(teammates(teams.small).distinct())
+    counts = _count_links(links.rows, teams.large)
+
+    is_weak = F.col("core_links") < min_links
+    weak = F.count_if(is_weak)
+    standing = store(counts.withColumn("core_links", F.col("all_links")), weak=weak)
     while standing.figures["weak"]:
-        leaving = standing.rows.where(is_weak).select(F.col("nconst").alias("partner"))
-        losses = lookup(links, leaving, "partner").select("nconst", F.lit(-1).alias("partners"))
-        left = sum_by(standing.rows.where(~is_weak).union(losses), ["nconst"], ["partners"])
-        earlier = standing
-        standing = store(left.where(F.col("partners") > 0), weak=F.count_if(is_weak))
-        if earlier is not at_risk:
-            earlier.discard()
-    return materialize(at_risk.rows.select("nconst").join(standing.rows, "nconst", "left_anti"))
+        leaving = standing.rows.where(is_weak).select(F.col("nconst").alias("b"))
+        cut = lookup(both_ways(links.rows), leaving, "b", "left_semi")
+        losses = count_by(cut.withColumnRenamed("a", "nconst"), ["nconst"], "lost")
+        staying = standing.rows.where(~is_weak).join(losses, "nconst", "left").fillna({"lost": 0})
+        staying = staying.withColumn("core_links", F.col("core_links") - F.col("lost"))
+        earlier, standing = standing, store(staying.drop("lost"), weak=weak)
+        earlier.discard()
+    links.discard()
+    return standing.rows.select("nconst", "core_links", "all_links")
 
 
-def _count_links(credits: DataFrame, small_team: int) -> DataFrame:
-    """Count the collaborators of the people `in_core` without pairing those of a large title.
+def _count_links(links: DataFrame, large: DataFrame) -> DataFrame:
+    """Everyone's `all_links`, from the links of small teams and the credits of large ones.
 
     People who are on exactly the same large titles form a circle and reach the same people
-    through them, so that reach is counted once per circle. Partners on small titles are added
-    one by one, unless a large title has already counted them.
+    through them, so that reach is counted once per circle and no large team is ever paired. A
+    link of a small team adds to it unless the two people share a large title as well.
     """
-    is_large = F.col("crowd") > small_team
-    circles = credits.where(is_large).groupBy("nconst").agg(set_fingerprint("tconst").alias("circle"))
-    credits = materialize(lookup(credits, circles, "nconst", "left")).withColumns(
-        {"core_links": F.col("in_core").cast("bigint"), "all_links": F.lit(1)}
-    )
-    rosters = materialize(sum_by(credits.where(is_large), ["circle", "tconst", "crowd"], LINKS))
-
-    small = credits.where(~is_large)
-    others = small.select(
-        "tconst", F.col("nconst").alias("partner"), F.col("circle").alias("other"), *LINKS
+    circles = materialize(large.groupBy("nconst").agg(set_fingerprint("tconst").alias("circle")))
+    rosters = materialize(
+        count_by(lookup(large, circles, "nconst"), ["circle", "tconst", "crowd"], "people")
     )
-    pairs = small.where("in_core").select("tconst", "nconst", "circle").join(others, "tconst")
-    partners = materialize(sum_by(pairs.drop("tconst").distinct(), ["nconst", "circle", "other"], LINKS))
-    circle_titles = rosters.select("circle", "tconst")
-    already_counted = shared_items(
-        partners.select("circle", "other").distinct(),
-        circle_titles,
-        circle_titles.withColumnRenamed("circle", "other"),
+    between_circles = lookup(links, circles.toDF("a", "circle"), "a")
+    between_circles = materialize(lookup(between_circles, circles.toDF("b", "other"), "b"))
+    titles = rosters.select("circle", "tconst")
+    meeting = shared_items(
+        between_circles.select("circle", "other").distinct(),
+        titles,
+        titles.withColumnRenamed("circle", "other"),
         "tconst",
     )
 
-    members = credits.where(is_large & F.col("in_core")).select("nconst", "circle").distinct()
-    through_large = lookup(members, _reach(rosters), "circle")
-    through_small = anti_join(partners, already_counted, ["circle", "other"])
-    reached = union_all(part.select("nconst", *LINKS) for part in (through_large, through_small))
-    # Everyone has been counted once as their own collaborator.
-    return reached.groupBy("nconst").agg(*((F.sum(name) - 1).alias(name) for name in LINKS))
+    def at_both_ends(rows: DataFrame, amount: int) -> DataFrame:
+        return rows.select(F.explode(F.array("a", "b")), F.lit(amount)).toDF("nconst", "all_links")
+
+    parts = [
+        lookup(circles, _reach(rosters), "circle").drop("circle"),
+        at_both_ends(links, 1),
+        at_both_ends(semi_join(between_circles, meeting, ["circle", "other"]), -1),
+    ]
+    return sum_by(union_all(parts), ["nconst"], ["all_links"])
 
 
 def _reach(rosters: DataFrame) -> DataFrame:
-    """The people on any of a circle's titles, from the size of each circle on each title.
+    """The other people on any of a circle's titles, from the size of each circle on each title.
 
-    A circle's largest title is counted by its totals and never opened. Only the circles of its
+    A circle's largest title counts by its crowd and is never opened. Only the circles of its
     other titles are visited, to add those that the largest one lacks.
     """
-    largest = rosters.groupBy("circle").agg(F.max(F.struct("crowd", "tconst"))["tconst"].alias("largest"))
-    totals = sum_by(rosters, ["tconst"], LINKS).withColumnRenamed("tconst", "largest")
-    others = rosters.select("tconst", F.col("circle").alias("other"), *LINKS)
-    remaining = lookup(rosters.select("circle", "tconst"), largest, "circle").where(
+    largest = greatest_row(rosters, ["circle"], ["crowd", "tconst"]).select(
+        "circle", F.col("tconst").alias("largest"), F.col("crowd").alias("people")
+    )
+    lesser = lookup(rosters.select("circle", "tconst"), largest.drop("people"), "circle").where(
         F.col("tconst") != F.col("largest")
     )
-    met = lookup(remaining, others, "tconst").drop("tconst").distinct()
+    others = rosters.select("tconst", F.col("circle").alias("other"), "people")
+    met = lookup(lesser, others, "tconst").drop("tconst").distinct()
     on_largest = others.withColumnRenamed("tconst", "largest")
-    beyond = lookup(met, on_largest, ["largest", "other"], "left_anti")
-    parts = (lookup(largest, totals, "largest"), beyond)
-    return sum_by(union_all(part.select("circle", *LINKS) for part in parts), ["circle"], LINKS)
+    beyond = lookup(met, on_largest, ["largest", "other"], "left_anti").drop("other")
+    reached = largest.unionByName(beyond).groupBy("circle")
+    return reached.agg((F.sum("people") - 1).alias("all_links"))

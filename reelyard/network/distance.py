@@ -1,25 +1,22 @@
 """Degrees of separation."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.aggregates import count_by
-from reelyard.operators.joins import lookup, semi_join
+from reelyard.operators.joins import lookup
+from reelyard.operators.partitioned import prepartitioned
 from reelyard.operators.unions import union_all
 from reelyard.plans.credits import person_titles
-from reelyard.storage.scratch import materialize, store
-
-# Finished levels are merged into one table at this number, so that a deep search has short plans.
-MAX_OPEN_LEVELS = 32
+from reelyard.storage.scratch import store
 
 
 def collaboration_distance(crew: DataFrame, origin: str | None = None) -> DataFrame:
     """Each person's smallest number of links from `origin`; null if no chain reaches them.
 
     The origin is by default the person with the most titles. The search goes level by level with
-    no depth limit, and drops the credits of the people it has passed whenever they make up half.
+    no depth limit. The credits stay where they are, so a level shuffles only what it reaches, and
+    whenever half of their people have been passed, those people's credits are dropped.
     """
     credits = store(person_titles(crew))
     people = store(
@@ -28,27 +25,34 @@ def collaboration_distance(crew: DataFrame, origin: str | None = None) -> DataFr
         busiest=F.min(F.struct(-F.col("titles"), "nconst"))["nconst"],
     )
     origin = people.figures["busiest"] if origin is None else origin
-
-    frontier = people.rows.where(F.col("nconst") == origin).select("nconst")
-    levels, behind = [frontier.withColumn("distance", F.lit(0))], frontier
-    credited, passed = people.figures["size"], 0
-    for distance in count(1):
-        titles = lookup(credits.rows, frontier, "nconst", "left_semi")
-        neighbours = semi_join(credits.rows, titles, "tconst").select("nconst").distinct()
-        # A neighbour of the frontier who is not new lies in one of the last two levels.
-        found = store(neighbours.join(behind, "nconst", "left_anti"), size=F.count("*"))
-        if not found.figures["size"]:
-            break
-        if len(levels) >= MAX_OPEN_LEVELS:
-            levels = [materialize(union_all(levels))]
-        if 2 * passed > credited:
-            earlier = credits
-            credits = store(lookup(earlier.rows, union_all(levels), "nconst", "left_anti"))
-            credited, passed = credited - passed, 0
-            earlier.discard()
-        frontier, behind = found.rows, found.rows.union(frontier)
-        levels.append(frontier.withColumn("distance", F.lit(distance)))
-        passed += found.figures["size"]
+    start = people.rows.where(F.col("nconst") == origin)
+    levels = [start.select("nconst", F.lit(0).alias("distance"))]
+    unreached = people.figures["size"]
+    while found := _add_levels(credits.rows, levels, enough=unreached / 2):
+        passed = union_all(levels[:-1])
+        earlier, credits = credits, store(lookup(credits.rows, passed, "nconst", "left_anti"))
+        earlier.discard()
+        unreached -= found
     credits.discard()
     origin_id = F.lit(origin).cast("string").alias("origin_id")
-    return people.rows.join(union_all(levels), "nconst", "left").select("nconst", origin_id, "distance")
+    placed = people.rows.join(union_all(levels), "nconst", "left")
+    return placed.select("nconst", origin_id, "distance")
+
+
+def _add_levels(credits: DataFrame, levels: list[DataFrame], enough: float) -> int | None:
+    """Extend `levels` by over `enough` people and return their number, or None at the end."""
+    found = 0
+    with (
+        prepartitioned(credits, "nconst") as titles_of,
+        prepartitioned(credits, "tconst") as people_on,
+    ):
+        while found <= enough:
+            titles = titles_of(levels[-1]).select("tconst", "distance").distinct()
+            met = people_on(titles).groupBy("nconst").agg((F.min("distance") + 1).alias("distance"))
+            # A neighbour of the last level who is not new lies in one of the last two.
+            new = store(met.join(union_all(levels[-2:]), "nconst", "left_anti"), size=F.count("*"))
+            if not new.figures["size"]:
+                return None
+            levels.append(new.rows)
+            found += new.figures["size"]
+    return found

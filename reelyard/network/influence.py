@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.network.crowds import with_crowd
 from reelyard.operators.aggregates import count_by
+from reelyard.operators.partitioned import prepartitioned
 from reelyard.operators.solvers import Progress, solve_iteratively
 from reelyard.plans.credits import person_titles
 from reelyard.storage.scratch import materialize, store
@@ -15,7 +15,7 @@ def crew_influence(crew: DataFrame, damping: float = 0.85, tolerance: float = 0.
 
     With probability `damping` a walker goes to one of the person's titles and on to one of that
     title's people; otherwise to anyone. Per credit, the long-run shares solve a symmetric system,
-    which conjugate gradients do in about a quarter of the steps of the usual power iteration.
+    which conjugate gradients do in about a third of the steps of the usual power iteration.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
@@ -28,18 +28,22 @@ def crew_influence(crew: DataFrame, damping: float = 0.85, tolerance: float = 0.
             error_per_credit <= tolerance * (progress.smallest_value - error_per_credit)
         )
 
-    credits = store(with_crowd(person_titles(crew)))
-    members = credits.rows.select(
-        F.col("nconst").alias("unknown"),
-        F.col("tconst").alias("group"),
-        F.lit(damping).alias("weight"),
-        (1 / F.col("crowd")).alias("share"),
-    )
-    people = materialize(count_by(members, ["unknown"], "diagonal"))
-    solved = solve_iteratively(people.withColumn("target", F.lit(jump)), members, is_close_enough)
+    credits = store(person_titles(crew))
+    people = materialize(count_by(credits.rows, ["nconst"], "diagonal"))
+    with (
+        prepartitioned(credits.rows, "nconst") as titles_of,
+        prepartitioned(credits.rows, "tconst") as people_on,
+    ):
+
+        def walk(values: DataFrame) -> DataFrame:
+            means = titles_of(values).groupBy("tconst").agg(F.avg("value").alias("value"))
+            return people_on(means).groupBy("nconst").agg((damping * F.sum("value")).alias("pull"))
+
+        equations = people.withColumn("target", F.lit(jump))
+        solved = solve_iteratively(equations, "nconst", walk, is_close_enough)
     credits.discard()
     return solved.select(
-        F.col("unknown").alias("nconst"),
+        "nconst",
         F.col("diagonal").alias("title_count"),
         (F.col("value") * F.col("diagonal")).alias("influence"),
     )

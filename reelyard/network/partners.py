@@ -1,18 +1,20 @@
 """Pairs of people who keep working together.
 
-Both jobs are exact. They find candidates through people's least crowded titles, of which any true
-pair must share one, and then look up what else each candidate pair shares.
+Both jobs are exact. Small teams are paired outright. A large team is paired only among those who
+cannot reach the threshold without it or a smaller one, which rules out most of its people, and
+what else a candidate pair shares is then looked up. `small_team` only tunes the work.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelyard.network.crowds import SMALL_TEAM, with_crowd
+from reelyard.network.teams import SMALL_TEAM, split_teams, teammates
 from reelyard.operators.aggregates import count_by, sum_by
+from reelyard.operators.contraction import one_way
 from reelyard.operators.joins import lookup
 from reelyard.operators.memberships import shared_items
 from reelyard.operators.ranking import top_k_per_group
-from reelyard.plans.credits import by_role, mentions, person_titles
+from reelyard.plans.credits import ROLE_LISTS
 from reelyard.plans.ratings import best_ratings
 from reelyard.storage.scratch import materialize
 
@@ -28,87 +30,111 @@ def director_writer_pairs(
 ) -> DataFrame:
     """The directors and different writers who share at least `min_titles` titles in those roles.
 
-    `rating` is the unweighted mean over the shared titles that are rated. `small_team` only tunes
-    the work: smaller titles are paired outright, and larger ones only to find candidates, leaving
-    out each person's `min_titles - 1` largest.
+    `rating` is the unweighted mean over the shared titles that are rated.
     """
-    credits = materialize(with_crowd(mentions(crew).distinct()))
-    is_large = F.col("crowd") > small_team
-    large = credits.where(is_large)
-    person = ["role", "nconst"]
-    largest = top_k_per_group(large, person, [F.desc("crowd"), "tconst"], min_titles - 1)
-    lesser = lookup(large, largest, [*person, "tconst"], "left_anti")
+    teams = split_teams(crew, small_team)
     rated = best_ratings(ratings)
+    directed = teams.large.where("directed").withColumnRenamed("nconst", "director_id")
+    wrote = teams.large.where("wrote").withColumnRenamed("nconst", "writer_id")
 
     def counted(rows: DataFrame) -> DataFrame:
         rating = F.col("average_rating")
-        return rows.select(*PAIR, F.lit(1), rating.isNotNull().cast("int"), rating).toDF(
-            *PAIR, *PAIR_SUMS
-        )
-
-    def paired(directors: DataFrame, writers: DataFrame) -> DataFrame:
-        return lookup(directors, writers, "tconst").where(F.col("director_id") != F.col("writer_id"))
-
-    directors, writers = by_role(credits.where(~is_large))
-    on_small = counted(paired(lookup(directors, rated, "tconst", "left"), writers))
-    suspected = paired(*by_role(lesser)).select(*PAIR)
+        amounts = F.lit(1), rating.isNotNull().cast("int"), rating
+        return rows.select(*PAIR, *amounts).toDF(*PAIR, *PAIR_SUMS)
+
+    def lesser(credits: DataFrame, person: str) -> DataFrame:
+        # The smallest of a pair's shared titles is not among the largest few of either person.
+        largest = top_k_per_group(credits, [person], [F.desc("crowd"), "tconst"], min_titles - 1)
+        return lookup(credits.select(person, "tconst"), largest, [person, "tconst"], "left_anti")
+
+    on_small = counted(
+        lookup(teams.small, rated, "tconst", "left")
+        .withColumn("director_id", F.explode("directors"))
+        .withColumn("writer_id", F.explode("writers"))
+    )
+    suspected = lookup(lesser(directed, "director_id"), lesser(wrote, "writer_id"), "tconst")
+    met = on_small.unionByName(suspected.select(*PAIR), allowMissingColumns=True)
+    sums = sum_by(met.where(F.col("director_id") != F.col("writer_id")), PAIR, PAIR_SUMS)
     candidates = materialize(
-        sum_by(on_small.unionByName(suspected, allowMissingColumns=True), PAIR, PAIR_SUMS)
+        lookup(sums, count_by(directed, ["director_id"], "large_titles"), "director_id", "left")
+        .fillna(0)
+        .where(F.col("title_count") + F.col("large_titles") >= min_titles)
+        .drop("large_titles")
     )
-    shared_large = shared_items(candidates.select(*PAIR), *by_role(large), "tconst")
+    sets = directed.select("director_id", "tconst"), wrote.select("writer_id", "tconst")
+    shared_large = shared_items(candidates.select(*PAIR), *sets, "tconst")
     on_large = counted(lookup(shared_large, rated, "tconst", "left"))
     return (
-        sum_by(candidates.union(on_large), PAIR, PAIR_SUMS)
+        sum_by(candidates.unionByName(on_large), PAIR, PAIR_SUMS)
         .where(F.col("title_count") >= min_titles)
         .select(*PAIR, "title_count", F.try_divide("rating_sum", "rated_count").alias("rating"))
     )
 
 
 def similar_filmographies(
-    crew: DataFrame, min_titles: int = 5, min_similarity: float = 0.5
+    crew: DataFrame, min_titles: int = 5, min_similarity: float = 0.5, small_team: int = SMALL_TEAM
 ) -> DataFrame:
-    """All pairs of people whose sets of titles have a Jaccard `similarity` of `min_similarity`.
+    """All pairs of people whose sets of titles reach a Jaccard `similarity` of `min_similarity`.
 
-    Only people with at least `min_titles` titles take part. This is a prefix-filter join: with
-    each set ordered by crowd, a true pair's first shared title comes early in both sets, and
-    their sizes cannot differ much.
+    Only people with at least `min_titles` titles take part.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
-    credits = person_titles(crew)
-    sizes = count_by(credits, ["nconst"], "size").where(F.col("size") >= min_titles)
-    credits = with_crowd(materialize(lookup(credits, sizes, "nconst")))
-    credits = materialize(credits.where(F.col("crowd") > 1))
+    teams = split_teams(crew, small_team)
+    in_small = teams.small.select(F.explode(F.array_union(*ROLE_LISTS)).alias("nconst"))
+    sizes = materialize(
+        in_small.unionByName(teams.large.select("nconst", "crowd"), allowMissingColumns=True)
+        .groupBy("nconst")
+        .agg(F.count("*").alias("size"), F.count("crowd").alias("large"))
+        .where(F.col("size") >= min_titles)
+    )
+    suspected = _early_meetings(lookup(teams.large, sizes, "nconst"), min_similarity)
+    met = teammates(teams.small).withColumn("shared_titles", F.lit(1))
+    pairs = sum_by(met.union(suspected.select("*", F.lit(0))), ["a", "b"], ["shared_titles"])
+    for end in ("a", "b"):
+        pairs = lookup(pairs, sizes.toDF(end, f"size_{end}", f"large_{end}"), end)
+
+    shared, both = F.col("shared_titles"), F.col("both_sizes")
+    at_best = shared + F.least("large_a", "large_b")
+    pair = ["a", "b", "both_sizes"]
+    candidates = materialize(
+        pairs.withColumn("both_sizes", F.col("size_a") + F.col("size_b"))
+        .where(at_best / (both - at_best) >= min_similarity)
+        .select(*pair, shared)
+    )
+    sets = (teams.large.select(F.col("nconst").alias(end), "tconst") for end in ("a", "b"))
+    on_large = shared_items(candidates.select(*pair), *sets, "tconst").select(*pair, F.lit(1))
+    return (
+        sum_by(candidates.union(on_large), pair, ["shared_titles"])
+        .select("a", "b", shared, shared / (both - shared))
+        .toDF("nconst_a", "nconst_b", "shared_titles", "similarity")
+        .where(F.col("similarity") >= min_similarity)
+    )
+
+
+def _early_meetings(credits: DataFrame, min_similarity: float) -> DataFrame:
+    """The people `a` and `b` who could be similar through the given credits alone.
 
+    This is a prefix filter: with each set ordered by crowd, a similar pair's first shared title
+    comes early in both sets, and the sizes of the sets cannot differ much.
+    """
     # `remaining` counts a person's titles from this crowd upwards: the most that a pair can share
     # if this title is its first. Counting by crowd spares a busy person's titles a single sort.
     remaining = F.sum(F.count("*")).over(Window.partitionBy("nconst").orderBy(F.desc("crowd")))
     levels = credits.groupBy("nconst", "crowd").agg(remaining.alias("remaining"))
     early = lookup(credits, levels, ["nconst", "crowd"])
 
-    def side(name: str, share_needed: float) -> DataFrame:
+    def side(end: str, share_needed: float) -> DataFrame:
         rows = early.where(F.col("remaining") >= F.col("size") * share_needed - SLACK)
-        columns = (F.col(column).alias(f"{column}_{name}") for column in ("nconst", "size", "remaining"))
-        return rows.select("tconst", *columns)
+        return rows.select("tconst", "nconst", "size", "remaining").toDF(
+            "tconst", end, f"size_{end}", f"remaining_{end}"
+        )
 
     share_of_both = min_similarity / (1 + min_similarity)
-    total_size = F.col("size_smaller") + F.col("size_larger")
-    candidates = (
-        lookup(side("smaller", 2 * share_of_both), side("larger", min_similarity), "tconst")
-        .where(F.struct("size_smaller", "nconst_smaller") < F.struct("size_larger", "nconst_larger"))
-        .where(F.least("remaining_smaller", "remaining_larger") >= total_size * share_of_both - SLACK)
-        .select(
-            F.least("nconst_smaller", "nconst_larger").alias("nconst_a"),
-            F.greatest("nconst_smaller", "nconst_larger").alias("nconst_b"),
-            total_size.alias("total_size"),
-        )
-        .distinct()
-    )
-    sets = (credits.select(F.col("nconst").alias(name), "tconst") for name in ("nconst_a", "nconst_b"))
-    shared = F.col("shared_titles")
-    return (
-        count_by(shared_items(candidates, *sets, "tconst"), candidates.columns, "shared_titles")
-        .withColumn("similarity", shared / (F.col("total_size") - shared))
-        .where(F.col("similarity") >= min_similarity)
-        .drop("total_size")
+    needed = (F.col("size_a") + F.col("size_b")) * share_of_both - SLACK
+    return one_way(
+        lookup(side("a", 2 * share_of_both), side("b", min_similarity), "tconst")
+        .where(F.struct("size_a", "a") < F.struct("size_b", "b"))
+        .where(F.least("remaining_a", "remaining_b") >= needed)
+        .select("a", "b")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.joins import lookup
-from reelyard.storage.scratch import materialize, store
+from reelyard.storage.scratch import Scratch, materialize, store
 
 HOPS = 4
 
@@ -22,10 +22,16 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(ends), *(name for name in links.columns if name not in ("a", "b")))
 
 
+def one_way(links: DataFrame) -> DataFrame:
+    """Every link from its smaller end, so that links between the same nodes are equal."""
+    return links.withColumns({"a": F.least("a", "b"), "b": F.greatest("a", "b")})
+
+
 def find_leaders(choices: DataFrame) -> DataFrame:
     """Follow each `node`'s `choice` for a few hops, to the `leader` that it merges into.
 
-    Every chosen node must have a choice too, which may be itself.
+    Every chosen node must have a choice too, which may be itself. A longer chain of choices is
+    merged in several parts, which a later pass can join.
     """
     stored = store(choices)
     onward = stored.rows.select(F.col("node").alias("via"), "choice")
@@ -39,11 +45,11 @@ def find_leaders(choices: DataFrame) -> DataFrame:
 
 
 def relabel(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Move both ends of every link to their leaders."""
+    """Move both ends of every link to their leaders, the smaller one first."""
     for end in ("a", "b"):
         moved = lookup(links.withColumnRenamed(end, "node"), leaders, "node")
         links = moved.drop("node").withColumnRenamed("leader", end)
-    return links
+    return one_way(links)
 
 
 def trace_leaders(rows: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
@@ -61,24 +67,19 @@ def trace_leaders(rows: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
 def contract_components(links: DataFrame) -> list[DataFrame]:
     """The passes that merge each connected component into one of its nodes.
 
-    Each node chooses the lowest of itself and its neighbours under a hash that changes with the
-    pass. That shortens even a long chain by a constant factor, so the passes are logarithmic.
+    Each node chooses its lowest neighbour under a hash that changes with the pass. That folds a
+    star at once and shortens even a long chain by a constant factor, so the passes are few.
     """
 
-    def remaining(candidates: DataFrame):
-        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        distinct = candidates.where(F.col("a") != F.col("b")).select(*ends).distinct()
-        return store(distinct, links=F.count("*"))
+    def remaining(candidates: DataFrame) -> Scratch:
+        return store(candidates.where(F.col("a") != F.col("b")).distinct(), links=F.count("*"))
 
     passes = []
-    graph = remaining(links)
+    graph = remaining(one_way(links))
     while graph.figures["links"]:
-        lots = (
-            F.struct(F.xxhash64(F.lit(len(passes)), end).alias("lot"), F.col(end).alias("node"))
-            for end in ("a", "b")
-        )
-        lowest = F.min(F.least(*lots))["node"].alias("choice")
-        passes.append(find_leaders(both_ways(graph.rows).groupBy(F.col("a").alias("node")).agg(lowest)))
+        lowest = F.min(F.struct(F.xxhash64(F.lit(len(passes)), "b"), "b"))["b"]
+        choices = both_ways(graph.rows).groupBy("a").agg(lowest).toDF("node", "choice")
+        passes.append(find_leaders(choices))
         earlier, graph = graph, remaining(relabel(graph.rows, passes[-1]))
         earlier.discard()
     graph.discard()

@@ -28,8 +28,10 @@ def shared_items(pairs: DataFrame, left: DataFrame, right: DataFrame, item: str)
     (right_owner,) = set(right.columns) - {item}
     sized = lookup(pairs, count_by(left, [left_owner], "_left_size"), left_owner)
     sized = lookup(sized, count_by(right, [right_owner], "_right_size"), right_owner)
-    members = left.select(F.lit(True).alias("_left"), F.col(left_owner).alias("_owner"), item).union(
-        right.select(F.lit(False), right_owner, item)
+    members = (
+        left.select(F.lit(True), left_owner, item)
+        .union(right.select(F.lit(False), right_owner, item))
+        .toDF("_left", "_owner", item)
     )
 
     def facing(rows: DataFrame, is_left: Column) -> DataFrame:

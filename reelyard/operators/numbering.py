@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.functions.columns import ColumnOrName
-from reelyard.storage.scratch import checkpoint, materialize
+from reelyard.storage.scratch import checkpoint, materialize, store
 
 # monotonically_increasing_id() holds a row's place in its partition in its lower 33 bits.
 PLACE_MASK = (1 << 33) - 1
 
+# A table that turns out to have no more rows than this is one range.
+SINGLE_RANGE_ROWS = 1000
+
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Sort all rows and number them from 1, without gaps or ties, in a first column `name`.
@@ -23,9 +26,14 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
     delivers the rows in order without a second sort.
     """
     place = F.monotonically_increasing_id().bitwiseAND(PLACE_MASK) + 1
-    ranges = checkpoint(
-        rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_place": place})
-    )
+    # A stored serial number lets a mass of equal rows spread over many ranges.
+    serial = store(rows.withColumn("_serial", F.monotonically_increasing_id()), size=F.count("*"))
+    if serial.figures["size"] <= SINGLE_RANGE_ROWS:
+        in_order = serial.rows.coalesce(1).sortWithinPartitions(*order, "_serial")
+        return in_order.select(place.alias(name), *rows.columns)
+    in_order = serial.rows.orderBy(*order, "_serial").drop("_serial")
+    ranges = checkpoint(in_order.withColumns({"_range": F.spark_partition_id(), "_place": place}))
+    serial.discard()
     number = _total_of_earlier_ranges(ranges, F.count("*")) + F.col("_place")
     return ranges.select(number.alias(name), *rows.columns)
 
@@ -34,10 +42,11 @@ def running_total(
     rows: DataFrame, order: Sequence[ColumnOrName], amount: str, name: str
 ) -> DataFrame:
     """Add a column `name` with the sum of the integer `amount` over all rows before this one."""
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within_range = F.coalesce(F.sum(amount).over(earlier), F.lit(0))
-    total = _total_of_earlier_ranges(ranges, F.sum(amount)) + within_range
+    in_ranges = rows.repartitionByRange(*order)
+    ranges = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
+    in_order = Window.partitionBy("_range").orderBy(*order)
+    within_range = F.sum(amount).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    total = _total_of_earlier_ranges(ranges, F.sum(amount)) + F.coalesce(within_range, F.lit(0))
     return ranges.withColumn(name, total).drop("_range")
 
 

@@ -1,8 +1,7 @@
 """Runs and sessions in each key's events over time.
 
-A plain window would sort all events of a hot key in one task. Here a key's events are first
-reduced within short slices of time; only one or two rows per slice then meet to be stitched
-together, a number bounded by the calendar and not by the data.
+A plain window would sort all events of a hot key in one task. Here they are first reduced within
+slices of time, and only one or two rows per slice then meet to be stitched together.
 """
 
 from collections.abc import Sequence
@@ -11,7 +10,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICE_WIDTH = timedelta(minutes=5)
+from reelyard.operators.aggregates import count_by
+from reelyard.operators.joins import lookup
+from reelyard.storage.scratch import materialize, store
+
+# A key with more events than this is hot.
+HOT_ABOVE = 20_000
 
 
 def equal_runs(
@@ -20,27 +24,36 @@ def equal_runs(
     time: str,
     value: Column,
     details: Sequence[str] = (),
-    slice_width: timedelta = SLICE_WIDTH,
+    hot_above: int = HOT_ABOVE,
 ) -> DataFrame:
-    """One row per unbroken run of a key's events that have the same `value`.
+    """One row per unbroken run of a key's distinct events that have the same `value`.
 
     Events are ordered by `time`, then by `details`. A run has its `value`, its `length`, its
     `first` and `last` event as structs of `time` and `details`, the `next_start` time of the run
     after it or null, and `is_first`, which marks the key's earliest run.
+
+    The slices of a hot key are ranges of equally many events, however these bunch in time.
     """
-    event = F.struct(time, *details)
-    singles = events.select(
-        key,
-        _slice(time, slice_width).alias("slice"),
-        value.alias("value"),
-        event.alias("first"),
-        event.alias("last"),
-        F.lit(1).alias("length"),
-        F.lit(None).cast(events.schema[time].dataType).alias("next_start"),
+    stored = materialize(
+        events.select(key, value.alias("value"), F.struct(time, *details).alias("first"))
     )
-    # A run that touches neither end of its slice is final. The others leave it to be stitched.
-    is_final = (F.col("run") > 1) & F.col("next_start").isNotNull()
-    pieces = _fuse(singles, key, time).withColumn("slice", F.when(is_final, F.col("slice")))
+    pieces = stored.withColumns(
+        {
+            "last": F.col("first"),
+            "length": F.lit(1),
+            "next_start": F.lit(None).cast(events.schema[time].dataType),
+            "slice": F.lit(None).cast("int"),
+        }
+    )
+    sizes = count_by(stored, [key], "events")
+    hot_keys = store(sizes.where(F.col("events") > hot_above), size=F.count("*"))
+    if hot_keys.figures["size"]:
+        ranges = lookup(pieces, hot_keys.rows, key, "left_semi").repartitionByRange(key, "first")
+        fused = _fuse(ranges.withColumn("slice", F.spark_partition_id()), key, time)
+        # A run that touches neither end of its slice is final. The others leave it to be stitched.
+        is_final = (F.col("run") > 1) & F.col("next_start").isNotNull()
+        fused = fused.withColumn("slice", F.when(is_final, F.col("slice"))).drop("run")
+        pieces = lookup(pieces, hot_keys.rows, key, "left_anti").unionByName(fused)
     is_first = F.col("slice").isNull() & (F.col("run") == 1)
     return _fuse(pieces, key, time).withColumn("is_first", is_first).drop("slice", "run")
 
@@ -50,11 +63,13 @@ def session_pieces(
 ) -> DataFrame:
     """Reduce events to pieces of sessions, each with a `first` and `last` event and a `length`.
 
-    A piece is a slice of time no wider than `gap`, so its events surely share a session.
+    A piece is a slice of time no wider than `gap`, so its events surely share a session, and the
+    calendar bounds the number of pieces that a key can have.
     """
     event = F.struct(time, *details)
+    width = f"{gap // timedelta(microseconds=1)} microseconds"
     return (
-        events.withColumn("slice", _slice(time, gap))
+        events.withColumn("slice", F.window(time, width)["start"])
         .groupBy(key, "slice")
         .agg(F.min(event).alias("first"), F.max(event).alias("last"), F.count("*").alias("length"))
         .drop("slice")
@@ -74,10 +89,6 @@ def merge_sessions(pieces: DataFrame, key: str, time: str, gap: timedelta) -> Da
     )
 
 
-def _slice(time: str, width: timedelta) -> Column:
-    return F.window(time, f"{width // timedelta(microseconds=1)} microseconds")["start"]
-
-
 def _extent() -> list[Column]:
     return [
         F.min("first").alias("first"),

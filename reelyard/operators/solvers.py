@@ -1,12 +1,9 @@
-"""Solves sparse linear systems whose unknowns are coupled through shared groups.
+"""Solves large symmetric, positive definite linear systems.
 
-For every unknown x[i] the system has the equation
+`unknowns` has one row for each unknown x[i], named by its `key`, with the `diagonal` and `target`
+of the equation
 
-    diagonal[i] * x[i] - sum over i's groups g of weight[i, g] * pooled[g] = target[i]
-
-where pooled[g] is the sum of share[j, g] * x[j] over the group's members. It comes as two tables,
-`unknowns` (unknown, diagonal, target) and `members` (unknown, group, weight, share), and must be
-symmetric and positive definite. Unknowns are named by text, and each is in at least one group.
+    diagonal[i] * x[i] - sum over j of coupling[i, j] * x[j] = target[i]
 """
 
 import json
@@ -17,7 +14,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.operators.joins import lookup
 from reelyard.storage.scratch import store
 
 # The dense matrix of this many unknowns takes 8 MB.
@@ -34,35 +30,37 @@ class Progress(NamedTuple):
 
 def solve_iteratively(
     unknowns: DataFrame,
-    members: DataFrame,
+    key: str,
+    couple: Callable[[DataFrame], DataFrame],
     is_close_enough: Callable[[Progress], bool],
     max_steps: int = 1000,
 ) -> DataFrame:
     """Add each unknown's `value` by preconditioned conjugate gradients, for a system of any size.
 
-    A step is two joins and two sums, linear in the members however large a group is. In the form
-    of Chronopoulos and Gear it needs one set of totals, which are observed while it is stored.
+    The couplings need not exist as rows. `couple` takes a `value` for every key and returns every
+    key's sum of couplings times values as `pull`. In the form of Chronopoulos and Gear a step
+    needs one such product and one set of totals, which are observed while the step is stored.
     """
     value, residual, direction = F.col("value"), F.col("residual"), F.col("direction")
     scaled = residual / F.col("diagonal")
+    totals = {
+        "energy": F.sum(residual * scaled),
+        "curvature": F.sum(F.col("image") * scaled),
+        "largest_residual": F.max(F.abs(residual)),
+        "largest_residual_per_diagonal": F.max(F.abs(scaled)),
+        "smallest_value": F.min(value),
+    }
     zeros = dict.fromkeys(["value", "direction", "direction_image"], F.lit(0.0))
     rows = unknowns.withColumns({"residual": F.col("target").cast("double"), **zeros})
     state, earlier_energy, step_size = None, float("inf"), 1.0
     for _ in range(max_steps):
-        coupled = _coupling(members, rows.select("unknown", scaled.alias("value")))
+        pulled = rows.join(couple(rows.select(key, scaled.alias("value"))), key)
         earlier = state
-        state = store(
-            rows.join(coupled, "unknown").withColumn("image", residual - F.col("pull")).drop("pull"),
-            energy=F.sum(residual * scaled),
-            curvature=F.sum(F.col("image") * scaled),
-            largest_residual=F.max(F.abs(residual)),
-            largest_residual_per_diagonal=F.max(F.abs(scaled)),
-            smallest_value=F.min(value),
-        )
+        state = store(pulled.withColumn("image", residual - F.col("pull")).drop("pull"), **totals)
         if earlier:
             earlier.discard()
-        energy, curvature, *progress = state.figures.values()
-        if not energy or is_close_enough(Progress(*progress)):
+        energy, curvature = state.figures["energy"], state.figures["curvature"]
+        if not energy or is_close_enough(Progress(*map(state.figures.get, Progress._fields))):
             return state.rows.select(*unknowns.columns, value)
         momentum = energy / earlier_energy
         step_size = energy / (curvature - momentum * energy / step_size)
@@ -80,39 +78,18 @@ def solve_iteratively(
     raise RuntimeError(f"the system was not solved within {max_steps} steps")
 
 
-def solve_directly(unknowns: DataFrame, members: DataFrame) -> DataFrame:
-    """Add each unknown's `value`, for at most `MAX_DIRECT_UNKNOWNS` and any number of groups.
+def solve_directly(unknowns: DataFrame, key: str, couplings: DataFrame) -> DataFrame:
+    """Add each unknown's `value`, for at most `MAX_DIRECT_UNKNOWNS` with text keys.
 
-    One pass over the members sums up the small dense matrix, which is then solved locally.
+    `couplings` has at most one row for any two unknowns: their keys and their coupling.
     """
-    equations = sorted(unknowns.select("unknown", "diagonal", "target").take(MAX_DIRECT_UNKNOWNS + 1))
+    equations = sorted(unknowns.select(key, "diagonal", "target").take(MAX_DIRECT_UNKNOWNS + 1))
     if len(equations) > MAX_DIRECT_UNKNOWNS:
         raise ValueError(f"more than {MAX_DIRECT_UNKNOWNS} unknowns; use solve_iteratively")
-    index = {equation.unknown: place for place, equation in enumerate(equations)}
-    couplings = (
-        members.groupBy("group")
-        .agg(F.collect_list(F.struct("unknown", "weight", "share")).alias("members"))
-        .withColumn("row", F.explode("members"))
-        .withColumn("column", F.explode("members"))
-        .groupBy("row.unknown", "column.unknown")
-        .agg(F.sum(F.col("row.weight") * F.col("column.share")))
-    )
+    index = {equation[key]: place for place, equation in enumerate(equations)}
     matrix = np.diag([float(equation.diagonal) for equation in equations])
     for row, column, coupling in couplings.collect():
         matrix[index[row], index[column]] -= coupling
     values = np.linalg.solve(matrix, [equation.target for equation in equations])
     solution = F.from_json(F.lit(json.dumps(dict(zip(index, values)))), "map<string, double>")
-    return unknowns.withColumn("value", solution[F.col("unknown")])
-
-
-def _coupling(members: DataFrame, values: DataFrame) -> DataFrame:
-    pooled = (
-        lookup(members, values, "unknown")
-        .groupBy("group")
-        .agg(F.sum(F.col("share") * F.col("value")).alias("pooled"))
-    )
-    return (
-        lookup(members, pooled, "group")
-        .groupBy("unknown")
-        .agg(F.sum(F.col("weight") * F.col("pooled")).alias("pull"))
-    )
+    return unknowns.withColumn("value", solution[F.col(key)])

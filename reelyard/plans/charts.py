@@ -24,7 +24,7 @@ def chart_order() -> list[Column]:
 
 
 def ranked_ratings(ratings: DataFrame) -> DataFrame:
-    """All ratings rows in chart order, numbered by `position`; equal ratings share `rating_rank`."""
+    """All ratings rows in chart order with their `position`; equal ratings share `rating_rank`."""
     levels = count_by(ratings, ["average_rating"], "rows")
     levels = running_total(levels, [F.desc("average_rating")], "rows", "rows_above")
     ranks = levels.select("average_rating", (F.col("rows_above") + 1).alias("rating_rank"))
@@ -89,8 +89,8 @@ def title_standing(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     )
     levels = lookup(levels, cohorts, cohort)
     below, size = F.col("before") - F.col("before_cohort"), F.col("peer_count")
-    touches_middle = size.between(2 * below, 2 * (below + F.col("peers")))
-    medians = levels.where(touches_middle).groupBy(*cohort).agg(F.avg("rating").alias("peer_median"))
+    middles = levels.where(size.between(2 * below, 2 * (below + F.col("peers"))))
+    medians = middles.groupBy(*cohort).agg(F.avg("rating").alias("peer_median"))
     standings = lookup(levels, medians, cohort).select(
         *level, "peer_count", (below / size).alias("share_below"), "peer_median"
     )

@@ -53,13 +53,16 @@ def distinct_credits(crew: DataFrame) -> DataFrame:
     )
 
 
+def fill_lists(crew: DataFrame) -> DataFrame:
+    """The crew rows with the empty list in place of a null one."""
+    return crew.withColumns({name: or_empty(name) for name in ROLE_LISTS})
+
+
 def period_crew(
     crew: DataFrame, titles: DataFrame, periods: Sequence[Period] = CREW_PERIODS
 ) -> DataFrame:
     """The crew rows of titles released in any of the periods, with null lists made empty."""
-    released = titles.where(in_periods("start_year", periods))
-    lists = (or_empty(name).alias(name) for name in ROLE_LISTS)
-    return semi_join(crew, released, "tconst").select("tconst", *lists)
+    return fill_lists(semi_join(crew, titles.where(in_periods("start_year", periods)), "tconst"))
 
 
 def acclaimed_director_credits(

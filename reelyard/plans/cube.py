@@ -20,7 +20,8 @@ def catalog_cube(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     first, so only those sums are expanded eightfold.
     """
     placed = (
-        titles.withColumns({"decade": year_bucket("start_year"), "genre": F.explode_outer("genres")})
+        titles.withColumn("decade", year_bucket("start_year"))
+        .withColumn("genre", F.explode_outer("genres"))
         .groupBy("tconst")
         .agg(F.sort_array(F.collect_set(F.struct(*DIMENSIONS))).alias("cells"))
         .join(best_ratings(ratings), "tconst", "left")

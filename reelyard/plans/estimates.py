@@ -21,19 +21,21 @@ def approx_crew_by_genre_decade(
     """Estimate how many people worked in each genre per decade, and overall under a null decade.
 
     The HyperLogLog sketches have a standard error near `2 ** (-precision_bits / 2)`, by default
-    0.8%. The overall figure merges the decades' sketches instead of reading the credits again.
+    0.8%. Each credit enters one sketch, that of the titles with the same genres and decades, and
+    only those sketches are then merged into every group that they belong to.
     """
     cells = (
         per_genre(by_decade(titles))
         .groupBy("tconst")
-        .agg(F.collect_set(F.struct("genre", "decade")).alias("cells"))
+        .agg(F.sort_array(F.collect_set(F.struct("genre", "decade"))).alias("cells"))
     )
     # The sketch would ignore an empty id, but not its hash.
-    people = mentions(lookup(crew, cells, "tconst")).select("cells", F.xxhash64("nconst").alias("id"))
+    sketch = F.hll_sketch_agg(F.xxhash64("nconst"), precision_bits)
     return (
-        people.select("id", F.inline("cells"))
-        .groupBy("genre", "decade")
-        .agg(F.hll_sketch_agg("id", precision_bits).alias("sketch"))
+        mentions(lookup(crew, cells, "tconst").withColumn("alike", F.xxhash64("cells")))
+        .groupBy("alike")
+        .agg(F.first("cells").alias("cells"), sketch.alias("sketch"))
+        .select("sketch", F.inline("cells"))
         .withColumn("decade", F.explode(F.array("decade", F.lit(None))))
         .groupBy("genre", "decade")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("people_estimate"))

@@ -58,7 +58,8 @@ def genre_decade_ratings(
     An entry is a titles row, a ratings row of its id and a genre item, so repeats multiply. A
     genre needs `min_titles` entries in the decade; those without votes count towards that.
     """
-    rated = lookup(by_decade(titles, from_year, until_year, width), rating_totals(ratings), "tconst")
+    studied = by_decade(titles, from_year, until_year, width)
+    rated = lookup(studied, rating_totals(ratings), "tconst")
     totals = sum_by(per_genre(rated), ["decade", "genre"], TOTALS)
     return min_support(totals, min_titles).select(
         "decade",
@@ -110,9 +111,10 @@ def genre_pairs(titles: DataFrame) -> DataFrame:
         "*", F.explode(F.slice("genres", F.col("place") + 2, F.size("genres"))).alias("genre_b")
     )
     expected = F.col("count_a").cast("double") * F.col("count_b") / combinations.figures["titles"]
+    lift = (F.col("title_count") / expected).alias("lift")
     return (
         sum_by(pairs, ["genre_a", "genre_b"], ["title_count"])
         .join(own_counts.toDF("genre_a", "count_a"), "genre_a")
         .join(own_counts.toDF("genre_b", "count_b"), "genre_b")
-        .select("genre_a", "genre_b", "title_count", (F.col("title_count") / expected).alias("lift"))
+        .select("genre_a", "genre_b", "title_count", lift)
     )

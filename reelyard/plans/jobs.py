@@ -71,9 +71,9 @@ def export_results(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_dir or new_folder(spark, "export")
     ranking = prolific_crew(spark, data_dir, k=None)
     export_result(ranking, output_dir)
+    exports = {name: read_export(spark, output_dir, name, ranking.schema) for name in FORMATS}
     return union_all(
-        read_export(spark, output_dir, name, ranking.schema).select(F.lit(name).alias("format"), "*")
-        for name in FORMATS
+        rows.select(F.lit(name).alias("format"), "*") for name, rows in exports.items()
     )
 
 

@@ -114,10 +114,8 @@ def prolific_crew_by_period(
         .join(display_names(people, default=""), "nconst")
     )
     ranked = top_k_per_group(candidates, ["period"], [F.desc("title_count"), "name", "nconst"], k)
-    period_start = F.lit([first for first, _ in periods]).cast("array<int>")[period]
-    return ranked.select(
-        period_start.alias("period_start"), "rank", "nconst", "name", "title_count", "previous_count"
-    )
+    start = F.lit([first for first, _ in periods]).cast("array<int>")[period].alias("period_start")
+    return ranked.select(start, "rank", "nconst", "name", "title_count", "previous_count")
 
 
 def top_crew_by_genre(

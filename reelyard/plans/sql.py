@@ -97,7 +97,9 @@ PROLIFIC_CREW = f"""
 SELECT rank::INTEGER AS rank, name, title_count FROM ({_PROLIFIC_RANKING}) ORDER BY rank LIMIT 10
 """
 
-EXPORT_RESULTS = f"SELECT unnest(['parquet', 'json', 'csv']) AS format, * FROM ({_PROLIFIC_RANKING})"
+EXPORT_RESULTS = f"""
+SELECT unnest(['parquet', 'json', 'csv']) AS format, * FROM ({_PROLIFIC_RANKING})
+"""
 
 CATALOG_REPORT = f"""
 WITH titles AS ({LOAD_TITLES}), ratings AS ({LOAD_RATINGS}), crew AS ({LOAD_CREW}),

@@ -33,7 +33,7 @@ def genre_trends_by_year(
         .select("genre", "start_year", _count_in("start_year").alias("title_count"))
     )
     count = F.col("title_count")
-    year_total = F.max(F.when(F.col("genre").isNull(), count)).over(Window.partitionBy("start_year"))
+    year_total = F.max(F.when(F.isnull("genre"), count)).over(Window.partitionBy("start_year"))
     history = Window.partitionBy("genre").orderBy("start_year")
     return (
         years.withColumn("share", F.try_divide(count, year_total))
@@ -62,7 +62,8 @@ def forecast_genre_output(
         raise ValueError("a trend needs a period of at least two years")
     middle = (first + last) / 2
     spread = sum((year - middle) ** 2 for year in range(first, last + 1))
-    used = of_types(titles, title_types).where(F.col("start_year").between(first, last + years_ahead))
+    horizon = last + years_ahead
+    used = of_types(titles, title_types).where(F.col("start_year").between(first, horizon))
     fitted_count = F.when(in_periods("start_year", [fitted]), F.col("title_count"))
     lines = (
         _yearly_counts(used)
@@ -75,7 +76,7 @@ def forecast_genre_output(
         .where(F.col("level") > 0)
     )
     forecast = F.col("level") + F.col("slope") * (F.col("forecast_year") - middle)
-    return lines.withColumn("forecast_year", each_year(last + 1, last + years_ahead)).select(
+    return lines.withColumn("forecast_year", each_year(last + 1, horizon)).select(
         "genre",
         "forecast_year",
         F.round("slope", 6).alias("slope"),

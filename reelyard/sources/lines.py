@@ -97,7 +97,9 @@ def restore_files(lines: DataFrame, path: str) -> None:
         in_order.write.partitionBy("file_name").text(folder)
 
 
-def restore_delivery(spark: SparkSession, archives: Mapping[Layout, DataFrame], folder: str) -> None:
+def restore_delivery(
+    spark: SparkSession, archives: Mapping[Layout, DataFrame], folder: str
+) -> None:
     """Write archived lines back to a delivery folder, as `find_inputs` expects it."""
     run_together(
         spark, lambda layout: restore_files(archives[layout], f"{folder}/{layout.name}"), archives

@@ -4,6 +4,8 @@ Spark's CSV reader is too forgiving for this format: it skips blank lines, turns
 null, and does not look at the fields that a query leaves unused.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,26 +23,19 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     `reason` is null for a valid line. Otherwise it is `field_count`, or `missing_required` or
     `bad_number` with the leftmost faulty column in `field`.
     """
-    # Filters cannot be pushed through a generator. Without it, each check would split the line.
-    split_once = F.explode(F.array(split_list(F.col("line"), FIELD_SEPARATOR)))
-    fields = F.col("_fields")
-    values = []
-    fault = F.when(F.size(fields) != len(layout.fields), _fault("field_count"))
-    for index, field in enumerate(layout.fields):
-        text = null_sentinel(F.get(fields, index))
-        value = _CONVERSIONS[field.type](text) if field.type in _CONVERSIONS else text
-        values.append(value.alias(field.name))
-        if field.required:
-            fault = fault.when(text.isNull(), _fault("missing_required", field))
-        if field.type in (INT, DECIMAL):
-            fault = fault.when(text.isNotNull() & value.isNull(), _fault("bad_number", field))
     return (
-        lines.withColumn("_fields", split_once)
-        .select(*lines.columns, *values, fault.alias("_fault"))
+        _with_fields(lines)
+        .select(*lines.columns, *_values_and_fault(layout))
         .select(*lines.columns, *layout.columns, "_fault.*")
     )
 
 
+def text_fields(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The `line_id` and the layout's fields as unchecked text, null where a line has none."""
+    texts = (_text(index).alias(name) for index, name in enumerate(layout.columns))
+    return _with_fields(lines).select("line_id", *texts)
+
+
 def valid_records(lines: DataFrame, layout: Layout, *keep: str) -> DataFrame:
     """The typed records of the valid lines, followed by the columns of `lines` named in `keep`."""
     parsed = parse_lines(lines, layout)
@@ -69,6 +64,31 @@ def invalid_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def _with_fields(lines: DataFrame) -> DataFrame:
+    # Filters cannot be pushed through a generator. Without it, each check would split the line.
+    split_once = F.explode(F.array(split_list(F.col("line"), FIELD_SEPARATOR)))
+    return lines.withColumn("_fields", split_once)
+
+
+def _text(index: int) -> Column:
+    return null_sentinel(F.get("_fields", index))
+
+
+@cache
+def _values_and_fault(layout: Layout) -> tuple[Column, ...]:
+    values = []
+    fault = F.when(F.size("_fields") != len(layout.fields), _fault("field_count"))
+    for index, field in enumerate(layout.fields):
+        text = _text(index)
+        value = _CONVERSIONS[field.type](text) if field.type in _CONVERSIONS else text
+        values.append(value.alias(field.name))
+        if field.required:
+            fault = fault.when(text.isNull(), _fault("missing_required", field))
+        if field.type in (INT, DECIMAL):
+            fault = fault.when(text.isNotNull() & value.isNull(), _fault("bad_number", field))
+    return (*values, fault.alias("_fault"))
+
+
 def _fault(reason: str, field: Field | None = None) -> Column:
     name = F.lit(field.name if field else None).cast("string")
     return F.struct(F.lit(reason).alias("reason"), name.alias("field"))

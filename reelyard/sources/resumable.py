@@ -53,10 +53,10 @@ class ResumableLoad:
         """Load pending files until none is left or `max_files` are done; return their number."""
         done = 0
         while max_files is None or done < max_files:
-            wanted = files_per_batch if max_files is None else min(files_per_batch, max_files - done)
+            wanted = min(files_per_batch, max_files - done) if max_files else files_per_batch
             loaded = self._load_batch(wanted)
             done += loaded
-            if loaded == 0 or loaded < wanted:
+            if loaded < wanted:
                 break
         return done
 

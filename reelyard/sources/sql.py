@@ -1,11 +1,11 @@
 """The loading jobs stated in DuckDB SQL. The tests compare each job with its statement."""
 
-_IS_INT = "regexp_full_match({0}, '[+-]?[0-9]+') AND try_cast({0} AS INTEGER) IS NOT NULL"
-_IS_DECIMAL = (
+IS_INT = "regexp_full_match({0}, '[+-]?[0-9]+') AND try_cast({0} AS INTEGER) IS NOT NULL"
+IS_DECIMAL = (
     r"regexp_full_match({0}, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')"
     " AND coalesce(isfinite(try_cast({0} AS DOUBLE)), false)"
 )
-_VALUES = {
+VALUES = {
     "text": "{0}",
     "int": "try_cast({0} AS INTEGER)",
     "decimal": "try_cast({0} AS DOUBLE)",
@@ -18,12 +18,13 @@ def _parsed(table: str, required: set[str], **kinds: str) -> str:
     values, faults = [], [f"WHEN len(f) <> {len(kinds)} THEN ['field_count', NULL]"]
     for place, (name, kind) in enumerate(kinds.items(), start=1):
         text = rf"nullif(f[{place}], '\N')"
-        values.append(f"{_VALUES[kind].format(text)} AS {name}")
+        values.append(f"{VALUES[kind].format(text)} AS {name}")
         if name in required:
             faults.append(f"WHEN {text} IS NULL THEN ['missing_required', '{name}']")
         if kind in ("int", "decimal"):
-            sound = (_IS_INT if kind == "int" else _IS_DECIMAL).format(text)
-            faults.append(f"WHEN {text} IS NOT NULL AND NOT ({sound}) THEN ['bad_number', '{name}']")
+            sound = (IS_INT if kind == "int" else IS_DECIMAL).format(text)
+            is_bad = f"{text} IS NOT NULL AND NOT ({sound})"
+            faults.append(f"WHEN {is_bad} THEN ['bad_number', '{name}']")
     return f"""(
         SELECT '{table}' AS source, line_id, file_name, line, {", ".join(values)},
                CASE {" ".join(faults)} END AS fault

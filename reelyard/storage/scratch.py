@@ -1,7 +1,14 @@
-"""Intermediate results, kept in the shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the shared folder so that they outlive any executor.
+
+A scratch table gets a new folder with a random name. These folders are the only ones that the
+library ever removes: when a table is discarded, and at the latest when the application ends.
+"""
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -12,6 +19,8 @@ from reelyard.storage.folders import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_tables_in_scope: ContextVar[list["Scratch"]] = ContextVar("tables_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -61,14 +70,29 @@ def store(rows: DataFrame, reader: SparkSession | None = None, **figures: Column
     system, location = locate(spark, folder)
     system.deleteOnExit(location)
     stored = spark.read.schema(rows.schema).parquet(folder)
-    return Scratch(stored, observation.get if figures else {}, folder)
+    table = Scratch(stored, observation.get if figures else {}, folder)
+    _tables_in_scope.get([]).append(table)
+    return table
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, for a plan that reads them several times."""
+    """Compute `rows` once, for a plan that reads them several times or should know their size."""
     return store(rows).rows
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch tables that this thread stores in the block, when the block ends."""
+    tables = []
+    token = _tables_in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for table in tables:
+            table.discard()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, keeping their partitions and the order within each."""
     context = rows.sparkSession.sparkContext

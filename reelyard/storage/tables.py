@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelyard.operators.aggregates import greatest_row
-from reelyard.storage.folders import matching, write_table
+from reelyard.storage.folders import matching, publishing
 
 _BOOKKEEPING = ("written_in", "present")
 
@@ -36,7 +36,9 @@ class BatchTable:
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store `rows` as this batch, in place of any earlier attempt, and return them."""
-        return write_table(rows.select(*self.schema.names).to(self.schema), self._folder(batch))
+        with publishing(self.spark, self._folder(batch)) as folder:
+            rows.select(*self.schema.names).to(self.schema).write.parquet(folder)
+        return self.read([batch])
 
     def read(self, batches: Sequence[int]) -> DataFrame:
         if not batches:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.aggregates import sum_by
-from reelyard.plans.titles import per_genre
+from reelyard.operators.joins import lookup
+from reelyard.plans.titles import per_genre, title_facts
+from reelyard.storage.scratch import materialize
 from reelyard.storage.tables import BatchTable
 from reelyard.streaming.base import StreamJob
 
@@ -23,7 +25,7 @@ class DailyGenreActivityStream(StreamJob):
 
     def __init__(self, titles: DataFrame, folder: str):
         super().__init__(titles.sparkSession, folder)
-        self._titles = titles.select("tconst", "genres")
+        self._genres = materialize(title_facts(titles).select("tconst", "genres"))
         self._title_days = BatchTable(
             self.spark,
             f"{folder}/title_days",
@@ -48,10 +50,13 @@ class DailyGenreActivityStream(StreamJob):
         )
         # The filter reaches the scan, which skips the files of days that the batch leaves alone.
         is_touched = F.col("activity_date") >= arrived.agg(F.min("activity_date")).scalar()
-        seen = self._title_days.read_all(before=batch).where(is_touched)
-        seen = seen.select(*TITLE_DAY).distinct().withColumn("title_count", F.lit(0))
-        counted = arrived.join(seen, TITLE_DAY, "left").fillna({"title_count": 1})
-        entries = per_genre(counted.join(self._titles, "tconst")).distinct().drop("tconst")
+        recent = self._title_days.read_all(before=batch).where(is_touched).select(*TITLE_DAY)
+        seen = recent.join(arrived, TITLE_DAY, "left_semi").distinct()
+        # Every title of the batch counts for its day, and one seen before is taken off again.
+        changes = arrived.withColumn("title_count", F.lit(1)).unionByName(
+            seen.withColumn("title_count", F.lit(-1)), allowMissingColumns=True
+        )
+        entries = per_genre(lookup(materialize(changes), self._genres, "tconst")).drop("tconst")
         earlier = self._daily.read_latest(before=batch)
         self._daily.write(batch, sum_by(earlier.unionByName(entries), GENRE_DAY, AMOUNTS))
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.defaults import MIN_VOTES, RATING_ABOVE
+from reelyard.functions.scores import is_acclaimed
 from reelyard.operators.joins import lookup
 from reelyard.plans.feed import READING_COLUMNS, acclaim_alerts, latest_readings
 from reelyard.sources.schemas import RATINGS
+from reelyard.storage.scratch import materialize
 from reelyard.storage.tables import BatchTable, KeyedTable
 from reelyard.streaming.base import StreamJob
 
@@ -14,9 +16,10 @@ from reelyard.streaming.base import StreamJob
 class AcclaimAlertStream(StreamJob):
     """Keeps the table of `acclaim_alerts` right from a stream of readings.
 
-    Each title in a batch is rewound to its earliest new reading. Its alerts from there on are
-    withdrawn and worked out again from the logged readings, starting in the state of its last
-    alert before that point. The work thus grows with how late readings are, not with the history.
+    Each title in a batch that has ever been acclaimed is rewound to its earliest new reading. Its
+    alerts from there on are withdrawn and worked out again from the logged readings, starting in
+    the state of its last alert before that point. The work thus grows with how late readings are,
+    not with the history.
     """
 
     def __init__(
@@ -44,20 +47,27 @@ class AcclaimAlertStream(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         time = F.col("updated_at")
         arrived = self._readings.write(batch, rows.withColumn("day", time.cast("date")))
-        rewinds = arrived.groupBy("tconst").agg(F.min(time).alias("rewind_to"))
+        touched = materialize(
+            arrived.groupBy("tconst").agg(
+                F.min(time).alias("rewind_to"),
+                F.bool_or(is_acclaimed(*self._thresholds)).alias("acclaimed"),
+            )
+        )
+        alerts = materialize(
+            self._alerts.read(before=batch, narrow=lambda old: lookup(old, touched, "tconst"))
+        )
+        rewinds = touched.where("acclaimed").union(alerts.select(*touched.columns)).distinct()
         is_rewound = time >= F.col("rewind_to")
 
         # The filter reaches the scan, which skips the files of days that the batch leaves alone.
         is_touched = F.col("day") >= arrived.agg(F.min("day")).scalar()
         recent = self._readings.read_all(before=batch + 1).where(is_touched)
         replayed = lookup(recent, rewinds, "tconst").where(is_rewound).select(*READING_COLUMNS)
-
-        alerts = self._alerts.read(before=batch, narrow=lambda old: lookup(old, rewinds, "tconst"))
         starting_states = latest_readings(alerts.where(~is_rewound))
         self._alerts.upsert(
             batch,
             acclaim_alerts(replayed.unionByName(starting_states), *self._thresholds),
-            withdrawn=alerts.where(is_rewound).drop("rewind_to"),
+            withdrawn=alerts.where(is_rewound).drop("rewind_to", "acclaimed"),
         )
 
     def result(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from reelyard.session import default_settings
+from reelyard.storage.scratch import scratch_scope
 
 # The most input that one batch takes, which also bounds what a hot key can bring to one task.
 BATCH_BYTES = 8 * 2**30
@@ -18,6 +19,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keeping the row count of the state exact costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -73,7 +76,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.process)
+            .foreachBatch(self._process_and_tidy)
         )
         with default_settings(self.spark, STATE_SETTINGS):
             return writer.start()
@@ -82,6 +85,10 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, then stop."""
         self.start(*streams).awaitTermination()
 
+    def _process_and_tidy(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            self.process(rows, batch)
+
 
 def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
     # By default Spark ignores a file that is dated a week before the newest one.

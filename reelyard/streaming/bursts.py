@@ -59,10 +59,10 @@ class RatingBurstStream(StreamJob):
         self._runs.upsert(
             batch, merged.withColumn("open_until", reach.cast("date")), withdrawn=reopened
         )
-        pieces.discard()
 
     def result(self) -> DataFrame:
         bursts = self._runs.read().where(F.col("length") >= self._min_readings)
+        vote_change = F.col("last.num_votes").cast("bigint") - F.col("first.num_votes")
         return bursts.select(
             "tconst",
             F.col("first.updated_at").alias("started_at"),
@@ -70,5 +70,5 @@ class RatingBurstStream(StreamJob):
             F.col("length").alias("readings"),
             F.col("first.average_rating").alias("first_rating"),
             F.col("last.average_rating").alias("last_rating"),
-            (F.col("last.num_votes").cast("bigint") - F.col("first.num_votes")).alias("vote_change"),
+            vote_change.alias("vote_change"),
         )

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.defaults import BASE_PERIOD, CREW_PERIODS, FILMS_AND_SERIES, TARGET_PERIOD
-from reelyard.functions.years import Period
+from reelyard.functions.years import Period, in_periods
 from reelyard.maintenance.genre_summary import GenreRatingSummary
 from reelyard.operators.aggregates import count_by, min_support, period_delta, sum_by
 from reelyard.operators.numbering import number_rows
-from reelyard.plans.credits import period_crew, person_titles
+from reelyard.plans.credits import person_titles
 from reelyard.plans.feed import latest_readings
 from reelyard.plans.genres import rank_genres
 from reelyard.plans.titles import of_types, per_genre
 from reelyard.sources.loading import quarantine_log
 from reelyard.sources.parsing import invalid_lines, valid_records
 from reelyard.sources.schemas import TITLES
+from reelyard.storage.scratch import materialize
 from reelyard.storage.tables import BatchTable, KeyedTable
 from reelyard.streaming.base import StreamJob
 
@@ -70,14 +71,14 @@ class ProlificCrewStream(StreamJob):
 
     def __init__(self, titles: DataFrame, folder: str, periods: Sequence[Period] = CREW_PERIODS):
         super().__init__(titles.sparkSession, folder)
-        self._titles = titles
-        self._periods = periods
+        released = titles.where(in_periods("start_year", periods))
+        self._released = materialize(released.select("tconst").distinct())
         self._counts = KeyedTable(
             self.spark, f"{folder}/title_counts", "nconst string, title_count bigint", ["nconst"]
         )
 
     def prepare(self, crew: DataFrame) -> DataFrame:
-        credits = person_titles(period_crew(crew, self._titles, self._periods))
+        credits = person_titles(crew.join(self._released, "tconst", "left_semi"))
         return count_by(credits, ["nconst"], "title_count")
 
     def process(self, rows: DataFrame, batch: int) -> None:

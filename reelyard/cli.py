@@ -18,7 +18,7 @@ from reelyard.plans.report import run_report
 from reelyard.session import build_session
 from reelyard.sources import jobs as loading_jobs
 from reelyard.sources.lines import MissingInputError
-from reelyard.sources.loading import InvalidLineError, load_catalog
+from reelyard.sources.loading import InvalidLineError, archive_delivery, load_catalog
 from reelyard.storage.folders import write_table
 from reelyard.streaming import jobs as streaming_jobs
 
@@ -47,7 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _jobs(group: str | None = None) -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(group: str | None = None) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of one of the `JOB_GROUPS`, or of all, by name."""
     return {
         name: job
         for heading, module in JOB_GROUPS.items()
@@ -60,7 +61,7 @@ def _jobs(group: str | None = None) -> dict[str, Callable[..., DataFrame]]:
 def _list_jobs() -> None:
     for group in JOB_GROUPS:
         print(group)
-        for name, job in _jobs(group).items():
+        for name, job in find_jobs(group).items():
             print(f"  {name:<30}{inspect.getdoc(job).splitlines()[0]}")
 
 
@@ -73,8 +74,12 @@ def _load(spark: SparkSession, request: argparse.Namespace) -> None:
     load_catalog(spark, request.input_dir, request.output_dir, strict, request.header)
 
 
+def _archive(spark: SparkSession, request: argparse.Namespace) -> None:
+    archive_delivery(spark, request.input_dir, request.output_dir)
+
+
 def _run(spark: SparkSession, request: argparse.Namespace) -> None:
-    job = _jobs()[request.job]
+    job = find_jobs()[request.job]
     options = {name: _value(text) for name, text in request.set}
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = request.output_dir
@@ -107,23 +112,28 @@ def _parser() -> argparse.ArgumentParser:
     delivery = argparse.ArgumentParser(add_help=False, parents=[session])
     delivery.add_argument("input_dir", help="the folder with the four tab-separated inputs")
     delivery.add_argument("output_dir", help="the folder to write to")
-    delivery.add_argument("--header", action="store_true", help="skip each file's header line")
-    delivery.add_argument(
+
+    checked = argparse.ArgumentParser(add_help=False, parents=[delivery])
+    checked.add_argument("--header", action="store_true", help="skip each file's header line")
+    checked.add_argument(
         "--quarantine", action="store_true", help="set invalid lines aside instead of failing"
     )
 
     parser = argparse.ArgumentParser(prog="reelyard", description="Catalogue analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser(
-        "report", parents=[delivery], help="load raw files and run the four headline analyses"
+        "report", parents=[checked], help="load raw files and run the four headline analyses"
     ).set_defaults(action=_report)
     commands.add_parser(
-        "load", parents=[delivery], help="load raw files into typed tables"
+        "load", parents=[checked], help="load raw files into typed tables"
     ).set_defaults(action=_load)
+    commands.add_parser(
+        "archive", parents=[delivery], help="store raw files as tables of numbered lines"
+    ).set_defaults(action=_archive)
     commands.add_parser("list", help="list the jobs")
 
     run = commands.add_parser("run", parents=[session], help="run a job on stored tables")
-    run.add_argument("job", choices=list(_jobs()), metavar="job", help="a name from `list`")
+    run.add_argument("job", choices=list(find_jobs()), metavar="job", help="a name from `list`")
     run.add_argument("data_dir", help="the folder with the stored tables")
     run.add_argument("output_dir", nargs="?", help="where to write the result and any tables")
     run.add_argument("--set", help="a parameter of the job, its value in JSON", **assignments)

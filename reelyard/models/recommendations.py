@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelyard.defaults import CUTOFF_YEAR
 from reelyard.functions.scores import best_first
 from reelyard.network.communities import merge_communities, with_community
+from reelyard.operators.aggregates import count_by
 from reelyard.operators.joins import lookup
 from reelyard.operators.ranking import nest_ranked, top_k_per_group
 from reelyard.operators.unions import union_all
@@ -29,6 +30,11 @@ EVERYONE = "everyone"
 # A pool's ranking is read in pages, so that one bigint can mark the known writers of a page.
 PAGE_LENGTH = 64
 
+# The directors of a title with very many writers would have to search far down every pool. So for
+# the few largest such titles they get copies of the pools that leave those writers out.
+HOT_TITLE_WRITERS = 1000
+HOT_TITLES = 3
+
 
 class WriterRecommender:
     """Learns from the titles before `cutoff_year`, the past, and is judged on the later ones.
@@ -43,11 +49,18 @@ class WriterRecommender:
         self._past = credits.where(age > 0)
         self._later = credits.where(age <= 0)
         wrote = F.col("role") == WRITER
+        sizes = count_by(self._past.where(wrote), ["tconst"], "writers")
+        hot = sizes.where(F.col("writers") > HOT_TITLE_WRITERS).orderBy(F.desc("writers"), "tconst")
+        bits = {row.tconst: 2**place for place, row in enumerate(hot.take(HOT_TITLES))}
+        hot_bit = F.coalesce(*(F.when(F.col("tconst") == t, b) for t, b in bits.items()), F.lit(0))
+        self._hot_sets = F.sequence(F.lit(0), F.lit(sum(bits.values())))
         self._people = materialize(
             self._past.groupBy("nconst").agg(
                 F.bool_or(~wrote).alias("directs"),
                 F.count_if(wrote).alias("written"),
                 F.sum(F.when(wrote, F.pow(0.5, age / HALF_LIFE_YEARS))).alias("recent"),
+                F.bit_or(F.when(wrote, hot_bit)).alias("wrote_hot"),
+                F.bit_or(F.when(~wrote, hot_bit)).alias("directed_hot"),
             )
         )
 
@@ -80,8 +93,15 @@ class WriterRecommender:
         many of those writers the search is repeated further down, until the answer is exact.
         """
         pooled = people.select("*", F.posexplode(pools).alias("preference", "pool"))
-        writers = pooled.where(F.col("written") > 0).withColumnRenamed("nconst", "writer_id")
-        seekers = pooled.where("directs").withColumnRenamed("nconst", "director_id")
+        writers = (
+            pooled.where(F.col("written") > 0)
+            .withColumn("avoided", F.explode(self._hot_sets))
+            .where(F.col("wrote_hot").bitwiseAND(F.col("avoided")) == 0)
+            .withColumns({"writer_id": F.col("nconst"), "pool": _copy_of_pool("avoided")})
+        )
+        seekers = pooled.where("directs").withColumns(
+            {"director_id": F.col("nconst"), "pool": _copy_of_pool("directed_hot")}
+        )
         is_unsure = F.exists("chosen", F.isnull)
         finished, depth = [], PAGE_LENGTH
         while True:
@@ -114,7 +134,7 @@ class WriterRecommender:
 
         directed, wrote = by_role(self._past)
         on_title = lookup(wrote, tops, "writer_id").groupBy("tconst", "pool", "page").agg(any_known)
-        met = lookup(lookup(directed, on_title, "tconst"), seekers, ["director_id", "pool"])
+        met = lookup(lookup(directed, seekers, "director_id"), on_title, ["tconst", "pool"])
         unmet = lookup(seekers, tops.select("pool", "page").distinct(), "pool")
         masks = (
             met.drop("tconst")
@@ -128,7 +148,14 @@ class WriterRecommender:
 
         pages = nest_ranked(tops, ["pool", "page"], ["writer_id"], "listed")
         candidates = F.slice(F.filter("listed.writer_id", is_candidate), 1, k)
-        offers = F.collect_list(F.struct("preference", "page", candidates.alias("writers")))
-        chosen = F.slice(F.array_distinct(F.flatten(F.sort_array(offers)["writers"])), 1, k)
-        offered = lookup(masks, pages, ["pool", "page"])
-        return offered.groupBy("director_id").agg(chosen.alias("chosen"))
+        offers = lookup(masks, pages, ["pool", "page"]).withColumn("writers", candidates)
+        # Even at one writer each, this many pages hold k writers who are not repeats.
+        order = [F.size("writers") == 0, "preference", "page"]
+        first_offers = top_k_per_group(offers, ["director_id"], order, 2 * k)
+        chosen = F.slice(F.array_distinct(F.flatten("offers.writers")), 1, k)
+        nested = nest_ranked(first_offers, ["director_id"], ["writers"], "offers")
+        return nested.select("director_id", chosen.alias("chosen"))
+
+
+def _copy_of_pool(avoided_titles: str) -> Column:
+    return F.concat_ws("/", "pool", F.col(avoided_titles).cast("string"))

@@ -18,7 +18,7 @@ from reelyard.storage.scratch import Scratch, checkpoint, materialize, store
 OWN_AXES = 256
 SPARE_AXES = 256
 
-PEOPLE_PER_PARTITION = 20_000
+PEOPLE_PER_PARTITION = 4_000
 MAX_PARTITIONS = 20_000
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.functions.columns import ColumnOrName
+from reelyard.operators.joins import lookup
+from reelyard.operators.numbering import number_rows
 
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -22,17 +24,16 @@ def top_k_per_group(
     """At most `k` rows of each group, even on ties.
 
     Spark cuts every task's share of a group to `k` before the shuffle, so a hot group never
-    meets in one task. It stops doing so for a large `k`; then the shares are cut here.
+    meets in one task. It stops doing so for a large `k`; then the rows are numbered by ranges.
     """
-
-    def cut(candidates: DataFrame, scope: Sequence[str]) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*scope).orderBy(*order))
-        return candidates.withColumn("rank", rank).where(F.col("rank") <= k)
-
-    if k > int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
-        shares = rows.withColumn("_share", F.spark_partition_id())
-        rows = cut(shares, [*keys, "_share"]).drop("_share")
-    return cut(rows, keys)
+    if k <= int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+    numbered = number_rows(rows, [*keys, *order], "_position").withColumn("_group", F.struct(*keys))
+    starts = numbered.groupBy("_group").agg(F.min("_position").alias("_start"))
+    rank = F.col("_position") - F.col("_start") + 1
+    winners = lookup(numbered, starts, "_group").where(rank <= k)
+    return winners.select(*rows.columns, rank.cast("int" if k < 2**31 else "bigint").alias("rank"))
 
 
 def nest_ranked(

@@ -16,7 +16,8 @@ TOTALS = ("entries", "total_votes", "score_sum", "rating_sum")
 
 def best_ratings(ratings: DataFrame) -> DataFrame:
     """One row per title: the one with the most votes, then the highest rating."""
-    return greatest_row(ratings.select(RATINGS.columns), ["tconst"], ["num_votes", "average_rating"])
+    rows = ratings.select(RATINGS.columns)
+    return greatest_row(rows, ["tconst"], ["num_votes", "average_rating"])
 
 
 def rating_totals(ratings: DataFrame) -> DataFrame:

@@ -16,6 +16,12 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Compressed ids are so compact that a megabyte of them is already worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A hash join saves two sorts. Spark picks it only if every partition was measured below this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The library adds no classes to a session, and a class loader for each slows code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Loops and streams run the same plans again, whose compiled code overflows the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes building a plan much slower.

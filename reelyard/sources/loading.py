@@ -15,7 +15,7 @@ from reelyard.operators.joins import lookup
 from reelyard.operators.unions import union_all
 from reelyard.session import run_together
 from reelyard.sources.catalog import Catalog
-from reelyard.sources.lines import find_inputs, mark_headers, read_lines
+from reelyard.sources.lines import find_inputs, mark_headers, read_lines, read_numbered_lines
 from reelyard.sources.parsing import invalid_lines, parse_lines, strict_records, valid_records
 from reelyard.sources.schemas import LINE_SCHEMA, Layout
 from reelyard.storage.folders import write_table
@@ -77,6 +77,14 @@ def load_catalog(
     return Catalog(spark, output_dir)
 
 
+def archive_delivery(spark: SparkSession, input_dir: str, output_dir: str) -> Catalog:
+    """Store the four inputs of a delivery folder as tables of numbered lines, valid or not."""
+    archive = Catalog(spark, output_dir)
+    for layout, path in find_inputs(spark, input_dir).items():
+        write_table(read_numbered_lines(spark, path), archive.path(layout.line_table))
+    return archive
+
+
 def validate_lines(deliveries: Mapping[Layout, DataFrame]) -> DataFrame:
     """Every line of the deliveries that would stop a strict load, with its reason."""
     faults = (invalid_lines(lines, layout) for layout, lines in deliveries.items())

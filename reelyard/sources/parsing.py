@@ -9,12 +9,19 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.functions.fields import FIELD_SEPARATOR, null_sentinel, split_list, to_double, to_int
-from reelyard.sources.schemas import DECIMAL, INT, LIST, Field, Layout
+from reelyard.functions.fields import (
+    FIELD_SEPARATOR,
+    NULL_TEXT,
+    null_sentinel,
+    split_list,
+    to_double,
+    to_int,
+)
+from reelyard.sources.schemas import DECIMAL, INT, LIST, Layout
 
 FAULT_COLUMNS = ("reason", "field")
 
-_CONVERSIONS = {INT: to_int, DECIMAL: to_double, LIST: split_list}
+_NUMBER_PARSERS = {INT: to_int, DECIMAL: to_double}
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -23,16 +30,13 @@ def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     `reason` is null for a valid line. Otherwise it is `field_count`, or `missing_required` or
     `bad_number` with the leftmost faulty column in `field`.
     """
-    return (
-        _with_fields(lines)
-        .select(*lines.columns, *_values_and_fault(layout))
-        .select(*lines.columns, *layout.columns, "_fault.*")
-    )
+    parsed = _computed_once(_with_fields(lines), *_numbers(layout))
+    return parsed.select(*lines.columns, *_values(layout), *_fault(layout))
 
 
 def text_fields(lines: DataFrame, layout: Layout) -> DataFrame:
     """The `line_id` and the layout's fields as unchecked text, null where a line has none."""
-    texts = (_text(index).alias(name) for index, name in enumerate(layout.columns))
+    texts = (null_sentinel(_text(index)).alias(name) for index, name in enumerate(layout.columns))
     return _with_fields(lines).select("line_id", *texts)
 
 
@@ -64,31 +68,47 @@ def invalid_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def _computed_once(rows: DataFrame, *columns: Column) -> DataFrame:
+    # The optimizer copies a projected expression into each filter on it, but not a generated one.
+    # The copies would repeat the work and make the generated code too long for the JVM to compile.
+    return rows.select("*", F.inline(F.array(F.struct(*columns)))) if columns else rows
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
-    # Filters cannot be pushed through a generator. Without it, each check would split the line.
-    split_once = F.explode(F.array(split_list(F.col("line"), FIELD_SEPARATOR)))
-    return lines.withColumn("_fields", split_once)
+    return _computed_once(lines, split_list(F.col("line"), FIELD_SEPARATOR).alias("_fields"))
 
 
 def _text(index: int) -> Column:
-    return null_sentinel(F.get("_fields", index))
+    return F.get("_fields", index)
+
+
+@cache
+def _numbers(layout: Layout) -> tuple[Column, ...]:
+    return tuple(
+        _NUMBER_PARSERS[field.type](_text(index)).alias(field.name)
+        for index, field in enumerate(layout.fields)
+        if field.type in _NUMBER_PARSERS
+    )
 
 
 @cache
-def _values_and_fault(layout: Layout) -> tuple[Column, ...]:
+def _values(layout: Layout) -> tuple[Column, ...]:
     values = []
-    fault = F.when(F.size("_fields") != len(layout.fields), _fault("field_count"))
     for index, field in enumerate(layout.fields):
-        text = _text(index)
-        value = _CONVERSIONS[field.type](text) if field.type in _CONVERSIONS else text
-        values.append(value.alias(field.name))
-        if field.required:
-            fault = fault.when(text.isNull(), _fault("missing_required", field))
-        if field.type in (INT, DECIMAL):
-            fault = fault.when(text.isNotNull() & value.isNull(), _fault("bad_number", field))
-    return (*values, fault.alias("_fault"))
-
-
-def _fault(reason: str, field: Field | None = None) -> Column:
-    name = F.lit(field.name if field else None).cast("string")
-    return F.struct(F.lit(reason).alias("reason"), name.alias("field"))
+        value = F.col(field.name) if field.type in _NUMBER_PARSERS else null_sentinel(_text(index))
+        values.append((split_list(value) if field.type == LIST else value).alias(field.name))
+    return tuple(values)
+
+
+@cache
+def _fault(layout: Layout) -> tuple[Column, Column]:
+    is_misshapen = F.size("_fields") != len(layout.fields)
+    reason, name = F.when(is_misshapen, "field_count"), F.when(is_misshapen, None)
+    for index, field in enumerate(layout.fields):
+        is_missing = _text(index) == NULL_TEXT
+        checks = {"missing_required": is_missing} if field.required else {}
+        if field.type in _NUMBER_PARSERS:
+            checks["bad_number"] = F.col(field.name).isNull() & ~is_missing
+        for fault, is_faulty in checks.items():
+            reason, name = reason.when(is_faulty, fault), name.when(is_faulty, field.name)
+    return reason.alias("reason"), name.alias("field")

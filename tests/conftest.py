@@ -3,8 +3,7 @@ import os
 import pytest
 
 from reelyard.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.catalogs import odd_tables, write_catalog
 
 
 @pytest.fixture(scope="session")
@@ -26,11 +25,24 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> str:
-    """The folder that holds the sample catalogues sf0.001, sf0.01 and sf0.1."""
-    return os.environ["TEST_DATA_DIR"]
+def sample_dir() -> str:
+    """A sample catalogue, from the folder that holds sf0.001, sf0.01 and sf0.1."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """A small catalogue that is full of nulls, repeats, ties and malformed lines."""
+    return write_catalog(tmp_path_factory.mktemp("odd"), odd_tables())
 
 
 @pytest.fixture(scope="session")
-def sample_dir(data_root) -> str:
-    return f"{data_root}/sf0.01"
+def empty_dir(spark, tmp_path_factory) -> str:
+    """A catalogue whose tables have no rows."""
+    return write_catalog(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def data_dir(request) -> str:
+    """Each of the three catalogues in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")

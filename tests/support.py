@@ -1,12 +1,18 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from reelyard.storage.tables import BatchTable
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -20,6 +26,21 @@ SPARK_TYPES = {
 }
 
 
+def arrow_table(schema: str, records: Iterable[tuple]) -> pa.Table:
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(columns.names, record, strict=True)) for record in records]
+    return pa.Table.from_pylist(named, columns)
+
+
+def table(spark: SparkSession, schema: str, records: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, records), schema)
+
+
+def title(tconst: str, year: int | None, genres: list[str] | None = None, kind="movie") -> tuple:
+    """A titles record with only what the analyses read."""
+    return tconst, kind, None, None, 0, year, None, None, genres
+
+
 def database(folder: str):
     """An in-process DuckDB connection with a view for each table of a catalogue folder."""
     connection = duckdb.connect()
@@ -71,6 +92,26 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def crash_at_write(name: str, from_batch: int = 0, afterwards: bool = False):
+    """Crash at the write of a batch to the table `name`, or with `afterwards` just after it."""
+    write = BatchTable.write
+
+    def crashing(target: BatchTable, batch: int, records: DataFrame) -> DataFrame:
+        if not target.path.endswith(f"/{name}") or batch < from_batch:
+            return write(target, batch, records)
+        if afterwards:
+            write(target, batch, records)
+        raise Stopped
+
+    with patch.object(BatchTable, "write", crashing):
+        yield
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -191,7 +191,7 @@ def film_and_series_crew(spark: SparkSession, data_dir: str) -> DataFrame:
 def rated_director_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each director's distinct rated titles, with the most-voted rating of each."""
     data = Catalog(spark, data_dir)
-    return lookup(person_titles(data.crew, ["directors"]), best_ratings(data.ratings), "tconst")
+    return person_titles(lookup(data.crew, best_ratings(data.ratings), "tconst"), ["directors"])
 
 
 def director_averages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,7 +113,8 @@ CREW_MENTIONS = f"SELECT * FROM {analyses.MENTIONS}"
 FILM_AND_SERIES_CREW = f"SELECT * FROM crew SEMI JOIN ({FILMS_AND_SERIES}) USING (tconst)"
 
 RATED_DIRECTOR_CREDITS = f"""
-SELECT DISTINCT * FROM {analyses.DIRECTOR_ITEMS} JOIN {analyses.BEST_RATINGS} USING (tconst)
+SELECT DISTINCT nconst, tconst, average_rating, num_votes
+FROM {analyses.DIRECTOR_ITEMS} JOIN {analyses.BEST_RATINGS} USING (tconst)
 """
 
 DIRECTOR_AVERAGES = f"""

@@ -94,7 +94,7 @@ def _cells(titles: DataFrame, ratings: DataFrame, crew: DataFrame) -> DataFrame:
         .join(best_ratings(ratings), "tconst")
     )
     return (
-        lookup(person_titles(crew, ["directors"]), rated, "tconst")
+        person_titles(lookup(crew, rated, "tconst"), ["directors"])
         .groupBy("nconst", "cohort")
         .agg(F.count("*").alias("titles"), F.sum("average_rating").alias("rating_sum"))
     )

@@ -53,7 +53,7 @@ def cluster_crew_by_genre(
 def _profiles(titles: DataFrame, crew: DataFrame, min_titles: int) -> Scratch:
     """One row per person and genre, with its `share` and the person's `title_count`."""
     counts = (
-        lookup(person_titles(crew), title_facts(titles), "tconst")
+        person_titles(lookup(crew, title_facts(titles).select("tconst", "genres"), "tconst"))
         .select("nconst", F.posexplode("genres").alias("place", "genre"))
         .groupBy("nconst", "genre")
         .agg(F.count("*").alias("titles"), F.count_if(F.col("place") == 0).alias("led"))

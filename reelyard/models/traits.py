@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelyard.operators.joins import lookup
 from reelyard.plans.credits import mentions
 
-TRAIT = ["kind", "trait"]
+TRAIT = ["trait", "kind"]
 GENRE = "genre"
 TYPE = "type"
 
@@ -34,7 +34,7 @@ def crew_traits(works: DataFrame, crew: DataFrame, keep: Sequence[str] = ()) ->
     Like the other traits it comes with `tconst` and the columns of `works` named in `keep`.
     """
     made = mentions(lookup(crew, works.select("tconst", *keep), "tconst"))
-    return made.select("tconst", *keep, "role", "nconst").toDF("tconst", *keep, *TRAIT).distinct()
+    return made.select("tconst", *keep, "nconst", "role").toDF("tconst", *keep, *TRAIT).distinct()
 
 
 def type_traits(works: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

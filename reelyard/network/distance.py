@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.network.graph import coded_credits
 from reelyard.operators.aggregates import count_by
 from reelyard.operators.joins import lookup
 from reelyard.operators.partitioned import prepartitioned
 from reelyard.operators.unions import union_all
-from reelyard.plans.credits import person_titles
 from reelyard.storage.scratch import store
 
 
@@ -18,14 +18,14 @@ def collaboration_distance(crew: DataFrame, origin: str | None = None) -> DataFr
     no depth limit. The credits stay where they are, so a level shuffles only what it reaches, and
     whenever half of their people have been passed, those people's credits are dropped.
     """
-    credits = store(person_titles(crew))
+    credits, codes = coded_credits(crew)
     people = store(
-        count_by(credits.rows, ["nconst"], "titles"),
+        codes.decode(count_by(credits.rows, ["nconst"], "titles"), "nconst"),
         size=F.count("*"),
         busiest=F.min(F.struct(-F.col("titles"), "nconst"))["nconst"],
     )
     origin = people.figures["busiest"] if origin is None else origin
-    start = people.rows.where(F.col("nconst") == origin)
+    start = codes.encode(people.rows.where(F.col("nconst") == origin), "nconst")
     levels = [start.select("nconst", F.lit(0).alias("distance"))]
     unreached = people.figures["size"]
     while found := _add_levels(credits.rows, levels, enough=unreached / 2):
@@ -35,8 +35,9 @@ def collaboration_distance(crew: DataFrame, origin: str | None = None) -> DataFr
         unreached -= found
     credits.discard()
     origin_id = F.lit(origin).cast("string").alias("origin_id")
-    placed = people.rows.join(union_all(levels), "nconst", "left")
-    return placed.select("nconst", origin_id, "distance")
+    everyone = codes.encode(people.rows.withColumn("id", F.col("nconst")), "nconst")
+    placed = everyone.join(union_all(levels), "nconst", "left")
+    return placed.select(F.col("id").alias("nconst"), origin_id, "distance")
 
 
 def _add_levels(credits: DataFrame, levels: list[DataFrame], enough: float) -> int | None:

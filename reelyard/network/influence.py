@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.network.graph import coded_credits
 from reelyard.operators.aggregates import count_by
 from reelyard.operators.partitioned import prepartitioned
 from reelyard.operators.solvers import Progress, solve_iteratively
-from reelyard.plans.credits import person_titles
-from reelyard.storage.scratch import materialize, store
+from reelyard.storage.scratch import materialize
 
 
 def crew_influence(crew: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
@@ -28,7 +28,7 @@ def crew_influence(crew: DataFrame, damping: float = 0.85, tolerance: float = 0.
             error_per_credit <= tolerance * (progress.smallest_value - error_per_credit)
         )
 
-    credits = store(person_titles(crew))
+    credits, codes = coded_credits(crew)
     people = materialize(count_by(credits.rows, ["nconst"], "diagonal"))
     with (
         prepartitioned(credits.rows, "nconst") as titles_of,
@@ -42,7 +42,7 @@ def crew_influence(crew: DataFrame, damping: float = 0.85, tolerance: float = 0.
         equations = people.withColumn("target", F.lit(jump))
         solved = solve_iteratively(equations, "nconst", walk, is_close_enough)
     credits.discard()
-    return solved.select(
+    return codes.decode(solved, "nconst").select(
         "nconst",
         F.col("diagonal").alias("title_count"),
         (F.col("value") * F.col("diagonal")).alias("influence"),

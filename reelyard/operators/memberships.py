@@ -39,6 +39,6 @@ def shared_items(pairs: DataFrame, left: DataFrame, right: DataFrame, item: str)
         return rows.withColumns({"_left": is_left, "_owner": owner})
 
     smaller = facing(sized, F.col("_left_size") <= F.col("_right_size"))
-    larger = facing(lookup(smaller, members, ["_left", "_owner"]), ~F.col("_left"))
-    shared = lookup(larger, members, ["_left", "_owner", item], "left_semi")
+    larger = facing(lookup(smaller, members, ["_owner", "_left"]), ~F.col("_left"))
+    shared = lookup(larger, members, ["_owner", "_left", item], "left_semi")
     return shared.select(*pairs.columns, item)

@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.operators.aggregates import count_by
-from reelyard.storage.scratch import materialize
+from reelyard.storage.scratch import store
 
 # A table of fewer rows has so few keys that they are simply broadcast.
 MIN_ROWS = 500_000
 
 ROWS_PER_PARTITION = 5_000_000
 MAX_PARTITIONS = 100_000
-SHARDS_PER_PARTITION = 4
+SHARDS_PER_PARTITION = 3
 
 
 @contextmanager
@@ -35,13 +35,17 @@ def prepartitioned(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
     partitions = min(max(math.ceil(total / ROWS_PER_PARTITION), cores), MAX_PARTITIONS)
     shards = F.ceil(F.col("_rows") / total * partitions * SHARDS_PER_PARTITION).alias("_shards")
     # Fewer than MAX_PARTITIONS * SHARDS_PER_PARTITION keys can each fill more than one shard.
-    hot_keys = materialize(count_by(rows, [key], "_rows").select(key, shards).where("_shards > 1"))
+    hot_keys = store(
+        count_by(rows, [key], "_rows").select(key, shards).where("_shards > 1"), size=F.count("*")
+    )
+    on = [key, "_shard"] if hot_keys.figures["size"] else [key]
 
     def salted(table: DataFrame, shard: Column) -> DataFrame:
-        sized = table.join(F.broadcast(hot_keys), key, "left").fillna({"_shards": 1})
+        if "_shard" not in on:
+            return table
+        sized = table.join(F.broadcast(hot_keys.rows), key, "left").fillna({"_shards": 1})
         return sized.withColumn("_shard", shard).drop("_shards")
 
-    on = [key, "_shard"]
     own_shard = F.pmod(F.xxhash64(*rows.columns), "_shards")
     every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
     cached = salted(rows, own_shard).repartition(partitions, *on).sortWithinPartitions(*on).cache()

@@ -6,7 +6,7 @@ A title has one year, its earliest, and one rating, that of `best_ratings`. Repe
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelyard.functions.lists import longest_run
+from reelyard.functions.lists import longest_run, pooled
 from reelyard.functions.scores import weighted_score
 from reelyard.operators.aggregates import count_by
 from reelyard.operators.joins import lookup
@@ -21,44 +21,44 @@ from reelyard.sources.schemas import RATINGS
 def career_summary(titles: DataFrame, ratings: DataFrame, crew: DataFrame) -> DataFrame:
     """Each person's output, active years, longest run of years, rating and main genre.
 
-    The credits are read once: they are summed by person and genre, and those sums by person.
+    The credits are read once. Each counts under its genres, and under a null genre with its year.
+    That leaves a person one row per genre and one per year, from which the figures are taken.
     """
     facts = title_facts(titles).join(best_ratings(ratings), "tconst", "full")
-    credits = lookup(distinct_credits(crew), facts, "tconst", "left")
-
-    def once(value: Column) -> Column:
-        """A credit's value, under its first genre only."""
-        return F.when(F.coalesce("place", F.lit(0)) == 0, value)
-
-    by_genre = (
-        credits.select("*", F.posexplode_outer("genres").alias("place", "genre"))
-        .groupBy("nconst", "genre")
+    is_year = F.col("genre").isNull()
+    sums = (
+        distinct_credits(lookup(crew, facts, "tconst", "left"))
+        .withColumn("genre", F.explode(pooled("genres", F.array(F.lit(None)))))
+        .groupBy("nconst", "genre", F.when(is_year, F.col("start_year")).alias("year"))
         .agg(
-            F.count("genre").alias("genre_titles"),
-            F.count(once(F.col("tconst"))).alias("titles"),
-            F.count_if(once(F.col("directed"))).alias("directed"),
-            F.count_if(once(F.col("wrote"))).alias("wrote"),
-            F.sum(once(weighted_score())).alias("score"),
-            F.sum(once(F.col("num_votes"))).alias("votes"),
-            F.collect_set(once(F.col("start_year"))).alias("years"),
+            F.count("*").alias("titles"),
+            F.count_if("directed").alias("directed"),
+            F.count_if("wrote").alias("wrote"),
+            F.sum(weighted_score()).alias("score"),
+            F.sum("num_votes").alias("votes"),
         )
     )
-    years = F.array_distinct(F.flatten(F.collect_list("years")))
-    return by_genre.groupBy("nconst").agg(
-        F.sum("titles").alias("title_count"),
-        F.sum("directed").alias("directed_count"),
-        F.sum("wrote").alias("written_count"),
-        F.array_min(years).alias("first_year"),
-        F.array_max(years).alias("last_year"),
-        longest_run(years).alias("longest_run"),
-        F.try_divide(F.sum("score"), F.sum("votes")).alias("rating"),
-        F.min(F.struct(-F.col("genre_titles"), "genre"))["genre"].alias("main_genre"),
+
+    def total(amount: str) -> Column:
+        return F.sum(F.when(is_year, F.col(amount)))
+
+    # A person's rows are few and scattered, so combining them before the shuffle would not pay.
+    by_person = sums.repartition("nconst").groupBy("nconst")
+    return by_person.agg(
+        total("titles").alias("title_count"),
+        total("directed").alias("directed_count"),
+        total("wrote").alias("written_count"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        longest_run(F.collect_list("year")).alias("longest_run"),
+        F.try_divide(total("score"), total("votes")).alias("rating"),
+        F.min(F.when(~is_year, F.struct(-F.col("titles"), "genre")))["genre"].alias("main_genre"),
     )
 
 
 def person_best_titles(ratings: DataFrame, crew: DataFrame, k: int = 3) -> DataFrame:
     """Each person's number of rated titles and the best `k` of them, by rating and then votes."""
-    rated = lookup(person_titles(crew), best_ratings(ratings), "tconst")
+    rated = person_titles(lookup(crew, best_ratings(ratings), "tconst"))
     winners = top_k_per_group(rated, ["nconst"], chart_order(), k)
     best = nest_ranked(winners, ["nconst"], RATINGS.columns, "best_titles")
     return count_by(rated, ["nconst"], "rated_count").join(best, "nconst")
@@ -70,9 +70,8 @@ def director_track_record(titles: DataFrame, ratings: DataFrame, crew: DataFrame
     The running figures are taken over a director's years, not their titles, and joined back.
     """
     dated = title_years(titles).join(best_ratings(ratings), "tconst", "left")
-    works = lookup(person_titles(crew, ["directors"]), dated, "tconst").select(
-        "nconst", "tconst", "start_year", F.col("average_rating").alias("rating")
-    )
+    dated = dated.select("tconst", "start_year", F.col("average_rating").alias("rating"))
+    works = person_titles(lookup(crew, dated, "tconst"), ["directors"])
     years = Window.partitionBy("nconst").orderBy("start_year")
 
     def so_far(yearly: Column) -> Column:

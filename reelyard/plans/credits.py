@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.defaults import CREW_PERIODS, MIN_VOTES, RATING_ABOVE
@@ -19,7 +19,7 @@ ROLE_LISTS = ("directors", "writers")
 
 def mentions(crew: DataFrame) -> DataFrame:
     """One row per item of either list, repeats included: the other columns, `role`, `nconst`."""
-    others = [name for name in crew.columns if name not in ROLE_LISTS]
+    others = _title_columns(crew)
     items = crew.withColumn("_directors", F.size(or_empty("directors"))).select(
         *others, "_directors", F.posexplode(pooled(*ROLE_LISTS)).alias("_place", "nconst")
     )
@@ -36,15 +36,19 @@ def by_role(credits: DataFrame) -> list[DataFrame]:
 
 
 def person_titles(crew: DataFrame, lists: Sequence[str] = ROLE_LISTS) -> DataFrame:
-    """The distinct `nconst` and `tconst` where one of the title's `lists` names the person."""
-    return crew.select(F.explode(pooled(*lists)).alias("nconst"), "tconst").distinct()
+    """The distinct `nconst` and `tconst` where one of the title's `lists` names the person.
+
+    Facts about the titles come along. It is cheaper to join them to the crew rows than to these.
+    """
+    credits = crew.select(F.explode(pooled(*lists)).alias("nconst"), *_title_columns(crew))
+    return credits.where(F.col("nconst").isNotNull()).distinct()
 
 
 def distinct_credits(crew: DataFrame) -> DataFrame:
     """One row per person and title: whether they `directed` or `wrote` it, and their `mentions`."""
     return (
         mentions(crew)
-        .groupBy("nconst", "tconst")
+        .groupBy("nconst", *_title_columns(crew))
         .agg(
             F.bool_or(F.col("role") == DIRECTOR).alias("directed"),
             F.bool_or(F.col("role") == WRITER).alias("wrote"),
@@ -103,14 +107,14 @@ def title_details(
 
     Every distinct person who is in `people` gives one name, the empty text if they have none.
     """
-    named = lookup(mentions(crew).distinct(), display_names(people, default=""), "nconst")
+
+    def names_of(role: str) -> Column:
+        person = F.when(F.col("role") == role, F.struct("name", "nconst"))
+        return F.sort_array(F.collect_set(person)["name"])
+
+    named = lookup(mentions(crew), display_names(people, default=""), "nconst")
     lists = {f"{role}_names": role for role in (DIRECTOR, WRITER)}
-    makers = named.groupBy("tconst").agg(
-        *(
-            F.sort_array(F.collect_list(F.when(F.col("role") == role, F.col("name")))).alias(column)
-            for column, role in lists.items()
-        )
-    )
+    makers = named.groupBy("tconst").agg(*(names_of(lists[name]).alias(name) for name in lists))
     details = makers.join(best_ratings(ratings), "tconst", "full")
     return lookup(titles, details, "tconst", "left").select(
         "tconst",
@@ -123,6 +127,10 @@ def title_details(
     )
 
 
+def _title_columns(crew: DataFrame) -> list[str]:
+    return [name for name in crew.columns if name not in ROLE_LISTS]
+
+
 def _names(people: DataFrame, default: str | None) -> DataFrame:
     names = people.select("nconst", F.col("primary_name").alias("name"))
     return names.where(F.col("name").isNotNull()) if default is None else names.fillna(default)

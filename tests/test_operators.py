@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelyard.operators import partitioned
 from reelyard.operators.aggregates import greatest_row, min_support, period_delta, weighted_mean
+from reelyard.operators.codes import IdCodes
 from reelyard.operators.contraction import contract_components, trace_leaders
 from reelyard.operators.joins import anti_join, lookup, semi_join
 from reelyard.operators.memberships import set_fingerprint, shared_items
@@ -105,6 +106,16 @@ def test_a_prepartitioned_table_salts_its_hot_key(spark, many_partitions, monkey
         assert largest_partition(joined) < 1200
 
 
+@pytest.mark.parametrize("hash_bits", [63, 4])
+def test_ids_get_different_codes_even_if_their_hashes_clash(spark, many_partitions, hash_bits):
+    records = [(f"k{number % 100}", number) for number in range(300)] + [("", 0)]
+    named = table(spark, PAIRS, records)
+    codes = IdCodes(named.select("key"), hash_bits)
+    coded = codes.encode(named, "key")
+    assert coded.select("key").distinct().count() == 101
+    assert_same_rows(codes.decode(coded, "key"), records)
+
+
 def test_sets_have_equal_fingerprints_only_if_they_are_equal(spark):
     records = [("a", 1), ("a", 2), ("b", 2), ("b", 1), ("c", 1), ("d", 3)]
     prints = dict(rows(table(spark, PAIRS, records).groupBy("key").agg(set_fingerprint("value"))))

@@ -9,7 +9,9 @@ from reelyard.functions.columns import ColumnOrName, as_column
 COMPARED_DECIMALS = 9
 
 
-def is_acclaimed(rating_above: float = RATING_ABOVE, min_votes: int = MIN_VOTES) -> Column:
+def is_acclaimed(
+    rating_above: float | Column = RATING_ABOVE, min_votes: int | Column = MIN_VOTES
+) -> Column:
     """Whether a row is rated strictly above `rating_above` by at least `min_votes` voters."""
     return (F.col("average_rating") > rating_above) & (F.col("num_votes") >= min_votes)
 

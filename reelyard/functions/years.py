@@ -35,7 +35,7 @@ def year_bucket(year: ColumnOrName, width: int = 10) -> Column:
     if width < 1:
         raise ValueError(f"width must be at least 1, not {width}")
     year = as_column(year)
-    return year - F.pmod(year, F.lit(width))
+    return F.try_subtract(year, F.pmod(year, F.lit(width)))
 
 
 def each_year(first: int, last: int) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelyard.defaults import CUTOFF_YEAR
 from reelyard.models import director_effects, genre, reception, segments
 from reelyard.models.recommendations import WriterRecommender
+from reelyard.session import run_together
 from reelyard.sources.catalog import Catalog
 from reelyard.storage.folders import write_table
 from reelyard.storage.scratch import new_folder
@@ -84,8 +85,10 @@ def recommend_writers(
     output_dir = output_dir or new_folder(spark, "recommend_writers")
     data = Catalog(spark, data_dir)
     recommender = WriterRecommender(data.titles, data.crew, cutoff_year)
-    stored = write_table(recommender.recommend(k), f"{output_dir}/recommendations")
-    _report(recommender.count_hits(model=stored, prolific=recommender.most_prolific(k)), output_dir)
+    methods = [recommender.recommend, recommender.most_prolific]
+    suggestions, baseline = run_together(spark, lambda method: method(k), methods)
+    stored = write_table(suggestions, f"{output_dir}/recommendations")
+    _report(recommender.count_hits(model=stored, prolific=baseline), output_dir)
     return stored
 
 

@@ -8,15 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.defaults import CUTOFF_YEAR
-from reelyard.functions.scores import best_first
+from reelyard.models.candidates import first_candidates
 from reelyard.network.communities import merge_communities, with_community
-from reelyard.operators.aggregates import count_by
 from reelyard.operators.joins import lookup
-from reelyard.operators.ranking import nest_ranked, top_k_per_group
 from reelyard.operators.unions import union_all
 from reelyard.plans.credits import WRITER, by_role, mentions
 from reelyard.plans.titles import title_years
-from reelyard.storage.scratch import materialize, store
+from reelyard.storage.scratch import materialize
 
 # Three passes of merging give communities of about the size of a working circle.
 CIRCLE_PASSES = 3
@@ -27,14 +25,6 @@ HALF_LIFE_YEARS = 10
 # The pool of all writers. Any other pool is named after its circle.
 EVERYONE = "everyone"
 
-# A pool's ranking is read in pages, so that one bigint can mark the known writers of a page.
-PAGE_LENGTH = 64
-
-# The directors of a title with very many writers would have to search far down every pool. So for
-# the few largest such titles they get copies of the pools that leave those writers out.
-HOT_TITLE_WRITERS = 1000
-HOT_TITLES = 3
-
 
 class WriterRecommender:
     """Learns from the titles before `cutoff_year`, the past, and is judged on the later ones.
@@ -49,18 +39,11 @@ class WriterRecommender:
         self._past = credits.where(age > 0)
         self._later = credits.where(age <= 0)
         wrote = F.col("role") == WRITER
-        sizes = count_by(self._past.where(wrote), ["tconst"], "writers")
-        hot = sizes.where(F.col("writers") > HOT_TITLE_WRITERS).orderBy(F.desc("writers"), "tconst")
-        bits = {row.tconst: 2**place for place, row in enumerate(hot.take(HOT_TITLES))}
-        hot_bit = F.coalesce(*(F.when(F.col("tconst") == t, b) for t, b in bits.items()), F.lit(0))
-        self._hot_sets = F.sequence(F.lit(0), F.lit(sum(bits.values())))
         self._people = materialize(
             self._past.groupBy("nconst").agg(
                 F.bool_or(~wrote).alias("directs"),
                 F.count_if(wrote).alias("written"),
                 F.sum(F.when(wrote, F.pow(0.5, age / HALF_LIFE_YEARS))).alias("recent"),
-                F.bit_or(F.when(wrote, hot_bit)).alias("wrote_hot"),
-                F.bit_or(F.when(~wrote, hot_bit)).alias("directed_hot"),
             )
         )
 
@@ -69,11 +52,11 @@ class WriterRecommender:
         circles = merge_communities(self._past, CIRCLE_PASSES)
         people = materialize(with_community(self._people, circles.passes))
         pools = F.array(F.col("leader").cast("string"), F.lit(EVERYONE))
-        return self._first_candidates(people, pools, "recent", k)
+        return self._suggest(people, pools, "recent", k)
 
     def most_prolific(self, k: int = 10) -> DataFrame:
-        """The baseline: each director's `k` candidates who wrote the most past titles."""
-        return self._first_candidates(self._people, F.array(F.lit(EVERYONE)), "written", k)
+        """The baseline: each past director's `k` candidates who wrote the most past titles."""
+        return self._suggest(self._people, F.array(F.lit(EVERYONE)), "written", k)
 
     def count_hits(self, **suggestions: DataFrame) -> DataFrame:
         """For each named set of suggestions, the directors who later worked with one of theirs."""
@@ -86,76 +69,13 @@ class WriterRecommender:
         counts = (F.count_if(F.col("method") == name).alias(f"{name}_hits") for name in suggestions)
         return hits.select("method", "director_id").distinct().agg(*counts)
 
-    def _first_candidates(self, people: DataFrame, pools: Column, merit: str, k: int) -> DataFrame:
-        """Each director's first `k` candidates, going through their `pools` by falling `merit`.
-
-        Only the first page of each pool is looked at. For the few directors who already know too
-        many of those writers the search is repeated further down, until the answer is exact.
-        """
+    def _suggest(self, people: DataFrame, pools: Column, merit: str, k: int) -> DataFrame:
         pooled = people.select("*", F.posexplode(pools).alias("preference", "pool"))
-        writers = (
-            pooled.where(F.col("written") > 0)
-            .withColumn("avoided", F.explode(self._hot_sets))
-            .where(F.col("wrote_hot").bitwiseAND(F.col("avoided")) == 0)
-            .withColumns({"writer_id": F.col("nconst"), "pool": _copy_of_pool("avoided")})
-        )
-        seekers = pooled.where("directs").withColumns(
-            {"director_id": F.col("nconst"), "pool": _copy_of_pool("directed_hot")}
+        directors = pooled.where("directs").select("nconst", "pool", "preference")
+        writers = pooled.where(F.col("written") > 0).select("nconst", "pool", merit)
+        return first_candidates(
+            directors.toDF("director_id", "pool", "preference"),
+            writers.toDF("writer_id", "pool", "merit"),
+            self._past,
+            k,
         )
-        is_unsure = F.exists("chosen", F.isnull)
-        finished, depth = [], PAGE_LENGTH
-        while True:
-            # The last writer within the depth stands for the rest of the pool, under a null id.
-            listed = F.when(F.col("rank") < depth, F.col("writer_id")).alias("writer_id")
-            tops = top_k_per_group(writers, ["pool"], [best_first(merit), "writer_id"], depth)
-            tops = materialize(tops.select("pool", "rank", listed))
-            choices = store(self._choose(seekers, tops, k), unsure=F.count_if(is_unsure))
-            finished.append(choices.rows.where(~is_unsure))
-            if not choices.figures["unsure"]:
-                break
-            unsure = choices.rows.where(is_unsure)
-            seekers = materialize(lookup(seekers, unsure, "director_id", "left_semi"))
-            depth *= 15
-        suggestions = union_all(finished).select("director_id", F.posexplode("chosen"))
-        return suggestions.select("director_id", F.col("pos") + 1, "col").toDF(
-            "director_id", "rank", "writer_id"
-        )
-
-    def _choose(self, seekers: DataFrame, tops: DataFrame, k: int) -> DataFrame:
-        """Each seeker's first `k` unknown writers in the `tops` of their pools, as `chosen`.
-
-        Known writers travel as one bit mask per title and page, never as director-writer pairs.
-        """
-        place = F.col("rank") - 1
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place % PAGE_LENGTH)
-        tops = tops.withColumns({"page": F.floor(place / PAGE_LENGTH), "known": bit})
-        any_known = F.bit_or("known").alias("known")
-        seekers = seekers.select("director_id", "preference", "pool")
-
-        directed, wrote = by_role(self._past)
-        on_title = lookup(wrote, tops, "writer_id").groupBy("tconst", "pool", "page").agg(any_known)
-        met = lookup(lookup(directed, seekers, "director_id"), on_title, ["tconst", "pool"])
-        unmet = lookup(seekers, tops.select("pool", "page").distinct(), "pool")
-        masks = (
-            met.drop("tconst")
-            .unionByName(unmet.withColumn("known", F.lit(0)))
-            .groupBy(*seekers.columns, "page")
-            .agg(any_known)
-        )
-
-        def is_candidate(writer: Column, index: Column) -> Column:
-            return (F.bit_get("known", index) == 0) & ~writer.eqNullSafe(F.col("director_id"))
-
-        pages = nest_ranked(tops, ["pool", "page"], ["writer_id"], "listed")
-        candidates = F.slice(F.filter("listed.writer_id", is_candidate), 1, k)
-        offers = lookup(masks, pages, ["pool", "page"]).withColumn("writers", candidates)
-        # Even at one writer each, this many pages hold k writers who are not repeats.
-        order = [F.size("writers") == 0, "preference", "page"]
-        first_offers = top_k_per_group(offers, ["director_id"], order, 2 * k)
-        chosen = F.slice(F.array_distinct(F.flatten("offers.writers")), 1, k)
-        nested = nest_ranked(first_offers, ["director_id"], ["writers"], "offers")
-        return nested.select("director_id", chosen.alias("chosen"))
-
-
-def _copy_of_pool(avoided_titles: str) -> Column:
-    return F.concat_ws("/", "pool", F.col(avoided_titles).cast("string"))

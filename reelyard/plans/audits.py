@@ -30,6 +30,13 @@ def reference_audit(
     titles: DataFrame, ratings: DataFrame, crew: DataFrame, people: DataFrame
 ) -> DataFrame:
     """The ids that point to no record, with the `link` they stand in and their `mentions` there."""
+    return union_all(dangling_ids(*kind) for kind in id_links(titles, ratings, crew, people))
+
+
+def id_links(
+    titles: DataFrame, ratings: DataFrame, crew: DataFrame, people: DataFrame
+) -> list[tuple[dict[str, DataFrame], DataFrame]]:
+    """For title ids and for person ids: the columns that use them, and the ids that exist."""
     title_links = {
         "ratings.tconst": ratings.select("tconst"),
         "crew.tconst": crew.select("tconst"),
@@ -39,8 +46,24 @@ def reference_audit(
         "crew.directors": crew.select(F.explode("directors")),
         "crew.writers": crew.select(F.explode("writers")),
     }
-    return _dangling(title_links, titles.select("tconst")).union(
-        _dangling(person_links, people.select("nconst"))
+    return [(title_links, titles.select("tconst")), (person_links, people.select("nconst"))]
+
+
+def dangling_ids(links: Mapping[str, DataFrame], known_ids: DataFrame) -> DataFrame:
+    """The rows of `reference_audit` for one kind of id."""
+    used = (ids.toDF("missing_id").withColumn("link", F.lit(link)) for link, ids in links.items())
+    # One column per link keeps the counts partitioned by id, ready for the join.
+    counts = (
+        union_all(used)
+        .groupBy("missing_id")
+        .agg(F.array(*(F.count_if(F.col("link") == link) for link in links)).alias("counts"))
+    )
+    by_link = F.explode(F.map_from_arrays(F.lit(list(links)), "counts")).alias("link", "mentions")
+    return (
+        counts.join(known_ids.toDF("missing_id").distinct(), "missing_id", "left_anti")
+        .select("missing_id", by_link)
+        .where(F.col("mentions") > 0)
+        .select("link", "missing_id", "mentions")
     )
 
 
@@ -69,23 +92,6 @@ def column_profile(tables: Mapping[Layout, DataFrame]) -> DataFrame:
     )
 
 
-def _dangling(links: Mapping[str, DataFrame], known_ids: DataFrame) -> DataFrame:
-    used = (ids.toDF("missing_id").withColumn("link", F.lit(link)) for link, ids in links.items())
-    # One column per link keeps the counts partitioned by id, ready for the join.
-    counts = (
-        union_all(used)
-        .groupBy("missing_id")
-        .agg(F.array(*(F.count_if(F.col("link") == link) for link in links)).alias("counts"))
-    )
-    by_link = F.explode(F.map_from_arrays(F.lit(list(links)), "counts")).alias("link", "mentions")
-    return (
-        counts.join(known_ids.toDF("missing_id").distinct(), "missing_id", "left_anti")
-        .select("missing_id", by_link)
-        .where(F.col("mentions") > 0)
-        .select("link", "missing_id", "mentions")
-    )
-
-
 def _cells(rows: DataFrame, layout: Layout) -> DataFrame:
     """One row per value of the table, in the `text`, `number` or `items` column by its type."""
 

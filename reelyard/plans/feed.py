@@ -75,6 +75,28 @@ def acclaim_alerts(
     )
 
 
+def trending_titles(readings: DataFrame, k: int = 10) -> DataFrame:
+    """The `k` titles that gained the most votes in each week, which starts on Monday.
+
+    The gain runs to a title's last reading of the week, from its last reading before that week
+    or else from its very first. Titles that gained nothing are left out.
+    """
+    reading = F.struct(*READING_ORDER, "num_votes")
+    week_start = F.trunc(F.col("updated_at").cast("date"), "week").alias("week_start")
+    earlier_votes = F.lag("num_votes").over(Window.partitionBy("tconst").orderBy("week_start"))
+    gains = (
+        readings.groupBy("tconst", week_start)
+        .agg(
+            F.min(reading)["num_votes"].alias("opening_votes"),
+            F.max(reading)["num_votes"].alias("num_votes"),
+        )
+        .withColumn("votes_gained", F.col("num_votes") - F.coalesce(earlier_votes, "opening_votes"))
+        .where(F.col("votes_gained") > 0)
+    )
+    ranked = top_k_per_group(gains, ["week_start"], [F.desc("votes_gained"), "tconst"], k)
+    return ranked.select("week_start", "rank", "tconst", "votes_gained", "num_votes")
+
+
 def top_directors_by_month(
     people: DataFrame,
     ratings: DataFrame,

@@ -19,6 +19,7 @@ from reelyard.plans import (
     genres,
     leaderboards,
     ratings,
+    repairs,
     report,
     trends,
 )
@@ -158,6 +159,12 @@ def director_mean_ratings(spark: SparkSession, data_dir: str, **options) -> Data
     return leaderboards.director_mean_ratings(data.people, data.ratings, data.crew, **options)
 
 
+def top_directors_by_threshold(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The director leaderboard under stricter and looser thresholds of acclaim."""
+    data = Catalog(spark, data_dir)
+    return leaderboards.top_directors_by_threshold(data.people, data.ratings, data.crew, **options)
+
+
 def person_title_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct titles that each known person directed or wrote."""
     data = Catalog(spark, data_dir)
@@ -232,6 +239,11 @@ def rating_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_table(rows, f"{output_dir}/rating_history")
 
 
+def trending_titles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The titles that gained the most votes in each week."""
+    return feed.trending_titles(Catalog(spark, data_dir).rating_updates, **options)
+
+
 def top_directors_by_month(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """The director leaderboard as it stood at the end of each month."""
     data = Catalog(spark, data_dir)
@@ -251,6 +263,23 @@ def reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reference_audit(data.titles, data.ratings, data.crew, data.people)
 
 
+def id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that miss their record only through case or spaces, with the id that was meant."""
+    data = Catalog(spark, data_dir)
+    return repairs.id_repairs(data.titles, data.ratings, data.crew, data.people)
+
+
+def genre_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rarer spellings that split a genre in the analyses, with its usual one."""
+    return repairs.genre_spellings(Catalog(spark, data_dir).titles)
+
+
+def plausibility_audit(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The records with values that cannot be true, such as a credit before a person's birth."""
+    data = Catalog(spark, data_dir)
+    return repairs.plausibility_audit(data.titles, data.ratings, data.crew, data.people, **options)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, variety and range of every column of the catalogue."""
     return audits.column_profile(Catalog(spark, data_dir).all_records())

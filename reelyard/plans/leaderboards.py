@@ -5,6 +5,7 @@ settle ties, and someone who lacks one must not use up a place.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,6 +63,35 @@ def top_directors(
     return top_k(candidates, [best_first("rating"), "name"], k)
 
 
+def top_directors_by_threshold(
+    people: DataFrame,
+    ratings: DataFrame,
+    crew: DataFrame,
+    rating_bounds: Sequence[float] = (7.5, 8.0, RATING_ABOVE),
+    vote_bounds: Sequence[int] = (1_000, MIN_VOTES, 100_000),
+    min_titles: int = 3,
+    k: int = 10,
+) -> DataFrame:
+    """`top_directors` for every combination of `rating_above` and `min_votes`, in one pass.
+
+    It shows who owes their place to where the line of acclaim is drawn.
+    """
+    combinations = (
+        F.struct(F.lit(float(rating)).alias("rating_above"), F.lit(votes).alias("min_votes"))
+        for rating, votes in product(set(rating_bounds), set(vote_bounds))
+    )
+    bounds = ["rating_above", "min_votes"]
+    qualifying = (
+        ratings.where(is_acclaimed(min(rating_bounds), min(vote_bounds)))
+        .select("*", F.inline(F.array(*combinations)))
+        .where(is_acclaimed(*map(F.col, bounds)))
+    )
+    totals = rating_totals(qualifying, per=bounds)
+    candidates = director_ratings(totals, crew, people, min_titles, per=bounds)
+    ranked = top_k_per_group(candidates, bounds, [best_first("rating"), "name"], k)
+    return ranked.select(*bounds, "rank", "name", "rating")
+
+
 def person_title_counts(people: DataFrame, crew: DataFrame) -> DataFrame:
     """Each known person's number of distinct titles in either role. No name is the empty text."""
     counts = count_distinct_by(mentions(crew), ["nconst"], "tconst", "title_count")

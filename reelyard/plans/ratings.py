@@ -1,5 +1,7 @@
 """Views of the ratings table, alone and matched with titles."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +22,12 @@ def best_ratings(ratings: DataFrame) -> DataFrame:
     return greatest_row(rows, ["tconst"], ["num_votes", "average_rating"])
 
 
-def rating_totals(ratings: DataFrame) -> DataFrame:
-    """One row per title with the additive `TOTALS` of all its rows.
+def rating_totals(ratings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """One row per title, and value of the `per` columns, with the additive `TOTALS` of its rows.
 
     Joining these instead of the rows counts every repeat without multiplying rows by it.
     """
-    return ratings.groupBy("tconst").agg(
+    return ratings.groupBy("tconst", *per).agg(
         F.count("*").alias("entries"),
         F.sum("num_votes").alias("total_votes"),
         F.sum(weighted_score()).alias("score_sum"),

@@ -77,6 +77,20 @@ FROM (SELECT nconst, avg(average_rating) AS rating FROM ({ACCLAIMED_DIRECTOR_CRE
 JOIN people USING (nconst) WHERE primary_name IS NOT NULL ORDER BY rank LIMIT 10
 """
 
+TOP_DIRECTORS_BY_THRESHOLD = f"""
+WITH means AS (
+    SELECT rating_above, min_votes, nconst, avg(average_rating) AS rating
+    FROM {DIRECTOR_ITEMS} JOIN ratings USING (tconst)
+    JOIN (SELECT unnest([7.5, 8.0, 8.5])::DOUBLE AS rating_above) ON average_rating > rating_above
+    JOIN (SELECT unnest([1000, 10000, 100000]) AS min_votes) ON num_votes >= min_votes
+    GROUP BY ALL HAVING count(*) >= 3)
+SELECT rating_above, min_votes, (row_number() OVER best)::INTEGER AS rank, primary_name AS name,
+       rating
+FROM means JOIN people USING (nconst) WHERE primary_name IS NOT NULL
+WINDOW best AS (PARTITION BY rating_above, min_votes ORDER BY round(rating, 9) DESC, primary_name)
+QUALIFY rank <= 10
+"""
+
 PERSON_TITLE_COUNTS = f"""
 SELECT nconst, coalesce(primary_name, '') AS name, title_count
 FROM (SELECT nconst, count(*) AS title_count FROM {CREDITS} GROUP BY ALL) JOIN people USING (nconst)
@@ -333,6 +347,21 @@ SELECT tconst, min(updated_at) AS valid_from,
 FROM numbered GROUP BY tconst, average_rating, run
 """
 
+TRENDING_TITLES = """
+WITH steps AS (
+    SELECT *, date_trunc('week', updated_at)::DATE AS week_start,
+           num_votes - lag(num_votes) OVER (PARTITION BY tconst ORDER BY updated_at, update_id) step
+    FROM rating_updates),
+weeks AS (
+    SELECT week_start, tconst, sum(step)::INTEGER AS votes_gained,
+           last(num_votes ORDER BY updated_at, update_id) AS num_votes
+    FROM steps GROUP BY ALL)
+SELECT week_start, (row_number() OVER rising)::INTEGER AS rank, tconst, votes_gained, num_votes
+FROM weeks WHERE votes_gained > 0
+WINDOW rising AS (PARTITION BY week_start ORDER BY votes_gained DESC, tconst)
+QUALIFY rank <= 10
+"""
+
 TOP_DIRECTORS_BY_MONTH = f"""
 WITH months AS (
     SELECT DISTINCT date_trunc('month', updated_at)::DATE AS month_start FROM rating_updates),
@@ -373,6 +402,44 @@ SELECT 'crew.' || role || 's', nconst, count(*)
 FROM {MENTIONS} ANTI JOIN people USING (nconst) GROUP BY ALL
 """
 
+ID_REPAIRS = f"""
+WITH known AS (SELECT false AS is_person, tconst AS id FROM titles
+               UNION SELECT true, nconst FROM people)
+SELECT link, missing_id, mentions, min(id) AS repaired_id
+FROM ({REFERENCE_AUDIT}) JOIN known ON lower(trim(id, ' ')) = lower(trim(missing_id, ' '))
+     AND is_person = (link IN ('crew.directors', 'crew.writers'))
+GROUP BY ALL HAVING count(*) = 1
+"""
+
+GENRE_SPELLINGS = f"""
+SELECT *, first(genre) OVER variants AS usual_spelling
+FROM (SELECT genre, count(*) AS entries FROM {GENRE_ITEMS} GROUP BY ALL)
+WINDOW variants AS (PARTITION BY lower(trim(genre, ' ')) ORDER BY entries DESC, genre)
+QUALIFY genre <> usual_spelling
+"""
+
+PLAUSIBILITY_AUDIT = f"""
+WITH releases AS (SELECT tconst, min(start_year) AS released FROM titles
+                  WHERE start_year BETWEEN 1874 AND 2029 GROUP BY ALL),
+births AS (SELECT nconst, min(birth_year) AS born FROM people GROUP BY ALL),
+findings(source, record_id, problem) AS (
+    SELECT 'titles', tconst, 'unlikely_year' FROM titles WHERE start_year NOT BETWEEN 1874 AND 2029
+    UNION ALL SELECT 'titles', tconst, 'ends_before_start' FROM titles WHERE end_year < start_year
+    UNION ALL SELECT 'titles', tconst, 'unlikely_runtime' FROM titles
+              WHERE runtime_minutes NOT BETWEEN 1 AND 10080
+    UNION ALL SELECT 'titles', tconst, 'unknown_adult_flag' FROM titles WHERE is_adult NOT IN (0, 1)
+    UNION ALL SELECT 'ratings', tconst, 'rating_off_scale' FROM ratings
+              WHERE average_rating NOT BETWEEN 1 AND 10
+    UNION ALL SELECT 'ratings', tconst, 'rated_without_votes' FROM ratings WHERE num_votes < 1
+    UNION ALL SELECT 'people', nconst, 'dies_before_birth' FROM people WHERE death_year < birth_year
+    UNION ALL SELECT 'people', nconst, 'unlikely_lifetime' FROM people
+              WHERE death_year::BIGINT - birth_year > 122
+    UNION ALL SELECT 'people', nconst, 'credited_before_birth'
+              FROM {CREDITS} JOIN releases USING (tconst) JOIN births USING (nconst)
+              WHERE released < born)
+SELECT *, count(*) AS occurrences FROM findings GROUP BY ALL
+"""
+
 _IS_EMPTY = {TEXT: "{0} = ''", LIST: "len({0}) = 0"}
 
 COLUMN_PROFILE = " UNION ALL ".join(

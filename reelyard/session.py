@@ -1,5 +1,6 @@
 """Starting a Spark session and sharing it between independent pieces of work."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -34,19 +35,30 @@ def build_session(
 ) -> SparkSession:
     """Start a session with the recommended settings. The library also runs on any other."""
     builder = SparkSession.builder.appName("reelyard").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_missing(spark, local_settings(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """On one machine, a shuffle partition per core. On a cluster the data must decide."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": cores} if is_local(spark) else {}
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings that the session's owner has left unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    applied = _set_missing(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 
@@ -57,3 +69,10 @@ def run_together(
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [task.result() for task in running]
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing

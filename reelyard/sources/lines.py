@@ -22,6 +22,9 @@ _SOURCE_SCHEMAS = {
     "binaryFile": "path string, modificationTime timestamp, length bigint, content binary",
 }
 
+# A block is the stretch of a file that one task reads.
+_BLOCK = ("file_name", "part", "offset")
+
 
 class MissingInputError(FileNotFoundError):
     """A delivery lacks one of the four inputs."""
@@ -47,28 +50,19 @@ def find_inputs(spark: SparkSession, folder: str) -> dict[Layout, str]:
 
 def read_lines(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
     """The `file_name` and `line` of every line under `path`, with `header` less the headers."""
+    lines = _scan(spark, path, "text").select("file_name", F.col("value").alias("line"))
     if header:
-        marked = mark_headers(read_numbered_lines(spark, path))
-        return marked.where(~F.col("is_header")).select("file_name", "line")
-    return _scan(spark, path, "text").select("file_name", F.col("value").alias("line"))
+        return lines.where(~is_header_text()).union(_false_headers(_placed_lines(spark, path)))
+    return lines
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines under `path` as an archive: `line_id` counts from 1 through the files by name."""
-    block = ["file_name", "part", "offset"]
-    lines = materialize(
-        _scan(spark, path, "text").select(
-            "file_name",
-            F.col("_metadata.file_path").alias("part"),
-            F.col("_metadata.file_block_start").alias("offset"),
-            F.monotonically_increasing_id().alias("row"),
-            F.col("value").alias("line"),
-        )
-    )
-    blocks = lines.groupBy(*block).agg(F.min("row").alias("first_row"), F.count("*").alias("size"))
-    blocks = materialize(running_total(blocks, block, "size", "lines_before"))
+    lines = materialize(_placed_lines(spark, path))
+    blocks = lines.groupBy(*_BLOCK).agg(F.min("row").alias("first_row"), F.count("*").alias("size"))
+    blocks = materialize(running_total(blocks, _BLOCK, "size", "lines_before"))
     line_id = F.col("lines_before") + F.col("row") - F.col("first_row") + 1
-    return lookup(lines, blocks, block).select(line_id.alias("line_id"), "file_name", "line")
+    return lookup(lines, blocks, _BLOCK).select(line_id.alias("line_id"), "file_name", "line")
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -106,6 +100,31 @@ def restore_delivery(
     )
 
 
+def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` with its block and a `row` number that counts up through the block."""
+    return _scan(spark, path, "text").select(
+        "file_name",
+        F.col("_metadata.file_path").alias("part"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    )
+
+
+def _false_headers(placed: DataFrame) -> DataFrame:
+    """The lines that read like a header but are not the first of their file."""
+    suspect = F.when(is_header_text(), F.struct("row", "line")).alias("suspect")
+    # All other lines of a block fall into one group, of which only the first place is kept.
+    marks = materialize(placed.groupBy(*_BLOCK, suspect).agg(F.min("row").alias("row")))
+    place = F.struct("part", "offset", "row")
+    openings = marks.groupBy("file_name").agg(F.min(place).alias("opening"))
+    return (
+        lookup(marks.where(F.col("suspect").isNotNull()), openings, "file_name")
+        .where(place != F.col("opening"))
+        .select("file_name", "suspect.line")
+    )
+
+
 def _scan(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     reader, schema = spark.read.format(file_format), _SOURCE_SCHEMAS[file_format]
     if any(matching(spark, f"{path}/file_name=*")):

@@ -4,7 +4,6 @@ A scratch table gets a new folder with a random name. These folders are the only
 library ever removes: when a table is discarded, and at the latest when the application ends.
 """
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +14,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from reelyard.session import is_local
 from reelyard.storage.folders import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reelyard-"))
     return context.getCheckpointDir()

@@ -25,7 +25,7 @@ class DailyGenreActivityStream(StreamJob):
 
     def __init__(self, titles: DataFrame, folder: str):
         super().__init__(titles.sparkSession, folder)
-        self._genres = materialize(title_facts(titles).select("tconst", "genres"))
+        self._genres = title_facts(titles).select("tconst", "genres")
         self._title_days = BatchTable(
             self.spark,
             f"{folder}/title_days",
@@ -38,6 +38,9 @@ class DailyGenreActivityStream(StreamJob):
             "readings bigint, title_count bigint, rating_sum double",
         )
 
+    def set_up(self) -> None:
+        self._genres = materialize(self._genres)
+
     def prepare(self, readings: DataFrame) -> DataFrame:
         return readings.dropDuplicates(["update_id"])
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from reelyard.session import default_settings
+from reelyard.session import default_settings, local_settings
 from reelyard.storage.scratch import scratch_scope
 
 # The most input that one batch takes, which also bounds what a hot key can bring to one task.
@@ -54,6 +54,10 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._is_set_up = False
+
+    def set_up(self) -> None:
+        """Work on the static tables that is done once, before the job first starts."""
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, whose state Spark keeps."""
@@ -70,6 +74,9 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: at an interval such as "1 minute", or else until it has caught up."""
+        if not self._is_set_up:
+            self.set_up()
+            self._is_set_up = True
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(*streams)
@@ -78,7 +85,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._process_and_tidy)
         )
-        with default_settings(self.spark, STATE_SETTINGS):
+        with default_settings(self.spark, STATE_SETTINGS | local_settings(self.spark)):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> None:

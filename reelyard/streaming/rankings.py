@@ -72,11 +72,14 @@ class ProlificCrewStream(StreamJob):
     def __init__(self, titles: DataFrame, folder: str, periods: Sequence[Period] = CREW_PERIODS):
         super().__init__(titles.sparkSession, folder)
         released = titles.where(in_periods("start_year", periods))
-        self._released = materialize(released.select("tconst").distinct())
+        self._released = released.select("tconst").distinct()
         self._counts = KeyedTable(
             self.spark, f"{folder}/title_counts", "nconst string, title_count bigint", ["nconst"]
         )
 
+    def set_up(self) -> None:
+        self._released = materialize(self._released)
+
     def prepare(self, crew: DataFrame) -> DataFrame:
         credits = person_titles(crew.join(self._released, "tconst", "left_semi"))
         return count_by(credits, ["nconst"], "title_count")
@@ -107,11 +110,10 @@ class TopGenresStream(StreamJob):
             self.spark, f"{folder}/ranking", "decade int, rank int, genre string, rating double"
         )
 
-    def prepare(self, readings: DataFrame) -> DataFrame:
+    def set_up(self) -> None:
         if not self._ranking.batches():
             self._summary.start_from(self._ratings)
             self._rank(0)
-        return readings
 
     def process(self, rows: DataFrame, batch: int) -> None:
         self._summary.replace_ratings(batch + 1, latest_readings(rows))

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelyard.models import director_effects, genre, jobs, reception
-from reelyard.models.recommendations import HOT_TITLE_WRITERS, WriterRecommender
+from reelyard.models.candidates import HOT_TITLE_WRITERS
+from reelyard.models.recommendations import WriterRecommender
 from reelyard.models.segments import cluster_crew_by_genre
 from reelyard.models.traits import describe_titles
 from reelyard.plans import sql

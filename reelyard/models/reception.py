@@ -44,7 +44,10 @@ PRIOR_TITLES_OF_CATEGORY = 50.0
 PRIOR_RECORDS = 0.25
 
 LONGEST_RUNTIME = 600
-REGULARIZATION = 1e-4
+
+# The penalty on the weights is spread over the examples, so it matters most when they are few.
+PENALTY = 5.0
+MIN_PENALTY_PER_EXAMPLE = 1e-4
 
 # Weights and predictions are rounded, so that they do not vary with the order of additions.
 DECIMALS = 6
@@ -248,9 +251,12 @@ def _features() -> dict[str, Column]:
 
 def _fit(examples: DataFrame, outcome: Outcome) -> tuple[float, dict[str, float]]:
     features = _features()
-    table = store(examples.select(outcome.name, F.array(*features.values()).alias("features")))
+    labelled = examples.select(outcome.name, F.array(*features.values()).alias("features"))
+    table = store(labelled, size=F.count("*"))
     estimator = GeneralizedLinearRegression(
-        labelCol=outcome.name, family=outcome.family, regParam=REGULARIZATION
+        labelCol=outcome.name,
+        family=outcome.family,
+        regParam=max(PENALTY / table.figures["size"], MIN_PENALTY_PER_EXAMPLE),
     )
     model = estimator.fit(table.rows.withColumn("features", array_to_vector("features")))
     table.discard()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelyard.network.teams import SMALL_TEAM, split_teams, teammates
 from reelyard.operators.aggregates import count_by, sum_by
 from reelyard.operators.contraction import one_way
-from reelyard.operators.joins import lookup
+from reelyard.operators.joins import lookup, semi_join
 from reelyard.operators.memberships import shared_items
 from reelyard.operators.ranking import top_k_per_group
 from reelyard.plans.credits import ROLE_LISTS
@@ -33,7 +33,6 @@ def director_writer_pairs(
     `rating` is the unweighted mean over the shared titles that are rated.
     """
     teams = split_teams(crew, small_team)
-    rated = best_ratings(ratings)
     directed = teams.large.where("directed").withColumnRenamed("nconst", "director_id")
     wrote = teams.large.where("wrote").withColumnRenamed("nconst", "writer_id")
 
@@ -48,7 +47,7 @@ def director_writer_pairs(
         return lookup(credits.select(person, "tconst"), largest, [person, "tconst"], "left_anti")
 
     on_small = counted(
-        lookup(teams.small, rated, "tconst", "left")
+        lookup(teams.small, best_ratings(ratings), "tconst", "left")
         .withColumn("director_id", F.explode("directors"))
         .withColumn("writer_id", F.explode("writers"))
     )
@@ -63,7 +62,8 @@ def director_writer_pairs(
     )
     sets = directed.select("director_id", "tconst"), wrote.select("writer_id", "tconst")
     shared_large = shared_items(candidates.select(*PAIR), *sets, "tconst")
-    on_large = counted(lookup(shared_large, rated, "tconst", "left"))
+    rated_large = best_ratings(semi_join(ratings, teams.large, "tconst"))
+    on_large = counted(lookup(shared_large, rated_large, "tconst", "left"))
     return (
         sum_by(candidates.unionByName(on_large), PAIR, PAIR_SUMS)
         .where(F.col("title_count") >= min_titles)

@@ -41,6 +41,7 @@ def person_titles(crew: DataFrame, lists: Sequence[str] = ROLE_LISTS) -> DataFra
     Facts about the titles come along. It is cheaper to join them to the crew rows than to these.
     """
     credits = crew.select(F.explode(pooled(*lists)).alias("nconst"), *_title_columns(crew))
+    # Joins infer this filter. Stating it gives all users of the result one plan and one shuffle.
     return credits.where(F.col("nconst").isNotNull()).distinct()
 
 

@@ -18,7 +18,8 @@ TOTALS = ("entries", "total_votes", "score_sum", "rating_sum")
 
 def best_ratings(ratings: DataFrame) -> DataFrame:
     """One row per title: the one with the most votes, then the highest rating."""
-    rows = ratings.select(RATINGS.columns)
+    # Joins infer this filter. Stating it gives all users of the result one plan and one shuffle.
+    rows = ratings.select(RATINGS.columns).where(F.col("tconst").isNotNull())
     return greatest_row(rows, ["tconst"], ["num_votes", "average_rating"])
 
 

@@ -14,6 +14,7 @@ from reelyard.plans.audits import dangling_ids, id_links
 from reelyard.plans.credits import person_titles
 from reelyard.plans.titles import per_genre, title_years
 from reelyard.sources.schemas import PEOPLE, RATINGS, TITLES, Layout
+from reelyard.storage.scratch import materialize
 
 # The limits of what is plausible.
 FIRST_FILM_YEAR = 1874
@@ -48,7 +49,8 @@ def genre_spellings(titles: DataFrame) -> DataFrame:
 
     The analyses take these for genres of their own, so the `usual_spelling` lacks their `entries`.
     """
-    counts = count_by(per_genre(titles), ["genre"], "entries").select("*", _folded("genre"))
+    entries = count_by(per_genre(titles), ["genre"], "entries")
+    counts = materialize(entries.select("*", _folded("genre")))
     commonest = F.min(F.struct(-F.col("entries"), "genre"))["genre"].alias("usual_spelling")
     return (
         lookup(counts, counts.groupBy("folded").agg(commonest), "folded")

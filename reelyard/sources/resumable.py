@@ -1,15 +1,17 @@
 """A load of many files that can stop at any point and go on later."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.operators.aggregates import count_by
+from reelyard.operators.numbering import number_rows
 from reelyard.operators.unions import union_all
 from reelyard.session import run_together
 from reelyard.sources.lines import find_inputs, list_files, read_lines
 from reelyard.sources.parsing import invalid_lines, valid_records
 from reelyard.sources.schemas import Layout
-from reelyard.storage.scratch import materialize
 from reelyard.storage.tables import BatchTable
 
 FILE = ["source", "file_name"]
@@ -51,14 +53,14 @@ class ResumableLoad:
 
     def run(self, max_files: int | None = None, files_per_batch: int = FILES_PER_BATCH) -> int:
         """Load pending files until none is left or `max_files` are done; return their number."""
-        done = 0
-        while max_files is None or done < max_files:
-            wanted = min(files_per_batch, max_files - done) if max_files else files_per_batch
-            loaded = self._load_batch(wanted)
-            done += loaded
-            if loaded < wanted:
-                break
-        return done
+        pending = number_rows(self.pending_files(), FILE, "place")
+        due = pending.count() if max_files is None else min(pending.count(), max_files)
+        # The folders are listed once; a batch's filter on the names then opens only its own files.
+        lines = {layout: read_lines(self._spark, path) for layout, path in self._inputs.items()}
+        for first in range(1, due + 1, files_per_batch):
+            last = min(first + files_per_batch - 1, due)
+            self._load_batch(pending.where(F.col("place").between(first, last)), lines)
+        return due
 
     def records(self, layout: Layout) -> DataFrame:
         """The records of all finished files, each with its `file_name`."""
@@ -78,22 +80,18 @@ class ResumableLoad:
             .fillna(0)
         )
 
-    def _load_batch(self, max_files: int) -> int:
-        files = materialize(self.pending_files().orderBy(*FILE).limit(max_files))
+    def _load_batch(self, files: DataFrame, all_lines: Mapping[Layout, DataFrame]) -> None:
         chosen = files.collect()
-        if not chosen:
-            return 0
         writes, rejected = {}, []
-        for layout, path in self._inputs.items():
+        for layout in all_lines:
             names = [file.file_name for file in chosen if file.source == layout.line_table]
-            lines = read_lines(self._spark, path).where(F.col("file_name").isin(names))
+            lines = all_lines[layout].where(F.col("file_name").isin(names))
             writes[self._tables[layout]] = valid_records(lines, layout, "file_name")
             rejected.append(invalid_lines(lines, layout))
         writes[self._quarantine] = union_all(rejected)
         batch = self._ledger.next_batch()
         run_together(self._spark, lambda table: table.write(batch, writes[table]), writes)
         self._ledger.write(batch, files)
-        return len(chosen)
 
 
 def _with_source(rows: DataFrame, layout: Layout) -> DataFrame:

@@ -61,7 +61,8 @@ class KeyedTable:
 
     Of the rows offered for a key, the greatest by the `precedence` columns wins, then the one
     from the latest batch. Every `fold_every` batches the changes are folded into a snapshot, so
-    a reader never merges more than that many.
+    a reader never merges more than that many. A snapshot's files are sorted by `sort_by`, so that
+    a filter on those columns skips most of each.
     """
 
     def __init__(
@@ -71,6 +72,7 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         precedence: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         fold_every: int = 16,
     ):
         stored = f"{schema}, written_in bigint, present boolean"
@@ -78,6 +80,7 @@ class KeyedTable:
         self._changes = BatchTable(spark, f"{path}/changes", stored)
         self._keys = keys
         self._order = [*precedence, *_BOOKKEEPING]
+        self._sort_by = sort_by or keys
         self._fold_every = fold_every
 
     def next_batch(self) -> int:
@@ -91,8 +94,8 @@ class KeyedTable:
         stored = self._changes.write(batch, changes.withColumn("written_in", F.lit(batch)))
         snapshot, unfolded = self._live_batches(before=batch)
         if len(unfolded) + 1 >= self._fold_every:
-            versions = self._versions(snapshot, [*unfolded, batch])
-            self._snapshots.write(batch, self._winners(versions))
+            current = self._winners(self._versions(snapshot, [*unfolded, batch]))
+            self._snapshots.write(batch, current.sortWithinPartitions(*self._sort_by))
         return stored.where("present").drop(*_BOOKKEEPING)
 
     def read(

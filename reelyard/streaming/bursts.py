@@ -34,6 +34,7 @@ class RatingBurstStream(StreamJob):
             f"{folder}/runs",
             f"tconst string, first {READING}, last {READING}, length bigint, open_until date",
             keys=["tconst", "first"],
+            sort_by=["open_until"],
         )
 
     def prepare(self, readings: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ class RatingBurstStream(StreamJob):
         earliest = pieces.rows.groupBy("tconst").agg(F.min(start).alias("earliest"))
 
         def within_reach(runs: DataFrame) -> DataFrame:
-            # The first filter reaches the scan, which skips the files of long-finished runs.
+            # The first filter reaches the scan, which skips the long-finished runs.
             recent = runs.where(F.col("open_until") >= pieces.figures["first_day"])
             return lookup(recent, earliest, "tconst").where(reach >= F.col("earliest"))
 

@@ -131,6 +131,13 @@ def test_a_failed_file_leaves_no_record(spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "ratings.parquet"))) == [("t2", 2.0, 2, "good")]
 
 
+def test_a_filter_on_file_names_leaves_the_other_files_unopened(spark, tmp_path):
+    write_lines(tmp_path / "a b.tsv", "wanted")
+    (tmp_path / "c.tsv.gz").write_bytes(b"not a gzip file")
+    lines = read_lines(spark, str(tmp_path))
+    assert rows(lines.where(lines.file_name.isin("a b.tsv", "d.tsv"))) == [("a b.tsv", "wanted")]
+
+
 def test_a_load_stopped_before_its_ledger_entry_lands_every_line_once(spark, tmp_path):
     delivery = tmp_path / "in"
     write_lines(delivery / "crew.tsv", "t1\tn1\t\\N")

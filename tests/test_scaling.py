@@ -37,6 +37,10 @@ LAZY_JOBS = [
     jobs.weighted_title_chart,
     jobs.catalog_cube,
     jobs.top_directors_by_month,
+    jobs.top_directors_by_threshold,
+    jobs.trending_titles,
+    jobs.id_repairs,
+    jobs.plausibility_audit,
     jobs.key_audit,
     jobs.reference_audit,
     jobs.column_profile,
@@ -106,6 +110,17 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, empty_dir):
     assert re.search("WindowGroupLimit .* Partial", by_decade)
 
 
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [(jobs.weighted_title_chart, 2), (jobs.person_best_titles, 2), (jobs.director_track_record, 3)],
+)
+def test_a_result_that_is_used_twice_is_computed_once(spark, odd_dir, job, tables):
+    result = job(spark, odd_dir)
+    result.collect()
+    scans = re.findall(r"FileScan parquet .* Location: (.*)", physical_plan(result))
+    assert "ReusedExchange" in physical_plan(result) and len(set(scans)) == tables
+
+
 def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(skewed):
     crew, counts = skewed["crew"], count_by(skewed["titles"], ["tconst"], "rows")
 

@@ -17,9 +17,10 @@ from reelyard.plans import jobs as analysis_jobs
 from reelyard.plans.report import run_report
 from reelyard.session import build_session
 from reelyard.sources import jobs as loading_jobs
+from reelyard.sources.export import FORMATS, export_result, read_export
 from reelyard.sources.lines import MissingInputError
 from reelyard.sources.loading import InvalidLineError, archive_delivery, load_catalog
-from reelyard.storage.folders import write_table
+from reelyard.sources.resumable import ResumableLoad
 from reelyard.streaming import jobs as streaming_jobs
 
 JOB_GROUPS = {
@@ -74,6 +75,11 @@ def _load(spark: SparkSession, request: argparse.Namespace) -> None:
     load_catalog(spark, request.input_dir, request.output_dir, strict, request.header)
 
 
+def _resume(spark: SparkSession, request: argparse.Namespace) -> None:
+    files = ResumableLoad(spark, request.input_dir, request.output_dir).run(request.max_files)
+    print(f"Files loaded: {files}")
+
+
 def _archive(spark: SparkSession, request: argparse.Namespace) -> None:
     archive_delivery(spark, request.input_dir, request.output_dir)
 
@@ -85,7 +91,9 @@ def _run(spark: SparkSession, request: argparse.Namespace) -> None:
         options["output_dir"] = request.output_dir
     result = job(spark, request.data_dir, **options)
     if request.output_dir:
-        result = write_table(result, f"{request.output_dir}/result")
+        folder = f"{request.output_dir}/result"
+        export_result(result, folder, [request.format])
+        result = read_export(spark, folder, request.format, result.schema)
     result.show(request.rows, truncate=60)
 
 
@@ -127,6 +135,11 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser(
         "load", parents=[checked], help="load raw files into typed tables"
     ).set_defaults(action=_load)
+    resume = commands.add_parser(
+        "resume", parents=[delivery], help="load the raw files that no earlier run has finished"
+    )
+    resume.add_argument("--max-files", type=int, help="stop after this many files")
+    resume.set_defaults(action=_resume)
     commands.add_parser(
         "archive", parents=[delivery], help="store raw files as tables of numbered lines"
     ).set_defaults(action=_archive)
@@ -137,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir", help="the folder with the stored tables")
     run.add_argument("output_dir", nargs="?", help="where to write the result and any tables")
     run.add_argument("--set", help="a parameter of the job, its value in JSON", **assignments)
+    run.add_argument("--format", choices=FORMATS, default="parquet", help="that of the result")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show")
     run.set_defaults(action=_run)
     return parser

@@ -93,7 +93,9 @@ def rank_genres(genre_ratings: DataFrame, k: int) -> DataFrame:
 
 def genre_lists(ranked_genres: DataFrame) -> DataFrame:
     """`top_genres_by_decade` as one row per decade, ascending, with its `genres` best first."""
-    return nest_ranked(ranked_genres, ["decade"], ["genre", "rating"], "genres").orderBy("decade")
+    lists = nest_ranked(ranked_genres, ["decade"], ["genre", "rating"], "genres")
+    # The range of years bounds the rows, so a sampled, distributed sort would only add two stages.
+    return lists.coalesce(1).sortWithinPartitions("decade")
 
 
 def genre_pairs(titles: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The command line, on a delivery that is made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
 from reelyard import cli
@@ -55,18 +57,26 @@ def test_a_missing_input_is_named(tmp_path, capsys):
     assert "no input for titles" in capsys.readouterr().err
 
 
-def test_loaded_tables_can_be_analysed_with_other_parameters(spark, delivery):
+def test_loaded_tables_can_be_analysed_with_other_parameters(delivery):
     tables, output = f"{delivery}/tables", f"{delivery}/out"
     assert cli.main(["load", delivery, tables, "--header"]) == 0
-    assert cli.main(["run", "genre_growth", tables, output, "--set", "base=[2015, 2015]"]) == 0
-    assert rows(spark.read.parquet(f"{output}/result")) == [(1, "Drama", -5)]
+    options = ["--set", "base=[2015, 2015]", "--format", "csv"]
+    assert cli.main(["run", "genre_growth", tables, output, *options]) == 0
+    (written,) = Path(output).glob("result/csv/*.csv")
+    assert written.read_text() == "rank,genre,growth\n1,Drama,-5\n"
+
+
+def test_a_resumed_load_takes_only_the_remaining_files(delivery, capsys):
+    assert cli.main(["resume", delivery, f"{delivery}/out", "--max-files", "3"]) == 0
+    assert cli.main(["resume", delivery, f"{delivery}/out"]) == 0
+    assert capsys.readouterr().out == "Files loaded: 3\nFiles loaded: 1\n"
 
 
 def test_an_archived_delivery_can_be_validated(spark, delivery):
     tables, output = f"{delivery}/tables", f"{delivery}/out"
     assert cli.main(["archive", delivery, tables]) == 0
     assert cli.main(["run", "validate_rows", tables, output]) == 0
-    headers = spark.read.parquet(f"{output}/result").select("source", "line_id")
+    headers = spark.read.parquet(f"{output}/result/parquet").select("source", "line_id")
     assert sorted(rows(headers)) == [("people_lines", 1), ("rating_lines", 1), ("title_lines", 1)]
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pytest import approx
 
 from reelyard.plans.genres import genre_growth, genre_lists, top_genres_by_decade
 from reelyard.plans.leaderboards import prolific_crew, top_directors
@@ -55,6 +56,16 @@ def test_genre_growth(spark, works, expected):
     assert_ranking(genre_growth(titles_of(spark, works)), expected)
 
 
+def test_genre_growth_over_a_thousand_titles(spark):
+    def year(number):
+        is_rising_genre = number % 10 < 5
+        return 1995 if (number % 3 == 0) == is_rising_genre else 2015
+
+    titles = titles_of(spark, [(year(n), [f"G{n % 10}"]) for n in range(1, 1001)])
+    expected = [("G0", 34), ("G1", 34), ("G2", 34), ("G4", 34), ("G3", 32)]
+    assert_ranking(genre_growth(titles), expected)
+
+
 def test_genre_growth_takes_other_periods_and_types(spark):
     titles = titles_of(spark, [(1950, ["A"], "short"), (1960, ["B", "C"], "short"), (1960, ["A"])])
     assert_ranking(genre_growth(titles, (1950, 1950), (1960, 1960), ["short"], k=1), [("B", 1)])
@@ -80,6 +91,20 @@ def test_genre_growth_does_not_depend_on_order_or_partitions(spark, works, parti
         [(1940, ["A", "B"], 9.0, 300)] * 2 + [(1949, ["A"], 4.0, 50), (1941, ["B"], 6.0, 100)] * 3,
         [(1940, [("A", 8.0), ("B", 8.0)])],
     ),
+    overlapping_genres=(
+        [(1940, ["D", "A"], *rated) for rated in [(8.0, 100), (8.5, 120), (8.2, 110), (8.4, 115)]]
+        + [(1940, ["D", "T"], 7.5, 150), (1940, ["D", "T"], 7.7, 130)]
+        + [(1940, ["A", "T"], 9.0, 200), (1940, ["A", "T"], 8.9, 190)]
+        + [(1940, ["T"], 7.0, 80), (1940, ["T"], 7.1, 85)],
+        [(1940, [("A", approx(8.597605)), ("T", approx(8.120359)), ("D", approx(8.019310))])],
+    ),
+    each_decade_needs_its_own_titles=(
+        [(1989, ["A"], 7.0, 100), (1990, ["A"], 8.0, 150), (1990, ["A"], 8.0, 110)]
+        + [(1990, ["A"], 7.5, 160), (1999, ["A"], 9.0, 200), (1999, ["A"], 8.5, 90)]
+        + [(2000, ["A"], 8.5, 120), (2000, ["A"], 7.0, 130), (2001, ["A"], 7.5, 80)]
+        + [(2001, ["A"], 8.0, 140), (2002, ["A"], 7.8, 100)],
+        [(1990, [("A", approx(8.232394))]), (2000, [("A", approx(7.771930))])],
+    ),
     edges_of_decades_and_of_the_range=(
         [(year, ["A"], year / 1000, 1) for year in (1899, 1900, 1999, 2000, 2029, 2030)] * 5,
         [(year - year % 10, [("A", year / 1000)]) for year in (1900, 1999, 2000, 2029)],

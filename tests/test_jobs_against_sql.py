@@ -5,6 +5,7 @@ from importlib import import_module
 
 import pytest
 
+from reelyard.session import run_together
 from tests.support import assert_matches_sql
 
 PACKAGES = ("sources", "plans", "extracts", "maintenance", "streaming", "network")
@@ -26,10 +27,18 @@ def jobs_with_statements():
     for package in PACKAGES:
         jobs, statements = (import_module(f"reelyard.{package}.{name}") for name in ("jobs", "sql"))
         for name, job in inspect.getmembers(jobs, inspect.isfunction):
-            if job.__module__ == jobs.__name__ and hasattr(statements, name.upper()):
+            is_job = job.__module__ == jobs.__name__ and not name.startswith("_")
+            if is_job and hasattr(statements, name.upper()):
                 yield pytest.param(job, getattr(statements, name.upper()), id=name)
 
 
 @pytest.mark.parametrize(("job", "statement"), list(jobs_with_statements()))
-def test_job_matches_its_statement(spark, job, statement, data_dir):
-    assert_matches_sql(job(spark, data_dir), data_dir, statement, job.__name__ in ORDERED)
+def test_job_matches_its_statement(spark, job, statement, sample_dir, odd_dir, empty_dir):
+    def check(folder):
+        try:
+            assert_matches_sql(job(spark, folder), folder, statement, job.__name__ in ORDERED)
+        except Exception as error:
+            error.add_note(f"on the catalogue {folder}")
+            raise
+
+    run_together(spark, check, [sample_dir, odd_dir, empty_dir])

@@ -94,6 +94,8 @@ def test_running_total_carries_across_ranges(spark, many_partitions):
 
 def test_a_prepartitioned_table_salts_its_hot_key(spark, many_partitions, monkeypatch):
     monkeypatch.setattr(partitioned, "MIN_ROWS", 1)
+    monkeypatch.setattr(partitioned, "ROWS_PER_PARTITION", 500)
+    monkeypatch.setattr(partitioned, "MAX_PARTITIONS", 8)
     records = [("hot" if number % 2 else f"k{number % 500}", number) for number in range(4000)]
     weights = {key: len(key) for key, _ in records if key != "k0"}
     with (

@@ -129,6 +129,8 @@ def test_a_running_stream_keeps_its_ranking_current(spark, tmp_path):
             draft = tmp_path / f"{year}.tsv"
             draft.write_text(f"t\tmovie\tx\tx\t0\t{year}\t\\N\t\\N\tA\n")
             (landing / draft.name).hardlink_to(draft)
+            # The first wait can be ended by a trigger that had listed the folder already.
+            query.processAllAvailable()
             query.processAllAvailable()
             assert rows(job.result()) == [expected]
     finally:

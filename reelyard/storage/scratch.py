@@ -54,14 +54,13 @@ class Scratch:
         system.delete(location, True)
 
 
-def store(rows: DataFrame, reader: SparkSession | None = None, **figures: Column) -> Scratch:
+def store(rows: DataFrame, **figures: Column) -> Scratch:
     """Write `rows` to a new scratch table and compute the aggregate `figures` in the same pass.
 
     Besides cutting the lineage, a Parquet table tells the optimizer its true size, so that it is
-    broadcast only if it really is small. `reader` is the session that reads it back, by default
-    that of `rows`.
+    broadcast only if it really is small.
     """
-    spark = reader or rows.sparkSession
+    spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     observation = Observation()
     if figures:

@@ -9,6 +9,7 @@ from reelyard.plans.titles import per_genre, title_facts
 from reelyard.storage.scratch import materialize
 from reelyard.storage.tables import BatchTable
 from reelyard.streaming.base import StreamJob
+from reelyard.streaming.readings import ReadingLog
 
 TITLE_DAY = ["activity_date", "tconst"]
 GENRE_DAY = ["activity_date", "genre"]
@@ -26,6 +27,7 @@ class DailyGenreActivityStream(StreamJob):
     def __init__(self, titles: DataFrame, folder: str):
         super().__init__(titles.sparkSession, folder)
         self._genres = title_facts(titles).select("tconst", "genres")
+        self._readings = ReadingLog(self.spark, folder)
         self._title_days = BatchTable(
             self.spark,
             f"{folder}/title_days",
@@ -41,13 +43,11 @@ class DailyGenreActivityStream(StreamJob):
     def set_up(self) -> None:
         self._genres = materialize(self._genres)
 
-    def prepare(self, readings: DataFrame) -> DataFrame:
-        return readings.dropDuplicates(["update_id"])
-
     def process(self, rows: DataFrame, batch: int) -> None:
         arrived = self._title_days.write(
             batch,
-            rows.withColumn("activity_date", F.col("updated_at").cast("date"))
+            self._readings.admit(batch, rows)
+            .withColumnRenamed("day", "activity_date")
             .groupBy(*TITLE_DAY)
             .agg(F.count("*").alias("readings"), F.sum("average_rating").alias("rating_sum")),
         )

@@ -7,10 +7,10 @@ from reelyard.defaults import MIN_VOTES, RATING_ABOVE
 from reelyard.functions.scores import is_acclaimed
 from reelyard.operators.joins import lookup
 from reelyard.plans.feed import READING_COLUMNS, acclaim_alerts, latest_readings
-from reelyard.sources.schemas import RATINGS
 from reelyard.storage.scratch import materialize
-from reelyard.storage.tables import BatchTable, KeyedTable
+from reelyard.storage.tables import KeyedTable
 from reelyard.streaming.base import StreamJob
+from reelyard.streaming.readings import ReadingLog
 
 
 class AcclaimAlertStream(StreamJob):
@@ -31,11 +31,7 @@ class AcclaimAlertStream(StreamJob):
     ):
         super().__init__(spark, folder)
         self._thresholds = rating_above, min_votes
-        self._readings = BatchTable(
-            spark,
-            f"{folder}/readings",
-            f"{RATINGS.schema}, updated_at timestamp_ntz, update_id bigint, day date",
-        )
+        self._readings = ReadingLog(spark, folder)
         self._alerts = KeyedTable(
             spark,
             f"{folder}/alerts",
@@ -46,7 +42,7 @@ class AcclaimAlertStream(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         time = F.col("updated_at")
-        arrived = self._readings.write(batch, rows.withColumn("day", time.cast("date")))
+        arrived = self._readings.append(batch, rows)
         touched = materialize(
             arrived.groupBy("tconst").agg(
                 F.min(time).alias("rewind_to"),
@@ -59,9 +55,7 @@ class AcclaimAlertStream(StreamJob):
         rewinds = touched.where("acclaimed").union(alerts.select(*touched.columns)).distinct()
         is_rewound = time >= F.col("rewind_to")
 
-        # The filter reaches the scan, which skips the files of days that the batch leaves alone.
-        is_touched = F.col("day") >= arrived.agg(F.min("day")).scalar()
-        recent = self._readings.read_all(before=batch + 1).where(is_touched)
+        recent = self._readings.since(arrived, before=batch + 1)
         replayed = lookup(recent, rewinds, "tconst").where(is_rewound).select(*READING_COLUMNS)
         starting_states = latest_readings(alerts.where(~is_rewound))
         self._alerts.upsert(

@@ -11,6 +11,7 @@ from reelyard.plans.feed import READING_DETAILS
 from reelyard.storage.scratch import store
 from reelyard.storage.tables import KeyedTable
 from reelyard.streaming.base import StreamJob
+from reelyard.streaming.readings import ReadingLog
 
 READING = "struct<updated_at timestamp_ntz, update_id bigint, average_rating double, num_votes int>"
 
@@ -19,8 +20,7 @@ class RatingBurstStream(StreamJob):
     """Finds runs of at least `min_readings` readings that lie at most `gap_minutes` apart.
 
     Every run is stored, however short, because a late reading can extend it or join it to the
-    next. A batch merges its own pieces with the stored runs that they can reach; the readings
-    themselves are never needed again.
+    next. A batch merges the pieces of its new readings with the stored runs that they can reach.
     """
 
     def __init__(
@@ -29,6 +29,7 @@ class RatingBurstStream(StreamJob):
         super().__init__(spark, folder)
         self._gap = timedelta(minutes=gap_minutes)
         self._min_readings = min_readings
+        self._readings = ReadingLog(spark, folder)
         self._runs = KeyedTable(
             spark,
             f"{folder}/runs",
@@ -37,14 +38,11 @@ class RatingBurstStream(StreamJob):
             sort_by=["open_until"],
         )
 
-    def prepare(self, readings: DataFrame) -> DataFrame:
-        return readings.dropDuplicates(["update_id"])
-
     def process(self, rows: DataFrame, batch: int) -> None:
         start, reach = F.col("first.updated_at"), F.col("last.updated_at") + self._gap
+        arrived = self._readings.admit(batch, rows)
         pieces = store(
-            session_pieces(rows, "tconst", "updated_at", READING_DETAILS, self._gap),
-            reader=self.spark,
+            session_pieces(arrived, "tconst", "updated_at", READING_DETAILS, self._gap),
             first_day=F.min(start.cast("date")),
         )
         earliest = pieces.rows.groupBy("tconst").agg(F.min(start).alias("earliest"))

@@ -91,6 +91,7 @@ def test_a_late_reading_joins_two_runs_into_a_burst(spark, tmp_path, send):
     job = RatingBurstStream(spark, str(tmp_path))
     early, late = reading(1, 0, 7.0, 50), reading(2, 60, 8.0, 40)
     assert rows(send(job, early, late, reading(3, YEAR))) == []
+    assert rows(send(job, late, late, late)) == []
     assert rows(send(job, reading(4, 30), early)) == [("t", NOON, late[4], 3, 7.0, 8.0, -10)]
 
 

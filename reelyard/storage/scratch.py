@@ -5,7 +5,7 @@ library ever removes: when a table is discarded, and at the latest when the appl
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -80,12 +80,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Discard the scratch tables that this thread stores in the block, when the block ends."""
-    tables = []
+def scratch_scope() -> Iterator[Callable[[Scratch], DataFrame]]:
+    """Discard the scratch tables that this thread stores in the block, when the block ends.
+
+    Yields a function that hands one of them over to the enclosing scope and returns its rows.
+    """
+    enclosing, tables = _tables_in_scope.get([]), []
+
+    def keep(table: Scratch) -> DataFrame:
+        tables.remove(table)
+        enclosing.append(table)
+        return table.rows
+
     token = _tables_in_scope.set(tables)
     try:
-        yield
+        yield keep
     finally:
         _tables_in_scope.reset(token)
         for table in tables:

@@ -25,9 +25,26 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    """A sample catalogue, from the folder that holds sf0.001, sf0.01 and sf0.1."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def samples() -> str:
+    """The folder that holds the samples."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 2)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_sample_dir(samples) -> str:
+    return f"{samples}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples) -> str:
+    return f"{samples}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(samples) -> str:
+    return f"{samples}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -1,9 +1,11 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 from unittest.mock import patch
 
 import duckdb
@@ -92,6 +94,13 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+class Query(NamedTuple):
+    """A query's plan, and the most rows that one of its joins or generators made."""
+
+    plan: str
+    most_rows: int
+
+
 class Stopped(Exception):
     """Stands for a crash."""
 
@@ -112,6 +121,34 @@ def crash_at_write(name: str, from_batch: int = 0, afterwards: bool = False):
         yield
 
 
+@contextmanager
+def executed_queries(spark: SparkSession) -> Iterator[list[Query]]:
+    """Yield a list that afterwards holds every query that the block ran, also in its streams."""
+    status = spark._jsparkSession.sharedState().statusStore()
+
+    def listed(sequence) -> list:
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(sequence))
+
+    def last_id() -> int:
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return status.executionsList().last().executionId()
+
+    queries, first = [], last_id()
+    yield queries
+    for number in range(first + 1, last_id()):
+        values = status.executionMetrics(number).mkString("|")
+        counts = dict(re.findall(r"(\d+) -> ([\d,]+)(?=\||$)", values))
+        made = [
+            int(counts.get(metric, "0").replace(",", ""))
+            for node in listed(status.planGraph(number).allNodes())
+            if re.search("Join|Generate", node.name())
+            for metric in re.findall(r"number of output rows,(\d+)", node.metrics().toString())
+        ]
+        plan = status.execution(number).get().physicalPlanDescription()
+        queries.append(Query(plan, max(made, default=0)))
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -52,7 +52,8 @@ class Scanner:
         return F.coalesce(map_texts(text, hide, "string"), text)
 
     def _suspects(self, texts: pa.Array) -> list[str | None]:
-        return pc.if_else(pc.match_substring_regex(texts, self.hint), texts, None).to_pylist()
+        hinted = pc.match_substring_regex(texts, self.hint).to_pylist()
+        return [text.as_py() if has_hint else None for text, has_hint in zip(texts, hinted)]
 
 
 def outside(candidates: Sequence[tuple], taken: Sequence[tuple]) -> list[tuple]:

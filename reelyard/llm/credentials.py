@@ -86,7 +86,7 @@ WEAK_FORMS = (
     Form(
         "host",
         "endpoint",
-        rf"(?i:host(?:name)?|server|endpoint){_IS}(?:https?://)?[\w.-]{{2,}}\w(?::[0-9]+)?",
+        rf"(?i:host(?:name)?|server|endpoint){_IS}(?:https?://)?[\w.-]+\w(?::[0-9]+)?",
     ),
     Form("service_url", "endpoint", rf"\b(?:{_SCHEMES})://[\w.-]*\w(?::[0-9]+)?"),
     Form("short_assign", "secret", rf"(?i:pwd|pass|passphrase|auth|_key){_IS}[^\s\"',;]{{4,}}"),

@@ -25,10 +25,15 @@ _SEQUENCE_BITS = 32
 
 @dataclass(frozen=True)
 class Packing:
-    """Sequences of `capacity` tokens, of which each stream keeps at most `open_sequences` open."""
+    """Sequences of `capacity` tokens, of which each stream keeps at most `open_sequences` open.
+
+    Of every `lookahead` pieces that arrive, the longest are offered first, which leaves the short
+    ones for the gaps. With 1, each piece is placed before the next is seen.
+    """
 
     capacity: int = 2048
     open_sequences: int = 1024
+    lookahead: int = 1024
     documents_per_stream: int = 32_768
 
     def streams(self, documents: int) -> int:
@@ -109,8 +114,10 @@ def place_pieces(pieces: DataFrame, streams: int, packing: Packing = Packing())
         sequences = OpenSequences(packing.capacity, packing.open_sequences)
         first_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
         for batch in batches:
-            places = [sequences.place(length) for length in batch["length"].to_pylist()]
-            numbers, offsets = np.array(places, np.int64).reshape(-1, 2).T
+            lengths = batch["length"].to_numpy()
+            offered = np.lexsort([-lengths, np.arange(len(lengths)) // packing.lookahead])
+            places = [sequences.place(length) for length in lengths[offered].tolist()]
+            numbers, offsets = np.array(places, np.int64).reshape(-1, 2)[np.argsort(offered)].T
             placed = batch.append_column("sequence_id", pa.array(first_id + numbers))
             yield placed.append_column("offset", pa.array(offsets))
 

@@ -10,11 +10,13 @@ NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE
 texts AS MATERIALIZED (
     SELECT row_number() OVER () AS node, doc_id, {_SPACED_WORDS} AS words FROM documents),
-shingles AS (
-    SELECT DISTINCT node, unnest(list_transform(
-        range(1, greatest(len(words) - 1, 2)), lambda i: array_to_string(words[i:i + 2], ' ')))
-        AS shingle
-    FROM texts WHERE len(words) > 0),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT node, concat_ws(' ', word, lead(word) OVER own, lead(word, 2) OVER own) shingle
+    FROM (SELECT node, len(words) AS length, unnest(words) AS word,
+                 unnest(range(len(words))) AS place
+          FROM texts)
+    WINDOW own AS (PARTITION BY node ORDER BY place)
+    QUALIFY place = 0 OR place + 3 <= length),
 sizes AS (SELECT node, count(*) AS size FROM shingles GROUP BY node),
 overlap AS (
     SELECT x.node AS a, y.node AS b, count(*) AS shared

@@ -87,10 +87,10 @@ def odd_tables() -> dict[str, list[tuple]]:
     ]
     others = [(None, story, "en"), (None, prose(5, 70)), (None, None), (-7, prose(6, 80), "de")]
     others += [(4, prose(7, 90), "en"), (2**62, prose(6, 80), "de")]
-    labels = [(10, 1, 0), (10, 1, 0), (9, 0, 1), (9, 1, 0), (0, 0, 0), (12, None, None), (None, 1, 1)]
+    labels = [(10, 1, 0), (10, 1, 0), (9, 0, 1), (9, 1, 0), (0, 0, 0), (12, None, None)]
     items = [(10, QUESTION), (9, QUESTION), (9, "forty two"), (None, "né"), (3, None), (4, "?!")]
     return {
         "documents": rows + rows[9:16] + others,
-        "labels": [*labels, (13, 1, 0), (999, 1, 1)],
+        "labels": [*labels, (None, 1, 1), (13, 1, 0), (999, 1, 1)],
         "benchmark": items + items[:1],
     }

@@ -31,7 +31,10 @@ def contamination(text, items):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(1, 5), max_size=200), st.lists(st.integers(0, 9), min_size=1, max_size=3))
+@given(
+    text=st.lists(st.integers(1, 5), max_size=200),
+    phrase=st.lists(st.integers(0, 9), min_size=1, max_size=3),
+)
 def test_the_index_locates_every_occurrence(text, phrase):
     index = FMIndex(np.array(text, np.int64))
     (first,), (count,) = index.search(np.array(phrase), np.array([0]), np.array([len(phrase)]))

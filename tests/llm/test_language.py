@@ -24,7 +24,8 @@ def by_frequency(texts):
 def test_the_score_follows_from_the_out_of_place_distance(spark):
     training = {lang: [prose(n, 50, parts) for n in range(5)] for lang, parts in SYLLABLES.items()}
     records = [(lang, text) for lang, texts in training.items() for text in texts]
-    profiles = fit_profiles(table(spark, LABELLED, [*records, (None, "zzz"), ("en", None)]), size=60)
+    records += [(None, "zzz"), ("en", None)]
+    profiles = fit_profiles(table(spark, LABELLED, records), size=60)
     texts = [prose(9, 40, SYLLABLES["de"]).upper(), prose(9, 3, SYLLABLES["en"]), "ein the, 4 ü!"]
 
     def nearest(text):

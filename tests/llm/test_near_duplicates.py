@@ -43,7 +43,8 @@ def test_no_link_is_lost_when_families_are_larger_than_a_tile(spark, tmp_path, t
     at_the_threshold = [" ".join(words), " ".join(words[:19]), " ".join(words[4:])]
     texts = Random(0).sample([*star, *chain, *padded, *at_the_threshold], 404)
     folder = write_corpus(tmp_path, documents=enumerate(texts))
-    groups = group_near_duplicates(read_table(spark, folder, "documents"), CLOSE, block_shingles=1500)
+    stored = read_table(spark, folder, "documents")
+    groups = group_near_duplicates(stored, CLOSE, block_shingles=1500)
     assert_matches_sql(groups, folder, sql.NEAR_DUPLICATE_GROUPS)
     assert all(sizes and max(sizes.values()) <= 60 for sizes in tile_sizes)
 
@@ -71,7 +72,8 @@ def test_signatures_collide_as_often_as_the_match_threshold_assumes(spark):
         for pair in range(2000)
         for shift in (0, 10)
     ]
-    signatures = np.array(rows(documents(spark, texts).select(single_words.sketch("text").signature)))
+    signature = single_words.sketch("text")["signature"]
+    signatures = np.array(rows(documents(spark, texts).select(signature)))
     collisions = (signatures[0::2] == signatures[1::2]).sum(axis=2)
     assert collisions.mean() == pytest.approx(64 * 0.8, abs=0.3)
     assert collisions.var() == pytest.approx(64 * 0.8 * 0.2, rel=0.15)

@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelyard.llm import jobs
@@ -19,7 +18,8 @@ from tests.support import assert_same_rows, rows
 
 
 def plain_ids(vocabulary, texts):
-    encoded = Tokenizer.from_str(vocabulary.definition).encode_batch(texts, add_special_tokens=False)
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    encoded = tokenizer.encode_batch(texts, add_special_tokens=False)
     return [np.array([*encoding.ids, vocabulary.end_id], "<u4") for encoding in encoded]
 
 
@@ -48,9 +48,10 @@ def test_the_bitset_places_pieces_as_a_list_of_open_sequences_would(lengths, lim
 
 def test_every_token_is_packed_once_with_little_room_to_spare(spark, corpus):
     stored, found = stored_texts(corpus), jobs.packing_plan(spark, corpus).collect()
+    encoded = plain_ids(Vocabulary.load(), [text for _, text in stored])
     expected = [
         (doc_id, piece, start, len(ids[start : start + 2048]), crc32(ids[start : start + 2048]))
-        for (doc_id, _), ids in zip(stored, plain_ids(Vocabulary.load(), [row[1] for row in stored]))
+        for (doc_id, _), ids in zip(stored, encoded)
         for piece, start in enumerate(range(0, len(ids), 2048))
     ]
     assert_same_rows([row[:5] for row in found], expected)
@@ -77,11 +78,12 @@ def test_documents_can_be_read_back_from_the_sequences_of_several_streams(spark)
     assert count_gapless_sequences(pieces, 32) == len(sequences)
     restored = [b""] * len(texts)
     for piece in sorted(pieces):
-        restored[piece.doc_id] += sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]
+        from_offset = sequences[piece.sequence_id][4 * piece.offset :]
+        restored[piece.doc_id] += from_offset[: 4 * piece.length]
     assert restored == [ids.tobytes() for ids in plain_ids(vocabulary, texts)]
 
 
 def test_repeats_of_one_row_are_spread_over_the_streams(spark):
-    repeats = spark.range(400, numPartitions=2).select(F.lit(1).alias("doc_id"), F.lit("a").alias("text"))
+    repeats = spark.range(400, numPartitions=2).selectExpr("1 AS doc_id", "'a' AS text")
     placed = pack_documents(repeats, Vocabulary.load(), Packing(documents_per_stream=100))
     assert [row["count"] for row in placed.groupBy("sequence_id").count().collect()] == [100] * 4

@@ -45,7 +45,7 @@ CREDENTIAL_CASES = [
     (f"{ACCESS_ID}{' ' * REACH}{RANDOM}", ["access"]),
     (f"{ACCESS_ID}\n \n{RANDOM}", ["access"]),
     (f"{ACCESS_ID} Antidisestablishmentarianism", ["access"]),
-    ("[a]\nuser=bob\npwd=hunter2\nhost=db:5432\n[b]\nuser=eve", ["account", "short_assign", "host"]),
+    ("[a]\nuser=bob\npwd=hunt2\nhost=db:5432\n[b]\nuser=eve", ["account", "short_assign", "host"]),
     ("redis://cache.example.org takes password: opensesame", ["service_url", "assign"]),
     ("see postgres://bob:hunter2@db.example.org/shop", ["login_url"]),
     (f"user: bob token={RANDOM}", ["account", "assign"]),
@@ -78,8 +78,9 @@ def plain_personal_data(text):
 
 
 def plain_credentials(text):
+    name = "(?i)(?:password|passwd|secret|token|api_?key)"
     kinds = {
-        "assign": (r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+        "assign": (rf"""{name}["']? *[:=] *["']?([\w+/.=-]+)""", 6),
         "access": ("(AKIA[A-Z0-9]+)", 20),
         "hex": ("([0-9a-f]+)", 24),
     }
@@ -143,7 +144,9 @@ def test_redaction_replaces_overlapping_spans_once(spark):
     assert rows(redacted) == [("é [ASSIGN], [EMAIL]",), ("clean",), ("",), (None,)]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a@", "+1", ":", "token ", "user=abc pwd=wxyz "])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1 ", "1.", "a@", "+1", ":", "token ", "user=abc pwd=wxyz "]
+)
 def test_hostile_texts_take_linear_time(unit):
     text, started = unit * (300_000 // len(unit)) + " @", time.process_time()
     find_personal_data(text)

@@ -21,7 +21,8 @@ def test_words_are_those_of_the_regular_expression(texts):
 
 
 def test_a_hash_depends_on_every_byte_of_a_word_and_on_nothing_else():
-    variants = {"a" * at + odd + "a" * rest for at in range(45) for rest in range(45) for odd in "b\0"}
+    runs = ["a" * length for length in range(45)]
+    variants = {head + odd + tail for head in runs for tail in runs for odd in "b\0"}
     hashes = Words(pa.array([" ".join(variants), "\n\n".join(variants)])).hashes.reshape(2, -1)
     assert np.array_equal(*hashes) and len(set(hashes[0])) == len(variants)
 
@@ -44,6 +45,7 @@ def test_a_labelled_sample_is_bounded_and_does_not_depend_on_partitions(spark):
 
 
 def test_too_many_ids_to_broadcast_select_the_same_documents(spark):
-    texts, wanted = documents(spark, "abc"), table(spark, "doc_id long", [(0,), (2,), (2,), (None,)])
+    texts = documents(spark, "abc")
+    wanted = table(spark, "doc_id long", [(0,), (2,), (2,), (None,)])
     for max_broadcast in (0, 10):
         assert_same_rows(with_ids(texts, wanted, max_broadcast), [(0, "a"), (2, "c")])

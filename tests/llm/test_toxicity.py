@@ -48,7 +48,8 @@ def test_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(spark
     model = fit_toxicity_model(documents(spark, texts), labels)
     assert [model.lexicon.get(word) for word in [*insults, "lighthouse"]] == ["insult"] * 3 + [None]
     unseen = documents(spark, ["such a Vorp", "not a vorp", "a lighthouse"])
-    assert rows(unseen.select(model.assess("text")["score"] >= 0.5)) == [(True,), (False,), (False,)]
+    is_toxic = model.assess("text")["score"] >= 0.5
+    assert rows(unseen.select(is_toxic)) == [(True,), (False,), (False,)]
 
 
 def test_a_phrase_in_the_lexicon_is_refused():

@@ -17,7 +17,8 @@ def day(number):
 def plain_verdict(url, fetched_at, entries):
     host, *path = url.removeprefix("https://").split("/")
     latest = {}
-    for rule, category, action, dated_at in sorted(entries, key=lambda e: (e[3], ACTIONS.index(e[2]))):
+    in_order = sorted(entries, key=lambda entry: (entry[3], ACTIONS.index(entry[2])))
+    for rule, category, action, dated_at in in_order:
         domain, *folder = rule.split("/")
         covers = f".{host}".endswith(f".{domain}") and path[: len(folder)] == folder
         if covers and dated_at <= fetched_at:

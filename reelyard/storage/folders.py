@@ -1,8 +1,8 @@
-"""Folders on any file system that Spark can reach. Nothing in this module deletes."""
+"""Folders on any file system that Spark can reach. Nothing here deletes a stored output."""
 
 import posixpath
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and from that one's root."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a glob pattern."""
     system, location = locate(spark, pattern)
@@ -34,27 +40,42 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename `source` to `target`, which must not exist yet."""
     system, destination = locate(spark, target)
+    origin = locate(spark, source)[1]
     system.mkdirs(destination.getParent())
-    if system.exists(destination) or not system.rename(locate(spark, source)[1], destination):
+    can_move = system.exists(origin) and not system.exists(destination)
+    if not (can_move and system.rename(origin, destination)):
         raise OSError(f"could not move {source} to {target}")
 
 
 @contextmanager
-def publishing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield a folder that does not exist yet; what is written there ends up at `path`.
+def publishing_together(spark: SparkSession, parent: str, names: Sequence[str]) -> Iterator[str]:
+    """Yield a new folder whose `names` move to `parent` once the block has written them all.
 
-    If `path` is taken, its content stays in place until the new content is complete. It is then
-    kept under `_replaced` beside it, which Spark's readers ignore.
+    If the block fails, nothing at `parent` changes, and if a move fails the others are undone.
+    What the names held before is kept under `_replaced`, which Spark's readers ignore.
     """
-    if not exists(spark, path):
-        yield path
-        return
-    parent, name = posixpath.split(path.rstrip("/"))
-    label = f"{name.replace('=', '-')}-{uuid4().hex}"
+    label = uuid4().hex
     incoming = posixpath.join(parent, "_incoming", label)
+    replaced = posixpath.join(parent, "_replaced", label)
     yield incoming
-    move(spark, path, posixpath.join(parent, "_replaced", label))
-    move(spark, incoming, path)
+    with ExitStack() as undo:
+        for name in names:
+            path = posixpath.join(parent, name)
+            set_aside = [(path, f"{replaced}/{name}")] if exists(spark, path) else []
+            for source, target in [*set_aside, (f"{incoming}/{name}", path)]:
+                move(spark, source, target)
+                undo.callback(move, spark, target, source)
+        undo.pop_all()
+    system, location = locate(spark, incoming)
+    system.delete(location, True)
+
+
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a folder that does not exist yet and is published at `path` when it is complete."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    with publishing_together(spark, parent, [name]) as incoming:
+        yield f"{incoming}/{name}"
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

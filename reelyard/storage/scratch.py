@@ -1,7 +1,7 @@
 """Intermediate results, kept in the shared folder so that they outlive any executor.
 
-A scratch table gets a new folder with a random name. These folders are the only ones that the
-library ever removes: when a table is discarded, and at the latest when the application ends.
+A scratch table gets a new folder with a random name. These are the only tables that the library
+ever removes: when one is discarded, and at the latest when the application ends.
 """
 
 import tempfile

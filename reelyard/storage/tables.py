@@ -5,25 +5,36 @@ A job derives batch N from what was stored `before=N`; running it again then giv
 in the same place, which is what makes restarts safe. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelyard.operators.aggregates import greatest_row
-from reelyard.storage.folders import matching, publishing
+from reelyard.storage.buckets import Buckets
+from reelyard.storage.folders import exists, matching, publishing
+
+FOLD_EVERY = 16
 
 _BOOKKEEPING = ("written_in", "present")
 
 
 class BatchTable:
-    """Folders `batch=N`, read as a growing log (`read_all`) or as versions (`read_latest`)."""
+    """Folders `batch=N`, read as a growing output (`read_all`) or as versions (`read_latest`).
+
+    With `buckets` the folders have that layout, and rows can be found by their key.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, buckets: Buckets | None = None):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
+        self._buckets = buckets
+
+    def has(self, batch: int) -> bool:
+        """Whether this batch is complete."""
+        return exists(self.spark, f"{self.folder(batch)}/_SUCCESS")
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
@@ -36,33 +47,112 @@ class BatchTable:
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store `rows` as this batch, in place of any earlier attempt, and return them."""
-        with publishing(self.spark, self._folder(batch)) as folder:
-            rows.select(*self.schema.names).to(self.schema).write.parquet(folder)
+        rows = rows.select(*self.schema.names).to(self.schema)
+        with publishing(self.spark, self.folder(batch)) as folder:
+            if self._buckets:
+                self._buckets.write(rows, folder)
+            else:
+                rows.write.parquet(folder)
         return self.read([batch])
 
     def read(self, batches: Sequence[int]) -> DataFrame:
-        if not batches:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).limit(0).select(*nulls)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
+        return self.read_folders([self.folder(batch) for batch in batches])
 
     def read_all(self, before: int | None = None) -> DataFrame:
         return self.read(self.batches(before))
 
     def read_latest(self, before: int | None = None) -> DataFrame:
-        return self.read(self.batches(before)[-1:])
+        follows_on = before is not None and self.has(before - 1)
+        return self.read([before - 1] if follows_on else self.batches(before)[-1:])
+
+    def read_folders(self, folders: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
+        """The rows of folders like this table's: all, or those whose key occurs in `wanted`."""
+        if not folders:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(0).limit(0).select(*nulls)
+        if wanted is not None:
+            return self._buckets.find(folders, self.schema, wanted)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _folder(self, batch: int) -> str:
+    def folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
 
+class StaticTable:
+    """One row per `key`, stored once so that every batch can look up its own keys."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
+        self._table = BatchTable(spark, path, schema, Buckets(spark, path, [key]))
+
+    def start_from(self, rows: DataFrame) -> None:
+        """Store the rows, unless the table exists already."""
+        if not self._table.has(0):
+            self._table.write(0, rows)
+
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose key occurs in `wanted`."""
+        return self._table.read_folders([self._table.folder(0)], wanted)
+
+
+class Log:
+    """The rows of the batches 0, 1, 2 and so on, for a job that looks back at them in every batch.
+
+    Each `fold_every` folders of one level are folded into one of the next. A reader thus opens few
+    folders however long the log is, and it knows which ones without listing them. Folded files are
+    sorted by `sort_by`, so that a filter on those columns skips most of each.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        buckets: Buckets | None = None,
+        sort_by: Sequence[str] = (),
+        fold_every: int = FOLD_EVERY,
+    ):
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+        self._buckets = buckets
+        self._sort_by = sort_by
+        self._fold_every = fold_every
+
+    def write(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store `rows` as this batch, in place of any earlier attempt, and return them."""
+        stored = self._level(0).write(batch, rows)
+        level, span = 0, 1
+        while (batch + 1) % (span * self._fold_every) == 0:
+            parts = self._level(level).read(range(batch, batch - span * self._fold_every, -span))
+            level, span = level + 1, span * self._fold_every
+            in_order = parts.sortWithinPartitions(*self._sort_by) if self._sort_by else parts
+            self._level(level).write(batch, in_order)
+        return stored
+
+    def read(self, before: int, wanted: DataFrame | None = None) -> DataFrame:
+        """The rows of the batches `before` one: all, or those whose key occurs in `wanted`."""
+        return self._level(0).read_folders(list(self._folders(before)), wanted)
+
+    def _folders(self, before: int) -> Iterator[str]:
+        level, span = 0, 1
+        while before:
+            while before % (span * self._fold_every):
+                yield self._level(level).folder(before - 1)
+                before -= span
+            level, span = level + 1, span * self._fold_every
+
+    def _level(self, level: int) -> BatchTable:
+        path = f"{self._path}/folded-{level}" if level else self._path
+        return BatchTable(self._spark, path, self._schema, self._buckets)
+
+
 class KeyedTable:
     """One row per key, where a batch writes only the rows that it touches.
 
     Of the rows offered for a key, the greatest by the `precedence` columns wins, then the one
     from the latest batch. Every `fold_every` batches the changes are folded into a snapshot, so
     a reader never merges more than that many. A snapshot's files are sorted by `sort_by`, so that
-    a filter on those columns skips most of each.
+    a filter on those columns skips most of each. With `buckets`, rows can be found by their key.
     """
 
     def __init__(
@@ -73,11 +163,12 @@ class KeyedTable:
         keys: Sequence[str],
         precedence: Sequence[str] = (),
         sort_by: Sequence[str] = (),
-        fold_every: int = 16,
+        fold_every: int = FOLD_EVERY,
+        buckets: Buckets | None = None,
     ):
         stored = f"{schema}, written_in bigint, present boolean"
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", stored)
-        self._changes = BatchTable(spark, f"{path}/changes", stored)
+        self._snapshots = BatchTable(spark, f"{path}/snapshots", stored, buckets)
+        self._changes = BatchTable(spark, f"{path}/changes", stored, buckets)
         self._keys = keys
         self._order = [*precedence, *_BOOKKEEPING]
         self._sort_by = sort_by or keys
@@ -92,9 +183,9 @@ class KeyedTable:
         if withdrawn is not None:
             changes = changes.unionByName(withdrawn.withColumn("present", F.lit(False)))
         stored = self._changes.write(batch, changes.withColumn("written_in", F.lit(batch)))
-        snapshot, unfolded = self._live_batches(before=batch)
-        if len(unfolded) + 1 >= self._fold_every:
-            current = self._winners(self._versions(snapshot, [*unfolded, batch]))
+        folders, unfolded = self._live_folders(before=batch)
+        if unfolded + 1 >= self._fold_every:
+            current = self._winners(self._changes.read_folders(folders).union(stored))
             self._snapshots.write(batch, current.sortWithinPartitions(*self._sort_by))
         return stored.where("present").drop(*_BOOKKEEPING)
 
@@ -106,16 +197,23 @@ class KeyedTable:
         `narrow` filters the stored versions before they are merged, so that only the wanted keys
         are shuffled. Whenever it keeps a version of a row, it must keep the later ones too.
         """
-        versions = self._versions(*self._live_batches(before))
+        versions = self._changes.read_folders(self._live_folders(before)[0])
         return self._winners(narrow(versions) if narrow else versions).drop(*_BOOKKEEPING)
 
-    def _live_batches(self, before: int | None) -> tuple[list[int], list[int]]:
-        snapshot = self._snapshots.batches(before)[-1:]
-        folded = max(snapshot, default=-1)
-        return snapshot, [batch for batch in self._changes.batches(before) if batch > folded]
-
-    def _versions(self, snapshot: list[int], unfolded: list[int]) -> DataFrame:
-        return self._snapshots.read(snapshot).unionByName(self._changes.read(unfolded))
+    def find(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The current rows whose bucket key occurs in `wanted`. The others are not shuffled."""
+        versions = self._changes.read_folders(self._live_folders(before)[0], wanted)
+        return self._winners(versions).drop(*_BOOKKEEPING)
+
+    def _live_folders(self, before: int | None) -> tuple[list[str], int]:
+        """The folders of the last snapshot and the changes since, and the number of the latter."""
+        changes = []
+        for batch in reversed(range(self.next_batch() if before is None else before)):
+            if self._snapshots.has(batch):
+                return [self._snapshots.folder(batch), *changes], len(changes)
+            if self._changes.has(batch):
+                changes.append(self._changes.folder(batch))
+        return changes, len(changes)
 
     def _winners(self, versions: DataFrame) -> DataFrame:
         return greatest_row(versions, self._keys, self._order).where("present")

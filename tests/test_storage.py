@@ -2,14 +2,17 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from reelyard.session import default_settings
-from reelyard.storage.folders import publishing, write_table
+from reelyard.storage import buckets
+from reelyard.storage.buckets import Buckets
+from reelyard.storage.folders import publishing, publishing_together, write_table
 from reelyard.storage.scratch import materialize, scratch_scope, shared_folder, store
-from reelyard.storage.tables import BatchTable, KeyedTable
-from tests.support import Stopped, assert_same_rows, rows, table
+from reelyard.storage.tables import BatchTable, KeyedTable, Log, StaticTable
+from tests.support import Stopped, assert_same_rows, physical_plan, rows, settings, table
 
 SCHEMA = "key string, value int"
 
@@ -26,10 +29,17 @@ def test_a_replaced_table_is_kept_and_a_stopped_write_changes_nothing(spark, tmp
         raise Stopped
     assert rows(spark.read.parquet(path)) == [("old", 1)]
     assert rows(write_table(table(spark, SCHEMA, [("new", 3)]), path)) == [("new", 3)]
-    (replaced,) = (tmp_path / "_replaced").iterdir()
+    (replaced,) = tmp_path.glob("_replaced/*/table")
     assert rows(spark.read.parquet(str(replaced))) == [("old", 1)]
 
 
+def test_tables_that_belong_together_are_published_all_or_not_at_all(spark, tmp_path):
+    write_table(table(spark, SCHEMA, [("old", 1)]), str(tmp_path / "one"))
+    with pytest.raises(OSError), publishing_together(spark, str(tmp_path), ["one", "two"]) as new:
+        table(spark, SCHEMA, [("new", 2)]).write.parquet(f"{new}/one")
+    assert rows(spark.read.parquet(str(tmp_path / "one"))) == [("old", 1)]
+
+
 def test_a_divided_table_keeps_its_null_part_and_column_order(spark, tmp_path):
     records = [(1990, "a"), (None, "b")]
     divided = table(spark, "decade int, name string", records)
@@ -48,9 +58,10 @@ def test_scratch_tables_live_in_the_shared_folder_until_discarded(spark):
 
 def test_a_scope_discards_only_its_own_scratch_tables(spark):
     outer = folder_of(materialize(spark.range(1)))
-    with scratch_scope():
+    with scratch_scope() as keep:
         inner = folder_of(materialize(spark.range(1)))
-    assert outer.exists() and not inner.exists()
+        kept = folder_of(keep(store(spark.range(1))))
+    assert outer.exists() and kept.exists() and not inner.exists()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -95,3 +106,40 @@ def test_precedence_outranks_the_later_batch(spark, tmp_path):
     keyed.upsert(0, table(spark, SCHEMA, [("a", 5), ("b", None)]))
     keyed.upsert(1, table(spark, SCHEMA, [("a", 4), ("b", 4)]))
     assert_same_rows(keyed.read(), [("a", 5), ("b", 4)])
+
+
+def test_a_long_log_is_read_from_few_folders(spark, tmp_path):
+    path = str(tmp_path / "a log")
+    log = Log(spark, path, SCHEMA, Buckets(spark, path, ["key"]), fold_every=2)
+    records = [("ab"[batch % 2], batch) for batch in range(7)]
+    for batch, record in enumerate(records):
+        log.write(batch, table(spark, SCHEMA, [record]))
+    for before in (0, 3, 4, 7):
+        assert_same_rows(log.read(before), records[:before])
+    assert len({Path(file).parent for file in log.read(7).inputFiles()}) == 3
+    assert_same_rows(log.read(7, wanted=table(spark, SCHEMA, [("b", 0), ("c", 0)])), records[1::2])
+
+
+def test_finding_keys_neither_shuffles_the_table_nor_opens_its_other_buckets(spark, tmp_path):
+    records = [(str(number), number) for number in range(200)]
+    StaticTable(spark, str(tmp_path), SCHEMA, "key").start_from(table(spark, SCHEMA, records))
+    for file in tmp_path.glob("batch=0/*.parquet"):
+        if "7" not in pq.read_table(file)["key"].to_pylist():
+            file.write_text("damaged on purpose")
+    later = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "20"}
+    with settings(spark, later):
+        reopened = StaticTable(spark, str(tmp_path), SCHEMA, "key")
+        found = reopened.find(table(spark, SCHEMA, [("7", 0)]))
+        assert physical_plan(found).count("Exchange") == 1 and "Sort" not in physical_plan(found)
+        assert rows(found) == [("7", 7)]
+    assert spark.catalog.listTables() == []
+
+
+def test_a_hot_key_is_spread_over_the_buckets_and_found_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_SHARD", 10)
+    log = Log(spark, str(tmp_path), SCHEMA, Buckets(spark, str(tmp_path), ["key"], ["value"]))
+    hot = [("hot", number) for number in range(1000)]
+    log.write(0, table(spark, SCHEMA, [*hot[:900], ("cold", 0)]))
+    log.write(1, table(spark, SCHEMA, hot[900:]))
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("*/*.parquet")) < 300
+    assert_same_rows(log.read(2, wanted=table(spark, SCHEMA, hot[:2])), hot)

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reelyard.sources import schemas
 from reelyard.sources.schemas import Layout
 
+# A resumable load divides its tables into folders by this column.
+BATCH_COLUMN = "batch"
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -52,4 +55,4 @@ class Catalog:
         return f"{self.folder}/{table}.parquet"
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        return self.spark.read.schema(schema).parquet(self.path(table)).drop(BATCH_COLUMN)

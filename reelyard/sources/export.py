@@ -8,13 +8,14 @@ from pyspark.sql.types import StructType
 from reelyard.session import run_together
 from reelyard.storage.folders import publishing
 
-# By default Spark's CSV writer trims text and treats a backslash as an escape.
+# By default Spark's CSV writer trims text, and a backslash and a NUL are escapes.
 OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false"},
     "csv": {
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },

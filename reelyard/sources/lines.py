@@ -1,7 +1,9 @@
 """Delivered text files as tables of lines, and back.
 
 A delivered file is either one text file or, so that many tasks can write it, a folder
-`file_name=<name>` of parts that follow each other in the order of their names.
+`file_name=<name>` of parts that follow each other in the order of their names. In that form a
+name that Spark would read as null has a leading ~, and a line that starts with a byte order mark,
+which is dropped at the start of a part, has a leading escape character.
 """
 
 from collections.abc import Mapping
@@ -22,6 +24,12 @@ _SOURCE_SCHEMAS = {
     "binaryFile": "path string, modificationTime timestamp, length bigint, content binary",
 }
 
+# The mark that escapes a value, and the start of the values that need one, escaped or not.
+_ESCAPES = {
+    "file_name": ("~", r"~*+(?:__HIVE_DEFAULT_PARTITION__)?\z"),
+    "value": ("\x1b", r"\x1b*+\uFEFF"),
+}
+
 # A block is the stretch of a file that one task reads.
 _BLOCK = ("file_name", "part", "offset")
 
@@ -87,7 +95,12 @@ def mark_headers(lines: DataFrame) -> DataFrame:
 def restore_files(lines: DataFrame, path: str) -> None:
     """Write archived lines back to the text files that they came in, in their old order."""
     with publishing(lines.sparkSession, path) as folder:
-        in_order = lines.orderBy("file_name", "line_id").select("file_name", "line")
+        escaped = {
+            name: F.regexp_replace(name, f"^(?={start})", mark)
+            for name, (mark, start) in _ESCAPES.items()
+        }
+        in_order = lines.withColumnRenamed("line", "value").withColumns(escaped)
+        in_order = in_order.orderBy("file_name", "line_id").select("file_name", "value")
         in_order.write.partitionBy("file_name").text(folder)
 
 
@@ -128,7 +141,15 @@ def _false_headers(placed: DataFrame) -> DataFrame:
 def _scan(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     reader, schema = spark.read.format(file_format), _SOURCE_SCHEMAS[file_format]
     if any(matching(spark, f"{path}/file_name=*")):
-        return reader.schema(f"{schema}, file_name string").load(path)
+        parts = reader.schema(f"{schema}, file_name string").load(path)
+        unescaped = {
+            name: F.when(
+                F.col(name).startswith(mark), F.regexp_replace(name, f"^{mark}(?={start})", "")
+            ).otherwise(F.col(name))
+            for name, (mark, start) in _ESCAPES.items()
+            if name in parts.columns
+        }
+        return parts.withColumns(unescaped)
     # The metadata column spells a name as in a URL, except that a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return reader.schema(schema).load(path).withColumn("file_name", name)

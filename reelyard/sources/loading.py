@@ -18,7 +18,7 @@ from reelyard.sources.catalog import Catalog
 from reelyard.sources.lines import find_inputs, mark_headers, read_lines, read_numbered_lines
 from reelyard.sources.parsing import invalid_lines, parse_lines, strict_records, valid_records
 from reelyard.sources.schemas import LINE_SCHEMA, Layout
-from reelyard.storage.folders import write_table
+from reelyard.storage.folders import publishing_together, write_table
 from reelyard.storage.scratch import materialize
 from reelyard.storage.tables import BatchTable
 
@@ -48,8 +48,8 @@ def load_table(
 ) -> DataFrame:
     """Validate every field of the text files under `path` and write their typed table.
 
-    A strict load raises `InvalidLineError` at an invalid line and leaves an earlier table as it
-    was. Otherwise invalid lines are quarantined. `header` skips each file's header line.
+    A strict load raises `InvalidLineError` at an invalid line and publishes nothing. Otherwise
+    invalid lines are quarantined. `header` skips each file's header line.
     """
     lines = read_lines(spark, path, header)
     target = Catalog(spark, output_dir).path(layout.name)
@@ -67,13 +67,17 @@ def load_table(
 def load_catalog(
     spark: SparkSession, input_dir: str, output_dir: str, strict: bool = True, header: bool = False
 ) -> Catalog:
-    """Load all four inputs of a delivery folder, as `load_table` does."""
+    """Load the four inputs of a delivery folder as `load_table` does, and publish all or none."""
     inputs = find_inputs(spark, input_dir)
-    run_together(
-        spark,
-        lambda layout: load_table(spark, layout, inputs[layout], output_dir, strict, header),
-        inputs,
-    )
+    outputs = [f"{layout.name}.parquet" for layout in inputs]
+    if not strict:
+        outputs += [f"quarantine/{layout.line_table}" for layout in inputs]
+    with publishing_together(spark, output_dir, outputs) as staging:
+        run_together(
+            spark,
+            lambda layout: load_table(spark, layout, inputs[layout], staging, strict, header),
+            inputs,
+        )
     return Catalog(spark, output_dir)
 
 

@@ -9,9 +9,11 @@ from reelyard.operators.aggregates import count_by
 from reelyard.operators.numbering import number_rows
 from reelyard.operators.unions import union_all
 from reelyard.session import run_together
+from reelyard.sources.catalog import Catalog
 from reelyard.sources.lines import find_inputs, list_files, read_lines
 from reelyard.sources.parsing import invalid_lines, valid_records
 from reelyard.sources.schemas import Layout
+from reelyard.storage.folders import move
 from reelyard.storage.tables import BatchTable
 
 FILE = ["source", "file_name"]
@@ -22,8 +24,9 @@ FILES_PER_BATCH = 2000
 class ResumableLoad:
     """Loads a delivery folder in batches of files, so that every line lands exactly once.
 
-    A batch writes its records and its rejected lines, and only then enters its files in the
-    ledger. Whatever a stopped batch wrote is not read, and the next batch takes its place.
+    A batch stages its records and writes its rejected lines, then enters its files in the ledger,
+    and only then moves the records into the tables, so the output folder is a `Catalog` of finished
+    files. Whatever a batch wrote without reaching the ledger is replaced by the next one.
     Files are known by name, so they must not change once they are delivered.
     """
 
@@ -36,12 +39,13 @@ class ResumableLoad:
             f"{output_dir}/quarantine",
             f"{FILE_SCHEMA}, line string, reason string, field string",
         )
-        self._tables = {
-            layout: BatchTable(
-                spark, f"{output_dir}/{layout.name}", f"{layout.schema}, file_name string"
-            )
-            for layout in self._inputs
-        }
+        self._tables, self._staged = {}, {}
+        for layout in self._inputs:
+            schema = f"{layout.schema}, file_name string"
+            path = Catalog(spark, output_dir).path(layout.name)
+            self._tables[layout] = BatchTable(spark, path, schema)
+            self._staged[layout] = BatchTable(spark, f"{output_dir}/staged/{layout.name}", schema)
+        self._publish(self._ledger.next_batch() - 1)
 
     def pending_files(self) -> DataFrame:
         """The delivered files that the ledger does not list."""
@@ -82,16 +86,24 @@ class ResumableLoad:
 
     def _load_batch(self, files: DataFrame, all_lines: Mapping[Layout, DataFrame]) -> None:
         chosen = files.collect()
+        if any(file.file_name is None for file in chosen):
+            raise ValueError("a delivered file has no name, so the ledger could never list it")
         writes, rejected = {}, []
         for layout in all_lines:
             names = [file.file_name for file in chosen if file.source == layout.line_table]
             lines = all_lines[layout].where(F.col("file_name").isin(names))
-            writes[self._tables[layout]] = valid_records(lines, layout, "file_name")
+            writes[self._staged[layout]] = valid_records(lines, layout, "file_name")
             rejected.append(invalid_lines(lines, layout))
         writes[self._quarantine] = union_all(rejected)
         batch = self._ledger.next_batch()
         run_together(self._spark, lambda table: table.write(batch, writes[table]), writes)
         self._ledger.write(batch, files)
+        self._publish(batch)
+
+    def _publish(self, batch: int) -> None:
+        for layout, staged in self._staged.items():
+            if staged.has(batch):
+                move(self._spark, staged.folder(batch), self._tables[layout].folder(batch))
 
 
 def _with_source(rows: DataFrame, layout: Layout) -> DataFrame:

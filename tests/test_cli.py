@@ -50,6 +50,7 @@ def test_the_report_is_printed_and_stored(spark, delivery, capsys, flag):
 def test_by_default_an_invalid_line_fails_the_report(delivery, capsys):
     assert cli.main(["report", delivery, f"{delivery}/out"]) == 1
     assert "invalid titles line in title.basics.tsv" in capsys.readouterr().err
+    assert not list(Path(delivery, "out").glob("*.parquet"))
 
 
 def test_a_missing_input_is_named(tmp_path, capsys):
@@ -70,6 +71,8 @@ def test_a_resumed_load_takes_only_the_remaining_files(delivery, capsys):
     assert cli.main(["resume", delivery, f"{delivery}/out", "--max-files", "3"]) == 0
     assert cli.main(["resume", delivery, f"{delivery}/out"]) == 0
     assert capsys.readouterr().out == "Files loaded: 3\nFiles loaded: 1\n"
+    assert cli.main(["run", "genre_growth", f"{delivery}/out"]) == 0
+    assert "|   1|Drama|     5|" in capsys.readouterr().out
 
 
 def test_an_archived_delivery_can_be_validated(spark, delivery):

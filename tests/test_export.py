@@ -19,7 +19,7 @@ READERS = {
 def test_a_second_export_replaces_the_first_and_keeps_every_value(spark, tmp_path):
     schema = "rank bigint, name string"
     export_result(table(spark, schema, [(0, "stale")]), str(tmp_path))
-    records = list(enumerate([*NAMES, " ", "\\N", '\\"', "a\\,b", "'"]))
+    records = list(enumerate([*NAMES, " ", "\\N", '\\"', "a\\,b", "'", '"\0"', '""']))
     result = table(spark, schema, records)
     export_result(result, str(tmp_path))
     for file_format in FORMATS:

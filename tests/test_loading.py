@@ -1,10 +1,13 @@
 """Loading delivered text. The records, and the broken lines, are made up for the tests."""
 
 import gzip
+from itertools import product
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from reelyard.sources import jobs
+from reelyard.sources.catalog import Catalog
 from reelyard.sources.lines import (
     MissingInputError,
     find_inputs,
@@ -16,7 +19,8 @@ from reelyard.sources.loading import InvalidLineError, load_table, load_whole_fi
 from reelyard.sources.parsing import parse_lines, valid_records
 from reelyard.sources.resumable import ResumableLoad
 from reelyard.sources.schemas import CREW, LINE_SCHEMA, PEOPLE, RATINGS, TITLES
-from tests.support import Stopped, assert_same_rows, rows, settings, crash_at_write, table
+from tests.catalogs import write_catalog
+from tests.support import Stopped, assert_same_rows, crash_at_write, rows, settings, table
 
 RATING_HEADER = "tconst\taverageRating\tnumVotes"
 
@@ -107,6 +111,20 @@ def test_an_archive_survives_being_restored_and_read_in_many_blocks(spark, tmp_p
         assert_same_rows(read_numbered_lines(spark, str(tmp_path / "files")), archive)
 
 
+def test_names_and_lines_that_files_cannot_hold_survive_being_restored(spark, tmp_path):
+    names = ["", "__HIVE_DEFAULT_PARTITION__", "~", "~a"]
+    lines = ["\ufefft1", "\x1b\ufefft2", "\x1bt3"]
+    archive = [(number, *line) for number, line in enumerate(product(names, lines), start=1)]
+    restore_files(table(spark, LINE_SCHEMA, archive), str(tmp_path / "files"))
+    assert_same_rows(read_numbered_lines(spark, str(tmp_path / "files")), archive)
+
+
+def test_a_file_with_an_empty_name_is_loaded_once(spark, tmp_path):
+    folder = write_catalog(tmp_path, {"rating_lines": [(1, "", "t1\t1\t1"), (2, "a.tsv", "t2")]})
+    expected = [("rating_lines", "", 1, 0), ("rating_lines", "a.tsv", 0, 1)]
+    assert_same_rows(jobs.resume_catalog_load(spark, folder), expected)
+
+
 def test_inputs_are_found_under_each_of_their_names(spark, tmp_path):
     write_lines(tmp_path / "title.basics.tsv", "one")
     write_lines(tmp_path / "crew" / "part.tsv", "one")
@@ -153,7 +171,9 @@ def test_a_load_stopped_before_its_ledger_entry_lands_every_line_once(spark, tmp
     with pytest.raises(Stopped), crash_at_write("finished_files"):
         restarted().run()
     assert restarted().records(RATINGS).count() == 2
-    assert restarted().run(files_per_batch=1) == 2
+    assert rows(Catalog(spark, str(tmp_path / "out")).ratings) == [("t0", 5.0, 1)] * 2
+    with pytest.raises(Stopped), crash_at_write("finished_files", from_batch=2, afterwards=True):
+        restarted().run(files_per_batch=1)
     assert restarted().run() == 0
     expected = [("crew_lines", "crew.tsv", 1, 0), ("people_lines", "people.tsv", 0, 1)]
     expected += [("rating_lines", f"ratings-{number}.tsv", 2, 1) for number in range(3)]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.operators.aggregates import count_by
+from reelyard.operators.memberships import rows_fingerprint
 from reelyard.plans.feed import READING_ORDER, latest_readings, month_of, untimed
 from reelyard.plans.ratings import best_ratings
 from reelyard.sources.schemas import RATINGS
@@ -42,13 +42,14 @@ class CurrentRatings:
     def catch_up(self, readings: DataFrame, max_batches: int | None = None) -> int:
         """Apply a feed in batches, one per month of arrival, oldest first; return their number.
 
-        A month is ticked off with its size once it is stored. So a stopped run goes on with the
-        first month that is missing, and a month that has grown since is applied again.
+        A month is ticked off with a fingerprint of its readings once it is stored. So a stopped
+        run goes on with the first month that is missing, and one that has changed is applied again.
         """
+        content = rows_fingerprint(*readings.columns)
         readings = readings.withColumn("month", month_of("received_at"))
         ticks = {
-            month: f"{self._folder}/applied_months/{month:%Y-%m}-{size}"
-            for month, size in sorted(count_by(readings, ["month"], "size").collect())
+            month: f"{self._folder}/applied_months/{month:%Y-%m}-{fingerprint}"
+            for month, fingerprint in sorted(readings.groupBy("month").agg(content).collect())
         }
         missing = [month for month, tick in ticks.items() if not exists(self._spark, tick)]
         due = missing[:max_batches]

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.maintenance.deliveries import delivered_records
-from reelyard.operators.aggregates import sum_by
-from reelyard.operators.joins import lookup
+from reelyard.operators.aggregates import count_by, sum_by
 from reelyard.plans.feed import READING_ORDER, untimed
 from reelyard.plans.titles import by_decade, per_genre
 from reelyard.sources.loading import quarantine_log
 from reelyard.sources.parsing import invalid_lines
 from reelyard.sources.schemas import RATINGS
+from reelyard.storage.buckets import Buckets
 from reelyard.storage.scratch import store
-from reelyard.storage.tables import BatchTable, KeyedTable
+from reelyard.storage.tables import BatchTable, KeyedTable, StaticTable
 
 GROUP = ("decade", "genre")
 AMOUNTS = ("entries", "total_votes", "score_units", "score_rest")
@@ -35,7 +35,13 @@ class GenreRatingSummary:
 
     def __init__(self, titles: DataFrame, folder: str):
         spark = titles.sparkSession
-        self._titles = by_decade(titles)
+        self._titles = titles
+        self._cells = StaticTable(
+            spark,
+            f"{folder}/title_cells",
+            "tconst string, cells array<struct<decade int, genre string, copies bigint>>",
+            "tconst",
+        )
         self._versions = BatchTable(
             spark, f"{folder}/genre_summary", f"decade int, genre string, {AMOUNT_SCHEMA}"
         )
@@ -45,12 +51,16 @@ class GenreRatingSummary:
             f"tconst string, updated_at timestamp_ntz, update_id bigint, {AMOUNT_SCHEMA}",
             keys=["tconst"],
             precedence=READING_ORDER,
+            buckets=Buckets(spark, f"{folder}/title_contributions", ["tconst"]),
         )
         self.quarantine = quarantine_log(spark, folder)
 
     def start_from(self, ratings: DataFrame) -> None:
         """Build version 0 from all ratings rows, unless the summary exists already."""
         if not self._versions.batches():
+            entries = count_by(per_genre(by_decade(self._titles)), ["tconst", *GROUP], "copies")
+            cells = F.collect_list(F.struct(*GROUP, "copies")).alias("cells")
+            self._cells.start_from(entries.groupBy("tconst").agg(cells))
             contributions = self._contributions.upsert(0, untimed(_amounts(ratings, ["tconst"])))
             self._add(0, contributions)
 
@@ -60,13 +70,10 @@ class GenreRatingSummary:
         A rating is ignored if the title's stored one is newer by `updated_at` and `update_id`.
         """
         offered = self._contributions.upsert(version, _amounts(ratings, ["tconst", *READING_ORDER]))
-        held = self._contributions.read(
-            before=version, narrow=lambda rows: lookup(rows, offered, "tconst", "left_semi")
-        )
+        held = self._contributions.find(offered, before=version)
         time = F.struct(*READING_ORDER)
         held = held.select("tconst", time.alias("held_time"), F.struct(*AMOUNTS).alias("held"))
         differences = {name: F.col(name) - F.coalesce(f"held.{name}", F.lit(0)) for name in AMOUNTS}
-        # Once stored, a few changes are known to be few, and the titles are scanned unshuffled.
         changes = store(
             offered.join(held, "tconst", "left")
             .where(F.col("held").isNull() | (time >= F.col("held_time")))
@@ -93,7 +100,11 @@ class GenreRatingSummary:
 
     def _add(self, version: int, title_amounts: DataFrame) -> None:
         earlier = self._versions.read_latest(before=version)
-        entries = per_genre(lookup(self._titles, title_amounts, "tconst")).select(*earlier.columns)
+        entries = (
+            title_amounts.join(self._cells.find(title_amounts), "tconst")
+            .select(F.inline("cells"), *AMOUNTS)
+            .select(*GROUP, *((F.col(name) * F.col("copies")).alias(name) for name in AMOUNTS))
+        )
         totals = sum_by(earlier.union(entries), GROUP, AMOUNTS)
         self._versions.write(version, totals.where(F.col("entries") > 0))
 

@@ -17,6 +17,12 @@ def set_fingerprint(item: str) -> Column:
     return F.concat_ws(":", *(F.hex(F.bit_xor(half)) for half in halves))
 
 
+def rows_fingerprint(*columns: str) -> Column:
+    """An aggregate that changes with any row's values or number of copies, but not with order."""
+    hashes = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28,0)")
+    return F.concat_ws("_", F.count("*"), F.sum(hashes))
+
+
 def shared_items(pairs: DataFrame, left: DataFrame, right: DataFrame, item: str) -> DataFrame:
     """One row per given pair of owners and `item` that both of them have.
 

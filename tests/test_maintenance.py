@@ -60,12 +60,13 @@ def test_upserts_can_come_in_any_order_and_more_than_once(spark, odd_dir, tmp_pa
     assert_matches_sql(current.read(), odd_dir, sql.UPSERT_RATINGS)
 
 
-def test_a_month_that_has_grown_is_applied_again(spark, tmp_path):
+@pytest.mark.parametrize("first_kept", [0, 1])
+def test_a_month_that_has_changed_is_applied_again(spark, tmp_path, first_kept):
     times = [datetime(2025, 1, 1), datetime(2025, 1, 2)]
     readings = [(number, "t", 5.0 + number, 1, time, time) for number, time in enumerate(times)]
     current = CurrentRatings(spark, str(tmp_path))
     assert current.catch_up(table(spark, READING_SCHEMA, readings[:1])) == 1
-    assert current.catch_up(table(spark, READING_SCHEMA, readings)) == 1
+    assert current.catch_up(table(spark, READING_SCHEMA, readings[first_kept:])) == 1
     assert rows(current.read()) == [("t", 6.0, 1, times[1], 1)]
 
 

@@ -22,6 +22,7 @@ from reelyard.sources.lines import MissingInputError
 from reelyard.sources.loading import InvalidLineError, archive_delivery, load_catalog
 from reelyard.sources.resumable import ResumableLoad
 from reelyard.streaming import jobs as streaming_jobs
+from reelyard.streaming.replay import ChangedArchiveError
 
 JOB_GROUPS = {
     "Loading": loading_jobs,
@@ -42,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         request.action(build_session(request.master, dict(request.conf)), request)
-    except (MissingInputError, InvalidLineError) as error:
+    except (MissingInputError, InvalidLineError, ChangedArchiveError) as error:
         print(f"reelyard: {error}", file=sys.stderr)
         return 1
     return 0

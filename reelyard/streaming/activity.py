@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from reelyard.operators.aggregates import sum_by
 from reelyard.operators.joins import lookup
 from reelyard.plans.titles import per_genre, title_facts
-from reelyard.storage.scratch import materialize
-from reelyard.storage.tables import BatchTable
+from reelyard.storage.tables import BatchTable, Log, StaticTable
 from reelyard.streaming.base import StreamJob
 from reelyard.streaming.readings import ReadingLog
 
@@ -26,12 +25,16 @@ class DailyGenreActivityStream(StreamJob):
 
     def __init__(self, titles: DataFrame, folder: str):
         super().__init__(titles.sparkSession, folder)
-        self._genres = title_facts(titles).select("tconst", "genres")
+        self._titles = titles
+        self._genres = StaticTable(
+            self.spark, f"{folder}/genres", "tconst string, genres array<string>", "tconst"
+        )
         self._readings = ReadingLog(self.spark, folder)
-        self._title_days = BatchTable(
+        self._title_days = Log(
             self.spark,
             f"{folder}/title_days",
             "activity_date date, tconst string, readings bigint, rating_sum double",
+            sort_by=["activity_date"],
         )
         self._daily = BatchTable(
             self.spark,
@@ -41,7 +44,7 @@ class DailyGenreActivityStream(StreamJob):
         )
 
     def set_up(self) -> None:
-        self._genres = materialize(self._genres)
+        self._genres.start_from(title_facts(self._titles))
 
     def process(self, rows: DataFrame, batch: int) -> None:
         arrived = self._title_days.write(
@@ -53,13 +56,14 @@ class DailyGenreActivityStream(StreamJob):
         )
         # The filter reaches the scan, which skips the files of days that the batch leaves alone.
         is_touched = F.col("activity_date") >= arrived.agg(F.min("activity_date")).scalar()
-        recent = self._title_days.read_all(before=batch).where(is_touched).select(*TITLE_DAY)
+        recent = self._title_days.read(before=batch).where(is_touched).select(*TITLE_DAY)
         seen = recent.join(arrived, TITLE_DAY, "left_semi").distinct()
         # Every title of the batch counts for its day, and one seen before is taken off again.
         changes = arrived.withColumn("title_count", F.lit(1)).unionByName(
             seen.withColumn("title_count", F.lit(-1)), allowMissingColumns=True
         )
-        entries = per_genre(lookup(materialize(changes), self._genres, "tconst")).drop("tconst")
+        genres = self._genres.find(arrived)
+        entries = per_genre(lookup(changes, genres, "tconst")).drop("tconst")
         earlier = self._daily.read_latest(before=batch)
         self._daily.write(batch, sum_by(earlier.unionByName(entries), GENRE_DAY, AMOUNTS))
 

@@ -7,6 +7,7 @@ from reelyard.defaults import MIN_VOTES, RATING_ABOVE
 from reelyard.functions.scores import is_acclaimed
 from reelyard.operators.joins import lookup
 from reelyard.plans.feed import READING_COLUMNS, acclaim_alerts, latest_readings
+from reelyard.storage.buckets import Buckets
 from reelyard.storage.scratch import materialize
 from reelyard.storage.tables import KeyedTable
 from reelyard.streaming.base import StreamJob
@@ -38,6 +39,7 @@ class AcclaimAlertStream(StreamJob):
             "update_id bigint, tconst string, updated_at timestamp_ntz, direction string, "
             "average_rating double, num_votes int",
             keys=["update_id"],
+            buckets=Buckets(spark, f"{folder}/alerts", ["tconst"], spread_by=["update_id"]),
         )
 
     def process(self, rows: DataFrame, batch: int) -> None:
@@ -49,9 +51,7 @@ class AcclaimAlertStream(StreamJob):
                 F.bool_or(is_acclaimed(*self._thresholds)).alias("acclaimed"),
             )
         )
-        alerts = materialize(
-            self._alerts.read(before=batch, narrow=lambda old: lookup(old, touched, "tconst"))
-        )
+        alerts = materialize(lookup(self._alerts.find(touched, before=batch), touched, "tconst"))
         rewinds = touched.where("acclaimed").union(alerts.select(*touched.columns)).distinct()
         is_rewound = time >= F.col("rewind_to")
 

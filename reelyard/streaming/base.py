@@ -10,19 +10,9 @@ from pyspark.sql.types import StructType
 from reelyard.session import default_settings, local_settings
 from reelyard.storage.scratch import scratch_scope
 
-# The most input that one batch takes, which also bounds what a hot key can bring to one task.
+# The most input that one batch takes, and so the most work that a stop can undo.
 BATCH_BYTES = 8 * 2**30
 
-# State that never expires belongs on disk, and its checkpoints should hold only what changed.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Keeping the row count of the state exact costs a read before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def arriving_records(
     spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES
@@ -49,8 +39,6 @@ class StreamJob(ABC):
     lost or counted twice.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -60,7 +48,7 @@ class StreamJob(ABC):
         """Work on the static tables that is done once, before the job first starts."""
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the job, whose state Spark keeps."""
+        """The one stream that the job makes of its inputs."""
         (stream,) = streams
         return stream
 
@@ -80,12 +68,11 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._process_and_tidy)
         )
-        with default_settings(self.spark, STATE_SETTINGS | local_settings(self.spark)):
+        with default_settings(self.spark, local_settings(self.spark)):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> None:

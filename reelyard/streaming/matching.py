@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelyard.operators.joins import lookup
 from reelyard.session import run_together
 from reelyard.sources.loading import quarantine_log, validate_lines
 from reelyard.sources.parsing import valid_records
 from reelyard.sources.schemas import RATINGS, TITLES
-from reelyard.storage.tables import BatchTable
+from reelyard.storage.buckets import Buckets
+from reelyard.storage.tables import BatchTable, Log
 from reelyard.streaming.base import StreamJob
 
 TITLE_FIELDS = "tconst string, primary_title string, start_year int"
@@ -19,13 +21,14 @@ class TitleRatingStream(StreamJob):
 
     Either line may come first by any margin, so both sides are kept for good. They are kept as
     tables rather than in a stream-stream join's state, which would hold all lines of a hot id in
-    one task. A pair is written by the batch that brings the later of its two lines.
+    one task. A pair is written by the batch that brings the later of its two lines, and a batch
+    moves only the stored lines that it matches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._titles = BatchTable(spark, f"{folder}/titles", f"line_id bigint, {TITLE_FIELDS}")
-        self._ratings = BatchTable(spark, f"{folder}/ratings", f"line_id bigint, {RATINGS.schema}")
+        self._titles = _line_log(spark, f"{folder}/titles", TITLE_FIELDS)
+        self._ratings = _line_log(spark, f"{folder}/ratings", RATINGS.schema)
         self._matches = BatchTable(
             spark,
             f"{folder}/matches",
@@ -47,15 +50,22 @@ class TitleRatingStream(StreamJob):
         new_titles, new_ratings, _ = run_together(
             self.spark, lambda table: table.write(batch, writes[table]), writes
         )
-        matches = _match(new_titles, self._ratings.read_all(before=batch + 1))
-        late_rated = _match(self._titles.read_all(before=batch), new_ratings)
+        matches = _match(new_titles, self._ratings.read(batch + 1, wanted=new_titles))
+        late_rated = _match(self._titles.read(batch, wanted=new_ratings), new_ratings)
         self._matches.write(batch, matches.unionByName(late_rated))
 
     def result(self) -> DataFrame:
         return self._matches.read_all()
 
 
+def _line_log(spark: SparkSession, path: str, fields: str) -> Log:
+    buckets = Buckets(spark, path, ["tconst"], spread_by=["line_id"])
+    return Log(spark, path, f"line_id bigint, {fields}", buckets)
+
+
 def _match(titles: DataFrame, ratings: DataFrame) -> DataFrame:
-    return titles.withColumnRenamed("line_id", "title_line_id").join(
-        ratings.withColumnRenamed("line_id", "rating_line_id"), "tconst"
+    return lookup(
+        titles.withColumnRenamed("line_id", "title_line_id"),
+        ratings.withColumnRenamed("line_id", "rating_line_id"),
+        "tconst",
     )

@@ -9,6 +9,7 @@ from reelyard.defaults import BASE_PERIOD, CREW_PERIODS, FILMS_AND_SERIES, TARGE
 from reelyard.functions.years import Period, in_periods
 from reelyard.maintenance.genre_summary import GenreRatingSummary
 from reelyard.operators.aggregates import count_by, min_support, period_delta, sum_by
+from reelyard.operators.joins import lookup
 from reelyard.operators.numbering import number_rows
 from reelyard.plans.credits import person_titles
 from reelyard.plans.feed import latest_readings
@@ -17,10 +18,12 @@ from reelyard.plans.titles import of_types, per_genre
 from reelyard.sources.loading import quarantine_log
 from reelyard.sources.parsing import invalid_lines, valid_records
 from reelyard.sources.schemas import TITLES
+from reelyard.storage.buckets import Buckets
 from reelyard.storage.scratch import materialize
-from reelyard.storage.tables import BatchTable, KeyedTable
+from reelyard.storage.tables import BatchTable, KeyedTable, Log, StaticTable
 from reelyard.streaming.base import StreamJob
 
+CREDIT = ["nconst", "tconst"]
 PERIOD_COUNTS = ("base_count", "target_count", "growth")
 
 
@@ -63,29 +66,40 @@ class GenreGrowthStream(StreamJob):
 class ProlificCrewStream(StreamJob):
     """Counts each person's distinct titles of the periods from a stream of crew records.
 
-    Spark's state remembers each credit under its own key, so a busy person's credits are spread
-    over all tasks. Each batch stores only the counts that it changed.
+    A log holds each credit under its own key, so a busy person's credits are spread over all its
+    buckets. It is a table rather than streaming state, with which Spark could not split the rows
+    of a hot title. Each batch stores only its new credits and the counts that they change.
     """
 
-    output_mode = "update"
-
     def __init__(self, titles: DataFrame, folder: str, periods: Sequence[Period] = CREW_PERIODS):
         super().__init__(titles.sparkSession, folder)
-        released = titles.where(in_periods("start_year", periods))
-        self._released = released.select("tconst").distinct()
+        spark, credits, counts = self.spark, f"{folder}/credits", f"{folder}/title_counts"
+        self._titles = titles.where(in_periods("start_year", periods))
+        self._released = StaticTable(spark, f"{folder}/released", "tconst string", "tconst")
+        self._credits = Log(
+            spark, credits, "nconst string, tconst string", Buckets(spark, credits, CREDIT)
+        )
         self._counts = KeyedTable(
-            self.spark, f"{folder}/title_counts", "nconst string, title_count bigint", ["nconst"]
+            spark,
+            counts,
+            "nconst string, title_count bigint",
+            keys=["nconst"],
+            buckets=Buckets(spark, counts, ["nconst"]),
         )
 
     def set_up(self) -> None:
-        self._released = materialize(self._released)
+        self._released.start_from(self._titles.select("tconst").distinct())
 
-    def prepare(self, crew: DataFrame) -> DataFrame:
-        credits = person_titles(crew.join(self._released, "tconst", "left_semi"))
-        return count_by(credits, ["nconst"], "title_count")
+    def released_crew(self, crew: DataFrame) -> DataFrame:
+        """The crew rows of titles that were released in the periods."""
+        return lookup(crew, self._released.find(crew), "tconst", "left_semi")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self._counts.upsert(batch, rows)
+        credits = materialize(person_titles(self.released_crew(rows)))
+        known = self._credits.read(batch, wanted=credits)
+        new = self._credits.write(batch, credits.join(known, CREDIT, "left_anti"))
+        counts = self._counts.find(new, before=batch).union(count_by(new, ["nconst"], "gained"))
+        self._counts.upsert(batch, sum_by(counts, ["nconst"], ["title_count"]))
 
     def result(self) -> DataFrame:
         return self._counts.read()

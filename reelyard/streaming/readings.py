@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.sources.schemas import RATINGS
-from reelyard.storage.tables import BatchTable
+from reelyard.storage.tables import Log
 
 
 class ReadingLog:
@@ -17,7 +17,7 @@ class ReadingLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{RATINGS.schema}, updated_at timestamp_ntz, update_id bigint, day date"
-        self._table = BatchTable(spark, f"{folder}/readings", schema)
+        self._table = Log(spark, f"{folder}/readings", schema, sort_by=["day"])
 
     def append(self, batch: int, readings: DataFrame) -> DataFrame:
         """Store and return the batch's distinct readings, for a job that repeats cannot harm."""
@@ -35,7 +35,7 @@ class ReadingLog:
         """What the batches `before` one have logged for the first `day` of `readings` or later."""
         # The filter reaches the scan, which skips the files of earlier days.
         first_day = readings.agg(F.min("day")).scalar()
-        return self._table.read_all(before).where(F.col("day") >= first_day)
+        return self._table.read(before).where(F.col("day") >= first_day)
 
 
 def _with_day(readings: DataFrame) -> DataFrame:

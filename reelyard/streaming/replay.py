@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.columns import ColumnOrName, as_column
+from reelyard.operators.memberships import rows_fingerprint
 from reelyard.storage.folders import exists, make_folder, move, publishing
 from reelyard.streaming.base import StreamJob, arriving_lines, arriving_records
 
 INSTALMENTS = 3
 
+# Nobody waits for a batch of a backfill, and each one scans what is stored, so they are large.
+BACKFILL_BATCH_BYTES = 4 * 2**40
+
+
+class ChangedArchiveError(ValueError):
+    """A replay was resumed with other rows than it began with."""
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -21,39 +29,50 @@ class Archive:
     as_text: bool = False
 
     def cut(self, path: str, instalments: int) -> None:
-        """Write the rows to folders `instalment=N` of about equal size."""
+        """Write the rows to folders `instalment=N` of about equal size, unless that is done."""
+        spark = self.rows.sparkSession
+        (content,) = self.rows.agg(rows_fingerprint(*self.rows.columns)).first()
+        marker = f"_cut-{instalments}-{content}"
+        if exists(spark, f"{path}/{marker}"):
+            return
+        if exists(spark, path):
+            raise ChangedArchiveError(
+                f"{path} was cut from other rows; replay these into a new folder, "
+                "or deliver the new ones as files to the job's stream"
+            )
         arrival = as_column(self.arrival)
         shares = [(index + 1) / instalments for index in range(instalments)]
         ends = self.rows.agg(F.percentile_approx(arrival, shares, 100)).scalar()
         passed = ((arrival > ends[index]).cast("int") for index in range(instalments - 1))
         rows = self.rows.withColumn("instalment", F.coalesce(sum(passed, F.lit(0)), F.lit(0)))
-        with publishing(rows.sparkSession, path) as folder:
+        with publishing(spark, path) as folder:
             if self.as_text:
                 parts = ["instalment", "file_name"]
                 lines = rows.select(*parts, "line").hint("rebalance", *parts)
                 lines.write.partitionBy(*parts).text(folder)
             else:
                 rows.write.partitionBy("instalment").parquet(folder)
+            make_folder(spark, f"{folder}/{marker}")
 
     def stream(self, folder: str) -> DataFrame:
         spark = self.rows.sparkSession
         if self.as_text:
-            return arriving_lines(spark, folder)
-        return arriving_records(spark, folder, self.rows.schema)
+            return arriving_lines(spark, folder, BACKFILL_BATCH_BYTES)
+        return arriving_records(spark, folder, self.rows.schema, BACKFILL_BATCH_BYTES)
 
 
 def replay(job: StreamJob, *archives: Archive, instalments: int = INSTALMENTS) -> DataFrame:
     """Feed the archives to the job's landing folders in instalments and return its result.
 
     The job stops after each instalment and resumes from its checkpoint for the next, as it would
-    on a schedule. A replay that was itself stopped goes on when it is called again.
+    on a schedule. A replay that was itself stopped goes on when it is called again. If the rows
+    have changed since it began, it raises `ChangedArchiveError`.
     """
     spark = job.spark
     landings = [f"{job.folder}/landing/input-{index}" for index in range(len(archives))]
     for archive, landing in zip(archives, landings):
         make_folder(spark, landing)
-        if not exists(spark, f"{landing}-waiting/_SUCCESS"):
-            archive.cut(f"{landing}-waiting", instalments)
+        archive.cut(f"{landing}-waiting", instalments)
     streams = [archive.stream(landing) for archive, landing in zip(archives, landings)]
     for instalment in range(instalments):
         for landing in landings:

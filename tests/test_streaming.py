@@ -1,28 +1,36 @@
 """Streams end with the same tables after crashes, late rows and repeats."""
 
+import re
 from datetime import date, datetime, timedelta
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from reelyard.sources.catalog import Catalog
 from reelyard.sources.loading import quarantine_log
 from reelyard.sources.schemas import CREW, RATINGS, READING_SCHEMA, TITLES
 from reelyard.sources.sql import VALIDATE_ROWS
+from reelyard.storage.tables import FOLD_EVERY
 from reelyard.streaming import jobs, sql
 from reelyard.streaming.activity import DailyGenreActivityStream
 from reelyard.streaming.alerts import AcclaimAlertStream
 from reelyard.streaming.base import arriving_lines, arriving_records
 from reelyard.streaming.bursts import RatingBurstStream
 from reelyard.streaming.rankings import GenreGrowthStream, ProlificCrewStream, TopGenresStream
+from reelyard.streaming.replay import Archive, ChangedArchiveError, replay
+from tests.catalogs import write_catalog
 from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_same_rows,
+    crash_at_write,
+    executed_queries,
     rows,
     run_sql,
-    crash_at_write,
+    settings,
     table,
     title,
 )
@@ -75,6 +83,52 @@ def test_a_batch_that_crashes_after_its_writes_is_not_counted_twice(
     assert_same_rows(quarantined, [row for row in invalid if row[0] in line_tables])
 
 
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [
+        ("stream_prolific_crew", {"released", "credits", "title_counts"}),
+        ("stream_top_genres_by_decade", {"title_cells", "title_contributions"}),
+        ("stream_daily_genre_activity", {"genres"}),
+        ("stream_acclaim_alerts", {"alerts"}),
+        ("stream_title_rating_join", {"titles", "ratings"}),
+    ],
+)
+def test_a_batch_looks_into_what_is_stored_without_shuffling_it(spark, odd_dir, name, tables):
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "1000",
+        "spark.sql.ui.explainMode": "simple",
+    }
+    with settings(spark, as_if_large), executed_queries(spark) as queries:
+        getattr(jobs, name)(spark, odd_dir)
+    # From a join straight down to a scan, through nothing but filters and projections.
+    unmoved = r"HashJoin .*\n(?:.*(?:Project|Filter|ColumnarToRow).*\n)*?.*Bucketed: true.*"
+    scans = [scan for query in queries for scan in re.findall(unmoved, query.plan)]
+    assert {folder for folder in tables if any(f"/{folder}/" in scan for scan in scans)} == tables
+
+
+def test_a_stream_goes_on_correctly_after_its_logs_are_folded(spark, odd_dir, tmp_path):
+    data = Catalog(spark, odd_dir)
+    arrival = F.hash(*CREW.columns)
+    job = ProlificCrewStream(data.titles, str(tmp_path))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        counts = replay(job, Archive(data.crew, arrival), instalments=FOLD_EVERY + 2)
+    assert_matches_sql(counts, odd_dir, sql.STREAM_PROLIFIC_CREW)
+    for folded in ("credits/folded-1", "title_counts/snapshots", "title_counts/changes"):
+        assert (tmp_path / folded / f"batch={FOLD_EVERY - 1}").exists()
+    assert (tmp_path / "credits" / f"batch={FOLD_EVERY}").exists()
+
+
+def test_a_replay_refuses_to_go_on_with_other_rows(spark, tmp_path):
+    tables = {"titles": [title("t", 1999), title("u", 1999)], "crew": [("t", ["x"], None)]}
+    output = str(tmp_path / "out")
+    counts = jobs.stream_prolific_crew(spark, write_catalog(tmp_path, tables), output)
+    assert rows(counts) == [("x", 1)]
+    tables["crew"].append(("u", ["x", "y"], None))
+    with pytest.raises(ChangedArchiveError, match="other rows"):
+        jobs.stream_prolific_crew(spark, write_catalog(tmp_path, tables), output)
+
+
 def test_late_readings_add_and_withdraw_alerts(spark, tmp_path, send):
     job = AcclaimAlertStream(spark, str(tmp_path))
 

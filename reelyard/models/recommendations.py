@@ -50,7 +50,7 @@ class WriterRecommender:
     def recommend(self, k: int = 10) -> DataFrame:
         """Each past director's `k` best candidates, or all if there are fewer, by `rank`."""
         circles = merge_communities(self._past, CIRCLE_PASSES)
-        people = materialize(with_community(self._people, circles.passes))
+        people = materialize(with_community(self._people, circles))
         pools = F.array(F.col("leader").cast("string"), F.lit(EVERYONE))
         return self._suggest(people, pools, "recent", k)
 

@@ -3,9 +3,13 @@
 People and titles are the nodes of one graph, with a link per credit. In each pass every community
 joins the neighbour to which it is tied most strongly beyond chance, if there is one. Ties are
 taken relative to the sizes of both, so that a very busy person does not swallow the rest.
+
+The measure of a community is its cohesion: the share of the credits of its people and of its titles
+whose other end is in it as well. Every credit counts once, on a team of any size. At the end, a
+community with a cohesion of a half or less joins its closest neighbour, until none is left.
 """
 
-from collections.abc import Sequence
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelyard.network.groups import name_groups
 from reelyard.operators.aggregates import sum_by
+from reelyard.operators.codes import IdCodes
 from reelyard.operators.contraction import both_ways, find_leaders, relabel, trace_leaders
 from reelyard.operators.joins import lookup
 from reelyard.plans.credits import mentions
@@ -29,16 +34,17 @@ class Partition(NamedTuple):
 
     passes: list[DataFrame]
     nodes: DataFrame
+    codes: IdCodes
 
 
 def crew_communities(crew: DataFrame, max_passes: int | None = None) -> DataFrame:
     """Each person's community, named by its smallest id, with its size and `cohesion`.
 
-    Cohesion is the share of the links of the community's people and titles that stay inside it.
-    Someone who always works alone is a community of one. The same input gives the same result.
+    Unless `max_passes` cuts the merging short, every cohesion is above a half. Someone who always
+    works alone is a community of one. The same input gives the same result.
     """
     partition = merge_communities(mentions(crew), max_passes)
-    people = with_community(mentions(crew).select("nconst").distinct(), partition.passes)
+    people = with_community(mentions(crew).select("nconst").distinct(), partition)
     cohesion = partition.nodes.select("a", F.col("inside") / F.col("volume"))
     return lookup(name_groups(people), cohesion.toDF("leader", "cohesion"), "leader").select(
         "nconst",
@@ -49,33 +55,39 @@ def crew_communities(crew: DataFrame, max_passes: int | None = None) -> DataFram
 
 
 def merge_communities(credits: DataFrame, max_passes: int | None = None) -> Partition:
-    """Merge until a pass raises the modularity by less than `MIN_GAIN`, or for `max_passes`."""
+    """Merge while the modularity rises by `MIN_GAIN`, then the loose ones, for `max_passes`."""
     ends = credits.select(_node("nconst").alias("a"), _node("tconst").alias("b"))
+    codes = IdCodes(ends.select(F.explode(F.array("a", "b"))))
+    ends = codes.encode(ends, "a", "b")
     links = store(ends.distinct().withColumn("weight", F.lit(1).cast("bigint")))
     passes, nodes = [], _measure(links.rows)
+    choose = _closest_neighbours
     while nodes.figures["total"] and len(passes) != max_passes:
-        leaders = find_leaders(_closest_neighbours(links.rows, nodes))
-        earlier, links = links, store(sum_by(relabel(links.rows, leaders), ["a", "b"], ["weight"]))
-        earlier.discard()
-        merged = _measure(links.rows)
+        if choose is _refuges and not nodes.figures["loose"]:
+            break
+        leaders = find_leaders(choose(links.rows, nodes))
+        merged_links = store(sum_by(relabel(links.rows, leaders), ["a", "b"], ["weight"]))
+        merged = _measure(merged_links.rows)
         gain = merged.figures["modularity"] - nodes.figures["modularity"]
-        if gain > 0:
+        if gain > 0 or choose is _refuges:
+            links.discard()
             passes.append(leaders)
-            nodes = merged
+            links, nodes = merged_links, merged
         if gain < MIN_GAIN:
-            break
+            choose = _refuges
     links.discard()
-    return Partition(passes, nodes.rows)
+    return Partition(passes, nodes.rows, codes)
 
 
-def with_community(people: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
-    """Add the `leader` that stands for the community of `nconst` after the given passes."""
-    return trace_leaders(people.withColumn("node", _node("nconst")), passes).drop("node")
+def with_community(people: DataFrame, partition: Partition) -> DataFrame:
+    """Add the `leader` that stands for the community of `nconst` in the partition."""
+    coded = partition.codes.encode(people.withColumn("node", _node("nconst")), "node")
+    return trace_leaders(coded, partition.passes).drop("node")
 
 
 def _node(id_column: str) -> Column:
-    # Numbers shuffle much faster than text. Two ids with one hash would only share a community.
-    return F.xxhash64(F.lit(id_column), id_column)
+    # A person and a title can have the same id.
+    return F.concat(F.lit(id_column[0]), id_column)
 
 
 def _measure(links: DataFrame) -> Scratch:
@@ -87,10 +99,25 @@ def _measure(links: DataFrame) -> Scratch:
         both_ways(links).groupBy("a").agg(volume, inside),
         total=total,
         modularity=(F.sum("inside") - by_chance) / total,
+        loose=F.count_if(_is_loose()),
     )
 
 
+def _is_loose() -> Column:
+    return 2 * F.col("inside") <= F.col("volume")
+
+
 def _closest_neighbours(links: DataFrame, nodes: Scratch) -> DataFrame:
+    """Every node's choice: its closest neighbour, or itself if no tie is beyond chance."""
+    return _choices(links, nodes, F.lit(0.0))
+
+
+def _refuges(links: DataFrame, nodes: Scratch) -> DataFrame:
+    """The closest neighbour of each loose node. All others choose themselves."""
+    return _choices(links, nodes, F.when(_is_loose(), -math.inf).otherwise(math.inf))
+
+
+def _choices(links: DataFrame, nodes: Scratch, tie_to_itself: Column) -> DataFrame:
     between = links.where(F.col("a") != F.col("b"))
     for end in ("a", "b"):
         between = lookup(between, nodes.rows.select("a", "volume").toDF(end, f"volume_{end}"), end)
@@ -98,5 +125,5 @@ def _closest_neighbours(links: DataFrame, nodes: Scratch) -> DataFrame:
     tie = (F.col("weight") - product / nodes.figures["total"]) / F.sqrt(product)
     jitter = 1 + F.xxhash64("a", "b") * (JITTER / 2**63)
     ties = both_ways(between.select("a", "b", (tie * jitter).alias("tie")))
-    staying = nodes.rows.select("a", F.col("a").alias("b"), F.lit(0.0).alias("tie"))
+    staying = nodes.rows.select("a", F.col("a").alias("b"), tie_to_itself.alias("tie"))
     return ties.union(staying).groupBy("a").agg(F.max_by("b", "tie")).toDF("node", "choice")

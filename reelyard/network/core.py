@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.network.teams import SMALL_TEAM, split_teams, teammates
-from reelyard.operators.aggregates import count_by, greatest_row, sum_by
+from reelyard.network.teams import SMALL_TEAM, meet_twice, split_teams, teammates
+from reelyard.operators.aggregates import count_by, sum_by
 from reelyard.operators.contraction import both_ways
 from reelyard.operators.joins import lookup, semi_join
 from reelyard.operators.memberships import set_fingerprint, shared_items
@@ -77,18 +77,17 @@ def _count_links(links: DataFrame, large: DataFrame) -> DataFrame:
 def _reach(rosters: DataFrame) -> DataFrame:
     """The other people on any of a circle's titles, from the size of each circle on each title.
 
-    A circle's largest title counts by its crowd and is never opened. Only the circles of its
-    other titles are visited, to add those that the largest one lacks.
+    Each title adds its crowd beyond the circle. That counts another circle once for every title
+    that the two share, so those that share several, and only those, are visited to take that back.
     """
-    largest = greatest_row(rosters, ["circle"], ["crowd", "tconst"]).select(
-        "circle", F.col("tconst").alias("largest"), F.col("crowd").alias("people")
+    sizes = rosters.groupBy("circle", "people").agg(
+        (F.sum(F.col("crowd") - F.col("people")) + F.col("people") - 1).alias("all_links")
     )
-    lesser = lookup(rosters.select("circle", "tconst"), largest.drop("people"), "circle").where(
-        F.col("tconst") != F.col("largest")
+    titles = rosters.select("circle", "tconst")
+    pairs = materialize(meet_twice(titles, titles).where("a < b").distinct())
+    shared = shared_items(pairs, titles.toDF("a", "tconst"), titles.toDF("b", "tconst"), "tconst")
+    repeats = both_ways(count_by(shared, ["a", "b"], "shared"))
+    surplus = lookup(repeats, sizes.withColumnRenamed("circle", "b"), "b").select(
+        "a", (1 - F.col("shared")) * F.col("people")
     )
-    others = rosters.select("tconst", F.col("circle").alias("other"), "people")
-    met = lookup(lesser, others, "tconst").drop("tconst").distinct()
-    on_largest = others.withColumnRenamed("tconst", "largest")
-    beyond = lookup(met, on_largest, ["largest", "other"], "left_anti").drop("other")
-    reached = largest.unionByName(beyond).groupBy("circle")
-    return reached.agg((F.sum("people") - 1).alias("all_links"))
+    return sum_by(sizes.drop("people").union(surplus), ["circle"], ["all_links"])

@@ -1,14 +1,15 @@
 """Pairs of people who keep working together.
 
-Both jobs are exact. Small teams are paired outright. A large team is paired only among those who
-cannot reach the threshold without it or a smaller one, which rules out most of its people, and
-what else a candidate pair shares is then looked up. `small_team` only tunes the work.
+Both jobs are exact. Small teams are paired outright. People who share no small title are looked at
+only if they share two large ones, early enough in their lists to reach the threshold, and what else
+such a pair shares is then looked up. Large teams are paired only if a single shared title can be
+enough. `small_team` only tunes the work.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelyard.network.teams import SMALL_TEAM, split_teams, teammates
+from reelyard.network.teams import SMALL_TEAM, meet_twice, split_teams, teammates
 from reelyard.operators.aggregates import count_by, sum_by
 from reelyard.operators.contraction import one_way
 from reelyard.operators.joins import lookup, semi_join
@@ -42,8 +43,9 @@ def director_writer_pairs(
         return rows.select(*PAIR, *amounts).toDF(*PAIR, *PAIR_SUMS)
 
     def lesser(credits: DataFrame, person: str) -> DataFrame:
-        # The smallest of a pair's shared titles is not among the largest few of either person.
-        largest = top_k_per_group(credits, [person], [F.desc("crowd"), "tconst"], min_titles - 1)
+        # The two smallest of a pair's shared titles are not among the largest few of either person.
+        few = max(min_titles - 2, 0)
+        largest = top_k_per_group(credits, [person], [F.desc("crowd"), "tconst"], few)
         return lookup(credits.select(person, "tconst"), largest, [person, "tconst"], "left_anti")
 
     on_small = counted(
@@ -51,7 +53,8 @@ def director_writer_pairs(
         .withColumn("director_id", F.explode("directors"))
         .withColumn("writer_id", F.explode("writers"))
     )
-    suspected = lookup(lesser(directed, "director_id"), lesser(wrote, "writer_id"), "tconst")
+    early = lesser(directed, "director_id"), lesser(wrote, "writer_id")
+    suspected = meet_twice(*early).toDF(*PAIR) if min_titles > 1 else lookup(*early, "tconst")
     met = on_small.unionByName(suspected.select(*PAIR), allowMissingColumns=True)
     sums = sum_by(met.where(F.col("director_id") != F.col("writer_id")), PAIR, PAIR_SUMS)
     candidates = materialize(
@@ -88,7 +91,7 @@ def similar_filmographies(
         .agg(F.count("*").alias("size"), F.count("crowd").alias("large"))
         .where(F.col("size") >= min_titles)
     )
-    suspected = _early_meetings(lookup(teams.large, sizes, "nconst"), min_similarity)
+    suspected = _early_meetings(lookup(teams.large, sizes, "nconst"), min_titles, min_similarity)
     met = teammates(teams.small).withColumn("shared_titles", F.lit(1))
     pairs = sum_by(met.union(suspected.select("*", F.lit(0))), ["a", "b"], ["shared_titles"])
     for end in ("a", "b"):
@@ -112,11 +115,11 @@ def similar_filmographies(
     )
 
 
-def _early_meetings(credits: DataFrame, min_similarity: float) -> DataFrame:
+def _early_meetings(credits: DataFrame, min_titles: int, min_similarity: float) -> DataFrame:
     """The people `a` and `b` who could be similar through the given credits alone.
 
-    This is a prefix filter: with each set ordered by crowd, a similar pair's first shared title
-    comes early in both sets, and the sizes of the sets cannot differ much.
+    This is a prefix filter: with each set ordered by crowd, a similar pair's first two shared
+    titles come early in both sets, and earlier still in the smaller one.
     """
     # `remaining` counts a person's titles from this crowd upwards: the most that a pair can share
     # if this title is its first. Counting by crowd spares a busy person's titles a single sort.
@@ -124,17 +127,13 @@ def _early_meetings(credits: DataFrame, min_similarity: float) -> DataFrame:
     levels = credits.groupBy("nconst", "crowd").agg(remaining.alias("remaining"))
     early = lookup(credits, levels, ["nconst", "crowd"])
 
+    share_of_smaller = 2 * min_similarity / (1 + min_similarity)
+    needs_two = min_titles * share_of_smaller > 1 + SLACK
+
     def side(end: str, share_needed: float) -> DataFrame:
-        rows = early.where(F.col("remaining") >= F.col("size") * share_needed - SLACK)
-        return rows.select("tconst", "nconst", "size", "remaining").toDF(
-            "tconst", end, f"size_{end}", f"remaining_{end}"
-        )
-
-    share_of_both = min_similarity / (1 + min_similarity)
-    needed = (F.col("size_a") + F.col("size_b")) * share_of_both - SLACK
-    return one_way(
-        lookup(side("a", 2 * share_of_both), side("b", min_similarity), "tconst")
-        .where(F.struct("size_a", "a") < F.struct("size_b", "b"))
-        .where(F.least("remaining_a", "remaining_b") >= needed)
-        .select("a", "b")
-    )
+        is_early = F.col("remaining") + int(needs_two) >= F.col("size") * share_needed - SLACK
+        return early.where(is_early).select(F.col("nconst").alias(end), "tconst")
+
+    sides = side("a", share_of_smaller), side("b", min_similarity)
+    met = meet_twice(*sides) if needs_two else lookup(*sides, "tconst").where("a != b")
+    return one_way(met.select("a", "b"))

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.lists import or_empty, pooled
@@ -57,3 +57,46 @@ def teammates(small_teams: DataFrame) -> DataFrame:
         .select("a", F.explode("people").alias("b"))
         .where(F.col("a") < F.col("b"))
     )
+
+
+def meet_twice(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each `a` of `left` and different `b` of `right` who share two titles or more, with repeats.
+
+    Both hold distinct rows of an id and `tconst`. No team is paired. Two people and two shared
+    titles form a cycle, which is found from whichever of the four has the most credits, by walking
+    two steps to ones with fewer (Chiba and Nishizeki, 1985). So a credit costs no more than the
+    smaller of its person and its title.
+    """
+    sides = left.select("*", F.lit(True), F.lit(False)).toDF("id", "tconst", "is_a", "is_b")
+    credits = materialize(
+        sides.union(right.select("*", F.lit(False), F.lit(True)))
+        .groupBy("id", "tconst")
+        .agg(F.bool_or("is_a").alias("is_a"), F.bool_or("is_b").alias("is_b"))
+    )
+    sized = lookup(credits, count_by(credits, ["id"], "titles").where("titles > 1"), "id")
+    sized = lookup(sized, count_by(credits, ["tconst"], "people").where("people > 1"), "tconst")
+    credits = materialize(sized)
+    title_is_larger = F.col("people") >= F.col("titles")
+
+    def onward(firsts: DataFrame, via: str, *size: str) -> DataFrame:
+        seconds = credits.select(via, F.struct("*").alias("next"))
+        is_smaller = F.struct(*(f"next.{name}" for name in size)) < F.struct(*size)
+        return lookup(firsts, seconds, via).where(is_smaller)
+
+    on_both = onward(credits.where(title_is_larger), "id", "people", "tconst")
+    on_both = on_both.withColumn("both", F.array("tconst", "next.tconst"))
+    ends = (
+        on_both.where(f"is_{end} AND next.is_{end}").select("both", F.col("id").alias(end))
+        for end in ("a", "b")
+    )
+    from_titles = lookup(*ends, "both").where(F.col("a") != F.col("b")).select("a", "b")
+
+    def ordered(a: str, b: str) -> Column:
+        pair = F.struct(F.col(f"{a}id").alias("a"), F.col(f"{b}id").alias("b"))
+        return F.when(F.col(f"{a}is_a") & F.col(f"{b}is_b"), pair)
+
+    from_people = onward(credits.where(~title_is_larger), "tconst", "titles", "id").select(
+        F.inline(F.array_compact(F.array(ordered("", "next."), ordered("next.", ""))))
+    )
+    repeated = count_by(from_people, ["a", "b"], "shared").where("shared > 1")
+    return from_titles.union(repeated.drop("shared"))

@@ -12,11 +12,19 @@ from reelyard.network.communities import crew_communities
 from reelyard.network.core import collaboration_core
 from reelyard.network.distance import collaboration_distance
 from reelyard.network.groups import collaboration_groups
+from reelyard.network.teams import meet_twice
 from reelyard.operators import partitioned
 from reelyard.plans.sql import CREDITS
 from reelyard.sources.schemas import CREW
 from tests.catalogs import write_catalog
-from tests.support import assert_matches_sql, assert_same_rows, rows, run_sql, table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    executed_queries,
+    rows,
+    run_sql,
+    table,
+)
 
 
 @pytest.fixture(scope="module")
@@ -104,6 +112,33 @@ def test_a_list_of_thirty_thousand_people_is_counted_without_pairing_them(spark,
     assert rows(jobs.similar_filmographies(spark, folder)) == [("n0", "n1", 5, 1.0)]
 
 
+def test_large_teams_that_overlap_like_the_lines_of_a_grid_are_not_paired(spark, tmp_path):
+    size, teams = 101, defaultdict(list)
+    for row, column in np.ndindex(size, size):
+        for line in (f"row{row}", f"column{column}", f"diagonal{(row + column) % size}"):
+            teams[line].append(f"n{row}-{column}")
+    folder = write_catalog(tmp_path, {"crew": [(line, own, own) for line, own in teams.items()]})
+    with executed_queries(spark) as queries:
+        assert rows(jobs.director_writer_pairs(spark, folder)) == []
+        assert rows(jobs.similar_filmographies(spark, folder, min_titles=3)) == []
+        links = jobs.collaboration_core(spark, folder).groupBy("core_links", "all_links").count()
+        assert rows(links) == [(300, 300, size**2)]
+    mentions = 2 * 3 * size**2
+    assert max(query.most_rows for query in queries) == mentions
+
+
+def test_people_who_share_two_titles_are_found_whoever_is_busiest(spark):
+    random = Random(8)
+
+    def skewed(size):
+        return int(random.paretovariate(0.5)) % size
+
+    left, right = ({(skewed(60), skewed(40)) for _ in range(900)} for _ in range(2))
+    shared = Counter((a, b) for a, one in left for b, other in right if one == other and a != b)
+    found = meet_twice(*(table(spark, "id int, tconst int", side) for side in (left, right)))
+    assert set(rows(found)) == {pair for pair, titles in shared.items() if titles > 1}
+
+
 def test_rows_of_one_title_link_their_people(spark):
     records = [("t", ["c"], None), ("t", None, ["b"]), ("t", [], ["d"]), ("u", ["a"], ["a"])]
     groups = collaboration_groups(table(spark, CREW.schema, records))
@@ -141,6 +176,15 @@ def test_communities_cover_everyone_and_hold_most_of_their_work(spark, data_dir)
     pairs = (pair for team in teams if len(team) <= 10 for pair in combinations(team, 2))
     inside = [community[a] == community[b] for a, b in pairs]
     assert sum(inside) >= 0.7 * len(inside)
+    # For each credit on a title of any size, the share of the others who are of the same community.
+    shares = [
+        (members - 1) / (len(team) - 1)
+        for team in teams
+        if len(team) > 1
+        for members in Counter(map(community.get, team)).values()
+        for _ in range(members)
+    ]
+    assert sum(shares) >= 0.6 * len(shares)
 
 
 def test_a_person_who_works_with_everyone_does_not_merge_the_communities(spark):

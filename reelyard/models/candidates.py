@@ -2,6 +2,9 @@
 
 Writers are ranked in pools, and a director goes through one or two in order of preference. The
 answer is exact, yet directors are paired neither with all writers nor with all whom they know.
+
+The directors who use one pool and directed the same crowded titles form a party. The pages of the
+pool that those titles leave open are searched once for the party, and its directors see only these.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,21 +12,23 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.scores import best_first
 from reelyard.operators.aggregates import count_by
-from reelyard.operators.joins import lookup, semi_join
-from reelyard.operators.ranking import nest_ranked, top_k, top_k_per_group
+from reelyard.operators.joins import anti_join, lookup, semi_join
+from reelyard.operators.memberships import set_fingerprint
+from reelyard.operators.numbering import number_rows
+from reelyard.operators.ranking import nest_ranked, top_k_per_group
 from reelyard.operators.unions import union_all
 from reelyard.plans.credits import by_role
 from reelyard.storage.scratch import materialize, store
 
 # A pool's ranking is read in pages, so that one bigint can mark the known writers of a page.
+# A title is crowded if its writers could fill one.
 PAGE_LENGTH = 64
+ALL_KNOWN = -1
 
-# Each repeat of the search goes this many times further down the pools.
-DEPTH_FACTOR = 15
+# Each repeat of a search looks at this many times as many pages.
+WIDTH_FACTOR = 15
 
-# The few titles with the most writers are hot if they have more than this many.
-HOT_TITLE_WRITERS = 1000
-HOT_TITLES = 3
+PARTY = ["crowds", "pool"]
 
 
 def first_candidates(
@@ -35,96 +40,112 @@ def first_candidates(
     `writer_id`, `pool` and `merit`, highest first. A candidate is neither the director nor a
     writer of a title that they directed according to `credits`.
 
-    Only the first page of each pool is looked at. For the few directors who know too many of
-    those writers the search is repeated further down, until nobody is left unsure.
+    Only the first open page of each pool is looked at. For the few directors who know too many of
+    those writers the search is repeated on more pages, until nobody is left unsure.
     """
-    directors, writers = _avoid_hot_titles(directors, writers, credits)
+    directed, wrote = by_role(credits)
+    pools = Pools(writers, wrote)
+    crowded = count_by(wrote, ["tconst"], "writers").where(F.col("writers") >= PAGE_LENGTH)
+    on_crowded = materialize(semi_join(directed, crowded, "tconst"))
+    crowds = on_crowded.groupBy("director_id").agg(set_fingerprint("tconst").alias("crowds"))
+    crowd_titles = lookup(on_crowded, crowds, "director_id").select("crowds", "tconst").distinct()
+    own_titles = anti_join(directed, on_crowded, "tconst")
+    directors = materialize(lookup(directors, crowds, "director_id", "left").fillna({"crowds": ""}))
+
     is_unsure = F.exists("chosen", F.isnull)
-    finished, depth = [], PAGE_LENGTH
+    finished, width = [], 1
     while True:
-        # The last writer within the depth stands for the rest of the pool, under a null id.
-        listed = F.when(F.col("rank") < depth, F.col("writer_id")).alias("writer_id")
-        tops = top_k_per_group(writers, ["pool"], [best_first("merit"), "writer_id"], depth)
-        tops = materialize(tops.select("pool", "rank", listed))
-        choices = store(_choose(directors, tops, credits, k), unsure=F.count_if(is_unsure))
+        open_pages = pools.open_pages(directors.select(*PARTY).distinct(), crowd_titles, width)
+        pages = materialize(lookup(directors, open_pages, PARTY))
+        marked = pools.mark_known(pages, own_titles, "director_id")
+        listed = lookup(marked, pools.listings(open_pages), ["pool", "page"])
+        choices = store(_choose(listed, k), unsure=F.count_if(is_unsure))
         finished.append(choices.rows.where(~is_unsure))
         if not choices.figures["unsure"]:
             break
         directors = materialize(semi_join(directors, choices.rows.where(is_unsure), "director_id"))
-        writers = semi_join(writers, directors, "pool")
-        depth *= DEPTH_FACTOR
+        width *= WIDTH_FACTOR
     chosen = union_all(finished).select("*", F.posexplode("chosen").alias("place", "writer_id"))
     return chosen.select("director_id", (F.col("place") + 1).alias("rank"), "writer_id")
 
 
-def _avoid_hot_titles(
-    directors: DataFrame, writers: DataFrame, credits: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Give the directors of hot titles copies of their pools that lack those titles' writers.
-
-    Otherwise every one of them would have to search far down. A set of hot titles is a bit mask.
-    """
-    directed, wrote = by_role(credits)
-    crowded = count_by(wrote, ["tconst"], "writers").where(F.col("writers") > HOT_TITLE_WRITERS)
-    hot = store(top_k(crowded, [F.desc("writers"), "tconst"], HOT_TITLES), size=F.count("*"))
-    if not hot.figures["size"]:
-        return directors, writers
-
-    def with_hot_set(people: DataFrame, works: DataFrame, person: str) -> DataFrame:
-        own = F.bit_or(_bit(F.col("rank") - 1)).alias("own")
-        sets = lookup(works, hot.rows, "tconst").groupBy(person).agg(own)
-        return lookup(people, sets, person, "left").fillna({"own": 0})
-
-    def in_copy(people: DataFrame, avoided: str) -> DataFrame:
-        pool = F.concat_ws("/", "pool", F.col(avoided).cast("string"))
-        return people.withColumn("pool", pool).drop("own", avoided)
-
-    every_set = F.explode(F.sequence(F.lit(0), F.lit(2 ** hot.figures["size"] - 1)))
-    offered = (
-        with_hot_set(writers, wrote, "writer_id")
-        .withColumn("avoided", every_set)
-        .where(F.col("own").bitwiseAND(F.col("avoided")) == 0)
-    )
-    seeking = with_hot_set(directors, directed, "director_id")
-    return in_copy(seeking, "own"), in_copy(offered, "avoided")
-
-
-def _choose(directors: DataFrame, tops: DataFrame, credits: DataFrame, k: int) -> DataFrame:
-    """Each director's first `k` candidates in the `tops` of their pools, as a list `chosen`."""
+class Pools:
+    """Every pool's writers, best first, on pages that are numbered from 0."""
+
+    def __init__(self, writers: DataFrame, wrote: DataFrame):
+        numbered = number_rows(writers, ["pool", best_first("merit"), "writer_id"], "number")
+        spans = materialize(
+            numbered.groupBy("pool").agg(F.min("number").alias("first"), F.count("*").alias("size"))
+        )
+        rank = F.col("number") - F.col("first")
+        page = F.floor(rank / PAGE_LENGTH).alias("page")
+        self._ranked = materialize(
+            lookup(numbered, spans, "pool").select("pool", page, rank.alias("rank"), "writer_id")
+        )
+        self._lengths = spans.select("pool", F.ceil(F.col("size") / PAGE_LENGTH).alias("pages"))
+        self._wrote = wrote
+
+    def open_pages(self, parties: DataFrame, titles: DataFrame, width: int) -> DataFrame:
+        """Each party's first `width` pages with a writer who is not `known` through its `titles`.
+
+        `more` marks the last of them if the pool goes on beyond it.
+        """
+        parties = lookup(parties, self._lengths, "pool")
+        is_open, page = F.col("known") != ALL_KNOWN, F.col("page")
+        found, depth = [], width
+        while True:
+            within_depth = F.explode(F.sequence(F.lit(0), F.least("pages", F.lit(depth)) - 1))
+            blank = parties.withColumns({"page": within_depth, "known": F.lit(0)})
+            # The last page within the depth stands for the rest of a longer pool.
+            is_cut = (page == depth - 1) & (F.col("pages") > depth)
+            pages = self.mark_known(blank, titles, "crowds").where(is_open | is_cut)
+            is_short = is_cut & ~(is_open & (F.col("rank") == width))
+            firsts = store(top_k_per_group(pages, PARTY, [page], width), short=F.count_if(is_short))
+            parties = firsts.rows.where(is_short).select(*PARTY, "pages")
+            found.append(anti_join(firsts.rows, parties, PARTY))
+            if not firsts.figures["short"]:
+                break
+            depth *= WIDTH_FACTOR
+        more = ((F.col("rank") == width) & (page + 1 < F.col("pages"))).alias("more")
+        return materialize(union_all(found).select(*PARTY, page, "known", more))
+
+    def mark_known(self, pages: DataFrame, titles: DataFrame, owner: str) -> DataFrame:
+        """In an `owner`'s `pages`, set the `known` bits of the writers of their `titles`."""
+        place = (F.col("rank") % PAGE_LENGTH).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+        on_title = (
+            lookup(self._wrote, semi_join(self._ranked, pages, ["pool", "page"]), "writer_id")
+            .groupBy("tconst", "pool", "page")
+            .agg(F.bit_or(bit).alias("met"))
+        )
+        searched = lookup(titles, pages.select(owner, "pool").distinct(), owner)
+        met = (
+            lookup(searched, on_title, ["tconst", "pool"])
+            .groupBy(owner, "pool", "page")
+            .agg(F.bit_or("met").alias("met"))
+        )
+        known = F.col("known").bitwiseOR(F.coalesce("met", F.lit(0)))
+        marked = pages.join(met, [owner, "pool", "page"], "left")
+        return marked.withColumn("known", known).drop("met")
+
+    def listings(self, pages: DataFrame) -> DataFrame:
+        """The writers who are `listed` on each of the distinct `pages`, in order."""
+        wanted = semi_join(self._ranked, pages, ["pool", "page"])
+        return nest_ranked(wanted, ["pool", "page"], ["writer_id"], "listed")
+
+
+def _choose(pages: DataFrame, k: int) -> DataFrame:
+    """Each director's first `k` candidates as a list `chosen`; null stands for unseen ones."""
 
     def is_candidate(writer: Column, place: Column) -> Column:
-        return (F.bit_get("known", place) == 0) & ~writer.eqNullSafe(F.col("director_id"))
+        return (F.bit_get("known", place) == 0) & (writer != F.col("director_id"))
 
-    tops = tops.withColumn("page", F.floor((F.col("rank") - 1) / PAGE_LENGTH))
-    pages = nest_ranked(tops, ["pool", "page"], ["writer_id"], "listed")
-    offers = lookup(_known_masks(directors, tops, credits), pages, ["pool", "page"]).withColumn(
-        "writers", F.slice(F.filter("listed.writer_id", is_candidate), 1, k)
-    )
+    seen = F.filter("listed.writer_id", is_candidate)
+    offered = F.when(F.col("more"), F.array_append(seen, F.lit(None))).otherwise(seen)
+    offers = pages.withColumn("writers", F.slice(offered, 1, k)).drop("listed")
     # Even at one writer each, this many pages of two pools hold k writers who are not repeats.
     order = [F.size("writers") == 0, "preference", "page"]
     first_offers = top_k_per_group(offers, ["director_id"], order, 2 * k)
     chosen = F.slice(F.array_distinct(F.flatten("offers.writers")), 1, k)
     nested = nest_ranked(first_offers, ["director_id"], ["writers"], "offers")
     return nested.select("director_id", chosen.alias("chosen"))
-
-
-def _known_masks(directors: DataFrame, tops: DataFrame, credits: DataFrame) -> DataFrame:
-    """One row per director and page of their pools, with a bit for each writer who is `known`."""
-    directed, wrote = by_role(credits)
-    on_title = (
-        lookup(wrote, tops, "writer_id")
-        .groupBy("tconst", "pool", "page")
-        .agg(F.bit_or(_bit((F.col("rank") - 1) % PAGE_LENGTH)).alias("known"))
-    )
-    met = lookup(lookup(directed, directors, "director_id"), on_title, ["tconst", "pool"])
-    blank = lookup(directors, tops.select("pool", "page").distinct(), "pool")
-    return (
-        met.drop("tconst")
-        .unionByName(blank.withColumn("known", F.lit(0)))
-        .groupBy(*directors.columns, "page")
-        .agg(F.bit_or("known").alias("known"))
-    )
-
-
-def _bit(place: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))

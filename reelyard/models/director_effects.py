@@ -1,18 +1,21 @@
 """Director ratings that do not depend on the kind and era of the titles that they were given."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.functions.years import year_bucket
 from reelyard.operators.aggregates import sum_by
 from reelyard.operators.joins import lookup
-from reelyard.operators.solvers import MAX_DIRECT_UNKNOWNS, solve_directly, solve_iteratively
+from reelyard.operators.solvers import solve_iteratively
 from reelyard.plans.credits import person_titles
 from reelyard.plans.ratings import best_ratings
 from reelyard.storage.scratch import materialize, store
 
 RESIDUAL_TOLERANCE = 1e-12
 
+# Without rounding errors the solver would need one step for each cohort at most.
+MAX_STEPS_PER_COHORT = 20
+
 
 def adjusted_director_ratings(
     titles: DataFrame, ratings: DataFrame, crew: DataFrame, penalty: float = 5.0
@@ -22,7 +25,7 @@ def adjusted_director_ratings(
     A rating is modelled as the overall mean plus the effects of the director and of the title's
     cohort, its type and decade, by least squares with `penalty` times the squared effects added.
     Given the cohort effects each director's effect has a closed form, so only the cohorts are
-    solved for: directly if they are few, as they usually are, and otherwise iteratively.
+    solved for, by conjugate gradients. Each step is one pass over the directors' cohorts.
     """
     if penalty <= 0:
         raise ValueError(f"penalty must be positive, not {penalty}")
@@ -38,20 +41,18 @@ def adjusted_director_ratings(
     excess = F.col("rating_sum") - F.col("titles") * mean
     cohorts = store(
         members.groupBy("cohort").agg(
-            (F.sum("titles") + penalty).alias("diagonal"),
+            (F.sum(F.col("titles") * (1 - F.col("share"))) + penalty).alias("diagonal"),
             F.sum(excess - F.col("share") * F.col("career_excess")).alias("target"),
         ),
         size=F.count("*"),
     )
-    if cohorts.figures["size"] <= MAX_DIRECT_UNKNOWNS:
-        effects = solve_directly(cohorts.rows, "cohort", _couplings(members))
-    else:
-        effects = solve_iteratively(
-            cohorts.rows,
-            "cohort",
-            lambda values: _pull(members, values),
-            lambda progress: progress.largest_residual_per_diagonal <= RESIDUAL_TOLERANCE,
-        )
+    effects = solve_iteratively(
+        cohorts.rows,
+        "cohort",
+        lambda values: _pull(members, values),
+        lambda progress: progress.largest_residual_per_diagonal <= RESIDUAL_TOLERANCE,
+        max_steps=MAX_STEPS_PER_COHORT * (cohorts.figures["size"] + 1),
+    )
     own_effect = F.sum((excess - F.col("titles") * F.col("value")) / F.col("divisor"))
     return (
         lookup(members, effects, "cohort")
@@ -64,24 +65,12 @@ def adjusted_director_ratings(
     )
 
 
-def _couplings(members: DataFrame) -> DataFrame:
-    """How strongly each two of the few cohorts are coupled through the directors they share."""
-    return (
-        members.groupBy("nconst")
-        .agg(F.collect_list(F.struct("cohort", "titles", "share")).alias("cohorts"))
-        .withColumn("one", F.explode("cohorts"))
-        .withColumn("other", F.explode("cohorts"))
-        .groupBy("one.cohort", "other.cohort")
-        .agg(F.sum(F.col("one.titles") * F.col("other.share")))
-    )
-
-
 def _pull(members: DataFrame, values: DataFrame) -> DataFrame:
-    """The couplings times the cohorts' `values`, by way of the directors and without any pairs."""
-    pooled = F.sum(F.col("share") * F.col("value")).alias("pooled")
-    directors = lookup(members, values, "cohort").groupBy("nconst").agg(pooled)
-    pull = F.sum(F.col("titles") * F.col("pooled")).alias("pull")
-    return lookup(members, directors, "nconst").groupBy("cohort").agg(pull)
+    """How the other cohorts' `values` act on each, by way of the directors and without pairs."""
+    own = F.col("share") * F.col("value")
+    others = F.sum(own).over(Window.partitionBy("nconst")) - own
+    pulls = lookup(members, values, "cohort").withColumn("pull", F.col("titles") * others)
+    return sum_by(pulls, ["cohort"], ["pull"])
 
 
 def _cells(titles: DataFrame, ratings: DataFrame, crew: DataFrame) -> DataFrame:

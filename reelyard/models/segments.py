@@ -4,20 +4,18 @@ import math
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelyard.operators.aggregates import count_by, sum_by
 from reelyard.operators.joins import lookup
+from reelyard.operators.numbering import number_rows
 from reelyard.plans.credits import person_titles
 from reelyard.plans.titles import title_facts
 from reelyard.storage.scratch import Scratch, checkpoint, materialize, store
 
-# Each of the weightiest genres has an axis of its own. Any others are hashed onto spare axes.
-OWN_AXES = 256
-SPARE_AXES = 256
-
 PEOPLE_PER_PARTITION = 4_000
 MAX_PARTITIONS = 20_000
 
@@ -36,6 +34,7 @@ def cluster_crew_by_genre(
 
     A person's profile is each genre's count over their distinct titles, scaled to sum to 1. The
     segments come from k-means on these profiles, and a centre maps genres to their mean share.
+    Every genre is an axis of its own, and a profile holds only those that the person works in.
     """
     profiles = _profiles(titles, crew, min_titles)
     members = materialize(_assign(profiles, k, seed))
@@ -74,26 +73,32 @@ def _assign(profiles: Scratch, k: int, seed: int) -> DataFrame:
     person = ["nconst", "title_count"]
     if not profiles.figures["people"] or k == 1:
         return profiles.rows.select(*person, F.lit(0).alias("segment")).distinct()
-    weightiest = sum_by(profiles.rows, ["genre"], ["titles"]).orderBy(F.desc("titles"), "genre")
-    genres = [row.genre for row in weightiest.take(OWN_AXES + 1)]
-    axes = len(genres) if len(genres) <= OWN_AXES else OWN_AXES + SPARE_AXES
-    own_axis = F.array_position(F.lit(genres[:OWN_AXES]), F.col("genre"))
-    spare_axis = OWN_AXES + 1 + F.pmod(F.hash("genre"), F.lit(SPARE_AXES))
-    placed = profiles.rows.withColumn("axis", F.when(own_axis > 0, own_axis).otherwise(spare_axis))
+    axes = number_rows(profiles.rows.select("genre").distinct(), ["genre"], "number")
+    placed = lookup(profiles.rows, axes, "genre")
+    coordinate = F.struct((F.col("number") - 1).alias("axis"), "share")
 
     # The initial centres are sampled partition by partition, so the layout of the rows must
     # depend on nothing but the data.
     partitions = min(math.ceil(profiles.figures["people"] / PEOPLE_PER_PARTITION), MAX_PARTITIONS)
-    shares = sum_by(placed.repartition(partitions, "nconst"), [*person, "axis"], ["share"])
-    coordinates = F.transform(
-        F.sequence(F.lit(1), F.lit(axes)),
-        lambda axis: F.coalesce(F.try_element_at("shares", axis), F.lit(0.0)),
-    )
     points = checkpoint(
-        shares.groupBy(*person)
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
+        placed.repartition(partitions, "nconst")
+        .groupBy(*person)
+        .agg(F.sort_array(F.collect_list(coordinate)).alias("coordinates"))
         .sortWithinPartitions("nconst")
-        .select(*person, array_to_vector(coordinates).alias("features"))
+        .select(*person, _sparse_vector(F.col("coordinates"), axes.count()).alias("features"))
+    )
+    # The block solver makes the vectors dense, and fails if fewer than k of them differ.
+    means = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment", solver="row")
+    return means.fit(points).transform(points).select(*person, "segment")
+
+
+def _sparse_vector(coordinates: Column, size: int) -> Column:
+    # No built-in function makes a sparse vector, but one can be read from its stored form.
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        coordinates["axis"].alias("indices"),
+        coordinates["share"].alias("values"),
     )
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
-    return model.transform(points).select(*person, "segment")
+    as_text = F.to_json(F.struct(stored.alias("vector")))
+    return F.from_json(as_text, StructType().add("vector", VectorUDT()))["vector"]

@@ -6,19 +6,14 @@ of the equation
     diagonal[i] * x[i] - sum over j of coupling[i, j] * x[j] = target[i]
 """
 
-import json
 from collections.abc import Callable
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.storage.scratch import store
 
-# The dense matrix of this many unknowns takes 8 MB.
-MAX_DIRECT_UNKNOWNS = 1000
-
 
 class Progress(NamedTuple):
     """How far an iterate is from solving the system."""
@@ -76,20 +71,3 @@ def solve_iteratively(
             }
         )
     raise RuntimeError(f"the system was not solved within {max_steps} steps")
-
-
-def solve_directly(unknowns: DataFrame, key: str, couplings: DataFrame) -> DataFrame:
-    """Add each unknown's `value`, for at most `MAX_DIRECT_UNKNOWNS` with text keys.
-
-    `couplings` has at most one row for any two unknowns: their keys and their coupling.
-    """
-    equations = sorted(unknowns.select(key, "diagonal", "target").take(MAX_DIRECT_UNKNOWNS + 1))
-    if len(equations) > MAX_DIRECT_UNKNOWNS:
-        raise ValueError(f"more than {MAX_DIRECT_UNKNOWNS} unknowns; use solve_iteratively")
-    index = {equation[key]: place for place, equation in enumerate(equations)}
-    matrix = np.diag([float(equation.diagonal) for equation in equations])
-    for row, column, coupling in couplings.collect():
-        matrix[index[row], index[column]] -= coupling
-    values = np.linalg.solve(matrix, [equation.target for equation in equations])
-    solution = F.from_json(F.lit(json.dumps(dict(zip(index, values)))), "map<string, double>")
-    return unknowns.withColumn("value", solution[F.col(key)])

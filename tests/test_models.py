@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelyard.models import director_effects, genre, jobs, reception
-from reelyard.models.candidates import HOT_TITLE_WRITERS
+from reelyard.models import genre, jobs, reception
 from reelyard.models.recommendations import WriterRecommender
 from reelyard.models.segments import cluster_crew_by_genre
 from reelyard.models.traits import describe_titles
@@ -16,7 +15,7 @@ from reelyard.plans.titles import title_years
 from reelyard.sources.catalog import Catalog
 from reelyard.sources.schemas import CREW, TITLES
 from tests.catalogs import write_catalog
-from tests.support import assert_same_rows, rows, run_sql, table, title
+from tests.support import assert_same_rows, executed_queries, rows, run_sql, table, title
 
 OBSERVATIONS = f"""
 SELECT DISTINCT nconst, tconst, {sql.DECADE} || title_type AS cohort, average_rating
@@ -70,12 +69,12 @@ def test_adjusted_director_ratings(spark, data_dir):
     assert_same_rows(jobs.adjusted_director_ratings(spark, data_dir), ridge_ratings(data_dir))
 
 
-def test_director_effects_are_the_same_when_solved_iteratively(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(director_effects, "MAX_DIRECT_UNKNOWNS", 0)
+def test_director_effects_with_more_than_a_thousand_cohorts(spark, tmp_path):
+    numbers = range(3000)
     tables = {
-        "titles": [title(f"t{n}", 1980 + n) for n in range(40)],
-        "ratings": [(f"t{n}", n * n % 10, 1) for n in range(40)],
-        "crew": [(f"t{n}", [f"n{n % 7}", f"n{n // 9}"], None) for n in range(40)],
+        "titles": [title(f"t{n}", 1900 + n % 11 * 10, kind=f"kind{n % 101}") for n in numbers],
+        "ratings": [(f"t{n}", n * n % 10, 1) for n in numbers],
+        "crew": [(f"t{n}", [f"n{n % 7}", f"n{n // 9}"], None) for n in numbers],
     }
     folder = write_catalog(tmp_path, tables)
     assert_same_rows(jobs.adjusted_director_ratings(spark, folder), ridge_ratings(folder))
@@ -156,7 +155,7 @@ def test_models_without_a_past_still_answer(spark, tmp_path):
     assert rows(jobs.predict_genre(spark, folder)) == [("t", True, None, False)]
 
 
-def test_segments(spark, data_dir, tmp_path):
+def assert_good_segments(spark, data_dir, tmp_path):
     genres, titles, counts = genres_in(data_dir), Counter(), defaultdict(Counter)
     for nconst, tconst in run_sql(data_dir, f"FROM {sql.CREDITS}"):
         titles[nconst] += tconst in genres
@@ -179,6 +178,33 @@ def test_segments(spark, data_dir, tmp_path):
     assert np.allclose([[row[2].get(axis, 0) for axis in axes] for row in stored], centres)
 
 
+def careers_in(folder, careers):
+    """A catalogue in which each person has five titles with the given genres."""
+    works = [(f"t{n}-{k}", f"n{n}", own) for n, own in enumerate(careers) for k in range(5)]
+    titles = [title(tconst, 2000, own) for tconst, _, own in works]
+    crew = [(tconst, [nconst], None) for tconst, nconst, _ in works]
+    return write_catalog(folder, {"titles": titles, "crew": crew})
+
+
+def test_segments(spark, data_dir, tmp_path):
+    assert_good_segments(spark, data_dir, tmp_path)
+
+
+def test_groups_in_the_rarest_of_over_a_thousand_genres_are_told_apart(spark, tmp_path):
+    common = [f"common{number}" for number in range(1100)]
+    rare = [[f"rare{number % 7}"] for number in range(140)]
+    folder = careers_in(tmp_path, rare + [common] * 21)
+    assert_good_segments(spark, folder, tmp_path)
+    centres = [row.centre for row in spark.read.parquet(f"{tmp_path}/segments").collect()]
+    assert sorted(map(len, centres)) == [1] * 7 + [1100]
+
+
+def test_fewer_different_profiles_than_segments(spark, tmp_path):
+    careers = [[f"genre{number}" for number in range(first, 77, 3)] for first in range(3)]
+    found = jobs.cluster_crew_by_genre(spark, careers_in(tmp_path, careers * 2)).collect()
+    assert sorted(Counter(row.segment for row in found).values()) == [2, 2, 2]
+
+
 def test_segments_do_not_depend_on_how_the_input_is_partitioned(spark, odd_dir):
     data = Catalog(spark, odd_dir)
     expected = rows(cluster_crew_by_genre(data.titles, data.crew).members)
@@ -217,13 +243,35 @@ def test_writer_recommendations(spark, data_dir, sample_dir, tmp_path):
         assert hits >= 3 * prolific_hits > 0
 
 
-@pytest.mark.parametrize("crowd", [HOT_TITLE_WRITERS, 2 * HOT_TITLE_WRITERS])
-def test_a_director_who_knows_the_top_writers_is_offered_those_further_down(spark, crowd):
-    writers = [f"w{number:04}" for number in range(crowd)]
-    records = [("epic", ["veteran"], writers[:-2]), ("debut", [writers[0]], None)]
+@pytest.mark.parametrize("team", [20, 1000])
+def test_a_director_who_knows_the_top_writers_is_offered_those_further_down(spark, team):
+    writers = [f"w{number:04}" for number in range(1002)]
+    records = [(f"epic{n}", ["veteran"], writers[n : n + team]) for n in range(0, 1000, team)]
+    records.append(("debut", [writers[0]], None))
     records.append(("orphan", None, writers[-2:]))
     crew = table(spark, CREW.schema, records)
     titles = table(spark, TITLES.schema, [title(tconst, 2000) for tconst, _, _ in records])
     expected = [("veteran", 1, writers[-2]), ("veteran", 2, writers[-1])]
     expected += [(writers[0], rank, writers[rank]) for rank in range(1, 71)]
     assert_same_rows(WriterRecommender(titles, crew).most_prolific(k=70), expected)
+
+
+def test_the_directors_of_ten_crowded_titles_cost_no_more_than_their_credits(spark):
+    writers = [f"w{number:04}" for number in range(4100)]
+    records = [
+        (f"t{n}", [f"d{n}-{k}" for k in range(2000)], writers[: 4000 + n]) for n in range(10)
+    ]
+    records.append(("orphan", [], writers))
+    crew = table(spark, CREW.schema, records)
+    titles = table(spark, TITLES.schema, [title(tconst, 2000) for tconst, _, _ in records])
+    with executed_queries(spark) as queries:
+        found = rows(WriterRecommender(titles, crew).most_prolific(k=2))
+    expected = {
+        (director, rank, writers[len(known) + rank - 1])
+        for _, directors, known in records
+        for director in directors
+        for rank in (1, 2)
+    }
+    assert sorted(found) == sorted(expected)
+    credits = sum(len(directors) + len(known) for _, directors, known in records)
+    assert max(query.most_rows for query in queries) == credits

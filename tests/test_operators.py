@@ -15,7 +15,7 @@ from reelyard.operators.memberships import set_fingerprint, shared_items
 from reelyard.operators.numbering import number_rows, running_total
 from reelyard.operators.ranking import GROUP_LIMIT_SETTING, nest_ranked, top_k, top_k_per_group
 from reelyard.operators.sequences import equal_runs, merge_sessions, session_pieces
-from reelyard.operators.solvers import solve_directly, solve_iteratively
+from reelyard.operators.solvers import solve_iteratively
 from reelyard.storage.scratch import materialize
 from tests.support import assert_same_rows, rows, settings, table
 
@@ -172,7 +172,7 @@ def test_a_long_chain_and_a_large_star_contract_in_few_passes(spark):
     assert_same_rows(components.drop("leader"), [(-2000, 2000), (0, 1), (1, 2000)])
 
 
-def test_both_solvers_agree_with_numpy(spark):
+def test_the_solver_agrees_with_numpy(spark):
     keys, diagonal, target = "abc", [4.0, 5.0, 6.0], [1.0, -2.0, 3.0]
     matrix = np.array([[0.5, 1.0, 0.0], [1.0, 0.0, 2.0], [0.0, 2.0, 1.0]])
     expected = list(zip(keys, np.linalg.solve(np.diag(diagonal) - matrix, target)))
@@ -187,6 +187,5 @@ def test_both_solvers_agree_with_numpy(spark):
 
     solved = solve_iteratively(unknowns, "key", couple, lambda at: at.largest_residual < 1e-12)
     assert_same_rows(solved.select("key", "value"), expected)
-    assert_same_rows(solve_directly(unknowns, "key", couplings).select("key", "value"), expected)
     with pytest.raises(RuntimeError, match="not solved"):
         solve_iteratively(unknowns, "key", couple, lambda at: False, max_steps=1)

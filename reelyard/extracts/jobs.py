@@ -22,13 +22,13 @@ from reelyard.operators.aggregates import (
     group_mean,
     min_support,
     period_delta,
-    weighted_mean,
+    sum_by,
 )
 from reelyard.operators.joins import lookup, semi_join
 from reelyard.operators.ranking import top_k, top_k_per_group
 from reelyard.plans import genres, leaderboards
 from reelyard.plans.credits import attach_names, fill_lists, mentions, period_crew, person_titles
-from reelyard.plans.ratings import best_ratings, rating_totals
+from reelyard.plans.ratings import TOTALS, best_ratings, rating_totals, weighted_rating
 from reelyard.plans.titles import by_decade, of_types, per_genre
 from reelyard.sources.catalog import Catalog
 from reelyard.sources.parsing import text_fields
@@ -144,11 +144,15 @@ def title_rating_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type_decade_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vote-weighted rating of each title type in each decade."""
-    ratings = best_ratings(Catalog(spark, data_dir).ratings)
-    rated = lookup(title_decades(spark, data_dir), ratings, "tconst")
-    means = weighted_mean(rated, ["title_type", "decade"], "average_rating", "num_votes")
-    return means.withColumnsRenamed({"total_weight": "total_votes", "mean": "rating"})
+    """The vote-weighted rating of each title type in each decade.
+
+    As in `genre_decade_ratings`, every titles row counts with every ratings row of its id.
+    """
+    totals = rating_totals(Catalog(spark, data_dir).ratings)
+    rated = lookup(title_decades(spark, data_dir), totals, "tconst")
+    return sum_by(rated, ["title_type", "decade"], TOTALS).select(
+        "title_type", "decade", "entries", "total_votes", weighted_rating().alias("rating")
+    )
 
 
 def genre_rating_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,7 @@ WHERE {analyses.IN_STUDIED_YEARS} AND genres IS NOT NULL
 TYPE_DECADE_RATINGS = f"""
 SELECT title_type, decade, count(*) AS entries, sum(num_votes)::BIGINT AS total_votes,
        {analyses.WEIGHTED_RATING} AS rating
-FROM ({TITLE_DECADES}) JOIN {analyses.BEST_RATINGS} USING (tconst) GROUP BY ALL
+FROM ({TITLE_DECADES}) JOIN ratings USING (tconst) GROUP BY ALL
 """
 
 GENRE_RATING_TIMELINE = f"{_GENRE_RATINGS} ORDER BY genre, decade"

@@ -10,6 +10,7 @@ from reelyard.functions.lists import or_empty, pooled
 from reelyard.functions.scores import is_acclaimed
 from reelyard.functions.years import Period, in_periods
 from reelyard.operators.joins import lookup, semi_join
+from reelyard.operators.ranking import top_k_per_group
 from reelyard.plans.ratings import best_ratings
 
 DIRECTOR = "director"
@@ -87,12 +88,20 @@ def acclaimed_director_credits(
     )
 
 
-def attach_names(figures: DataFrame, people: DataFrame, default: str | None = None) -> DataFrame:
+def attach_names(
+    figures: DataFrame, people: DataFrame, default: str | None = None, first: int | None = None
+) -> DataFrame:
     """Give per-person `figures` a `name`, once for each of the person's rows in `people`.
 
     Unknown people drop out. Unnamed ones do too, unless there is a `default` to call them by.
+
+    A ranking of `first` places with ties by name can show no more than each person's `first` names.
+    With only those, neither side has a hot key, and the join reuses the shuffles of both.
     """
-    return lookup(_names(people, default), figures, "nconst")
+    names = _names(people, default)
+    if first is None:
+        return lookup(names, figures, "nconst")
+    return top_k_per_group(names, ["nconst"], ["name"], first).drop("rank").join(figures, "nconst")
 
 
 def display_names(people: DataFrame, default: str | None = None) -> DataFrame:

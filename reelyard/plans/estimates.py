@@ -1,16 +1,20 @@
-"""Figures from mergeable sketches: the shuffle carries one sketch per group, not the values."""
+"""Figures from mergeable sketches and histograms, which are shuffled in place of the values."""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelyard.operators.aggregates import count_by, sum_by
 from reelyard.operators.joins import lookup
 from reelyard.plans.credits import mentions
 from reelyard.plans.titles import by_decade, per_genre
 
 VOTE_QUANTILES = {"votes_p50": 0.5, "votes_p90": 0.9, "votes_p99": 0.99}
 
+# A histogram of votes is summed up in ranges of 2 ** RANGE_BITS values, which bounds each window.
+RANGE_BITS = 16
+
 # Sketches of the busiest people are merged in this many groups before the groups are merged.
 MERGE_GROUPS = 256
 
@@ -42,24 +46,38 @@ def approx_crew_by_genre_decade(
     )
 
 
-def approx_vote_quantiles(
-    titles: DataFrame, ratings: DataFrame, rank_error: float = 0.0005
-) -> DataFrame:
-    """Estimate the median, 90th and 99th percentile of votes in each decade and genre.
+def approx_vote_quantiles(titles: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The median, 90th and 99th percentile of votes in each decade and genre.
 
-    Each estimate is a value of its group whose rank is off by about `rank_error` at most. As in
-    `genre_decade_ratings`, repeated rows and items count again.
+    Each is the smallest value of its group that has that share of the entries at or below it. As
+    in `genre_decade_ratings`, repeated rows and items count again. They are counted on each side
+    and the counts multiplied, so the rows are never paired.
     """
-    shares = list(VOTE_QUANTILES.values())
-    quantiles = F.percentile_approx("num_votes", shares, math.ceil(1 / rank_error))
-    return (
-        per_genre(by_decade(titles).join(ratings, "tconst"))
-        .groupBy("decade", "genre")
-        .agg(
-            F.count("*").alias("entries"),
-            *(quantiles[index].alias(name) for index, name in enumerate(VOTE_QUANTILES)),
-        )
+    group = ["decade", "genre"]
+    cells = count_by(per_genre(by_decade(titles)), ["tconst", *group], "title_rows")
+    votes = count_by(ratings, ["tconst", "num_votes"], "rating_rows")
+    weighted = lookup(votes, cells, "tconst").withColumns(
+        {
+            "times": F.col("title_rows") * F.col("rating_rows"),
+            "range": F.shiftright("num_votes", RANGE_BITS),
+        }
+    )
+    histogram = sum_by(weighted, [*group, "range", "num_votes"], ["times"])
+    of_group = Window.partitionBy(*group)
+    ranges = sum_by(histogram, [*group, "range"], ["times"]).select(
+        *group,
+        "range",
+        (F.sum("times").over(of_group.orderBy("range")) - F.col("times")).alias("earlier"),
+        F.sum("times").over(of_group).alias("entries"),
+    )
+    so_far = F.sum("times").over(Window.partitionBy(*group, "range").orderBy("num_votes"))
+    reached = (F.col("earlier") + F.col("so_far")) / F.col("entries")
+    quantiles = (
+        F.min(F.when(reached >= share, F.col("num_votes"))).alias(name)
+        for name, share in VOTE_QUANTILES.items()
     )
+    summed = histogram.withColumn("so_far", so_far).join(ranges, [*group, "range"])
+    return summed.groupBy(*group, "entries").agg(*quantiles)
 
 
 def approx_busiest_crew(crew: DataFrame, min_share: float = 0.002) -> DataFrame:

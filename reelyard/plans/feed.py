@@ -124,14 +124,16 @@ def top_directors_by_month(
     stored = rating_totals(ratings.where(acclaimed)).select("tconst", "entries", "rating_sum")
     until = F.lead("since").over(Window.partitionBy("tconst").orderBy(F.asc_nulls_first("since")))
     months = readings.agg(F.collect_set("since")).scalar()
-    month = F.col("month_start")
+
+    def is_covered(month: Column) -> Column:
+        return month.between(F.coalesce("since", month), F.coalesce(F.date_sub("until", 1), month))
+
     monthly = (
         closing.unionByName(stored, allowMissingColumns=True)
         .withColumn("until", until)
         .where(F.col("entries") > 0)
-        .withColumn("month_start", F.explode(months))
-        .where(F.col("since").isNull() | (F.col("since") <= month))
-        .where(F.col("until").isNull() | (month < F.col("until")))
+        .withColumn("months", months)
+        .withColumn("month_start", F.explode(F.filter("months", is_covered)))
     )
     candidates = director_ratings(monthly, crew, people, min_titles, per=["month_start"])
     ranked = top_k_per_group(candidates, ["month_start"], [best_first("rating"), "name"], k)

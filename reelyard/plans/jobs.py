@@ -291,10 +291,10 @@ def approx_crew_by_genre_decade(spark: SparkSession, data_dir: str, **options) -
     return estimates.approx_crew_by_genre_decade(data.titles, data.crew, **options)
 
 
-def approx_vote_quantiles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Roughly how votes are distributed in each genre and decade."""
+def approx_vote_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How votes are distributed in each genre and decade."""
     data = Catalog(spark, data_dir)
-    return estimates.approx_vote_quantiles(data.titles, data.ratings, **options)
+    return estimates.approx_vote_quantiles(data.titles, data.ratings)
 
 
 def approx_busiest_crew(spark: SparkSession, data_dir: str, **options) -> DataFrame:

@@ -30,11 +30,8 @@ def director_ratings(
     Co-directors each get full credit, and repeated rows and items count again. `per` names
     further columns of `totals` to keep apart.
     """
-    directed = lookup(crew.select("tconst", "directors"), totals, "tconst")
-    credited = directed.withColumn("nconst", F.explode("directors"))
-    sums = min_support(sum_by(credited, [*per, "nconst"], ["entries", "rating_sum"]), min_titles)
-    rating = plain_rating().alias("rating")
-    return attach_names(sums, people).select(*per, "nconst", "name", "entries", rating)
+    means = _director_means(totals, crew, min_titles, per)
+    return attach_names(means, people).select(*per, "nconst", "name", "entries", "rating")
 
 
 def director_mean_ratings(
@@ -59,7 +56,8 @@ def top_directors(
     titles do not enter the mean. Unknown and unnamed people drop out; namesakes stay apart.
     """
     acclaimed = rating_totals(ratings.where(is_acclaimed(rating_above, min_votes)))
-    candidates = director_ratings(acclaimed, crew, people, min_titles).select("name", "rating")
+    means = _director_means(acclaimed, crew, min_titles)
+    candidates = attach_names(means, people, first=k).select("name", "rating")
     return top_k(candidates, [best_first("rating"), "name"], k)
 
 
@@ -94,8 +92,7 @@ def top_directors_by_threshold(
 
 def person_title_counts(people: DataFrame, crew: DataFrame) -> DataFrame:
     """Each known person's number of distinct titles in either role. No name is the empty text."""
-    counts = count_distinct_by(mentions(crew), ["nconst"], "tconst", "title_count")
-    return attach_names(counts, people, default="")
+    return attach_names(_title_counts(crew), people, default="")
 
 
 def prolific_crew(
@@ -110,8 +107,8 @@ def prolific_crew(
     Returns `rank`, `name` and `title_count` in rank order; ties go to the first name. Unknown
     people drop out, but unnamed ones stay under the empty name. `k=None` ranks everyone.
     """
-    counts = person_title_counts(people, period_crew(crew, titles, periods))
-    candidates = counts.select("name", "title_count")
+    counts = _title_counts(period_crew(crew, titles, periods))
+    candidates = attach_names(counts, people, default="", first=k).select("name", "title_count")
     order = [F.desc("title_count"), "name"]
     return number_rows(candidates, order, "rank") if k is None else top_k(candidates, order, k)
 
@@ -185,3 +182,16 @@ def top_crew_by_genre(
         F.col("entries").alias("title_count"),
         F.col("mean").alias("rating"),
     )
+
+
+def _director_means(
+    totals: DataFrame, crew: DataFrame, min_titles: int, per: Sequence[str] = ()
+) -> DataFrame:
+    directed = lookup(crew.select("tconst", "directors"), totals, "tconst")
+    credited = directed.withColumn("nconst", F.explode("directors"))
+    sums = min_support(sum_by(credited, [*per, "nconst"], ["entries", "rating_sum"]), min_titles)
+    return sums.withColumn("rating", plain_rating())
+
+
+def _title_counts(crew: DataFrame) -> DataFrame:
+    return count_distinct_by(mentions(crew), ["nconst"], "tconst", "title_count")

@@ -10,6 +10,7 @@ from reelyard.operators.joins import lookup
 from reelyard.plans import careers, credits, estimates, genres, jobs, leaderboards
 from reelyard.sources.catalog import Catalog
 from reelyard.storage.scratch import materialize
+from reelyard.streaming.rankings import ProlificCrewStream
 from tests.support import physical_plan, rows, settings
 
 # Makes small tables behave like large ones: never broadcast, and skewed at a few kilobytes.
@@ -121,6 +122,16 @@ def test_a_result_that_is_used_twice_is_computed_once(spark, odd_dir, job, table
     assert "ReusedExchange" in physical_plan(result) and len(set(scans)) == tables
 
 
+def test_the_headline_analyses_shuffle_no_more_often_than_hot_keys_require(spark, empty_dir):
+    data = Catalog(spark, empty_dir)
+    plans = (
+        genres.top_genres_by_decade(data.titles, data.ratings),
+        leaderboards.top_directors(data.people, data.ratings, data.crew),
+        leaderboards.prolific_crew(data.titles, data.people, data.crew),
+    )
+    assert [physical_plan(plan).count("Exchange hashpartitioning") for plan in plans] == [5, 5, 6]
+
+
 def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(skewed):
     crew, counts = skewed["crew"], count_by(skewed["titles"], ["tconst"], "rows")
 
@@ -139,11 +150,21 @@ def test_a_hot_title_is_split_when_crew_is_filtered_by_period(skewed):
     assert "skew=true" in physical_plan(result)
 
 
+def test_a_hot_title_in_a_batch_of_crew_is_shared_by_many_tasks(skewed, tmp_path):
+    stream = ProlificCrewStream(skewed["titles"], str(tmp_path))
+    stream.set_up()
+    tasks = stream.released_crew(skewed["crew"]).groupBy(F.spark_partition_id())
+    sizes = [row.size for row in tasks.agg(F.count("writers").alias("size")).collect()]
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 10
+
+
 def test_a_key_that_is_hot_on_both_sides_is_counted_without_being_paired(skewed):
     titles, ratings, crew, people = skewed.values()
     hot, others = ROWS // 3, ROWS - ROWS // 3
     entries = genres.genre_decade_ratings(titles, ratings).select("entries")
     assert rows(entries) == [(hot * hot + others,)]
+    quantiles = estimates.approx_vote_quantiles(titles, ratings)
+    assert rows(quantiles) == [(1990, "Drama", hot * hot + others, *[10_000] * 3)]
     means = leaderboards.director_mean_ratings(people, ratings, crew)
     assert rows(means.groupBy("entries").count()) == [(hot * hot, hot)]
     assert leaderboards.prolific_crew(titles, people, crew).count() == 10

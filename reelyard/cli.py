@@ -21,6 +21,7 @@ from reelyard.sources.export import FORMATS, export_result, read_export
 from reelyard.sources.lines import MissingInputError
 from reelyard.sources.loading import InvalidLineError, archive_delivery, load_catalog
 from reelyard.sources.resumable import ResumableLoad
+from reelyard.storage.retention import superseded_folders
 from reelyard.streaming import jobs as streaming_jobs
 from reelyard.streaming.replay import ChangedArchiveError
 
@@ -85,6 +86,11 @@ def _archive(spark: SparkSession, request: argparse.Namespace) -> None:
     archive_delivery(spark, request.input_dir, request.output_dir)
 
 
+def _superseded(spark: SparkSession, request: argparse.Namespace) -> None:
+    for folder in superseded_folders(spark, request.output_dir, request.keep):
+        print(folder)
+
+
 def _run(spark: SparkSession, request: argparse.Namespace) -> None:
     job = find_jobs()[request.job]
     options = {name: _value(text) for name, text in request.set}
@@ -144,6 +150,12 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser(
         "archive", parents=[delivery], help="store raw files as tables of numbered lines"
     ).set_defaults(action=_archive)
+    superseded = commands.add_parser(
+        "superseded", parents=[session], help="list a job's folders that are safe to remove"
+    )
+    superseded.add_argument("output_dir", help="the folder that the job writes to")
+    superseded.add_argument("--keep", type=int, default=2, help="states of each table to retain")
+    superseded.set_defaults(action=_superseded)
     commands.add_parser("list", help="list the jobs")
 
     run = commands.add_parser("run", parents=[session], help="run a job on stored tables")

@@ -10,7 +10,7 @@ from reelyard.sources.loading import quarantine_log
 from reelyard.sources.parsing import invalid_lines, valid_records
 from reelyard.sources.schemas import CREW, Layout
 from reelyard.storage.scratch import materialize
-from reelyard.storage.tables import BatchTable
+from reelyard.storage.tables import VersionedTable
 
 
 def delivered_records(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -54,7 +54,7 @@ class MergedTable:
 
     def __init__(self, spark: SparkSession, layout: Layout, folder: str):
         self._layout = layout
-        self._versions = BatchTable(
+        self._versions = VersionedTable(
             spark, f"{folder}/{layout.name}", f"{layout.schema}, outcome string"
         )
         self.quarantine = quarantine_log(spark, folder)

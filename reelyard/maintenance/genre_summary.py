@@ -14,7 +14,7 @@ from reelyard.sources.parsing import invalid_lines
 from reelyard.sources.schemas import RATINGS
 from reelyard.storage.buckets import Buckets
 from reelyard.storage.scratch import store
-from reelyard.storage.tables import BatchTable, KeyedTable, StaticTable
+from reelyard.storage.tables import KeyedTable, StaticTable, VersionedTable
 
 GROUP = ("decade", "genre")
 AMOUNTS = ("entries", "total_votes", "score_units", "score_rest")
@@ -42,7 +42,7 @@ class GenreRatingSummary:
             "tconst string, cells array<struct<decade int, genre string, copies bigint>>",
             "tconst",
         )
-        self._versions = BatchTable(
+        self._versions = VersionedTable(
             spark, f"{folder}/genre_summary", f"decade int, genre string, {AMOUNT_SCHEMA}"
         )
         self._contributions = KeyedTable(

@@ -13,15 +13,22 @@ from pyspark.sql.types import StructType
 
 from reelyard.operators.aggregates import greatest_row
 from reelyard.storage.buckets import Buckets
-from reelyard.storage.folders import exists, matching, publishing
+from reelyard.storage.folders import exists, make_folder, matching, publishing
 
 FOLD_EVERY = 16
+VERSIONS_MARKER = "_versions"
 
 _BOOKKEEPING = ("written_in", "present")
 
 
+def complete_batches(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of the complete batches under `path`, ascending."""
+    markers = matching(spark, f"{path}/batch=*/_SUCCESS")
+    return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+
+
 class BatchTable:
-    """Folders `batch=N`, read as a growing output (`read_all`) or as versions (`read_latest`).
+    """Folders `batch=N`, which together are a growing output.
 
     With `buckets` the folders have that layout, and rows can be found by their key.
     """
@@ -38,9 +45,8 @@ class BatchTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        markers = matching(self.spark, f"{self.path}/batch=*/_SUCCESS")
-        numbers = (int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
-        return sorted(number for number in numbers if before is None or number < before)
+        numbers = complete_batches(self.spark, self.path)
+        return [number for number in numbers if before is None or number < before]
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
@@ -61,10 +67,6 @@ class BatchTable:
     def read_all(self, before: int | None = None) -> DataFrame:
         return self.read(self.batches(before))
 
-    def read_latest(self, before: int | None = None) -> DataFrame:
-        follows_on = before is not None and self.has(before - 1)
-        return self.read([before - 1] if follows_on else self.batches(before)[-1:])
-
     def read_folders(self, folders: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
         """The rows of folders like this table's: all, or those whose key occurs in `wanted`."""
         if not folders:
@@ -78,6 +80,18 @@ class BatchTable:
         return f"{self.path}/batch={batch}"
 
 
+class VersionedTable(BatchTable):
+    """A table of which every batch is a whole new version."""
+
+    def write(self, batch: int, rows: DataFrame) -> DataFrame:
+        make_folder(self.spark, f"{self.path}/{VERSIONS_MARKER}")
+        return super().write(batch, rows)
+
+    def read_latest(self, before: int | None = None) -> DataFrame:
+        follows_on = before is not None and self.has(before - 1)
+        return self.read([before - 1] if follows_on else self.batches(before)[-1:])
+
+
 class StaticTable:
     """One row per `key`, stored once so that every batch can look up its own keys."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelyard.operators.aggregates import sum_by
 from reelyard.operators.joins import lookup
 from reelyard.plans.titles import per_genre, title_facts
-from reelyard.storage.tables import BatchTable, Log, StaticTable
+from reelyard.storage.tables import Log, StaticTable, VersionedTable
 from reelyard.streaming.base import StreamJob
 from reelyard.streaming.readings import ReadingLog
 
@@ -36,7 +36,7 @@ class DailyGenreActivityStream(StreamJob):
             "activity_date date, tconst string, readings bigint, rating_sum double",
             sort_by=["activity_date"],
         )
-        self._daily = BatchTable(
+        self._daily = VersionedTable(
             self.spark,
             f"{folder}/daily_activity",
             "activity_date date, genre string, "

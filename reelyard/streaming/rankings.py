@@ -20,7 +20,7 @@ from reelyard.sources.parsing import invalid_lines, valid_records
 from reelyard.sources.schemas import TITLES
 from reelyard.storage.buckets import Buckets
 from reelyard.storage.scratch import materialize
-from reelyard.storage.tables import BatchTable, KeyedTable, Log, StaticTable
+from reelyard.storage.tables import KeyedTable, Log, StaticTable, VersionedTable
 from reelyard.streaming.base import StreamJob
 
 CREDIT = ["nconst", "tconst"]
@@ -44,7 +44,7 @@ class GenreGrowthStream(StreamJob):
         super().__init__(spark, folder)
         self._periods = base, target
         self._title_types = title_types
-        self._ranking = BatchTable(
+        self._ranking = VersionedTable(
             spark,
             f"{folder}/ranking",
             "genre string, rank int, base_count bigint, target_count bigint, growth bigint",
@@ -120,7 +120,7 @@ class TopGenresStream(StreamJob):
         self._min_titles = min_titles
         self._k = k
         self._summary = GenreRatingSummary(titles, folder)
-        self._ranking = BatchTable(
+        self._ranking = VersionedTable(
             self.spark, f"{folder}/ranking", "decade int, rank int, genre string, rating double"
         )
 

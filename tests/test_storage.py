@@ -10,15 +10,20 @@ from reelyard.session import default_settings
 from reelyard.storage import buckets
 from reelyard.storage.buckets import Buckets
 from reelyard.storage.folders import publishing, publishing_together, write_table
+from reelyard.storage.retention import superseded_folders
 from reelyard.storage.scratch import materialize, scratch_scope, shared_folder, store
-from reelyard.storage.tables import BatchTable, KeyedTable, Log, StaticTable
+from reelyard.storage.tables import KeyedTable, Log, StaticTable, VersionedTable
 from tests.support import Stopped, assert_same_rows, physical_plan, rows, settings, table
 
 SCHEMA = "key string, value int"
 
 
+def folder_of_file(url: str) -> Path:
+    return Path(urlparse(url).path).parent
+
+
 def folder_of(frame) -> Path:
-    return Path(urlparse(frame.inputFiles()[0]).path).parent
+    return folder_of_file(frame.inputFiles()[0])
 
 
 def test_a_replaced_table_is_kept_and_a_stopped_write_changes_nothing(spark, tmp_path):
@@ -78,7 +83,7 @@ def test_default_settings_yield_to_the_session_and_are_taken_back(spark):
 
 
 def test_an_unfinished_batch_is_invisible_and_can_be_written_again(spark, tmp_path):
-    log = BatchTable(spark, str(tmp_path), SCHEMA)
+    log = VersionedTable(spark, str(tmp_path), SCHEMA)
     assert rows(log.read_all()) == []
     log.write(0, table(spark, SCHEMA, [("a", 0)]))
     (tmp_path / "batch=1").mkdir()
@@ -143,3 +148,21 @@ def test_a_hot_key_is_spread_over_the_buckets_and_found_whole(spark, tmp_path, m
     log.write(1, table(spark, SCHEMA, hot[900:]))
     assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("*/*.parquet")) < 300
     assert_same_rows(log.read(2, wanted=table(spark, SCHEMA, hot[:2])), hot)
+
+
+def test_only_folders_that_no_reader_or_restart_needs_are_superseded(spark, tmp_path):
+    versions = VersionedTable(spark, f"{tmp_path}/versions", SCHEMA)
+    keyed = KeyedTable(spark, f"{tmp_path}/keyed", SCHEMA, ["key"], fold_every=2)
+    log = Log(spark, f"{tmp_path}/log", SCHEMA, fold_every=2)
+    for batch in (0, 1, 2, 3):
+        for write in (versions.write, keyed.upsert, log.write):
+            write(batch, table(spark, SCHEMA, [("a", batch)]))
+    versions.write(3, table(spark, SCHEMA, []))
+    found = superseded_folders(spark, str(tmp_path))
+    assert [folder.partition(f"{tmp_path}/")[2] for folder in found] == [
+        *(f"{name}/batch={batch}" for name in ("keyed/changes", "log") for batch in (0, 1)),
+        *(f"versions/{name}" for name in ("_replaced", "batch=0", "batch=1")),
+    ]
+    for read in (versions.read_latest, keyed.read, log.read):
+        needed = {folder_of_file(file) for before in (3, 4) for file in read(before).inputFiles()}
+        assert needed.isdisjoint(Path(urlparse(folder).path) for folder in found)

@@ -36,7 +36,7 @@ def build_session(
     """Start a session with the recommended settings. The library also runs on any other."""
     builder = SparkSession.builder.appName("reelyard").config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_missing(spark, local_settings(spark))
+    set_missing(spark, local_settings(spark))
     return spark
 
 
@@ -54,7 +54,7 @@ def local_settings(spark: SparkSession) -> dict[str, str]:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings that the session's owner has left unset."""
-    applied = _set_missing(spark, settings)
+    applied = set_missing(spark, settings)
     try:
         yield
     finally:
@@ -71,7 +71,8 @@ def run_together(
         return [task.result() for task in running]
 
 
-def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the session's owner has left unset, and name them."""
     missing = [name for name in settings if spark.conf.get(name, None) is None]
     for name in missing:
         spark.conf.set(name, settings[name])

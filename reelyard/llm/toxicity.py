@@ -20,7 +20,7 @@ from reelyard.functions.columns import ColumnOrName
 from reelyard.llm.labels import labelled_sample, logistic
 from reelyard.llm.text import ALPHANUMERIC, Words, byte_table, map_texts, structs
 from reelyard.llm.transducers import CLAUSE_ENDS, GRAMMAR, ROLES, TRIGGERS
-from reelyard.storage.scratch import store
+from reelyard.storage.scratch import Scratch, store
 
 # Common English words, by their role in the grammar.
 ENGLISH = {
@@ -58,9 +58,10 @@ PRIOR_VARIANCE = 4.0
 NEWTON_STEPS = 30
 
 # A word's gain is the number of toxic documents that it explains, less the others that hold it.
+# Its lift is how many times likelier it is in a toxic document than in another.
 MIN_GAIN = 2
 STRONG_GAIN = 5
-MIN_PRECISION = 0.7
+MIN_LIFT = 12
 INSULTS_PER_DOCUMENT = 3
 MAX_LEARNED_WORDS = 20_000
 
@@ -126,8 +127,12 @@ def fit_toxicity_model(
 
     The fewer labels there are, the less it changes; without any it stays as it is.
     """
-    sample = store(labelled_sample(documents, labels, "toxic", max_documents))
-    model = replace(start, lexicon=start.lexicon | _learn_insults(sample.rows, start.lexicon))
+    sample = store(
+        labelled_sample(documents, labels, "toxic", max_documents),
+        toxic=F.count_if("positive"),
+        clean=F.count_if(~F.col("positive")),
+    )
+    model = replace(start, lexicon=start.lexicon | _learn_insults(sample, start.lexicon))
     model = _learn_weights(sample.rows, model)
     sample.discard()
     return model
@@ -154,7 +159,7 @@ def _matched_clauses(arcs: list, tokens: Words, roles: np.ndarray, number: int)
     return matched
 
 
-def _learn_insults(sample: DataFrame, lexicon: dict[str, str]) -> dict[str, str]:
+def _learn_insults(sample: Scratch, lexicon: dict[str, str]) -> dict[str, str]:
     """The words that explain the toxic documents and are rare in the others.
 
     Words are taken best first. A document that already has a few insults supports no further word,
@@ -168,18 +173,20 @@ def _learn_insults(sample: DataFrame, lexicon: dict[str, str]) -> dict[str, str]
 
     each_word = F.explode(map_texts("text", distinct_words, "array<string>")).alias("word")
     toxic_id = F.when(F.col("positive"), F.col("doc_id"))
+    odds = F.size("toxic") / (F.col("clean") + 0.5)
     candidates = (
-        sample.select(each_word, "doc_id", "positive")
+        sample.rows.select(each_word, "doc_id", "positive")
         .groupBy("word")
         .agg(F.collect_list(toxic_id).alias("toxic"), F.count_if(~F.col("positive")).alias("clean"))
         .where(F.size("toxic") - F.col("clean") >= MIN_GAIN)
-        .where(F.size("toxic") >= MIN_PRECISION * (F.size("toxic") + F.col("clean")))
-        .orderBy(F.col("clean") - F.size("toxic"), "word")
+        .where(odds * sample.figures["clean"] >= MIN_LIFT * sample.figures["toxic"])
+        .orderBy(~F.col("word").isin(list(lexicon)), F.col("clean") - F.size("toxic"), "word")
         .limit(MAX_LEARNED_WORDS)
-        .collect()
+        .toArrow()
     )
     insults_in, learned = Counter(), {}
-    for word, toxic, clean in sorted(candidates, key=lambda row: row.word not in lexicon):
+    for candidate in zip(*candidates.columns):
+        word, toxic, clean = (value.as_py() for value in candidate)
         if lexicon.get(word, "insult") not in ("insult", "mild insult"):
             continue
         unexplained = sum(insults_in[doc_id] < INSULTS_PER_DOCUMENT for doc_id in toxic)

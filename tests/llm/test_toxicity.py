@@ -52,6 +52,14 @@ def test_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(spark
     assert rows(unseen.select(is_toxic)) == [(True,), (False,), (False,)]
 
 
+@pytest.mark.parametrize("clean", [0, 20])
+def test_common_words_are_no_insults_when_most_labels_are_toxic(spark, clean):
+    texts = [prose(number, 40, "a b") + " blarg" * (number >= clean) for number in range(100)]
+    labels = table(spark, "doc_id long, toxic int", [(n, int(n >= clean)) for n in range(100)])
+    model = fit_toxicity_model(documents(spark, texts), labels, start=ToxicityModel(lexicon={}))
+    assert list(model.lexicon) == ["blarg"] * bool(clean)
+
+
 def test_a_phrase_in_the_lexicon_is_refused():
     with pytest.raises(ValueError, match="one word"):
         ToxicityModel({"two words": "insult"}).assess("text")

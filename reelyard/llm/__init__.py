@@ -4,9 +4,9 @@ The operators take documents with an integer `doc_id` and a `text`. They read wh
 null text as empty and ignore all other columns. Nothing else in the library imports this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import reelyard
+
 # The steps that run inside tasks travel with the job, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(reelyard)

@@ -1,12 +1,16 @@
 import re
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from reelyard.llm.labels import labelled_sample, with_ids
+from reelyard.llm.minhash import Similarity
 from reelyard.llm.text import ALPHANUMERIC, Words, map_texts
 from tests.llm.corpora import documents
 from tests.support import assert_same_rows, rows, table
@@ -36,6 +40,12 @@ def test_slices_hold_whole_texts_and_broken_bytes_are_replaced(spark):
     assert spark.range(1).select(map_texts(broken, lambda part: part, "string")).first()[0] == "a�"
 
 
+def test_a_step_can_be_loaded_where_the_library_is_not_installed(tmp_path):
+    script = "import pickle, sys; sys.modules['reelyard'] = None; pickle.load(sys.stdin.buffer)"
+    step = cloudpickle.dumps(Similarity().link_tile)
+    subprocess.run([sys.executable, "-c", script], input=step, cwd=tmp_path, check=True)
+
+
 def test_a_labelled_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     texts = documents(spark, map(str, range(300)))
     labels = table(spark, "doc_id long, good int", [(number, number % 2) for number in range(300)])

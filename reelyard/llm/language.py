@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.columns import ColumnOrName
-from reelyard.llm.text import map_texts, ranges, text_slices, whole_text
+from reelyard.llm.text import map_texts, ranges, text_slices, use_small_batches, whole_text
 from reelyard.operators.aggregates import sum_by
 from reelyard.operators.ranking import top_k_per_group
 from reelyard.storage.scratch import store
@@ -84,6 +84,7 @@ def fit_profiles(documents: DataFrame, size: int = 2000) -> LanguageProfiles:
                     langs = pa.repeat(lang, len(ngrams))
                     yield pa.record_batch({"lang": langs, "ngram": ngrams, "times": counts})
 
+    use_small_batches(documents.sparkSession)
     known = documents.select("lang", whole_text("text").alias("text")).dropna(subset="lang")
     partial = known.mapInArrow(count, "lang string, ngram long, times long")
     counts = sum_by(partial, ["lang", "ngram"], ["times"])

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelyard.llm.text import use_small_batches
 from reelyard.llm.tokens import ID_BYTES, Vocabulary
 
 _SEQUENCE_BITS = 32
@@ -108,6 +109,7 @@ def place_pieces(pieces: DataFrame, streams: int, packing: Packing = Packing())
     carried along. Dealing them in turn spreads any number of equal rows, and within a stream they
     arrive in the order of a hash, so a task that is run again places them the same way.
     """
+    use_small_batches(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

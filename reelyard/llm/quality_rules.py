@@ -25,6 +25,7 @@ from reelyard.llm.text import (
     map_texts,
     structs,
     text_slices,
+    use_small_batches,
     window_hashes,
 )
 from reelyard.operators.aggregates import sum_by
@@ -122,6 +123,7 @@ def _bucket_counts(documents: DataFrame, buckets: int) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "ngrams": counts[used]})
 
+    use_small_batches(documents.sparkSession)
     by_task = documents.select("text").dropna().mapInArrow(count, "bucket long, ngrams long")
     totals = np.zeros(buckets, np.int64)
     for bucket, ngrams in sum_by(by_task, ["bucket"], ["ngrams"]).collect():

@@ -8,13 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from reelyard.functions.columns import ColumnOrName
+from reelyard.session import set_missing
 
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -30,6 +32,15 @@ BETWEEN_SPACES = byte_table(lambda byte: byte not in WHITE_SPACE)
 ALPHANUMERIC = byte_table(lambda byte: byte.isalnum() or not byte.isascii())
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have rows sent to Python in batches of `BATCH_BYTES`, unless the session sets a size itself.
+
+    A batch exists several times outside the JVM's heap, which at Spark's default of 64 MB takes
+    hundreds of megabytes for each core. Plans run later than they are built, so the setting stays.
+    """
+    set_missing(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def whole_text(text: ColumnOrName) -> Column:
     """The text, empty if it is null, with replacement characters for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -37,7 +48,8 @@ def whole_text(text: ColumnOrName) -> Column:
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The texts in slices of about `slice_bytes`, which bound a task's memory. No text is cut."""
-    slices = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // slice_bytes
+    lengths = pc.binary_length(texts).to_numpy()
+    slices = (np.cumsum(lengths, dtype=np.int64) - lengths) // slice_bytes
     cuts = [0, *np.flatnonzero(np.diff(slices)) + 1, len(texts)]
     return (texts[first:last] for first, last in pairwise(cuts))
 
@@ -53,6 +65,7 @@ def map_texts(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([work(part) for part in text_slices(texts, slice_bytes)])
 
+    use_small_batches(SparkSession.active())
     # Spark would evaluate a deterministic function again for a filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(whole_text(text))
 

@@ -1,7 +1,9 @@
 """Turns texts into token ids with a published vocabulary."""
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -11,17 +13,20 @@ from pyspark.sql import Column
 from tokenizers import Tokenizer
 
 from reelyard.functions.columns import ColumnOrName
-from reelyard.llm.text import map_texts, text_slices
+from reelyard.llm.text import BATCH_BYTES, map_texts, text_slices
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "word_bpe_49k.json"
 ID_BYTES = 4
+MAX_REMEMBERED_WORDS = 1 << 19
 
-# The more text is encoded together, the smaller is the share of its words that are distinct.
-_SLICE_BYTES = 48 << 20
 _BYTES_PER_CALL = 8 << 10
-_DIVIDER = "\x01"
-_PROBE = f"Two  words,\tthen {_DIVIDER} 3\n\nmore.\r\n"
+
+# Most words are letters and perhaps some punctuation, whose ids do not depend on each other. That
+# is certain only after a letter from which normalisation splits no accent.
+_MARKS = '-.,;:!?")#$%&*'
+_PLAIN_WORD = rf"^(?:\pL+|\pL*[A-Za-zß-öø-ÿ][{_MARKS}]+)$"
+_PROBE = "Two  Words,\tit's 3.5%\n\n(or MORE) café?!\r\n"
 
 
 @dataclass(frozen=True)
@@ -42,45 +47,101 @@ class Vocabulary:
 
         No other special token is added, so a null or empty text gives `end_id` alone.
         """
-        return map_texts(text, self._encode_slice, "binary", _SLICE_BYTES)
+        return map_texts(text, _Encoder(self).encode, "binary", BATCH_BYTES)
+
+
+class _Encoder:
+    """Gives a tokenizer's ids, in a fraction of the time if they can be had word by word.
+
+    Each task has its own copy, which builds the tokenizer when it is first needed.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
+        self._letters_seen, self._others_seen = _Memory(), _Memory()
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        encoded = self._by_word(texts) if self._works_by_word else self._by_text(texts)
+        end = self._vocabulary.end_id.to_bytes(ID_BYTES, "little")
+        return pc.binary_join_element_wise(encoded, end, b"")
 
-    def _encode_slice(self, texts: pa.Array) -> pa.Array:
-        tokenizer = Tokenizer.from_str(self.definition)
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._vocabulary.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if _ignores_white_space(tokenizer):
-            encoded = _encode_by_word(tokenizer, texts)
-        else:
-            encoded = pa.array([_ids(tokenizer, text.as_py()).tobytes() for text in texts])
-        return pc.binary_join_element_wise(encoded, self.end_id.to_bytes(ID_BYTES, "little"), b"")
-
-
-def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
-    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its words, as with vocabularies that mark word ends."""
-    by_word = np.concatenate([_ids(tokenizer, word) for word in _PROBE.split()])
-    return np.array_equal(by_word, _ids(tokenizer, _PROBE))
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    """Encode each distinct word once, which takes a fraction of the time, and join the results."""
-    split = pc.ascii_split_whitespace(texts)
-    words = split.flatten().dictionary_encode()
-    calls = text_slices(words.dictionary, _BYTES_PER_CALL)
-    encoded = pa.concat_arrays([_encode_words(tokenizer, call.to_pylist()) for call in calls])
-    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, encoded.take(words.indices)), b"")
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
-    """Each word's ids. One call encodes them all, unless the divider between them is ambiguous."""
-    divider = _ids(tokenizer, _DIVIDER)
-    ids = _ids(tokenizer, f" {_DIVIDER} ".join([*words, ""]))
-    dividers = np.flatnonzero(ids == divider) if len(divider) == 1 else []
-    if len(dividers) != len(words):
-        return pa.array([_ids(tokenizer, word).tobytes() for word in words], pa.binary())
-    offsets = np.append(0, (dividers - np.arange(len(words))) * ID_BYTES).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, dividers))]
-    return pa.Array.from_buffers(pa.binary(), len(words), buffers)
+        return tokenizer
+
+    @cached_property
+    def _closing_ids(self) -> np.ndarray:
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        tokens = self._tokenizer.get_vocab().items() if suffix else ()
+        return np.array([number for token, number in tokens if token.endswith(suffix)])
+
+    @cached_property
+    def _works_by_word(self) -> bool:
+        """Whether the vocabulary marks word ends and ignores case and spacing."""
+        probe = pa.array([_PROBE])
+        return len(self._closing_ids) > 0 and self._by_word(probe).equals(self._by_text(probe))
+
+    def _by_text(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._ids(text.as_py()).tobytes() for text in texts], pa.binary())
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.flatten().dictionary_encode()
+        encoded = self._distinct_words(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, encoded), b"")
+
+    def _distinct_words(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        letters = is_plain * pc.binary_length(pc.ascii_rtrim(words, _MARKS)).to_numpy()
+        # The same bytes with a cut after each word's letters, of which an odd word gets none.
+        _, offsets, data = words.buffers()
+        cuts = np.frombuffer(offsets, np.int32, len(words) + 1).repeat(2)[:-1]
+        cuts[1::2] += letters
+        parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), data)
+        return pc.binary_join_element_wise(
+            self._letters_seen.recall(pc.ascii_lower(parts[0::2]), self._letter_runs),
+            self._others_seen.recall(parts[1::2], self._any_words),
+            b"",
+        )
+
+    def _letter_runs(self, runs: list[str]) -> pa.Array:
+        """A run of letters has one closing id, so the runs are encoded as one text and then cut."""
+        ids = self._ids(" ".join(runs))
+        ends = np.append(0, np.flatnonzero(np.isin(ids, self._closing_ids)) + 1)
+        closed = np.cumsum(list(map(bool, runs)))
+        return _cut(ids, ends[closed]) if len(ends) - 1 == closed[-1] else self._any_words(runs)
+
+    def _any_words(self, words: list[str]) -> pa.Array:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ends = np.searchsorted(encoding.word_ids, np.arange(len(words)), "right")
+        return _cut(np.array(encoding.ids, "<u4"), ends)
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
+
+
+class _Memory:
+    """The ids of the first `MAX_REMEMBERED_WORDS` words seen, among which are all common ones."""
+
+    def __init__(self):
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def recall(self, words: pa.Array, encode: Callable[[list[str]], pa.Array]) -> pa.Array:
+        """Each word's ids. `encode` is asked once for each distinct word that is not remembered."""
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        calls = text_slices(numbered.dictionary[known:], _BYTES_PER_CALL)
+        ids = pa.concat_arrays([self._ids, *(encode(call.to_pylist()) for call in calls if call)])
+        self._words = numbered.dictionary[:MAX_REMEMBERED_WORDS]
+        self._ids = ids[:MAX_REMEMBERED_WORDS]
+        return ids.take(numbered.indices[known:])
+
+
+def _cut(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    offsets = np.append(0, ends * ID_BYTES).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(ends), buffers)

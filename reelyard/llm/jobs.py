@@ -96,7 +96,7 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer: str | None = Non
     packing = Packing()
     pieces = cut_pieces(documents, Vocabulary.load(tokenizer), packing.capacity)
     summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return place_pieces(summed, packing.streams(documents.count()), packing)
+    return place_pieces(summed, packing.streams(documents), packing)
 
 
 def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,11 +35,12 @@ class Packing:
     capacity: int = 2048
     open_sequences: int = 1024
     lookahead: int = 1024
-    documents_per_stream: int = 32_768
+    bytes_per_stream: int = 64 << 20
 
-    def streams(self, documents: int) -> int:
-        """How many streams this many documents are dealt to."""
-        return max(math.ceil(documents / self.documents_per_stream), 1)
+    def streams(self, documents: DataFrame) -> int:
+        """How many streams the documents need. Each counts a byte more, for its closing id."""
+        (size,) = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()
+        return math.ceil((size or 1) / self.bytes_per_stream)
 
 
 class OpenSequences:
@@ -133,7 +134,7 @@ def pack_documents(
 ) -> DataFrame:
     """The pieces of `cut_pieces`, placed. Repeated rows and rows without an id are all packed."""
     pieces = cut_pieces(documents, vocabulary, packing.capacity)
-    return place_pieces(pieces, packing.streams(documents.count()), packing)
+    return place_pieces(pieces, packing.streams(documents), packing)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

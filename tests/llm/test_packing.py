@@ -63,6 +63,7 @@ def test_every_token_is_packed_once_with_little_room_to_spare(spark, corpus):
 def test_ids_are_those_of_the_tokenizer_whatever_separates_the_words(spark, file):
     vocabulary = Vocabulary.load(os.path.join(os.environ[FOLDER_VARIABLE], file), end_id=7)
     parts = [*"aΣİé'ś\x01\x1c\x85  😀9!\t\n\x0b  ", "<|endoftext|>"]
+    parts += ["<|ENDOFTEXT|>", "J\u030c", "Word", ".", ", "]
     random = np.random.default_rng(0)
     texts = ["".join(random.choice(parts, size)) for size in range(200)] + [" ", "plain words"]
     found = documents(spark, texts).select(vocabulary.encode("text"))
@@ -71,7 +72,7 @@ def test_ids_are_those_of_the_tokenizer_whatever_separates_the_words(spark, file
 
 def test_documents_can_be_read_back_from_the_sequences_of_several_streams(spark):
     vocabulary, texts = Vocabulary.load(), [prose(seed, seed) for seed in range(60)]
-    packing = Packing(capacity=32, open_sequences=3, lookahead=1, documents_per_stream=20)
+    packing = Packing(capacity=32, open_sequences=3, lookahead=1, bytes_per_stream=3000)
     placed = pack_documents(documents(spark, texts), vocabulary, packing)
     pieces = placed.collect()
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(placed).collect()}
@@ -85,5 +86,5 @@ def test_documents_can_be_read_back_from_the_sequences_of_several_streams(spark)
 
 def test_repeats_of_one_row_are_spread_over_the_streams(spark):
     repeats = spark.range(400, numPartitions=2).selectExpr("1 AS doc_id", "'a' AS text")
-    placed = pack_documents(repeats, Vocabulary.load(), Packing(documents_per_stream=100))
+    placed = pack_documents(repeats, Vocabulary.load(), Packing(bytes_per_stream=200))
     assert [row["count"] for row in placed.groupBy("sequence_id").count().collect()] == [100] * 4

@@ -93,9 +93,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
-    parser.add_argument("output_dir", help="where to write the packed pieces")
+    parser.add_argument("output_dir", help="the folder to write pieces.parquet to")
     request = parser.parse_args()
-    write_table(run(build_session(), request.data_dir), request.output_dir)
+    write_table(run(build_session(), request.data_dir), f"{request.output_dir}/pieces.parquet")
 
 
 if __name__ == "__main__":

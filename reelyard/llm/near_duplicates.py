@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from reelyard.llm.components import components
 from reelyard.llm.minhash import Similarity
 from reelyard.operators.aggregates import count_by
-from reelyard.operators.joins import lookup, semi_join
+from reelyard.operators.joins import lookup
 from reelyard.session import default_settings
 from reelyard.storage.scratch import materialize, scratch_scope, store
 
@@ -170,16 +170,17 @@ def _remaining_tiles(
     """A `tile` for any two nodes that share a prefix list and may not have been compared.
 
     A large group gets blocks of its own, which need not meet each other. The other nodes get blocks
-    by their anchor. A node goes to one tile for each block that occurs in its open lists.
+    by the first anchor in their open lists, which gathers a neighbourhood in few and full blocks.
+    A node goes to one tile for each block that occurs in its open lists.
     """
     placed = _with_group(tiles.where(F.col("draw") == "first"), groups)
     nodes = materialize(placed.join(members.select("node", "prefix"), "node"))
     postings = nodes.select(F.explode("prefix").alias("list"), *placed.columns)
     is_open = (F.min("tile") != F.max("tile")) & (F.min("group") != F.max("group"))
-    open_lists = postings.groupBy("list").agg(is_open.alias("is_open")).where("is_open")
-    postings = materialize(semi_join(postings, open_lists, "list"))
+    lists = postings.groupBy("list").agg(is_open.alias("is_open"), F.min("anchor").alias("anchor"))
+    postings = materialize(lookup(postings.drop("anchor"), lists.where("is_open"), "list"))
 
-    nodes = postings.select("node", "weight", "anchor", "group").distinct()
+    nodes = postings.groupBy("node", "weight", "group").agg(F.min("anchor").alias("anchor"))
     is_large = F.sum("weight") * 4 > block_shingles
     owners = nodes.groupBy("group").agg(F.when(is_large, F.col("group")).alias("owner"))
     homes = lookup(nodes, owners, "group").withColumn("home", F.coalesce("owner", "anchor"))

@@ -171,7 +171,6 @@ def _remaining_tiles(
 
     A large group gets blocks of its own, which need not meet each other. The other nodes get blocks
     by the first anchor in their open lists, which gathers a neighbourhood in few and full blocks.
-    A node goes to one tile for each block that occurs in its open lists.
     """
     placed = _with_group(tiles.where(F.col("draw") == "first"), groups)
     nodes = materialize(placed.join(members.select("node", "prefix"), "node"))
@@ -185,12 +184,21 @@ def _remaining_tiles(
     owners = nodes.groupBy("group").agg(F.when(is_large, F.col("group")).alias("owner"))
     homes = lookup(nodes, owners, "group").withColumn("home", F.coalesce("owner", "anchor"))
     blocks = _deal_to_blocks(homes, ["home"], block_shingles).select("node", "block", "owner")
-    postings = materialize(postings.select("list", "node").join(blocks, "node"))
+    return _meetings(materialize(postings.select("list", "node").join(blocks, "node")))
 
-    others = postings.select("list", "block", "owner").distinct().toDF("list", "other", "its_owner")
-    same_group = F.coalesce(F.col("owner") == F.col("its_owner"), F.lit(False))
-    tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-    return lookup(postings, others, "list").where(~same_group).select("node", tile)
+
+def _meetings(postings: DataFrame) -> DataFrame:
+    """Each `node` in one `tile` with every block that occurs in its lists and has another owner.
+
+    Most long lists of a family reach the same blocks, so such a `reach` is expanded only once.
+    """
+    present = postings.select("list", "block", "owner").distinct()
+    reaches = present.groupBy("list").agg(F.bit_xor("block").alias("reach"))
+    reaching = materialize(lookup(postings, reaches, "list").drop("list").distinct())
+    others = reaching.select("reach", F.struct("block", "owner").alias("other")).distinct()
+    same_group = F.coalesce(F.col("owner") == F.col("other.owner"), F.lit(False))
+    tile = F.xxhash64(F.least("block", "other.block"), F.greatest("block", "other.block"))
+    return lookup(reaching, others, "reach").where(~same_group).select("node", tile.alias("tile"))
 
 
 def _deal_to_blocks(nodes: DataFrame, keys: Sequence[str], block_shingles: int) -> DataFrame:

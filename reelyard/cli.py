@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelyard.extracts import jobs as extract_jobs
 from reelyard.maintenance import jobs as maintenance_jobs
+from reelyard.maintenance.versions import VersionedCatalog
 from reelyard.models import jobs as model_jobs
 from reelyard.network import jobs as network_jobs
 from reelyard.plans import jobs as analysis_jobs
@@ -77,6 +78,12 @@ def _load(spark: SparkSession, request: argparse.Namespace) -> None:
     load_catalog(spark, request.input_dir, request.output_dir, strict, request.header)
 
 
+def _publish(spark: SparkSession, request: argparse.Namespace) -> None:
+    catalog = VersionedCatalog(spark, request.output_dir)
+    version = catalog.publish(request.input_dir, not request.quarantine, request.header)
+    print(catalog.read(version).folder)
+
+
 def _resume(spark: SparkSession, request: argparse.Namespace) -> None:
     files = ResumableLoad(spark, request.input_dir, request.output_dir).run(request.max_files)
     print(f"Files loaded: {files}")
@@ -142,6 +149,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser(
         "load", parents=[checked], help="load raw files into typed tables"
     ).set_defaults(action=_load)
+    commands.add_parser(
+        "publish", parents=[checked], help="apply raw files as a new version and print its folder"
+    ).set_defaults(action=_publish)
     resume = commands.add_parser(
         "resume", parents=[delivery], help="load the raw files that no earlier run has finished"
     )

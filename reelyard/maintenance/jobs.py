@@ -5,12 +5,16 @@ that is given the same folder again goes on from what is stored there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reelyard.maintenance import deliveries
+from reelyard.maintenance import cleaning, deliveries
 from reelyard.maintenance.current_ratings import CurrentRatings
 from reelyard.maintenance.genre_summary import GenreRatingSummary
+from reelyard.maintenance.versions import VersionedCatalog, compare_versions
 from reelyard.sources.catalog import Catalog
+from reelyard.sources.lines import restore_delivery
 from reelyard.sources.schemas import CREW, RATINGS, TITLES
+from reelyard.storage.folders import write_table
 from reelyard.storage.scratch import new_folder
 
 
@@ -54,3 +58,35 @@ def refresh_genre_ratings(
     summary = GenreRatingSummary(data.titles, output_dir or new_folder(spark, "genre_summary"))
     summary.start_from(data.ratings)
     return summary.apply_delivery(data.lines(RATINGS))
+
+
+def publish_catalog_version(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Publish the delivery as the catalogue's next version, and report how the analyses moved.
+
+    Invalid lines are quarantined unless `strict`. Each table's archived lines are restored to one
+    text file, because the names of the files that they came in need not tell which line came last.
+    """
+    output_dir = output_dir or new_folder(spark, "catalog_versions")
+    data, delivery = Catalog(spark, data_dir), f"{output_dir}/delivery"
+    in_one_file = {
+        layout: lines.withColumn("file_name", F.lit(layout.dump_name))
+        for layout, lines in data.all_lines().items()
+    }
+    restore_delivery(spark, in_one_file, delivery)
+    catalog = VersionedCatalog(spark, output_dir)
+    catalog.start_from(data.all_records())
+    version = catalog.publish(delivery, strict)
+    changes = compare_versions(catalog.read(version - 1), catalog.read(version))
+    return write_table(changes, f"{output_dir}/changes")
+
+
+def clean_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a catalogue with one record per id and no dangling ids, and list its records.
+
+    The analyses can read `output_dir` like `data_dir`. What was removed is in its `quarantine`.
+    """
+    output_dir = output_dir or new_folder(spark, "clean_catalog")
+    tables = Catalog(spark, data_dir).all_records().values()
+    return cleaning.record_listing(cleaning.write_clean_catalog(*tables, output_dir))

@@ -1,7 +1,8 @@
 """What each maintained table must hold in the end, stated in DuckDB SQL for the tests."""
 
-from reelyard.plans.sql import BEST_RATINGS, GENRE_DECADE_TOTALS, MENTIONS
-from reelyard.sources.sql import PARSED_CREW, PARSED_RATINGS, PARSED_TITLES
+from reelyard.plans.sql import BEST_RATINGS, GENRE_DECADE_TOTALS, HEADLINE_ANALYSES, MENTIONS
+from reelyard.sources.schemas import CREW, PEOPLE, RATINGS, TITLES, Layout
+from reelyard.sources.sql import PARSED_CREW, PARSED_PEOPLE, PARSED_RATINGS, PARSED_TITLES
 
 _DELIVERED = """
     SELECT * EXCLUDE (source, line_id, file_name, line, fault) FROM {} WHERE fault IS NULL
@@ -42,3 +43,72 @@ SELECT decade, genre, later.entries, later.total_votes, later.rating,
        earlier.rating AS previous_rating
 FROM later LEFT JOIN earlier USING (decade, genre)
 """
+
+
+def _after_delivery(layout: Layout, parsed: str) -> str:
+    return f"""
+    WITH delivered AS (
+        SELECT {", ".join(layout.columns)} FROM {parsed} WHERE fault IS NULL
+        QUALIFY row_number() OVER (PARTITION BY {layout.key} ORDER BY line_id DESC) = 1)
+    SELECT * FROM delivered
+    UNION ALL SELECT * FROM {layout.name} ANTI JOIN delivered USING ({layout.key})"""
+
+
+def _fullest_rows(layout: Layout) -> str:
+    nulls = " + ".join(f"({name} IS NULL)::INTEGER" for name in layout.columns)
+    smallest = ", ".join(f"{name} NULLS FIRST" for name in layout.columns)
+    return f"""(
+    SELECT * FROM {layout.name}
+    QUALIFY row_number() OVER (PARTITION BY {layout.key} ORDER BY {nulls}, {smallest}) = 1)"""
+
+
+def _first_occurrences(items: str, condition: str = "true") -> str:
+    is_first = f"list_position({items}, item) = place"
+    return f"list_filter({items}, lambda item, place: {is_first} AND {condition}) AS {items}"
+
+
+_FIGURES = f"""{HEADLINE_ANALYSES}
+UNION ALL SELECT 'titles', NULL, NULL, NULL, count(*) FROM titles
+UNION ALL SELECT 'ratings', NULL, NULL, NULL, count(*) FROM ratings
+UNION ALL SELECT 'crew', NULL, NULL, NULL, count(*) FROM crew
+UNION ALL SELECT 'people', NULL, NULL, NULL, count(*) FROM people"""
+
+PUBLISH_CATALOG_VERSION = f"""
+WITH new_titles AS ({_after_delivery(TITLES, PARSED_TITLES)}),
+new_ratings AS ({_after_delivery(RATINGS, PARSED_RATINGS)}),
+new_crew AS ({_after_delivery(CREW, PARSED_CREW)}),
+new_people AS ({_after_delivery(PEOPLE, PARSED_PEOPLE)}),
+earlier AS ({_FIGURES}),
+later AS (WITH titles AS (FROM new_titles), ratings AS (FROM new_ratings), crew AS (FROM new_crew),
+               people AS (FROM new_people) {_FIGURES})
+SELECT coalesce(l.analysis, e.analysis) AS analysis, coalesce(l.decade, e.decade) AS decade,
+       coalesce(l.rank, e.rank) AS rank, l.label, l.value,
+       e.label AS previous_label, e.value AS previous_value
+FROM later l FULL JOIN earlier e ON l.analysis = e.analysis
+     AND l.decade IS NOT DISTINCT FROM e.decade AND l.rank IS NOT DISTINCT FROM e.rank
+"""
+
+CLEAN_CATALOG = f"""
+WITH credits AS (SELECT DISTINCT * FROM {MENTIONS} SEMI JOIN people USING (nconst)),
+lists AS (SELECT tconst, list(nconst ORDER BY nconst) FILTER (role = 'director') AS directors,
+                 list(nconst ORDER BY nconst) FILTER (role = 'writer') AS writers
+          FROM credits GROUP BY tconst),
+known AS (SELECT nconst, list(tconst) AS known_ids
+          FROM (SELECT nconst, unnest(known_for_titles) AS tconst FROM people)
+          SEMI JOIN titles USING (tconst) GROUP BY nconst)
+SELECT 'titles' AS source, tconst AS record_id,
+       * EXCLUDE (tconst) REPLACE ({_first_occurrences("genres")})
+FROM {_fullest_rows(TITLES)}
+UNION ALL BY NAME
+SELECT 'ratings' AS source, tconst AS record_id, average_rating, num_votes
+FROM {BEST_RATINGS} SEMI JOIN titles USING (tconst)
+UNION ALL BY NAME
+SELECT 'crew' AS source, tconst AS record_id,
+       coalesce(directors, []) AS directors, coalesce(writers, []) AS writers
+FROM (SELECT tconst FROM crew INTERSECT SELECT tconst FROM titles) LEFT JOIN lists USING (tconst)
+UNION ALL BY NAME
+SELECT 'people' AS source, nconst AS record_id, primary_name, birth_year, death_year,
+       {_first_occurrences("primary_profession")},
+       {_first_occurrences("known_for_titles", "list_contains(known_ids, item)")}
+FROM {_fullest_rows(PEOPLE)} LEFT JOIN known USING (nconst)
+"""

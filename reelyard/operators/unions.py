@@ -6,6 +6,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more tables that have the same column names."""
-    return reduce(DataFrame.unionByName, tables)
+def union_all(tables: Iterable[DataFrame], pad: bool = False) -> DataFrame:
+    """The rows of all tables, matched by column name. With `pad`, a missing column is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=pad), tables)

@@ -115,9 +115,7 @@ EXPORT_RESULTS = f"""
 SELECT unnest(['parquet', 'json', 'csv']) AS format, * FROM ({_PROLIFIC_RANKING})
 """
 
-CATALOG_REPORT = f"""
-WITH titles AS ({LOAD_TITLES}), ratings AS ({LOAD_RATINGS}), crew AS ({LOAD_CREW}),
-     people AS ({LOAD_PEOPLE})
+HEADLINE_ANALYSES = f"""
 SELECT 'top_genres_by_decade' AS analysis, decade, rank, genre AS label, rating AS value
 FROM ({TOP_GENRES_BY_DECADE})
 UNION ALL SELECT 'genre_growth', NULL, rank, genre, growth FROM ({GENRE_GROWTH})
@@ -125,6 +123,12 @@ UNION ALL SELECT 'top_directors', NULL, rank, name, rating FROM ({TOP_DIRECTORS}
 UNION ALL SELECT 'prolific_crew', NULL, rank, name, title_count FROM ({PROLIFIC_CREW})
 """
 
+CATALOG_REPORT = f"""
+WITH titles AS ({LOAD_TITLES}), ratings AS ({LOAD_RATINGS}), crew AS ({LOAD_CREW}),
+     people AS ({LOAD_PEOPLE})
+{HEADLINE_ANALYSES}
+"""
+
 GENRE_PAIRS = f"""
 WITH tagged AS (SELECT DISTINCT tconst, genre FROM {GENRE_ITEMS}),
 counted AS (SELECT *, count(*) OVER (PARTITION BY genre) AS own FROM tagged)

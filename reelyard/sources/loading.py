@@ -32,6 +32,14 @@ def read_records(spark: SparkSession, layout: Layout, path: str, header: bool =
     return strict_records(read_lines(spark, path, header), layout)
 
 
+def require_valid(lines: DataFrame, layout: Layout) -> None:
+    """Raise `InvalidLineError` for the first of the numbered lines that is invalid, if any is."""
+    if fault := invalid_lines(lines, layout).orderBy("line_id").first():
+        why = " in ".join(filter(None, [fault.reason, fault.field]))
+        place = f"{layout.name} line in {fault.file_name}"
+        raise InvalidLineError(f"invalid {place} ({why}): {fault.line}")
+
+
 def quarantine_log(spark: SparkSession, folder: str) -> BatchTable:
     """Where a job that takes numbered lines batch by batch keeps its `invalid_lines`."""
     schema = f"source string, {LINE_SCHEMA}, reason string, field string"

@@ -37,6 +37,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file. Unlike a rename, that is a single step on every file system."""
+    system, location = locate(spark, path)
+    system.create(location, False).close()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename `source` to `target`, which must not exist yet."""
     system, destination = locate(spark, target)

@@ -89,3 +89,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     names = [words[0] for words in listed]
     assert "top_directors" in names and len(set(names)) == len(names)
     assert all(len(words) > 3 for words in listed)
+
+
+def test_a_published_version_can_be_analysed(delivery, capsys):
+    assert cli.main(["publish", delivery, f"{delivery}/out"]) == 1
+    assert cli.main(["publish", delivery, f"{delivery}/out", "--header"]) == 0
+    folder = capsys.readouterr().out.strip()
+    assert cli.main(["run", "top_directors", folder]) == 0
+    assert "Zoë Example" in capsys.readouterr().out

@@ -8,6 +8,10 @@ given as dated entries with these columns:
 - `action`: "block", "allow", or "remove" to take the rule off that list.
 - `dated_at`: when the entry took effect.
 
+Addresses and rules are read as a browser reads them, so that another spelling does not evade a
+rule: backslashes are slashes, tabs and line breaks are dropped, percent escapes are decoded, and
+"." and ".." segments are resolved. A host's Unicode and Punycode forms each need their own rule.
+
 Everything is built-in expressions and equi-joins. No side is assumed to be small, and the joins are
 in the shape in which Spark can split a hot host over many tasks.
 """
@@ -16,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelyard.operators.joins import lookup
-from reelyard.storage.scratch import materialize, store
+from reelyard.storage.scratch import Scratch, materialize, store
 
 # From the most lenient to the strictest.
 ACTIONS = ["remove", "allow", "block"]
@@ -24,6 +28,7 @@ VERDICT_COLUMNS = ("blocked", "rule", "category", "listed_at")
 
 _SCHEME_AND_LOGIN = r"^\s*+(?:[A-Za-z][A-Za-z0-9+.-]*+://|//)?(?:[^/?#]*@)?"
 _HOST_AND_PATH = _SCHEME_AND_LOGIN + r"(\[[^\]/?#]*+\]|[^:/?#\s]*+)[^/?#]*+([^?#\s]*+)"
+_DOTS = "[.。．｡]"
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -70,17 +75,15 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     replace any columns of these names. Without such an entry, a host or a time they are null, and
     `blocked` is false. Hosts are compared in lower case, paths by whole segments as written.
     """
-    depths = {depth: F.coalesce(F.max(depth), F.lit(0)) for depth in ("labels", "segments")}
+    depths = {depth: F.collect_set(depth) for depth in ("labels", "segments")}
     intervals = store(validity_intervals(entries), **depths)
     # No rule is deeper than this, so URLs that agree so far share their verdict.
+    labels, segments = (max(intervals.figures[depth], default=0) for depth in depths)
     host, path = _parts("url")
-    place = _rule(
-        F.reverse(F.slice(F.reverse(host), 1, intervals.figures["labels"])),
-        F.slice(path, 1, intervals.figures["segments"]),
-    )
+    place = _rule(F.reverse(F.slice(F.reverse(host), 1, labels)), F.slice(path, 1, segments))
     visit = F.struct(place.alias("place"), "fetched_at").alias("visit")
     rows = captures.drop(*VERDICT_COLUMNS).select(F.struct("*").alias("capture"), visit)
-    active = _active_entries(materialize(rows.select("visit").distinct()), intervals.rows)
+    active = _active_entries(materialize(rows.select("visit").distinct()), intervals)
     blocks = (F.col("action") == "block").alias("blocks")
     decisive = F.max(F.struct("labels", "segments", blocks, "valid_from", "category", "rule"))
     verdicts = active.groupBy("visit").agg(decisive.alias("entry"))
@@ -93,20 +96,20 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _active_entries(visits: DataFrame, intervals: DataFrame) -> DataFrame:
+def _active_entries(visits: DataFrame, intervals: Scratch) -> DataFrame:
     """The as-of join: each `visit` with the intervals that cover its place at its time.
 
     Joining by month as well as rule compares a visit only with the entries valid about then,
     however long the rule's history is.
     """
     fetched_at, month, valid_to = F.col("visit.fetched_at"), F.col("month"), F.col("valid_to")
-    covered = visits.select("visit", *_parts("visit.place")).select(
+    covered = visits.select(
         "visit",
         F.trunc(fetched_at, "month").alias("month"),
-        F.explode(_covering_rules()).alias("rule"),
+        F.explode(_covering_rules(F.col("visit.place"), **intervals.figures)).alias("rule"),
     )
     monthly = (
-        lookup(intervals, covered.select("rule", "month").distinct(), "rule")
+        lookup(intervals.rows, covered.select("rule", "month").distinct(), "rule")
         .where(F.trunc("valid_from", "month") <= month)
         .where(valid_to.isNull() | (month <= F.to_date(valid_to)))
     )
@@ -118,21 +121,51 @@ def _active_entries(visits: DataFrame, intervals: DataFrame) -> DataFrame:
 
 
 def _parts(url: str) -> tuple[Column, Column]:
-    """The labels of a URL's `host` and the segments of its `path`."""
-    host = F.split(F.lower(F.regexp_extract(url, _HOST_AND_PATH, 1)), r"\.")
-    path = F.split(F.regexp_extract(url, _HOST_AND_PATH, 2), "/")
-    return F.array_remove(host, "").alias("host"), F.array_remove(path, "").alias("path")
+    """The labels of a URL's `host` and the segments of its `path`, each in one spelling."""
+    address = F.translate(url, "\\\t\r\n", "/")
+    host, path = (F.regexp_extract(address, _HOST_AND_PATH, group) for group in (1, 2))
+    labels = F.array_remove(F.split(F.lower(_decoded(host)), _DOTS), "")
+    segments = F.array_remove(F.split(path, "/"), "")
+    resolved = _without_dot_segments(F.transform(segments, _decoded))
+    segments = F.when(address.rlike(r"%|/\."), resolved).otherwise(segments)
+    return labels.alias("host"), segments.alias("path")
+
+
+def _decoded(part: Column) -> Column:
+    """A host or segment with only "%" and "/" escaped. One with broken escapes stays as it is."""
+    plain = F.try_url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
+    escaped = F.replace(F.replace(plain, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
+    return F.when(~plain.contains("\N{REPLACEMENT CHARACTER}"), escaped).otherwise(part)
+
+
+def _without_dot_segments(segments: Column) -> Column:
+    def follow(path: Column, segment: Column) -> Column:
+        parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.concat(path, F.array(segment)))
+
+    steps = F.array_remove(segments, ".")
+    followed = F.aggregate(steps, F.array().cast("array<string>"), follow)
+    return F.when(F.array_contains(steps, ".."), followed).otherwise(steps)
 
 
 def _rule(host: Column, path: Column) -> Column:
     return F.concat_ws("/", F.array_join(host, "."), path)
 
 
-def _covering_rules() -> Column:
-    """Each end of the `host` with each start of the `path`."""
-    host, path = F.col("host"), F.col("path")
-    domains = F.transform(host, lambda _, at: F.slice(host, at + 1, F.size(host)))
-    folders = F.transform(F.sequence(F.lit(0), F.size(path)), lambda depth: F.slice(path, 1, depth))
+def _covering_rules(place: Column, labels: list[int], segments: list[int]) -> Column:
+    """Each end of the place's host with each start of its path, at the depths that rules have."""
+    host, path = F.substring_index(place, "/", 1), F.regexp_extract(place, "(?s)/.*", 0)
+
+    def cuts(text: Column, separator: str, counts: list[int]) -> Column:
+        def cut(count: Column) -> Column:
+            return F.call_function("substring_index", text, F.lit(separator), count)
+
+        parts = F.size(F.split(text, f"[{separator}]"))
+        wanted = F.lit(counts).cast("array<int>")
+        return F.transform(F.filter(wanted, lambda count: F.abs(count) <= parts), cut)
+
+    domains = cuts(host, ".", [-depth for depth in labels])
+    folders = cuts(path, "/", [depth + 1 for depth in segments])
     return F.flatten(
-        F.transform(domains, lambda domain: F.transform(folders, lambda top: _rule(domain, top)))
+        F.transform(domains, lambda domain: F.transform(folders, lambda top: F.concat(domain, top)))
     )

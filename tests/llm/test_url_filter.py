@@ -93,6 +93,37 @@ def test_odd_urls_and_clashing_columns(spark):
     assert judged.columns[:5] == ["url", "fetched_at", "visit", "host", "blocked"]
 
 
+def test_another_spelling_of_an_address_gets_the_same_verdict(spark):
+    cases = {
+        "https://bad.example/%61ds": "bad.example/ads",
+        "https://%42ad%2Eexample/ads": "bad.example/ads",
+        "https://bad。example/ads": "bad.example/ads",
+        "https://bad.exa\tmple/a\nds": "bad.example/ads",
+        "https://bad.example/news/.././ads/x": "bad.example/ads",
+        "https://bad.example/../news/%2e%2E/ads": "bad.example/ads",
+        r"https:\\bad.example\ads\@good.example": "bad.example/ads",
+        "https://bad.example/caf%c3%a9+%2f": "bad.example/café+%2F",
+        "https://bad.example/%FF/100%": "bad.example/%FF",
+        "https://bad.example/%FE": None,
+        "https://bad.example/ads/../news": None,
+        "https://bad.example/ads%2Fx": None,
+        "https://bad.example/ads%3Fx": None,
+        "https://bad.example/%2561ds": None,
+    }
+    rules = ["bad.example/ads", "bad.example/café%2B%2F", "bad.example/%FF"]
+    entries = table(spark, ENTRIES, [(rule, "ads", "block", day(0)) for rule in rules])
+    judged = judge_captures(table(spark, CAPTURES, [(url, day(1)) for url in cases]), entries)
+    assert dict(rows(judged.select("url", "rule"))) == cases
+
+
+def test_a_very_deep_rule_adds_only_its_own_depth_to_the_search(spark):
+    deep = f"{'a.' * 3000}example{'/b' * 3000}"
+    entries = [("example", "spam", "allow", day(0)), (deep, "spam", "block", day(0))]
+    captures = [(f"w.{deep}/c", day(1)), (deep.removesuffix("/b"), day(2))]
+    judged = judge_captures(table(spark, CAPTURES, captures), table(spark, ENTRIES, entries))
+    assert dict(rows(judged.select("fetched_at", "rule"))) == {day(1): deep, day(2): "example"}
+
+
 def test_empty_tables(spark):
     captures = table(spark, CAPTURES, [("a.example", day(1))])
     entries = table(spark, ENTRIES, [("a.example", "spam", "block", day(0))])

@@ -16,6 +16,8 @@ Everything is built-in expressions and equi-joins. No side is assumed to be smal
 in the shape in which Spark can split a hot host over many tasks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,30 +124,38 @@ def _active_entries(visits: DataFrame, intervals: Scratch) -> DataFrame:
 
 def _parts(url: str) -> tuple[Column, Column]:
     """The labels of a URL's `host` and the segments of its `path`, each in one spelling."""
-    address = F.translate(url, "\\\t\r\n", "/")
+    address = F.replace(F.regexp_replace(url, r"[\t\r\n]", ""), F.lit("\\"), F.lit("/"))
     host, path = (F.regexp_extract(address, _HOST_AND_PATH, group) for group in (1, 2))
-    labels = F.array_remove(F.split(F.lower(_decoded(host)), _DOTS), "")
-    segments = F.array_remove(F.split(path, "/"), "")
-    resolved = _without_dot_segments(F.transform(segments, _decoded))
-    segments = F.when(address.rlike(r"%|/\."), resolved).otherwise(segments)
-    return labels.alias("host"), segments.alias("path")
+    labels = F.array_remove(F.split(F.lower(_applied(_decoded, host)), _DOTS), "")
+    segments = F.transform(F.array_remove(F.split(path, "/"), ""), _decoded)
+    return labels.alias("host"), _applied(_resolved, F.array_remove(segments, ".")).alias("path")
+
+
+def _applied(function: Callable[[Column], Column], value: Column) -> Column:
+    """`function(value)`, with the value computed once however often the function uses it."""
+    return F.transform(F.array(value), function)[0]
 
 
 def _decoded(part: Column) -> Column:
     """A host or segment with only "%" and "/" escaped. One with broken escapes stays as it is."""
+
+    def escaped(plain: Column) -> Column:
+        safe = F.replace(F.replace(plain, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
+        return F.when(~plain.contains("\N{REPLACEMENT CHARACTER}"), safe)
+
     plain = F.try_url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
-    escaped = F.replace(F.replace(plain, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
-    return F.when(~plain.contains("\N{REPLACEMENT CHARACTER}"), escaped).otherwise(part)
+    return F.coalesce(F.when(part.contains("%"), _applied(escaped, plain)), part)
+
 
+def _resolved(segments: Column) -> Column:
+    """The segments that remain when each ".." has taken back the one before it."""
 
-def _without_dot_segments(segments: Column) -> Column:
     def follow(path: Column, segment: Column) -> Column:
         parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
         return F.when(segment == "..", parent).otherwise(F.concat(path, F.array(segment)))
 
-    steps = F.array_remove(segments, ".")
-    followed = F.aggregate(steps, F.array().cast("array<string>"), follow)
-    return F.when(F.array_contains(steps, ".."), followed).otherwise(steps)
+    followed = F.aggregate(segments, F.array().cast("array<string>"), follow)
+    return F.when(F.array_contains(segments, ".."), followed).otherwise(segments)
 
 
 def _rule(host: Column, path: Column) -> Column:

@@ -13,9 +13,11 @@ from reelyard.defaults import CUTOFF_YEAR
 from reelyard.models.traits import TRAIT, TYPE, crew_traits, describe_titles, type_traits
 from reelyard.operators.aggregates import count_by, sum_by
 from reelyard.operators.joins import lookup
+from reelyard.operators.sizing import spread
+from reelyard.plans.credits import mentions
 from reelyard.plans.titles import per_genre
 from reelyard.storage.folders import publishing
-from reelyard.storage.scratch import materialize
+from reelyard.storage.scratch import materialize, store
 
 # A trait's votes are shrunk as if it had this many more titles without any genre.
 PRIOR_TITLES = 2
@@ -36,8 +38,10 @@ class GenreModel:
     @classmethod
     def train(cls, works: DataFrame, crew: DataFrame, folder: str) -> "GenreModel":
         """Fit and save a model from rows of `describe_titles` that have a genre."""
+        # Titles with the same genres meet in one task, but those of a busy trait do not all.
+        traits = _traits(works, crew, keep=["genres"]).select(*TRAIT, "genres")
         counts = (
-            _traits(works, crew, keep=["genres"])
+            spread(traits, mentions(crew).count() + works.count(), *TRAIT, "genres")
             .select(*TRAIT, F.posexplode("genres").alias("place", "genre"))
             .groupBy(*TRAIT, "genre")
             .agg(F.count("*").alias("titles"), F.count_if(F.col("place") == 0).alias("led"))
@@ -56,9 +60,12 @@ class GenreModel:
 
     def predict(self, works: DataFrame, crew: DataFrame) -> DataFrame:
         """Add a `predicted_genre` to rows of `describe_titles`, without looking at their genres."""
-        votes = lookup(_traits(works, crew), self._votes, TRAIT)
+        # The join multiplies each trait by its genres, so its votes are counted and dealt anew.
+        cast = lookup(_traits(works, crew), self._votes, TRAIT).select("tconst", "genre", "votes")
+        votes = store(cast, size=F.count("*"))
+        by_title = spread(votes.rows, votes.figures["size"], "tconst")
         winners = (
-            sum_by(votes, ["tconst", "genre"], ["votes"])
+            sum_by(by_title, ["tconst", "genre"], ["votes"])
             .groupBy("tconst")
             .agg(F.min(F.struct(-F.col("votes"), "genre"))["genre"].alias("winner"))
         )

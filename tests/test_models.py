@@ -1,5 +1,6 @@
 """The models against exact solutions, and on titles that they were not trained on."""
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,6 +11,7 @@ from reelyard.models import genre, jobs, reception
 from reelyard.models.recommendations import WriterRecommender
 from reelyard.models.segments import cluster_crew_by_genre
 from reelyard.models.traits import describe_titles
+from reelyard.operators import sizing
 from reelyard.plans import sql
 from reelyard.plans.titles import title_years
 from reelyard.sources.catalog import Catalog
@@ -148,6 +150,19 @@ def test_the_genres_of_new_titles_do_not_reach_their_suggestions(spark, odd_dir,
     assert dict(rows(blind.select("tconst", "predicted_genre"))) == expected
 
 
+def test_more_votes_are_added_up_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    names = [f"genre{number:02}" for number in range(40)]
+    records = [title(name, 2000, [name]) for name in names] + [title("twin", 2000, names[-1:])]
+    records += [title(f"new{number}", 2024, kind="short") for number in range(100)]
+    titles = table(spark, TITLES.schema, records)
+    crew = table(spark, CREW.schema, [(record[0], ["versatile"], None) for record in records])
+    with executed_queries(spark) as queries:
+        found = genre.predict_genre(titles, crew, str(tmp_path / "model")).collect()
+    assert [row.predicted_genre for row in found] == names[-1:] * 100
+    assert re.search(r"hashpartitioning\(tconst#\d+, 40\), REPARTITION_BY_NUM", queries[-1].plan)
+
+
 def test_models_without_a_past_still_answer(spark, tmp_path):
     tables = {"titles": [title("t", 2024, ["Drama"])], "ratings": [("t", 9.0, 20_000)]}
     folder = write_catalog(tmp_path, tables)

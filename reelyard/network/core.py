@@ -9,7 +9,13 @@ from reelyard.operators.contraction import both_ways
 from reelyard.operators.joins import lookup, semi_join
 from reelyard.operators.memberships import set_fingerprint, shared_items
 from reelyard.operators.unions import union_all
-from reelyard.storage.scratch import materialize, store
+from reelyard.storage.scratch import Scratch, materialize, store
+
+# A layer of more people than these is joined to the links by a shuffle.
+MAX_BROADCAST_PEOPLE = 500_000
+
+# The table of all people is written anew once this share of them has lost links.
+PENDING_SHARE = 0.05
 
 
 def collaboration_core(
@@ -25,21 +31,47 @@ def collaboration_core(
         raise ValueError(f"min_links must be at least 1, not {min_links}")
     teams = split_teams(crew, max(small_team, min_links))
     links = store(teammates(teams.small).distinct())
-    counts = _count_links(links.rows, teams.large)
-
-    is_weak = F.col("core_links") < min_links
-    weak = F.count_if(is_weak)
-    standing = store(counts.withColumn("core_links", F.col("all_links")), weak=weak)
-    while standing.figures["weak"]:
-        leaving = standing.rows.where(is_weak).select(F.col("nconst").alias("b"))
-        cut = lookup(both_ways(links.rows), leaving, "b", "left_semi")
-        losses = count_by(cut.withColumnRenamed("a", "nconst"), ["nconst"], "lost")
-        staying = standing.rows.where(~is_weak).join(losses, "nconst", "left").fillna({"lost": 0})
-        staying = staying.withColumn("core_links", F.col("core_links") - F.col("lost"))
-        earlier, standing = standing, store(staying.drop("lost"), weak=weak)
-        earlier.discard()
+    core = _peel(_count_links(links.rows, teams.large), links.rows, min_links)
     links.discard()
-    return standing.rows.select("nconst", "core_links", "all_links")
+    return core.select("nconst", "core_links", "all_links")
+
+
+def _peel(counts: DataFrame, links: DataFrame, min_links: int) -> DataFrame:
+    """The people of `counts` who are left, with their `core_links`, when nobody has too few.
+
+    After the first few, layers are thin. Such a layer only reads the links and the people, and
+    writes nothing but the losses. Those are set off against the people once they have piled up.
+    """
+    size, left = F.count("*"), F.col("core_links") - F.col("lost")
+    standing = store(counts.withColumn("core_links", F.col("all_links")), size=size)
+    weak = standing.rows.where(F.col("core_links") < min_links)
+    leaving, losses = store(weak.select("nconst"), size=size), None
+    while leaving.figures["size"]:
+        cut = lookup(both_ways(links), _broadcast_if_few(leaving).toDF("b"), "b", "left_semi")
+        lost = cut.select("a", F.lit(1), F.lit(1)).toDF("nconst", "lost", "just_lost")
+        spent = [leaving]
+        if losses:
+            lost = lost.union(losses.rows.withColumn("just_lost", F.lit(0)))
+            spent.append(losses)
+        losses = store(sum_by(lost, ["nconst"], ["lost", "just_lost"]), size=size)
+        touched = standing.rows.join(_broadcast_if_few(losses), "nconst", "left")
+        has_just_fallen = (left < min_links) & (left + F.col("just_lost") >= min_links)
+        leaving = store(touched.where(has_just_fallen).select("nconst"), size=size)
+        most_losses = min(standing.figures["size"] * PENDING_SHARE, MAX_BROADCAST_PEOPLE / 2)
+        if losses.figures["size"] > most_losses or not leaving.figures["size"]:
+            settled = touched.fillna({"lost": 0}).where(left >= min_links)
+            settled = settled.withColumn("core_links", left).select(*standing.rows.columns)
+            spent += [standing, losses]
+            standing, losses = store(settled, size=size), None
+        for table in spent:
+            table.discard()
+    leaving.discard()
+    return standing.rows
+
+
+def _broadcast_if_few(people: Scratch) -> DataFrame:
+    is_few = people.figures["size"] <= MAX_BROADCAST_PEOPLE
+    return F.broadcast(people.rows) if is_few else people.rows
 
 
 def _count_links(links: DataFrame, large: DataFrame) -> DataFrame:

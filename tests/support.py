@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from typing import NamedTuple
@@ -149,6 +149,20 @@ def executed_queries(spark: SparkSession) -> Iterator[list[Query]]:
         queries.append(Query(plan, max(made, default=0)))
 
 
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """What `work` shuffles when, as among large tables, none is broadcast for its size in bytes."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        work()
+    return so_far() - before
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

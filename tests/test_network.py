@@ -23,6 +23,7 @@ from tests.support import (
     executed_queries,
     rows,
     run_sql,
+    shuffled_bytes,
     table,
 )
 
@@ -91,6 +92,25 @@ def test_peeling_goes_on_until_a_whole_tail_is_gone(spark):
     assert_same_rows(collaboration_core(crew, min_links=2), [("a", 2, 2), ("b", 2, 2), ("c", 2, 3)])
 
 
+def random_teams(titles, people):
+    random, everyone = Random(3), [f"n{number}" for number in range(people)]
+    return [random.sample(everyone, 6) for _ in range(titles)]
+
+
+def crew_of(spark, teams):
+    return table(spark, CREW.schema, [(f"t{n}", team, None) for n, team in enumerate(teams)])
+
+
+def test_peeling_a_tail_does_not_shuffle_the_links_again(spark):
+    def cost(teams):
+        core = peeled_core(map(set, teams), 2)
+        crew = crew_of(spark, teams)
+        return shuffled_bytes(spark, lambda: assert_same_rows(collaboration_core(crew, 2), core))
+
+    teams, tail = random_teams(3000, 2000), ["n0", *"abcd"]
+    assert cost(teams + [tail[n : n + 2] for n in range(4)]) < 1.2 * cost(teams)
+
+
 @pytest.mark.parametrize("small_team", [0, 7])
 def test_pairs_do_not_depend_on_which_teams_are_large(spark, troupes_dir, small_team):
     for job, statement in [

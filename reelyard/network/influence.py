@@ -1,49 +1,187 @@
-"""How central each person is."""
+"""How central each person is.
 
+Per credit, the long-run shares of the walk solve a symmetric system, which conjugate gradients do
+in about a third of the steps of the usual power iteration. The solver's state has one row per block
+of people, with packed arrays of doubles.
+"""
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelyard.network.graph import coded_credits
-from reelyard.operators.aggregates import count_by
-from reelyard.operators.partitioned import prepartitioned
-from reelyard.operators.solvers import Progress, solve_iteratively
-from reelyard.storage.scratch import materialize
+from reelyard.network.blocks import CreditBlocks, arrow_layout, by_block, credit_blocks
+from reelyard.operators.solvers import Progress
+from reelyard.plans.credits import mentions
+from reelyard.storage.scratch import Scratch, store
+
+MAX_STEPS = 1000
+
+MESSAGE = "block int, peer int, numbers binary, curvature double"
+STATE = (
+    "block int, credits binary, value binary, residual binary, direction binary, energy double, "
+    "largest_residual double, largest_residual_per_diagonal double, smallest_value double"
+)
 
 
 def crew_influence(crew: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
     """Each person's PageRank, scaled to average 1 and off by at most the share `tolerance`.
 
     With probability `damping` a walker goes to one of the person's titles and on to one of that
-    title's people; otherwise to anyone. Per credit, the long-run shares solve a symmetric system,
-    which conjugate gradients do in about a third of the steps of the usual power iteration.
+    title's people; otherwise to anyone.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     jump = 1 - damping
 
-    def is_close_enough(progress: Progress) -> bool:
+    def is_close_enough(state: Scratch) -> bool:
+        if not state.figures["energy"]:
+            return True
         # Either test alone proves the tolerance for every person. The second suits busy people.
+        progress = Progress(*map(state.figures.get, Progress._fields))
         error_per_credit = progress.largest_residual_per_diagonal / jump
         return progress.largest_residual <= tolerance * jump or (
             error_per_credit <= tolerance * (progress.smallest_value - error_per_credit)
         )
 
-    credits, codes = coded_credits(crew)
-    people = materialize(count_by(credits.rows, ["nconst"], "diagonal"))
-    with (
-        prepartitioned(credits.rows, "nconst") as titles_of,
-        prepartitioned(credits.rows, "tconst") as people_on,
-    ):
-
-        def walk(values: DataFrame) -> DataFrame:
-            means = titles_of(values).groupBy("tconst").agg(F.avg("value").alias("value"))
-            return people_on(means).groupBy("nconst").agg((damping * F.sum("value")).alias("pull"))
-
-        equations = people.withColumn("target", F.lit(jump))
-        solved = solve_iteratively(equations, "nconst", walk, is_close_enough)
-    credits.discard()
-    return codes.decode(solved, "nconst").select(
-        "nconst",
-        F.col("diagonal").alias("title_count"),
-        (F.col("value") * F.col("diagonal")).alias("influence"),
+    with credit_blocks(mentions(crew)) as blocks:
+        state, earlier_energy = _stored(_start(blocks, jump)), float("inf")
+        for _ in range(MAX_STEPS):
+            if is_close_enough(state):
+                return _per_person(blocks, state.rows)
+            earlier, energy = state, state.figures["energy"]
+            state = _stored(_step(blocks, state.rows, damping, energy, energy / earlier_energy))
+            earlier_energy = energy
+            earlier.discard()
+    raise RuntimeError(f"the system was not solved within {MAX_STEPS} steps")
+
+
+def _stored(state: DataFrame) -> Scratch:
+    return store(
+        state,
+        energy=F.sum("energy"),
+        largest_residual=F.max("largest_residual"),
+        largest_residual_per_diagonal=F.max("largest_residual_per_diagonal"),
+        smallest_value=F.min("smallest_value"),
+    )
+
+
+def _state_packer():
+    """A function that makes a block's row of the state, and can be sent to tasks by value."""
+    layout = arrow_layout(STATE)
+
+    def pack(block, credits, value, residual, direction):
+        scaled = residual / credits
+        arrays = (numbers.tobytes() for numbers in (credits, value, residual, direction))
+        figures = (residual * scaled).sum(), abs(residual).max(), abs(scaled).max(), value.min()
+        return pa.table([[field] for field in (block, *arrays, *figures)], schema=layout)
+
+    return pack
+
+
+def _start(blocks: CreditBlocks, jump: float) -> DataFrame:
+    pack = _state_packer()
+
+    def start(key, rows):
+        credits = np.frombuffer(rows["credits"][0].as_buffer(), np.int32)
+        zeros = np.zeros(len(credits))
+        return pack(key[0].as_py(), credits, zeros, zeros + jump, zeros)
+
+    people = by_block(blocks.people.select("block", "credits"), blocks.count)
+    return people.groupBy("block").applyInArrow(start, STATE)
+
+
+def _step(
+    blocks: CreditBlocks, state: DataFrame, damping: float, energy: float, momentum: float
+) -> DataFrame:
+    """Send the next direction to the titles, and move along it as far as their answers say."""
+    pack, message = _state_packer(), arrow_layout(MESSAGE)
+
+    def unpack(rows):
+        (row,) = rows.to_pylist()
+        credits, residual = np.frombuffer(row["credits"], np.int32), np.frombuffer(row["residual"])
+        direction = residual / credits + momentum * np.frombuffer(row["direction"])
+        routes = {route["peer"]: np.frombuffer(route["slots"], np.int32) for route in row["routes"]}
+        return routes, credits, np.frombuffer(row["value"]), residual, direction
+
+    def send(key, rows):
+        routes, *_, direction = unpack(rows)
+        sent = [
+            {"block": peer, "peer": key[0].as_py(), "numbers": direction[slots].tobytes()}
+            for peer, slots in routes.items()
+        ]
+        return pa.Table.from_pylist(sent, message)
+
+    def advance(key, rows, answers):
+        if not len(rows):
+            return empty
+        routes, credits, value, residual, direction = unpack(rows)
+        image, curvature = np.zeros(len(credits)), 0.0
+        for answer in answers.sort_by("peer").to_pylist():
+            curvature += answer["curvature"]
+            if answer["numbers"]:
+                image[routes[answer["peer"]]] += np.frombuffer(answer["numbers"])
+        size = energy / curvature
+        moved = value + size * direction, residual - size * image
+        return pack(key[0].as_py(), credits, *moved, direction)
+
+    empty = arrow_layout(STATE).empty_table()
+    vectors = state.select("block", "credits", "value", "residual", "direction")
+    people = blocks.routes.join(by_block(vectors, blocks.count).hint("merge"), "block")
+    sent = by_block(people.groupBy("block").applyInArrow(send, MESSAGE), blocks.count)
+    answers = by_block(_walk(blocks, sent, damping), blocks.count)
+    return people.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(advance, STATE)
+
+
+def _walk(blocks: CreditBlocks, sent: DataFrame, damping: float) -> DataFrame:
+    """Each tile's part of the system's product with the `sent` direction.
+
+    Every block of people also gets every part of the curvature, and so finds the step size itself.
+    """
+    count, shared, message = blocks.count, blocks.shared_titles, arrow_layout(MESSAGE)
+
+    def gather(tiles, rows):
+        numbers = {row["peer"]: np.frombuffer(row["numbers"]) for row in rows.to_pylist()}
+        credits = {}
+        for tile in tiles.sort_by("peer").to_pylist():
+            person, title = (np.frombuffer(tile[name], np.int32) for name in ("person", "title"))
+            credits[tile["peer"]] = person, title, numbers[tile["peer"]][person]
+        _, titles, values = map(np.concatenate, zip(*credits.values()))
+        return credits, np.bincount(titles, values, shared), np.bincount(titles, None, shared)
+
+    def add_up(tiles, rows):
+        _, sums, crowds = gather(tiles, rows)
+        return pa.table({"title": range(shared), "total": sums[:shared], "crowd": crowds[:shared]})
+
+    def answer(key, tiles, rows):
+        credits, sums, crowds = gather(tiles, rows)
+        means = np.concatenate([shared_means, sums[shared:] / crowds[shared:]])
+        images, curvature = [None] * count, 0.0
+        for peer, (person, title, value) in credits.items():
+            image = value - damping * means[title]
+            images[peer] = np.bincount(person, image).tobytes()
+            curvature += (value * image).sum()
+        columns = [list(range(count)), [key[0].as_py()] * count, images, [curvature] * count]
+        return pa.table(columns, schema=message)
+
+    titles, shared_means = blocks.tiles.groupBy("block").cogroup(sent.groupBy("block")), []
+    if shared:
+        parts = titles.applyInArrow(add_up, "title bigint, total double, crowd bigint")
+        wholes = parts.groupBy("title").agg(F.sum("total") / F.sum("crowd"))
+        shared_means = [mean for _, mean in sorted(wholes.collect())]
+    return titles.applyInArrow(answer, MESSAGE)
+
+
+def _per_person(blocks: CreditBlocks, state: DataFrame) -> DataFrame:
+    def unpack(people, solved):
+        credits = np.frombuffer(people["credits"][0].as_buffer(), np.int32).astype(np.int64)
+        influence = np.frombuffer(solved["value"][0].as_buffer()) * credits
+        ids = people["nconst"][0].values
+        return pa.table({"nconst": ids, "title_count": credits, "influence": influence})
+
+    people, solved = (
+        by_block(rows, blocks.count).groupBy("block")
+        for rows in (blocks.people, state.select("block", "value"))
     )
+    schema = "nconst string, title_count bigint, influence double"
+    return people.cogroup(solved).applyInArrow(unpack, schema)

@@ -7,11 +7,12 @@ from random import Random
 import numpy as np
 import pytest
 
-from reelyard.network import jobs, sql
+from reelyard.network import blocks, jobs, sql
 from reelyard.network.communities import crew_communities
 from reelyard.network.core import collaboration_core
 from reelyard.network.distance import collaboration_distance
 from reelyard.network.groups import collaboration_groups
+from reelyard.network.influence import crew_influence
 from reelyard.network.teams import meet_twice
 from reelyard.operators import partitioned
 from reelyard.plans.sql import CREDITS
@@ -177,6 +178,23 @@ def test_influence(spark, data_dir):
     assert_influence(jobs.crew_influence(spark, data_dir), teams_in(data_dir))
 
 
+def test_the_steps_of_the_walk_shuffle_numbers_but_no_credits(spark):
+    teams = random_teams(10_000, 1000)
+    crew = crew_of(spark, teams)
+    moved = shuffled_bytes(spark, lambda: assert_influence(crew_influence(crew), teams))
+    assert moved < 40 * sum(map(len, teams))
+
+
+def test_influence_over_blocks_that_share_a_crowded_title(spark, monkeypatch):
+    teams = [*random_teams(100, 300), [f"n{number}" for number in range(200, 400)], ["alone"]]
+    crew = crew_of(spark, teams)
+    in_one_block = rows(crew_influence(crew))
+    monkeypatch.setattr(blocks, "CREDITS_PER_BLOCK", 600)
+    found = crew_influence(crew.union(crew))
+    assert_influence(found, teams)
+    assert_same_rows(found, in_one_block)
+
+
 def test_loops_give_the_same_results_on_prepartitioned_credits(spark, troupes_dir, monkeypatch):
     monkeypatch.setattr(partitioned, "MIN_ROWS", 1)
     assert_influence(jobs.crew_influence(spark, troupes_dir), teams_in(troupes_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelyard.functions.scores import best_first
 from reelyard.operators.aggregates import count_by
-from reelyard.operators.joins import anti_join, lookup, semi_join
+from reelyard.operators.joins import anti_join, counted, lookup, semi_join
 from reelyard.operators.memberships import set_fingerprint
 from reelyard.operators.numbering import number_rows
 from reelyard.operators.ranking import nest_ranked, top_k_per_group
@@ -44,26 +44,35 @@ def first_candidates(
     those writers the search is repeated on more pages, until nobody is left unsure.
     """
     directed, wrote = by_role(credits)
-    pools = Pools(writers, wrote)
+    pools = Pools(writers)
     crowded = count_by(wrote, ["tconst"], "writers").where(F.col("writers") >= PAGE_LENGTH)
-    on_crowded = materialize(semi_join(directed, crowded, "tconst"))
+    crowded = counted(crowded.select("tconst"))
+    crowd_credits = materialize(lookup(credits, crowded, "tconst", "left_semi"))
+    on_crowded, crowd_wrote = by_role(crowd_credits)
     crowds = on_crowded.groupBy("director_id").agg(set_fingerprint("tconst").alias("crowds"))
     crowd_titles = lookup(on_crowded, crowds, "director_id").select("crowds", "tconst").distinct()
-    own_titles = anti_join(directed, on_crowded, "tconst")
+    own_titles = lookup(directed, crowded, "tconst", "left_anti")
     directors = materialize(lookup(directors, crowds, "director_id", "left").fillna({"crowds": ""}))
 
     is_unsure = F.exists("chosen", F.isnull)
     finished, width = [], 1
     while True:
-        open_pages = pools.open_pages(directors.select(*PARTY).distinct(), crowd_titles, width)
+        parties = materialize(directors.select(*PARTY).distinct())
+        open_pages = pools.open_pages(parties, crowd_titles, crowd_wrote, width)
         pages = materialize(lookup(directors, open_pages, PARTY))
-        marked = pools.mark_known(pages, own_titles, "director_id")
-        listed = lookup(marked, pools.listings(open_pages), ["pool", "page"])
+        shown = counted(pools.writers_on(open_pages))
+        marked = _mark_known(pages, own_titles, lookup(wrote, shown, "writer_id"), "director_id")
+        listings = nest_ranked(shown, ["pool", "page"], ["writer_id"], "listed")
+        listed = lookup(marked, listings, ["pool", "page"])
         choices = store(_choose(listed, k), unsure=F.count_if(is_unsure))
         finished.append(choices.rows.where(~is_unsure))
         if not choices.figures["unsure"]:
             break
-        directors = materialize(semi_join(directors, choices.rows.where(is_unsure), "director_id"))
+        unsure = counted(choices.rows.where(is_unsure).select("director_id"))
+        directors = materialize(lookup(directors, unsure, "director_id", "left_semi"))
+        own_titles = materialize(lookup(own_titles, unsure, "director_id", "left_semi"))
+        searched = counted(own_titles.select("tconst").distinct())
+        wrote = lookup(wrote, searched, "tconst", "left_semi")
         width *= WIDTH_FACTOR
     chosen = union_all(finished).select("*", F.posexplode("chosen").alias("place", "writer_id"))
     return chosen.select("director_id", (F.col("place") + 1).alias("rank"), "writer_id")
@@ -72,7 +81,7 @@ def first_candidates(
 class Pools:
     """Every pool's writers, best first, on pages that are numbered from 0."""
 
-    def __init__(self, writers: DataFrame, wrote: DataFrame):
+    def __init__(self, writers: DataFrame):
         numbered = number_rows(writers, ["pool", best_first("merit"), "writer_id"], "number")
         spans = materialize(
             numbered.groupBy("pool").agg(F.min("number").alias("first"), F.count("*").alias("size"))
@@ -83,12 +92,13 @@ class Pools:
             lookup(numbered, spans, "pool").select("pool", page, rank.alias("rank"), "writer_id")
         )
         self._lengths = spans.select("pool", F.ceil(F.col("size") / PAGE_LENGTH).alias("pages"))
-        self._wrote = wrote
 
-    def open_pages(self, parties: DataFrame, titles: DataFrame, width: int) -> DataFrame:
+    def open_pages(
+        self, parties: DataFrame, titles: DataFrame, wrote: DataFrame, width: int
+    ) -> DataFrame:
         """Each party's first `width` pages with a writer who is not `known` through its `titles`.
 
-        `more` marks the last of them if the pool goes on beyond it.
+        `wrote` has the writers of those titles. `more` marks the last page if the pool goes on.
         """
         parties = lookup(parties, self._lengths, "pool")
         is_open, page = F.col("known") != ALL_KNOWN, F.col("page")
@@ -98,7 +108,8 @@ class Pools:
             blank = parties.withColumns({"page": within_depth, "known": F.lit(0)})
             # The last page within the depth stands for the rest of a longer pool.
             is_cut = (page == depth - 1) & (F.col("pages") > depth)
-            pages = self.mark_known(blank, titles, "crowds").where(is_open | is_cut)
+            placed = lookup(wrote, self.writers_on(blank), "writer_id")
+            pages = _mark_known(blank, titles, placed, "crowds").where(is_open | is_cut)
             is_short = is_cut & ~(is_open & (F.col("rank") == width))
             firsts = store(top_k_per_group(pages, PARTY, [page], width), short=F.count_if(is_short))
             parties = firsts.rows.where(is_short).select(*PARTY, "pages")
@@ -109,29 +120,28 @@ class Pools:
         more = ((F.col("rank") == width) & (page + 1 < F.col("pages"))).alias("more")
         return materialize(union_all(found).select(*PARTY, page, "known", more))
 
-    def mark_known(self, pages: DataFrame, titles: DataFrame, owner: str) -> DataFrame:
-        """In an `owner`'s `pages`, set the `known` bits of the writers of their `titles`."""
-        place = (F.col("rank") % PAGE_LENGTH).cast("int")
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-        on_title = (
-            lookup(self._wrote, semi_join(self._ranked, pages, ["pool", "page"]), "writer_id")
-            .groupBy("tconst", "pool", "page")
-            .agg(F.bit_or(bit).alias("met"))
-        )
-        searched = lookup(titles, pages.select(owner, "pool").distinct(), owner)
-        met = (
-            lookup(searched, on_title, ["tconst", "pool"])
-            .groupBy(owner, "pool", "page")
-            .agg(F.bit_or("met").alias("met"))
-        )
-        known = F.col("known").bitwiseOR(F.coalesce("met", F.lit(0)))
-        marked = pages.join(met, [owner, "pool", "page"], "left")
-        return marked.withColumn("known", known).drop("met")
-
-    def listings(self, pages: DataFrame) -> DataFrame:
-        """The writers who are `listed` on each of the distinct `pages`, in order."""
-        wanted = semi_join(self._ranked, pages, ["pool", "page"])
-        return nest_ranked(wanted, ["pool", "page"], ["writer_id"], "listed")
+    def writers_on(self, pages: DataFrame) -> DataFrame:
+        """The `writer_id` and `rank` of everyone on each of the distinct `pages`."""
+        return semi_join(self._ranked, pages, ["pool", "page"])
+
+
+def _mark_known(pages: DataFrame, titles: DataFrame, placed: DataFrame, owner: str) -> DataFrame:
+    """In an `owner`'s `pages`, set the `known` bits of the writers of their `titles`.
+
+    `placed` has the `pool`, `page` and `rank` of each writer of a `tconst`.
+    """
+    place = (F.col("rank") % PAGE_LENGTH).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    on_title = placed.groupBy("tconst", "pool", "page").agg(F.bit_or(bit).alias("met"))
+    searched = lookup(titles, pages.select(owner, "pool").distinct(), owner)
+    met = (
+        lookup(searched, on_title, ["tconst", "pool"])
+        .groupBy(owner, "pool", "page")
+        .agg(F.bit_or("met").alias("met"))
+    )
+    known = F.col("known").bitwiseOR(F.coalesce("met", F.lit(0)))
+    marked = pages.join(met, [owner, "pool", "page"], "left")
+    return marked.withColumn("known", known).drop("met")
 
 
 def _choose(pages: DataFrame, k: int) -> DataFrame:

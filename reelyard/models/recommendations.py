@@ -12,7 +12,7 @@ from reelyard.models.candidates import first_candidates
 from reelyard.network.communities import merge_communities, with_community
 from reelyard.operators.joins import lookup
 from reelyard.operators.unions import union_all
-from reelyard.plans.credits import WRITER, by_role, mentions
+from reelyard.plans.credits import WRITER, by_role, listed_people, mentions, without_repeats
 from reelyard.plans.titles import title_years
 from reelyard.storage.scratch import materialize
 
@@ -35,9 +35,10 @@ class WriterRecommender:
 
     def __init__(self, titles: DataFrame, crew: DataFrame, cutoff_year: int = CUTOFF_YEAR):
         age = cutoff_year - F.col("start_year").cast("bigint")
-        credits = materialize(mentions(lookup(crew, title_years(titles), "tconst")).distinct())
-        self._past = credits.where(age > 0)
-        self._later = credits.where(age <= 0)
+        dated = materialize(lookup(without_repeats(crew), title_years(titles), "tconst"))
+        self._past_crew = dated.where(age > 0)
+        self._past = mentions(self._past_crew)
+        self._later = mentions(dated.where(age <= 0))
         wrote = F.col("role") == WRITER
         self._people = materialize(
             self._past.groupBy("nconst").agg(
@@ -49,7 +50,7 @@ class WriterRecommender:
 
     def recommend(self, k: int = 10) -> DataFrame:
         """Each past director's `k` best candidates, or all if there are fewer, by `rank`."""
-        circles = merge_communities(self._past, CIRCLE_PASSES)
+        circles = merge_communities(listed_people(self._past_crew), CIRCLE_PASSES)
         people = materialize(with_community(self._people, circles))
         pools = F.array(F.col("leader").cast("string"), F.lit(EVERYONE))
         return self._suggest(people, pools, "recent", k)

@@ -20,7 +20,7 @@ from reelyard.operators.aggregates import sum_by
 from reelyard.operators.codes import IdCodes
 from reelyard.operators.contraction import both_ways, find_leaders, relabel, trace_leaders
 from reelyard.operators.joins import lookup
-from reelyard.plans.credits import mentions
+from reelyard.plans.credits import listed_people, mentions, without_repeats
 from reelyard.storage.scratch import Scratch, store
 
 MIN_GAIN = 0.005
@@ -43,7 +43,7 @@ def crew_communities(crew: DataFrame, max_passes: int | None = None) -> DataFram
     Unless `max_passes` cuts the merging short, every cohesion is above a half. Someone who always
     works alone is a community of one. The same input gives the same result.
     """
-    partition = merge_communities(mentions(crew), max_passes)
+    partition = merge_communities(listed_people(without_repeats(crew)), max_passes)
     people = with_community(mentions(crew).select("nconst").distinct(), partition)
     cohesion = partition.nodes.select("a", F.col("inside") / F.col("volume"))
     return lookup(name_groups(people), cohesion.toDF("leader", "cohesion"), "leader").select(
@@ -55,11 +55,14 @@ def crew_communities(crew: DataFrame, max_passes: int | None = None) -> DataFram
 
 
 def merge_communities(credits: DataFrame, max_passes: int | None = None) -> Partition:
-    """Merge while the modularity rises by `MIN_GAIN`, then the loose ones, for `max_passes`."""
+    """Merge while the modularity rises by `MIN_GAIN`, then the loose ones, for `max_passes`.
+
+    `credits` holds distinct rows of `nconst` and `tconst`.
+    """
     ends = credits.select(_node("nconst").alias("a"), _node("tconst").alias("b"))
     codes = IdCodes(ends.select(F.explode(F.array("a", "b"))))
     ends = codes.encode(ends, "a", "b")
-    links = store(ends.distinct().withColumn("weight", F.lit(1).cast("bigint")))
+    links = store(ends.withColumn("weight", F.lit(1).cast("bigint")))
     passes, nodes = [], _measure(links.rows)
     choose = _closest_neighbours
     while nodes.figures["total"] and len(passes) != max_passes:

@@ -3,7 +3,7 @@
 Adaptive execution splits an oversized join partition only if both sides come straight from a
 shuffle and nothing downstream relies on the join's partitioning. The everyday pattern "aggregate
 by key, then join on that key" breaks the first condition and sends the hot key to one task. These
-joins restore both. They give no hints: Spark broadcasts a side only when its size allows it.
+joins restore both. A side is broadcast only when its size or its counted rows allow it.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelyard.storage.scratch import store
+
 Keys = str | Sequence[str]
 
+FEW_ROWS = 100_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Equi-join `rows`, in which a key may be hot, to `table`."""
@@ -30,6 +34,15 @@ def anti_join(rows: DataFrame, unwanted: DataFrame, on: Keys) -> DataFrame:
     return lookup(rows, unwanted.select(*_key_list(on)).distinct(), on, "left_anti")
 
 
+def counted(table: DataFrame) -> DataFrame:
+    """Store a narrow table that is usually short, and mark it for broadcast if it really is.
+
+    Spark would find that out too, but only after it has shuffled the other side of the join.
+    """
+    stored = store(table, size=F.count("*"))
+    return F.broadcast(stored.rows) if stored.figures["size"] <= FEW_ROWS else stored.rows
+
+
 def _key_list(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 

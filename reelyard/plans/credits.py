@@ -9,7 +9,8 @@ from reelyard.defaults import CREW_PERIODS, MIN_VOTES, RATING_ABOVE
 from reelyard.functions.lists import or_empty, pooled
 from reelyard.functions.scores import is_acclaimed
 from reelyard.functions.years import Period, in_periods
-from reelyard.operators.joins import lookup, semi_join
+from reelyard.operators.aggregates import count_by
+from reelyard.operators.joins import counted, lookup, semi_join
 from reelyard.operators.ranking import top_k_per_group
 from reelyard.plans.ratings import best_ratings
 
@@ -59,6 +60,24 @@ def distinct_credits(crew: DataFrame) -> DataFrame:
     )
 
 
+def without_repeats(crew: DataFrame) -> DataFrame:
+    """Crew rows in which a person stands in only one row of a title, and once at most per list.
+
+    Only titles with several rows are taken apart and shuffled for that.
+    """
+    repeated = counted(count_by(crew, ["tconst"], "size").where("size > 1").select("tconst"))
+    lists = (F.array_distinct(or_empty(name)).alias(name) for name in ROLE_LISTS)
+    whole = lookup(crew, repeated, "tconst", "left_anti").select("tconst", *lists)
+    apart = lookup(crew.select("tconst", *ROLE_LISTS), repeated, "tconst", "left_semi")
+    roles = (or_empty(F.when(F.col(role), F.array("nconst"))) for role in ("directed", "wrote"))
+    return whole.union(distinct_credits(apart).select("tconst", *roles))
+
+
+def listed_people(crew: DataFrame) -> DataFrame:
+    """`tconst` and `nconst`, once for each person of a crew row."""
+    return crew.select("tconst", F.explode(F.array_distinct(pooled(*ROLE_LISTS))).alias("nconst"))
+
+
 def fill_lists(crew: DataFrame) -> DataFrame:
     """The crew rows with the empty list in place of a null one."""
     return crew.withColumns({name: or_empty(name) for name in ROLE_LISTS})

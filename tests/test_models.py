@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelyard.models import genre, jobs, reception
+from reelyard.models.candidates import first_candidates
 from reelyard.models.recommendations import WriterRecommender
 from reelyard.models.segments import cluster_crew_by_genre
 from reelyard.models.traits import describe_titles
@@ -17,7 +18,15 @@ from reelyard.plans.titles import title_years
 from reelyard.sources.catalog import Catalog
 from reelyard.sources.schemas import CREW, TITLES
 from tests.catalogs import write_catalog
-from tests.support import assert_same_rows, executed_queries, rows, run_sql, table, title
+from tests.support import (
+    assert_same_rows,
+    executed_queries,
+    rows,
+    run_sql,
+    shuffled_bytes,
+    table,
+    title,
+)
 
 OBSERVATIONS = f"""
 SELECT DISTINCT nconst, tconst, {sql.DECADE} || title_type AS cohort, average_rating
@@ -290,3 +299,19 @@ def test_the_directors_of_ten_crowded_titles_cost_no_more_than_their_credits(spa
     assert sorted(found) == sorted(expected)
     credits = sum(len(directors) + len(known) for _, directors, known in records)
     assert max(query.most_rows for query in queries) == credits
+
+
+def test_the_credits_of_writers_who_are_not_on_offer_are_not_shuffled(spark):
+    directors = table(spark, "director_id string, pool string, preference int", [("d", "all", 0)])
+    ranking = [(f"w{number}", "all", -number) for number in range(3)]
+    writers = table(spark, "writer_id string, pool string, merit int", ranking)
+    others = spark.range(0, 120_000, numPartitions=2).selectExpr(
+        "string(id div 60) AS tconst", "'writer' AS role", "md5(string(id)) AS nconst"
+    )
+    met = [("t", "director", "d"), ("t", "writer", "w0")]
+    credits = others.union(table(spark, "tconst string, role string, nconst string", met))
+
+    def search():
+        assert rows(first_candidates(directors, writers, credits, 1)) == [("d", 1, "w1")]
+
+    assert shuffled_bytes(spark, search) < 120_000

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelyard.operators.aggregates import greatest_row
 from reelyard.operators.joins import lookup
+from reelyard.operators.places import PLACE, drop_places, with_places
 from reelyard.plans.credits import mentions
 from reelyard.sources.loading import quarantine_log
 from reelyard.sources.parsing import invalid_lines, valid_records
@@ -19,6 +20,21 @@ def delivered_records(lines: DataFrame, layout: Layout) -> DataFrame:
     return greatest_row(records, [layout.key], ["line_id"]).drop("line_id")
 
 
+def apply_delivery(stored: DataFrame | None, lines: DataFrame, layout: Layout) -> DataFrame:
+    """The `delivered_records`, and the rows of the `stored` Parquet table that have other ids.
+
+    Only ids and places are shuffled to find the superseded rows; the records stay where they are.
+    """
+    delivered = materialize(valid_records(lines, layout, "line_id"))
+    last_lines = delivered.groupBy(layout.key).agg(F.max("line_id").alias("last_line_id"))
+    rows = with_places(delivered)
+    if stored is not None:
+        rows = with_places(stored).unionByName(rows, allowMissingColumns=True)
+    contested = lookup(rows.select(layout.key, "line_id", *PLACE), last_lines, layout.key)
+    superseded = contested.where(~F.col("line_id").eqNullSafe(F.col("last_line_id")))
+    return drop_places(rows, superseded).drop("line_id")
+
+
 def merge_records(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
     """Let each delivered record replace all stored rows of its id, or add it.
 

@@ -11,8 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.maintenance.deliveries import delivered_records
-from reelyard.operators.joins import lookup
+from reelyard.maintenance.deliveries import apply_delivery
 from reelyard.operators.memberships import rows_fingerprint
 from reelyard.operators.unions import union_all
 from reelyard.plans.report import catalog_report
@@ -23,7 +22,7 @@ from reelyard.sources.loading import require_valid
 from reelyard.sources.parsing import invalid_lines
 from reelyard.sources.schemas import LAYOUTS, Layout
 from reelyard.storage.folders import exists, make_folder, make_marker, publishing
-from reelyard.storage.scratch import materialize, scratch_scope
+from reelyard.storage.scratch import scratch_scope
 from reelyard.storage.tables import VERSIONS_MARKER, complete_batches
 
 
@@ -50,11 +49,7 @@ class VersionedCatalog:
         if self.versions():
             return
         with self._publishing(0) as staged:
-
-            def write(layout: Layout) -> None:
-                tables[layout].select(layout.columns).write.parquet(staged.path(layout.name))
-
-            run_together(self._spark, write, LAYOUTS)
+            run_together(self._spark, lambda part: _write(tables[part], part, staged), LAYOUTS)
 
     def publish(self, input_dir: str, strict: bool = True, header: bool = False) -> int:
         """Apply a folder of delivered text files, and return the number of the resulting version.
@@ -127,9 +122,10 @@ def _fingerprint(delivery: Mapping[Layout, DataFrame]) -> str:
 def _merge(layout: Layout, lines: DataFrame, earlier: Catalog | None, staged: Catalog) -> None:
     invalid_lines(lines, layout).write.parquet(f"{staged.folder}/quarantine/{layout.line_table}")
     with scratch_scope():
-        records = delivered_records(lines, layout)
-        if earlier:
-            records = materialize(records)
-            untouched = lookup(earlier.records(layout), records, layout.key, "left_anti")
-            records = untouched.unionByName(records)
-        records.select(layout.columns).write.parquet(staged.path(layout.name))
+        stored = earlier.records(layout) if earlier else None
+        _write(apply_delivery(stored, lines, layout), layout, staged)
+
+
+def _write(records: DataFrame, layout: Layout, staged: Catalog) -> None:
+    # Every version is a full copy that is kept, so it is worth the stronger compression.
+    records.select(layout.columns).write.parquet(staged.path(layout.name), compression="zstd")

@@ -1,6 +1,7 @@
 """A catalogue's versions appear whole or not at all. The deliveries are made up for the tests."""
 
 from pathlib import Path
+from random import Random
 from unittest.mock import patch
 
 import pytest
@@ -8,10 +9,10 @@ import pytest
 from reelyard.maintenance import versions
 from reelyard.maintenance.versions import VersionedCatalog
 from reelyard.sources.loading import InvalidLineError
-from reelyard.sources.schemas import LAYOUTS, RATINGS
+from reelyard.sources.schemas import LAYOUTS, RATINGS, TITLES
 from reelyard.storage.folders import make_marker
 from reelyard.storage.retention import superseded_folders
-from tests.support import Stopped, assert_same_rows, rows, table
+from tests.support import Stopped, assert_same_rows, rows, shuffled_bytes, table
 
 STORED = [("kept", 1.0, 1), ("kept", 1.0, 1), ("old", 2.0, 2), ("old", 3.0, 3)]
 MERGED = [("kept", 1.0, 1), ("kept", 1.0, 1), ("old", 4.0, 4), ("new", 5.0, 5)]
@@ -78,3 +79,16 @@ def test_only_another_delivery_makes_another_version(spark, catalog, tmp_path):
     assert catalog.publish(deliver(tmp_path / "reordered", "a\t2\t2", "a\t1\t1")) == 2
     assert_same_rows(catalog.read().ratings, [*MERGED, ("a", 1.0, 1)])
     assert superseded_folders(spark, str(tmp_path)) == [f"file:{catalog.read(0).folder}"]
+
+
+def test_stored_records_are_not_shuffled_to_replace_some_of_them(spark, tmp_path):
+    # The names are made up of random digits, so that they do not compress.
+    random, ids = Random(1), ["new" if number % 63 == 0 else f"t{number}" for number in range(1000)]
+    titles = [(key, "movie", random.randbytes(500).hex(), None, 0, 1, 1, 1, None) for key in ids]
+    stored = {layout: titles if layout == TITLES else [] for layout in LAYOUTS}
+    catalog = VersionedCatalog(spark, str(tmp_path))
+    catalog.start_from({layout: table(spark, layout.schema, own) for layout, own in stored.items()})
+    moved = shuffled_bytes(spark, lambda: catalog.publish(deliver(tmp_path / "delivery")))
+    delivered = ("new", "movie", "x", "x", 0, 2015, None, 90, ["Drama"])
+    assert_same_rows(catalog.read().titles, [delivered, *(t for t in titles if t[0] != "new")])
+    assert moved < sum(len(record[2]) for record in titles) / 10

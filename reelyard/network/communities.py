@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.network.groups import name_groups
+from reelyard.network.stragglers import are_few, is_loose, settle_stragglers
 from reelyard.operators.aggregates import sum_by
 from reelyard.operators.codes import IdCodes
 from reelyard.operators.contraction import both_ways, find_leaders, relabel, trace_leaders
@@ -68,7 +69,10 @@ def merge_communities(credits: DataFrame, max_passes: int | None = None) -> Part
     while nodes.figures["total"] and len(passes) != max_passes:
         if choose is _refuges and not nodes.figures["loose"]:
             break
-        leaders = find_leaders(choose(links.rows, nodes))
+        if choose is _refuges and passes and max_passes is None and are_few(nodes):
+            leaders = settle_stragglers(links.rows, nodes, JITTER)
+        else:
+            leaders = find_leaders(choose(links.rows, nodes))
         merged_links = store(sum_by(relabel(links.rows, leaders), ["a", "b"], ["weight"]))
         merged = _measure(merged_links.rows)
         gain = merged.figures["modularity"] - nodes.figures["modularity"]
@@ -99,17 +103,14 @@ def _measure(links: DataFrame) -> Scratch:
     total = F.sum("volume")
     by_chance = F.sum(F.pow("volume", 2)) / total
     return store(
-        both_ways(links).groupBy("a").agg(volume, inside),
+        both_ways(links).groupBy("a").agg(volume, inside, F.count("*").alias("degree")),
         total=total,
         modularity=(F.sum("inside") - by_chance) / total,
-        loose=F.count_if(_is_loose()),
+        loose=F.count_if(is_loose()),
+        loose_links=F.sum(F.when(is_loose(), F.col("degree"))),
     )
 
 
-def _is_loose() -> Column:
-    return 2 * F.col("inside") <= F.col("volume")
-
-
 def _closest_neighbours(links: DataFrame, nodes: Scratch) -> DataFrame:
     """Every node's choice: its closest neighbour, or itself if no tie is beyond chance."""
     return _choices(links, nodes, F.lit(0.0))
@@ -117,7 +118,7 @@ def _closest_neighbours(links: DataFrame, nodes: Scratch) -> DataFrame:
 
 def _refuges(links: DataFrame, nodes: Scratch) -> DataFrame:
     """The closest neighbour of each loose node. All others choose themselves."""
-    return _choices(links, nodes, F.when(_is_loose(), -math.inf).otherwise(math.inf))
+    return _choices(links, nodes, F.when(is_loose(), -math.inf).otherwise(math.inf))
 
 
 def _choices(links: DataFrame, nodes: Scratch, tie_to_itself: Column) -> DataFrame:

@@ -7,14 +7,15 @@ from random import Random
 import numpy as np
 import pytest
 
-from reelyard.network import blocks, jobs, sql
-from reelyard.network.communities import crew_communities
+from reelyard.network import blocks, jobs, sql, stragglers
+from reelyard.network.communities import crew_communities, merge_communities, with_community
 from reelyard.network.core import collaboration_core
 from reelyard.network.distance import collaboration_distance
 from reelyard.network.groups import collaboration_groups
 from reelyard.network.influence import crew_influence
 from reelyard.network.teams import meet_twice
 from reelyard.operators import partitioned
+from reelyard.plans.credits import listed_people
 from reelyard.plans.sql import CREDITS
 from reelyard.sources.schemas import CREW
 from tests.catalogs import write_catalog
@@ -235,3 +236,21 @@ def test_a_person_who_works_with_everyone_does_not_merge_the_communities(spark):
     found = rows(crew_communities(crew))
     assert all(nconst[0] == community[0] for nconst, community, *_ in found if nconst != "house")
     assert_same_rows(crew_communities(crew.union(crew).repartition(5)), found)
+
+
+def test_a_busy_person_takes_in_neighbours_without_a_pass_for_each(spark, monkeypatch):
+    random, teams = Random(4), [["house"]]
+    for person in (f"n{number}" for number in range(40)):
+        teams += [[person]] * random.randint(1, 2) + [[person, "house"]] * random.randint(2, 3)
+    credits = listed_people(crew_of(spark, teams))
+
+    def merged(max_passes=None):
+        partition = merge_communities(credits, max_passes)
+        people = with_community(credits.select("nconst").distinct(), partition)
+        return len(partition.passes), sorted(rows(people))
+
+    single_passes, expected = merged(max_passes=100)
+    passes, found = merged()
+    assert found == expected and passes <= single_passes - 2
+    monkeypatch.setattr(stragglers, "MAX_LINKS", 86)
+    assert merged()[1] == expected

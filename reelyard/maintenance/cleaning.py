clean_catalog: take apart only the records that need it

Symptom: Cleaning read ten rows for every row of the catalogue.
Evidence: Every credit was stored, read back twice and regrouped, and whole intermediate tables were scanned again for each kind of flaw, although only one or two ids in a hundred have one.
Fix: The pass that chooses each id's row also marks the ids that repeat rows or items or lack their title. Only those are pooled and searched for the quarantine; other crew rows just lose their unknown people. The tables and the quarantine are the same.
Effect: at 1 GB of input CPU 1478 -> 1255 s, shuffle 7.14 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 4.45 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 386 MB; at 6 GB of input CPU 6467 -> 4930 s, shuffle 45.58 -> 36.57 GB, spill 6.70 -> 0.00 GB, read 33.59 -> 27.10 GB, longest task 54 -> 18 s, peak JVM execution memory of a task 1107 -> 910 MB; with hot keys, at 1 GB of input CPU 1363 -> 1294 s, shuffle 7.14 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 4.45 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 386 MB.

@@ -9,7 +9,8 @@ items, with a `reason` and the number of `copies` that were removed:
 - `unknown_title`, `unknown_person`: its id has no record.
 
 Rows are chosen by aggregates, which every task applies before the shuffle, so a hot id costs
-little. Only the ids that stand in several rows are looked at again for the quarantine.
+little. The same pass marks the flawed ids, which repeat rows or list items or lack their title.
+Only those are taken apart for the quarantine.
 """
 
 from typing import NamedTuple
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelyard.functions.lists import or_empty
-from reelyard.operators.aggregates import count_by
+from reelyard.operators.aggregates import count_by, sum_by
 from reelyard.operators.joins import lookup
 from reelyard.operators.unions import union_all
 from reelyard.plans.credits import ROLE_LISTS, fill_lists
@@ -28,6 +29,8 @@ from reelyard.sources.schemas import CREW, LAYOUTS, LIST, PEOPLE, RATINGS, TITLE
 from reelyard.storage.folders import publishing_together
 from reelyard.storage.scratch import materialize, scratch_scope
 
+ITEM_COLUMNS = ("source", "record_id", "list", "item")
+
 
 class Cleaned(NamedTuple):
     """A table's `records`, and the rows and list items that were removed from it."""
@@ -88,63 +91,102 @@ def _clean_people(people: DataFrame, title_ids: DataFrame) -> Cleaned:
 
 
 def _clean_ratings(ratings: DataFrame, title_ids: DataFrame) -> Cleaned:
-    best = _one_per_id(ratings, RATINGS, -F.col("num_votes").cast("long"), -F.col("average_rating"))
-    dangling = _removed(best.records.join(title_ids, "tconst", "left_anti"), "unknown_title")
-    records = best.records.join(title_ids, "tconst", "left_semi")
-    return Cleaned(records, best.removed_rows.unionByName(dangling), [])
+    preference = -F.col("num_votes").cast("long"), -F.col("average_rating")
+    return _one_per_id(ratings, RATINGS, *preference, known_ids=title_ids)
 
 
 def _clean_crew(crew: DataFrame, title_ids: DataFrame, person_ids: DataFrame) -> Cleaned:
-    rows = materialize(_mark_known(crew.select(CREW.columns), "tconst", title_ids))
-    titled = rows.where("is_known")
-    chosen = _choose(titled, CREW)
-    dangling = count_by(rows.where(~F.col("is_known")), CREW.columns, "copies")
-    dangling = dangling.withColumn("reason", F.lit("unknown_title"))
-
-    items = _items(titled, CREW, list(ROLE_LISTS))
-    credits = materialize(_mark_known(count_by(items, items.columns, "copies"), "item", person_ids))
-    in_role = {name: F.when(F.col("list") == name, F.col("item")) for name in ROLE_LISTS}
-    lists = (
-        credits.where("is_known")
-        .groupBy(F.col("record_id").alias("tconst"))
-        .agg(*(F.sort_array(F.collect_list(item)).alias(name) for name, item in in_role.items()))
-    )
-    return Cleaned(
-        fill_lists(chosen.select("tconst").join(lists, "tconst", "left")),
-        _passed_over(titled, chosen, CREW, "pooled").unionByName(dangling),
-        [_surplus(credits, "is_known", "unknown_person")],
+    """Pool the flawed titles' credits. Any other title's one row only loses its unknown people."""
+    is_flawed, is_known = F.col("is_flawed"), F.col("is_known")
+    chosen = _choose(crew, CREW, known_ids=title_ids)
+    rivals = materialize(_rivals(crew, chosen.where(is_flawed), CREW))
+    reason = F.when(is_known, "pooled").otherwise("unknown_title")
+    removed = _passed_over(rivals.withColumn("is_chosen", is_known & F.col("is_chosen")), reason)
+
+    pooled = _items(rivals.where(is_known), CREW, list(ROLE_LISTS), "copies")
+    pooled = sum_by(pooled, ITEM_COLUMNS, ["copies"]).withColumn("is_flawed", F.lit(True))
+    sound = chosen.where(~is_flawed).select("row.*", F.lit(1).alias("copies"), is_flawed)
+    items = pooled.unionByName(_items(sound, CREW, list(ROLE_LISTS), "copies", "is_flawed"))
+    credits = _mark_known(items.drop("source"), "item", person_ids)
+    credits = materialize(credits.where(is_flawed | ~is_known))
+    surplus = _surplus(credits.drop("is_flawed"), "is_known", "unknown_person")
+    records = _crew_records(chosen.where(is_known), credits)
+    return Cleaned(records, removed, [surplus.withColumn("source", F.lit(CREW.name))])
+
+
+def _crew_records(chosen: DataFrame, credits: DataFrame) -> DataFrame:
+    """A flawed title's known `credits` as lists, and another title's lists without the unknown."""
+    is_flawed, is_known, item = F.col("is_flawed"), F.col("is_known"), F.col("item")
+    kinds = {name: is_known & (F.col("list") == name) for name in ROLE_LISTS}
+    kinds["unknown"] = ~is_flawed & ~is_known
+    by_title = credits.groupBy(F.col("record_id").alias("tconst")).agg(
+        *(F.collect_list(F.when(is_kind, item)).alias(name) for name, is_kind in kinds.items())
     )
 
-
-def _one_per_id(rows: DataFrame, layout: Layout, *preference: Column) -> Cleaned:
-    """Each id's chosen row, with every item of its lists once."""
-    chosen = _choose(rows, layout, *preference)
-    records, repeats = chosen.select("row.*"), []
-    lists = [field.name for field in layout.fields if field.type == LIST]
-    for name in lists:
-        items = _items(records.where(F.size(name) > F.size(F.array_distinct(name))), layout, [name])
-        counted = count_by(items, items.columns, "copies").where(F.col("copies") > 1)
-        repeats.append(_removed(counted, "repeat", F.col("copies") - 1))
+    def cleaned(name: str) -> Column:
+        remaining = F.array_except(F.array_compact(f"row.{name}"), or_empty("unknown"))
+        return F.sort_array(F.when(is_flawed, F.col(name)).otherwise(remaining)).alias(name)
+
+    records = chosen.join(by_title, "tconst", "left")
+    return fill_lists(records.select("tconst", *map(cleaned, ROLE_LISTS)))
+
+
+def _one_per_id(
+    rows: DataFrame, layout: Layout, *preference: Column, known_ids: DataFrame | None = None
+) -> Cleaned:
+    """Each id's chosen row, with every item of its lists once. Only `known_ids` stay, if given."""
+    chosen = _choose(rows, layout, *preference, known_ids=known_ids)
+    flawed, lists, repeats = chosen.where("is_flawed"), _lists(layout), []
+    if lists:
+        flawed = materialize(flawed)
+        counted = count_by(_items(flawed.select("row.*"), layout, lists), ITEM_COLUMNS, "copies")
+        repeats.append(_removed(counted.where("copies > 1"), "repeat", F.col("copies") - 1))
+    removed_rows = _passed_over(_rivals(rows, flawed, layout), "conflict")
+    if known_ids is not None:
+        dangling = flawed.where(~F.col("is_known")).select("row.*")
+        removed_rows = removed_rows.unionByName(_removed(dangling, "unknown_title"))
+    records = chosen.where("is_known").select("row.*")
     records = records.withColumns({name: F.array_distinct(name) for name in lists})
-    return Cleaned(records, _passed_over(rows, chosen, layout, "conflict"), repeats)
+    return Cleaned(records, removed_rows, repeats)
+
 
+def _choose(
+    rows: DataFrame, layout: Layout, *preference: Column, known_ids: DataFrame | None = None
+) -> DataFrame:
+    """Each id's smallest `row` by `preference` and then by its columns.
 
-def _choose(rows: DataFrame, layout: Layout, *preference: Column) -> DataFrame:
-    """Each id's smallest `row` by `preference` and then by its columns, and its `row_count`."""
+    An id `is_known` unless `known_ids` lacks it. It `is_flawed` if it is unknown, has several rows
+    or repeats an item in a list.
+    """
     smallest = F.min(F.struct(*preference, F.struct(*layout.columns).alias("row")))["row"]
-    return materialize(
-        rows.groupBy(layout.key).agg(smallest.alias("row"), F.count("*").alias("row_count"))
+    chosen = rows.groupBy(layout.key).agg(smallest.alias("row"), F.count("*").alias("row_count"))
+    if known_ids is None:
+        chosen = chosen.withColumn("is_known", F.lit(True))
+    else:
+        chosen = _mark_known(chosen, layout.key, known_ids)
+    is_flawed = ~F.col("is_known") | (F.col("row_count") > 1)
+    for name in _lists(layout):
+        items = or_empty(f"row.{name}")
+        is_flawed |= F.size(items) > F.size(F.array_distinct(items))
+    return materialize(chosen.select(layout.key, "row", "is_known", is_flawed.alias("is_flawed")))
+
+
+def _rivals(rows: DataFrame, flawed: DataFrame, layout: Layout) -> DataFrame:
+    """The distinct rows of flawed and of null ids, with `is_known`, `is_chosen` and `copies`."""
+    marked = (
+        lookup(rows.select(layout.columns), flawed, layout.key, "left")
+        .where(F.col("is_flawed") | F.isnull(layout.key))
+        .fillna({"is_known": False})
+        .withColumn("is_chosen", F.struct(*layout.columns) == F.col("row"))
     )
+    return count_by(marked, [*layout.columns, "is_known", "is_chosen"], "copies")
 
 
-def _passed_over(rows: DataFrame, chosen: DataFrame, layout: Layout, reason: str) -> DataFrame:
-    contested = chosen.where(F.col("row_count") > 1)
-    rivals = lookup(rows.select(layout.columns), contested, layout.key)
-    marked = rivals.withColumn("is_chosen", F.struct(*layout.columns) == F.col("row"))
-    return _surplus(count_by(marked, [*layout.columns, "is_chosen"], "copies"), "is_chosen", reason)
+def _passed_over(rivals: DataFrame, reason: Column | str) -> DataFrame:
+    return _surplus(rivals, "is_chosen", reason).drop("is_known")
 
 
-def _surplus(counted: DataFrame, stays: str, reason: str) -> DataFrame:
+def _surplus(counted: DataFrame, stays: str, reason: Column | str) -> DataFrame:
     """All `copies` go for the `reason`, except where one `stays`: there the others are repeats."""
     why = F.when(F.col(stays), "repeat").otherwise(reason)
     removed = _removed(counted, why, F.col("copies") - F.col(stays).cast("long"))
@@ -155,15 +197,19 @@ def _removed(rows: DataFrame, reason: Column | str, copies: Column | int = 1) ->
     return rows.withColumns({"copies": F.lit(copies).cast("long"), "reason": F.lit(reason)})
 
 
-def _items(rows: DataFrame, layout: Layout, lists: list[str]) -> DataFrame:
+def _items(rows: DataFrame, layout: Layout, lists: list[str], *keep: str) -> DataFrame:
     named = F.map_from_arrays(F.lit(lists), F.array(*lists))
     return (
-        rows.select(layout.key, F.explode(named).alias("list", "items"))
-        .select(F.lit(layout.name), layout.key, "list", F.explode("items"))
-        .toDF("source", "record_id", "list", "item")
+        rows.select(layout.key, F.explode(named).alias("list", "items"), *keep)
+        .select(F.lit(layout.name), layout.key, "list", F.explode("items"), *keep)
+        .toDF(*ITEM_COLUMNS, *keep)
     )
 
 
+def _lists(layout: Layout) -> list[str]:
+    return [field.name for field in layout.fields if field.type == LIST]
+
+
 def _mark_known(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     known = ids.toDF(column).withColumn("is_known", F.lit(True))
     return lookup(rows, known, column, "left").fillna({"is_known": False})

@@ -95,10 +95,11 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 class Query(NamedTuple):
-    """A query's plan, and the most rows that one of its joins or generators made."""
+    """A query's plan, the most rows that one of its joins or generators made, and those it read."""
 
     plan: str
     most_rows: int
+    rows_read: int
 
 
 class Stopped(Exception):
@@ -134,19 +135,22 @@ def executed_queries(spark: SparkSession) -> Iterator[list[Query]]:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         return status.executionsList().last().executionId()
 
-    queries, first = [], last_id()
-    yield queries
-    for number in range(first + 1, last_id()):
+    def output_rows(number: int, nodes: str) -> list[int]:
         values = status.executionMetrics(number).mkString("|")
         counts = dict(re.findall(r"(\d+) -> ([\d,]+)(?=\||$)", values))
-        made = [
+        return [
             int(counts.get(metric, "0").replace(",", ""))
             for node in listed(status.planGraph(number).allNodes())
-            if re.search("Join|Generate", node.name())
+            if re.search(nodes, node.name())
             for metric in re.findall(r"number of output rows,(\d+)", node.metrics().toString())
         ]
+
+    queries, first = [], last_id()
+    yield queries
+    for number in range(first + 1, last_id()):
+        made, read = output_rows(number, "Join|Generate"), output_rows(number, "^Scan")
         plan = status.execution(number).get().physicalPlanDescription()
-        queries.append(Query(plan, max(made, default=0)))
+        queries.append(Query(plan, max(made, default=0), sum(read)))
 
 
 def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from reelyard.maintenance.cleaning import record_listing, write_clean_catalog
 from reelyard.sources.catalog import Catalog
 from reelyard.sources.schemas import LAYOUTS
-from tests.support import assert_same_rows, rows, table, title
+from tests.catalogs import write_catalog
+from tests.support import assert_same_rows, executed_queries, rows, table, title
 
 RECORDS = {
     "titles": [
@@ -79,3 +80,48 @@ def test_every_row_is_accounted_for_and_cleaning_again_removes_nothing(spark, od
     twice = write_clean_catalog(*once.all_records().values(), f"{tmp_path}/twice")
     assert_same_rows(record_listing(twice), rows(record_listing(once)))
     assert all(quarantine(twice, name).isEmpty() for name in [*RECORDS, "items"])
+
+
+def test_null_ids_and_items_match_no_record(spark, tmp_path):
+    records = {
+        "titles": [title("t1", 1999, [None, None]), title("t2", 1), title(None, 1), title(None, 2)],
+        "ratings": [(None, 1.0, 1), (None, 2.0, 2), ("t1", None, None)],
+        "crew": [
+            *[(None, ["p1"], None)] * 2,
+            ("t1", ["p2", None, "nobody", "p1"], []),
+            ("t2", ["p1", None, "p1", None], None),
+        ],
+        "people": [(key, None, None, None, None, []) for key in ("p1", "p2", None)],
+    }
+    tables = (table(spark, layout.schema, records[layout.name]) for layout in LAYOUTS)
+    cleaned = write_clean_catalog(*tables, str(tmp_path))
+    assert_same_rows(cleaned.titles, [title("t1", 1999, [None]), title("t2", 1), title(None, 1)])
+    assert_same_rows(cleaned.ratings, [("t1", None, None)])
+    assert_same_rows(cleaned.crew, [("t1", ["p1", "p2"], []), ("t2", ["p1"], [])])
+    assert_same_rows(cleaned.people, records["people"])
+    assert_same_rows(quarantine(cleaned, "ratings"), [(None, 2.0, 2, 1, "unknown_title")])
+    assert_same_rows(quarantine(cleaned, "crew"), [(None, ["p1"], None, 2, "unknown_title")])
+    items = [
+        ("titles", "t1", "genres", None, 1, "repeat"),
+        ("crew", "t1", "directors", None, 1, "unknown_person"),
+        ("crew", "t1", "directors", "nobody", 1, "unknown_person"),
+        ("crew", "t2", "directors", None, 2, "unknown_person"),
+        ("crew", "t2", "directors", "p1", 1, "repeat"),
+    ]
+    assert_same_rows(quarantine(cleaned, "items"), items)
+
+
+def test_a_sound_catalogue_is_not_read_back_credit_by_credit(spark, tmp_path):
+    ids = [f"{number:03}" for number in range(100)]
+    records = {
+        "titles": [title(key, 1999, ["A"]) for key in ids],
+        "ratings": [(key, 5.0, 5) for key in ids],
+        "crew": [(key, ids[:10], ids[-10:]) for key in ids],
+        "people": [(key, None, None, None, ["x"], [key]) for key in ids],
+    }
+    given = Catalog(spark, write_catalog(tmp_path, records)).all_records()
+    with executed_queries(spark) as queries:
+        cleaned = write_clean_catalog(*given.values(), f"{tmp_path}/cleaned")
+    assert_same_rows(cleaned.crew, records["crew"])
+    # Three passes over each table, four over the known ids and two over the lists that name them.
+    assert 0 < sum(query.rows_read for query in queries) <= (3 * 4 + 4 + 2) * len(ids)

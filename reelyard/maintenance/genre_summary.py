@@ -12,7 +12,7 @@ from reelyard.plans.titles import by_decade, per_genre
 from reelyard.sources.loading import quarantine_log
 from reelyard.sources.parsing import invalid_lines
 from reelyard.sources.schemas import RATINGS
-from reelyard.storage.buckets import Buckets
+from reelyard.storage.buckets import BucketedKeys, Buckets
 from reelyard.storage.scratch import store
 from reelyard.storage.tables import KeyedTable, StaticTable, VersionedTable
 
@@ -62,7 +62,7 @@ class GenreRatingSummary:
             cells = F.collect_list(F.struct(*GROUP, "copies")).alias("cells")
             self._cells.start_from(entries.groupBy("tconst").agg(cells))
             contributions = self._contributions.upsert(0, untimed(_amounts(ratings, ["tconst"])))
-            self._add(0, contributions)
+            self._add(0, contributions, self._contributions.keys_of(0))
 
     def replace_ratings(self, version: int, ratings: DataFrame) -> None:
         """Store `version`, in which these ratings, one per title, replace all earlier ones.
@@ -70,7 +70,8 @@ class GenreRatingSummary:
         A rating is ignored if the title's stored one is newer by `updated_at` and `update_id`.
         """
         offered = self._contributions.upsert(version, _amounts(ratings, ["tconst", *READING_ORDER]))
-        held = self._contributions.find(offered, before=version)
+        titles = self._contributions.keys_of(version)
+        held = self._contributions.find(titles, before=version)
         time = F.struct(*READING_ORDER)
         held = held.select("tconst", time.alias("held_time"), F.struct(*AMOUNTS).alias("held"))
         differences = {name: F.col(name) - F.coalesce(f"held.{name}", F.lit(0)) for name in AMOUNTS}
@@ -80,7 +81,7 @@ class GenreRatingSummary:
             .withColumns(differences)
             .select("tconst", *AMOUNTS)
         )
-        self._add(version, changes.rows)
+        self._add(version, changes.rows, titles)
         changes.discard()
 
     def apply_delivery(self, rating_lines: DataFrame) -> DataFrame:
@@ -98,10 +99,10 @@ class GenreRatingSummary:
         rating = F.try_divide(score, "total_votes").alias("rating")
         return self._versions.read_latest(before).select(*GROUP, "entries", "total_votes", rating)
 
-    def _add(self, version: int, title_amounts: DataFrame) -> None:
+    def _add(self, version: int, title_amounts: DataFrame, titles: BucketedKeys) -> None:
         earlier = self._versions.read_latest(before=version)
         entries = (
-            title_amounts.join(self._cells.find(title_amounts), "tconst")
+            title_amounts.join(self._cells.find(titles), "tconst")
             .select(F.inline("cells"), *AMOUNTS)
             .select(*GROUP, *((F.col(name) * F.col("copies")).alias(name) for name in AMOUNTS))
         )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelyard.operators.aggregates import greatest_row
-from reelyard.storage.buckets import Buckets
+from reelyard.storage.buckets import BucketedKeys, Buckets, Wanted
 from reelyard.storage.folders import exists, make_folder, matching, publishing
 
 FOLD_EVERY = 16
@@ -67,7 +67,7 @@ class BatchTable:
     def read_all(self, before: int | None = None) -> DataFrame:
         return self.read(self.batches(before))
 
-    def read_folders(self, folders: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
+    def read_folders(self, folders: Sequence[str], wanted: Wanted | None = None) -> DataFrame:
         """The rows of folders like this table's: all, or those whose key occurs in `wanted`."""
         if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
@@ -76,6 +76,10 @@ class BatchTable:
             return self._buckets.find(folders, self.schema, wanted)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def keys_of(self, batch: int) -> BucketedKeys:
+        """The bucket keys of a stored batch, as they lie in its files."""
+        return self._buckets.keys_in(self.folder(batch), self.schema)
+
     def folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
@@ -103,7 +107,7 @@ class StaticTable:
         if not self._table.has(0):
             self._table.write(0, rows)
 
-    def find(self, wanted: DataFrame) -> DataFrame:
+    def find(self, wanted: Wanted) -> DataFrame:
         """The rows whose key occurs in `wanted`."""
         return self._table.read_folders([self._table.folder(0)], wanted)
 
@@ -214,7 +218,11 @@ class KeyedTable:
         versions = self._changes.read_folders(self._live_folders(before)[0])
         return self._winners(narrow(versions) if narrow else versions).drop(*_BOOKKEEPING)
 
-    def find(self, wanted: DataFrame, before: int) -> DataFrame:
+    def keys_of(self, batch: int) -> BucketedKeys:
+        """The bucket keys that a batch offered or withdrew, to `find` here or in another table."""
+        return self._changes.keys_of(batch)
+
+    def find(self, wanted: Wanted, before: int) -> DataFrame:
         """The current rows whose bucket key occurs in `wanted`. The others are not shuffled."""
         versions = self._changes.read_folders(self._live_folders(before)[0], wanted)
         return self._winners(versions).drop(*_BOOKKEEPING)

@@ -140,6 +140,22 @@ def test_finding_keys_neither_shuffles_the_table_nor_opens_its_other_buckets(spa
     assert spark.catalog.listTables() == []
 
 
+@pytest.mark.parametrize(("bucket_count", "shuffles"), [("8", 0), ("3", 1)])
+def test_the_keys_of_a_batch_are_shuffled_only_for_another_layout(
+    spark, tmp_path, bucket_count, shuffles
+):
+    static, path = StaticTable(spark, f"{tmp_path}/static", SCHEMA, "key"), f"{tmp_path}/keyed"
+    with settings(spark, {"spark.sql.shuffle.partitions": bucket_count}):
+        static.start_from(table(spark, SCHEMA, [(key, 1) for key in (*"abcdef", "", None)]))
+    keyed = KeyedTable(spark, path, SCHEMA, ["key"], buckets=Buckets(spark, path, ["key"]))
+    keyed.upsert(0, table(spark, SCHEMA, [(key, 0) for key in (*"aaez", "", None)]))
+    keyed.upsert(1, table(spark, SCHEMA, []))
+    found = static.find(keyed.keys_of(0))
+    assert physical_plan(found).count("Exchange") == shuffles
+    assert_same_rows(found, [("a", 1), ("e", 1), ("", 1)])
+    assert rows(static.find(keyed.keys_of(1))) == []
+
+
 def test_a_hot_key_is_spread_over_the_buckets_and_found_whole(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(buckets, "ROWS_PER_SHARD", 10)
     log = Log(spark, str(tmp_path), SCHEMA, Buckets(spark, str(tmp_path), ["key"], ["value"]))

@@ -166,6 +166,20 @@ def test_a_late_reading_does_not_replace_a_newer_rating(spark, tmp_path, send):
     assert_same_rows(send(job, reading(2, 0, 3.0)), expected)
 
 
+def test_a_batch_of_readings_makes_no_copies_of_its_title_ids(spark, tmp_path):
+    ids = [f"t{number}" for number in range(100)]
+    titles = table(spark, TITLES.schema, [title(key, 1999, ["A"]) for key in (*ids, None)])
+    ratings = table(spark, RATINGS.schema, [(key, 1.0, 5) for key in (*ids, *ids, None)])
+    readings = [(number, key, 9.0, 1, NOON, NOON) for number, key in enumerate((*ids, None))]
+    job = TopGenresStream(titles, ratings, str(tmp_path))
+    job.set_up()
+    with executed_queries(spark) as queries:
+        job.process(table(spark, READING_SCHEMA, readings * 2), 0)
+    assert_same_rows(job.result(), [(1990, 1, "A", 9.0)])
+    # The batch and its differences, and two stored tables with the batch's ids for each.
+    assert sum(query.rows_read for query in queries) // len(ids) == 6
+
+
 def test_a_credit_counts_once_however_far_apart_its_repeats_arrive(spark, tmp_path, send):
     titles = table(spark, TITLES.schema, [title("t", 1999), title("u", 2005), title("v", 2003)])
     job = ProlificCrewStream(titles, str(tmp_path))

@@ -8,9 +8,9 @@ from reelyard.operators.joins import lookup
 from reelyard.operators.places import PLACE, drop_places, with_places
 from reelyard.plans.credits import mentions
 from reelyard.sources.loading import quarantine_log
-from reelyard.sources.parsing import invalid_lines, valid_records
+from reelyard.sources.parsing import invalid_lines, parse_lines, valid_records
 from reelyard.sources.schemas import CREW, Layout
-from reelyard.storage.scratch import materialize
+from reelyard.storage.scratch import Scratch, materialize, store
 from reelyard.storage.tables import VersionedTable
 
 
@@ -20,12 +20,24 @@ def delivered_records(lines: DataFrame, layout: Layout) -> DataFrame:
     return greatest_row(records, [layout.key], ["line_id"]).drop("line_id")
 
 
-def apply_delivery(stored: DataFrame | None, lines: DataFrame, layout: Layout) -> DataFrame:
+def store_parsed(lines: DataFrame, layout: Layout) -> Scratch:
+    """Parse numbered lines once and store the outcome. Only the invalid ones keep their text."""
+    text = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("file_name", "line")}
+    return store(parse_lines(lines, layout).withColumns(text))
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The invalid lines of `store_parsed`, as they were delivered."""
+    return parsed.where(F.isnotnull("reason")).select("line_id", "file_name", "line")
+
+
+def apply_delivery(stored: DataFrame | None, parsed: DataFrame, layout: Layout) -> DataFrame:
     """The `delivered_records`, and the rows of the `stored` Parquet table that have other ids.
 
-    Only ids and places are shuffled to find the superseded rows; the records stay where they are.
+    `parsed` holds the delivered lines as `store_parsed` wrote them. Only ids and places are
+    shuffled to find the superseded rows; the records stay where they are.
     """
-    delivered = materialize(valid_records(lines, layout, "line_id"))
+    delivered = valid_records(parsed, layout, "line_id")
     last_lines = delivered.groupBy(layout.key).agg(F.max("line_id").alias("last_line_id"))
     rows = with_places(delivered)
     if stored is not None:

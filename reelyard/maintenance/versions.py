@@ -5,13 +5,15 @@ marker is written last and a published version is never touched again. So a run
 any moment, even on a store that renames file by file, and readers still get the earlier version.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from hashlib import sha256
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelyard.maintenance.deliveries import apply_delivery
+from reelyard.maintenance.deliveries import apply_delivery, rejected_lines, store_parsed
 from reelyard.operators.memberships import rows_fingerprint
 from reelyard.operators.unions import union_all
 from reelyard.plans.report import catalog_report
@@ -21,10 +23,13 @@ from reelyard.sources.lines import find_inputs, mark_headers, read_numbered_line
 from reelyard.sources.loading import require_valid
 from reelyard.sources.parsing import invalid_lines
 from reelyard.sources.schemas import LAYOUTS, Layout
-from reelyard.storage.folders import exists, make_folder, make_marker, publishing
-from reelyard.storage.scratch import scratch_scope
+from reelyard.storage.folders import exists, make_folder, make_marker, matching, publishing
+from reelyard.storage.scratch import materialize, scratch_scope
 from reelyard.storage.tables import VERSIONS_MARKER, complete_batches
 
+# A version's table holds a marker of this name, followed by its number of rows.
+ROW_COUNT_MARKER = "_rows-"
+
 
 class VersionedCatalog:
     """The versions under `<folder>/catalog`, numbered from 0. It has one writer at a time."""
@@ -59,25 +64,15 @@ class VersionedCatalog:
         such lines go to the version's `quarantine`. `header` skips each file's header line. The
         delivery that made the current version is recognised by its lines and makes no new one.
         """
-        inputs = find_inputs(self._spark, input_dir)
-
-        def receive(layout: Layout) -> DataFrame:
-            lines = read_numbered_lines(self._spark, inputs[layout])
-            if header:
-                lines = mark_headers(lines).where(~F.col("is_header")).drop("is_header")
-            if strict:
-                require_valid(lines, layout)
-            return lines
-
-        delivery = dict(zip(LAYOUTS, run_together(self._spark, receive, LAYOUTS)))
-        receipt = f"_delivery-{_fingerprint(delivery)}"
-        version = max(self.versions(), default=-1) + 1
-        earlier = self.read() if version else None
-        if earlier and exists(self._spark, f"{earlier.folder}/{receipt}"):
-            return version - 1
-        with self._publishing(version) as staged:
-            run_together(self._spark, lambda part: _merge(*part, earlier, staged), delivery.items())
-            make_marker(self._spark, f"{staged.folder}/{receipt}")
+        with _receiving(self._spark, input_dir, strict, header) as (delivery, receipt):
+            version = max(self.versions(), default=-1) + 1
+            earlier = self.read() if version else None
+            if earlier and exists(self._spark, f"{earlier.folder}/{receipt}"):
+                return version - 1
+            with self._publishing(version) as staged:
+                parts = delivery.items()
+                run_together(self._spark, lambda part: _merge(*part, earlier, staged), parts)
+                make_marker(self._spark, f"{staged.folder}/{receipt}")
         return version
 
     @contextmanager
@@ -107,25 +102,64 @@ def compare_versions(previous: Catalog, current: Catalog) -> DataFrame:
 def _figures(catalog: Catalog) -> DataFrame:
     report = catalog_report(catalog.titles, catalog.ratings, catalog.crew, catalog.people)
     sizes = (
-        rows.agg(F.lit(layout.name).alias("analysis"), F.count("*").cast("double").alias("value"))
-        for layout, rows in catalog.all_records().items()
+        _row_count(catalog, layout).withColumn("analysis", F.lit(layout.name)) for layout in LAYOUTS
     )
-    return union_all([report, *sizes], pad=True)
+    # Spark plans a query anew after every stage, so each version's report is a query of its own.
+    return union_all([materialize(report), *sizes], pad=True)
+
+
+def _row_count(catalog: Catalog, layout: Layout) -> DataFrame:
+    """A table's number of rows as `value`. Only a table without its marker is scanned for it."""
+    for marker in matching(catalog.spark, f"{catalog.path(layout.name)}/{ROW_COUNT_MARKER}*"):
+        count = F.lit(float(marker.rpartition("-")[2]))
+        return catalog.spark.range(1, numPartitions=1).select(count.alias("value"))
+    return catalog.records(layout).agg(F.count("*").cast("double").alias("value"))
+
+
+@contextmanager
+def _receiving(
+    spark: SparkSession, input_dir: str, strict: bool, header: bool
+) -> Iterator[tuple[dict[Layout, DataFrame], str]]:
+    """Yield each table's parsed lines and the delivery's receipt, both from a single pass."""
+    inputs = find_inputs(spark, input_dir)
+    afterwards = ExitStack()
+
+    def receive(layout: Layout) -> tuple[DataFrame, str]:
+        with scratch_scope() as keep:
+            lines = read_numbered_lines(spark, inputs[layout])
+            if header:
+                lines = mark_headers(lines).where(~F.col("is_header")).drop("is_header")
+            seen, content = Observation(), rows_fingerprint("source", "line_id", "line")
+            named = lines.withColumn("source", F.lit(layout.name))
+            table = store_parsed(named.observe(seen, content.alias("lines")).drop("source"), layout)
+            afterwards.callback(table.discard)
+            parsed = keep(table)
+        if strict:
+            require_valid(rejected_lines(parsed), layout)
+        return parsed, seen.get["lines"]
+
+    with afterwards:
+        tables, fingerprints = zip(*run_together(spark, receive, LAYOUTS))
+        yield dict(zip(LAYOUTS, tables)), f"_delivery-{_fingerprint(fingerprints)}"
 
 
-def _fingerprint(delivery: Mapping[Layout, DataFrame]) -> str:
-    named = (lines.withColumn("source", F.lit(layout.name)) for layout, lines in delivery.items())
-    fingerprint = rows_fingerprint("source", "line_id", "line").cast("string")
-    return union_all(named).agg(F.sha2(fingerprint, 256)).first()[0]
+def _fingerprint(parts: Iterable[str]) -> str:
+    # The numbers of a `rows_fingerprint` are sums, so the tables' add up to the delivery's.
+    numbers = zip_longest(*(map(int, part.split("_")) for part in parts), fillvalue=0)
+    return sha256("_".join(str(sum(terms)) for terms in numbers).encode()).hexdigest()
 
 
-def _merge(layout: Layout, lines: DataFrame, earlier: Catalog | None, staged: Catalog) -> None:
-    invalid_lines(lines, layout).write.parquet(f"{staged.folder}/quarantine/{layout.line_table}")
+def _merge(layout: Layout, parsed: DataFrame, earlier: Catalog | None, staged: Catalog) -> None:
+    invalid = invalid_lines(rejected_lines(parsed), layout)
+    invalid.write.parquet(f"{staged.folder}/quarantine/{layout.line_table}")
     with scratch_scope():
         stored = earlier.records(layout) if earlier else None
-        _write(apply_delivery(stored, lines, layout), layout, staged)
+        _write(apply_delivery(stored, parsed, layout), layout, staged)
 
 
 def _write(records: DataFrame, layout: Layout, staged: Catalog) -> None:
+    path, written = staged.path(layout.name), Observation()
+    records = records.select(layout.columns).observe(written, F.count("*").alias("rows"))
     # Every version is a full copy that is kept, so it is worth the stronger compression.
-    records.select(layout.columns).write.parquet(staged.path(layout.name), compression="zstd")
+    records.write.parquet(path, compression="zstd")
+    make_marker(staged.spark, f"{path}/{ROW_COUNT_MARKER}{written.get['rows']}")

@@ -41,8 +41,12 @@ def text_fields(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def valid_records(lines: DataFrame, layout: Layout, *keep: str) -> DataFrame:
-    """The typed records of the valid lines, followed by the columns of `lines` named in `keep`."""
-    parsed = parse_lines(lines, layout)
+    """The typed records of the valid lines, followed by the columns of `lines` named in `keep`.
+
+    Lines that come from `parse_lines` are not parsed again.
+    """
+    is_parsed = {*layout.columns, *FAULT_COLUMNS} <= set(lines.columns)
+    parsed = lines if is_parsed else parse_lines(lines, layout)
     return parsed.where(F.col("reason").isNull()).select(*layout.columns, *keep)
 
 

@@ -5,14 +5,17 @@ from random import Random
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelyard.maintenance import versions
-from reelyard.maintenance.versions import VersionedCatalog
+from reelyard.maintenance.versions import VersionedCatalog, compare_versions
+from reelyard.operators.memberships import rows_fingerprint
+from reelyard.sources.catalog import Catalog
 from reelyard.sources.loading import InvalidLineError
 from reelyard.sources.schemas import LAYOUTS, RATINGS, TITLES
 from reelyard.storage.folders import make_marker
 from reelyard.storage.retention import superseded_folders
-from tests.support import Stopped, assert_same_rows, rows, shuffled_bytes, table
+from tests.support import Stopped, assert_same_rows, executed_queries, rows, shuffled_bytes, table
 
 STORED = [("kept", 1.0, 1), ("kept", 1.0, 1), ("old", 2.0, 2), ("old", 3.0, 3)]
 MERGED = [("kept", 1.0, 1), ("kept", 1.0, 1), ("old", 4.0, 4), ("new", 5.0, 5)]
@@ -92,3 +95,43 @@ def test_stored_records_are_not_shuffled_to_replace_some_of_them(spark, tmp_path
     delivered = ("new", "movie", "x", "x", 0, 2015, None, 90, ["Drama"])
     assert_same_rows(catalog.read().titles, [delivered, *(t for t in titles if t[0] != "new")])
     assert moved < sum(len(record[2]) for record in titles) / 10
+
+
+def test_one_pass_parses_the_lines_and_makes_their_receipt(spark, catalog, tmp_path):
+    # An empty id is an id. The null id, the blank line and the null rating are broken on purpose.
+    broken = ["\\N\t1\t1", "", "old\t\\N\t1"]
+    lines = [*(f"t{number}\t1\t1" for number in range(1000)), "\t1\t1", "\t2\t2", *broken]
+    with executed_queries(spark) as queries:
+        catalog.publish(deliver(tmp_path / "delivery", *lines), strict=False)
+    assert_same_rows(catalog.read().ratings.where("tconst NOT LIKE 't%'"), [*MERGED, ("", 2.0, 2)])
+    set_aside = spark.read.parquet(f"{catalog.read().folder}/quarantine/rating_lines")
+    expected = [
+        ("rating_lines", 1007, "ratings-2.tsv", broken[0], "missing_required", "tconst"),
+        ("rating_lines", 1008, "ratings-2.tsv", broken[1], "field_count", None),
+        ("rating_lines", 1009, "ratings-2.tsv", broken[2], "missing_required", "average_rating"),
+    ]
+    assert_same_rows(set_aside, expected)
+    # Two passes number the lines, one parses them, one finds the invalid and three apply the rest.
+    assert sum(query.rows_read for query in queries) // len(lines) == 7
+    assert sum("Generate" in query.plan and query.most_rows > 1000 for query in queries) == 1
+
+
+def test_the_receipt_is_the_fingerprint_of_all_lines_together(spark, catalog, tmp_path):
+    ratings = ["old\t9\t9", "new\t5\t5", "old\t8\t8", "old\t4\t4"]
+    lines = [
+        ("titles", 1, "new\tmovie\tx\tx\t0\t2015\t\\N\t90\tDrama"),
+        *(("ratings", number, line) for number, line in enumerate(ratings, 1)),
+        ("crew", 1, "new\tn1\t\\N"),
+    ]
+    together = table(spark, "source string, line_id bigint, line string", lines)
+    (digest,) = together.agg(F.sha2(rows_fingerprint(*together.columns), 256)).first()
+    catalog.publish(deliver(tmp_path / "delivery"))
+    assert Path(catalog.read().folder, f"_delivery-{digest}").exists()
+
+
+def test_only_tables_that_do_not_hold_their_size_are_counted(spark, catalog, odd_dir):
+    other = Catalog(spark, odd_dir)
+    changes = compare_versions(other, catalog.read())
+    sizes = changes.where("analysis = 'ratings'").select("value", "previous_value")
+    assert rows(sizes) == [(len(STORED), other.ratings.count())]
+    assert not any(catalog.read().folder in file for file in sizes.inputFiles())
